@@ -83,11 +83,13 @@ def _assign_lanes(rows: DataFrame, slots: DataFrame, limit: int) -> DataFrame:
         slots.where(F.col("event_count") > limit)
         .orderBy(F.desc("event_count"), *SLOT_KEY)
         .limit(MAX_CROWDED_SLOTS)
-        .select(*SLOT_KEY, *_SESSION)
+        .select(*SLOT_KEY, F.struct(*_SESSION).alias("crowd"))
+    )
+    marked, in_crowd = null_safe_join(rows, crowded, SLOT_KEY, "left"), F.col("crowd").isNotNull()
+    ordinary = marked.where(~in_crowd).select(*rows.columns, F.lit(0).alias("lane"))
+    crowd = number_copies(marked.where(in_crowd), chunk=limit).select(
+        *rows.columns, "crowd.*", F.ceil(F.col("copy_no") / limit).alias("lane")
     )
-    ordinary = null_safe_join(rows, crowded, SLOT_KEY, "left_anti").withColumn("lane", F.lit(0))
-    crowd = number_copies(null_safe_join(rows, crowded, SLOT_KEY), chunk=limit)
-    crowd = crowd.withColumn("lane", F.ceil(F.col("copy_no") / limit)).drop("copy_no")
     return ordinary.unionByName(crowd, allowMissingColumns=True)
 
 

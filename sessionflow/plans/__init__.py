@@ -14,3 +14,39 @@ Jobs that write use a new folder under `spark.checkpoint.dir` and return what th
 Beside each module, one ending in `_sql` states its results in plain DuckDB SQL, under the jobs' names
 in capitals. The tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+FAMILIES = (
+    "loads",
+    "recovery",
+    "upkeep",
+    "weekly",
+    "audits",
+    "sessions",
+    "audience",
+    "journeys",
+    "products",
+    "streams",
+    "estimates",
+    "learning",
+)
+
+
+def available_plans() -> dict[str, Plan]:
+    """Every plan by name: the public functions of the modules in `FAMILIES`."""
+    modules = [import_module(f"{__name__}.{family}") for family in FAMILIES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -17,11 +17,17 @@ log = logging.getLogger(__name__)
 
 
 def session_builder(app_name: str = "sessionflow") -> SparkSession.Builder:
-    """A builder with adaptive execution on, which sizes output files and splits skewed joins."""
+    """A builder with adaptive execution on, which sizes output files and splits skewed joins.
+
+    Loads and iterative jobs run many similar queries, so generated code is kept for longer and
+    PySpark does not record a call site for every column.
+    """
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
     )
 
@@ -88,7 +94,7 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Apply session settings inside the block and put the earlier values back after it."""
     earlier = {key: spark.conf.get(key, None) for key in values}
     try:

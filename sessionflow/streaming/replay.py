@@ -14,6 +14,9 @@ from sessionflow.sources.files import FileSystem
 from sessionflow.streaming.feed import close_feed
 
 DELIVERIES = 3
+PLAIN_CHECKPOINT_FILES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
 
 def split_recording(messages: DataFrame, folder: str, deliveries: int = DELIVERIES) -> None:
@@ -39,7 +42,9 @@ def replay(
     deliveries = [name for name in files.names(recording) if not name.startswith(("_", "."))]
     halfway = (len(deliveries) + 1) // 2
     for stretch in (deliveries[:halfway], deliveries[halfway:]):
-        with settings(spark, {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}):
+        # Batches without data only flush state, which the next delivery does too while there is one.
+        flush = {"spark.sql.streaming.noDataMicroBatches.enabled": stretch[-1:] == deliveries[-1:]}
+        with settings(spark, flush | _single_machine_settings(spark)):
             queries = start()
         try:
             for name in stretch:
@@ -51,8 +56,17 @@ def replay(
                 query.stop()
 
 
-def _state_partitions(spark: SparkSession) -> int:
-    """Spark never merges state partitions, so a single machine gets no more of them than cores."""
-    configured, context = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext
-    is_local = context.master.startswith("local")
-    return min(configured, context.defaultParallelism) if is_local else configured
+def _single_machine_settings(spark: SparkSession) -> dict[str, object]:
+    """Keep checkpoint files few on a local disk, where Hadoop starts processes to create each one.
+
+    Spark never merges state partitions, and the local file system has checksums of its own.
+    """
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return {}
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        "spark.sql.shuffle.partitions": min(configured, context.defaultParallelism),
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": False,
+        "spark.sql.streaming.checkpointFileManagerClass": PLAIN_CHECKPOINT_FILES,
+    }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import shutil
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -83,6 +84,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_same_value, found, wanted)), f"{found} != {wanted}"
 
 
+def copy_table(table: SessionTable, folder: Path) -> SessionTable:
+    """A private copy for one test, which is much quicker than loading the table again."""
+    return SessionTable(table.spark, str(shutil.copytree(table.path, folder)))
+
+
 def data_files(table: SessionTable) -> dict[str, set[str]]:
     """The names of each day's files. A rewritten day never keeps a name."""
     return {

@@ -56,7 +56,8 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     if args.debug:
         raw.printSchema()
         _show(previews.stage_previews(raw, table.rule))
-        _show(previews.session_trace(sessionize(timed(raw), table.rule)))
+        opening = previews.opening_events(timed(raw), previews.TRACED_EVENTS)
+        _show(previews.session_trace(sessionize(opening, table.rule)))
     if args.dry_run:
         _show(rehearse_load(table, raw, args.run_id).orderBy(DAY))
     else:

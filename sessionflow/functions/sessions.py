@@ -15,7 +15,8 @@ def opens_session(pause: Column, gap_seconds: Column | int) -> Column:
     return pause.isNull() | (pause >= gap_seconds)
 
 
-def session_id(user: Column, start_time: Column, sequence: Column) -> Column:
-    """`<user>_<yyyyMMddHHmmss>_<six digits>`, without the first part for the null user."""
-    number = F.lpad(sequence.cast("string"), SEQUENCE_DIGITS, "0")
-    return F.concat_ws("_", user.cast("string"), compact_stamp(start_time), number)
+def session_id() -> Column:
+    """`<user>_<start as yyyyMMddHHmmss>_<six digits>`, without the first part for the null user."""
+    user, start = F.col("user_id").cast("string"), compact_stamp("session_start_time_kst")
+    number = F.lpad(F.col("session_seq").cast("string"), SEQUENCE_DIGITS, "0")
+    return F.concat_ws("_", user, start, number)

@@ -1,4 +1,4 @@
-"""Numbering the copies of a row without gathering them in one task."""
+"""Rebuilding the copies of a row without gathering them in one task."""
 
 from __future__ import annotations
 
@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def number_copies(rows: DataFrame, chunk: int) -> DataFrame:
-    """Add `copy_no`, which counts the copies of each distinct row from 0.
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with the number of its `copies`. They are counted map-side."""
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
 
-    Copies are counted map-side, cut into chunks of at most `chunk`, and rebuilt wherever the
-    chunks land. The task count is fixed because adaptive execution would see tiny partitions and
-    merge them again.
+
+def expand_copies(counted: DataFrame, chunk: int) -> DataFrame:
+    """Repeat each row `copies` times, numbered from 0 in `copy_no`, at most `chunk` in one place.
+
+    The task count is fixed because adaptive execution would see tiny partitions and merge them.
     """
-    copies, offset = F.col("copy_count"), F.col("copy_offset")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies, offset = F.col("copies"), F.col("copy_offset")
+    offsets = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(chunk)))
+    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        rows.groupBy(rows.columns)
-        .agg(F.count("*").alias("copy_count"))
-        .withColumn("copy_offset", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(chunk))))
-        .repartition(tasks, *rows.columns, "copy_offset")
+        counted.withColumn("copy_offset", offsets)
+        .repartition(tasks, *counted.columns, "copy_offset")
         .withColumn("copy_no", F.explode(F.sequence(offset, F.least(offset + chunk, copies) - 1)))
-        .drop("copy_count", "copy_offset")
+        .drop("copies", "copy_offset")
     )

@@ -1,30 +1,43 @@
-"""Give every event its gap, boundary flag, session number, session start and session id."""
+"""Give every event its gap, boundary flag, session number, session start and session id.
+
+Sessions are numbered on activity slots, which are small. Each slot then becomes a header row that
+holds its session and is dated at the user's last event before it. Sorted in front of the slot's
+events, the header hands them their session and gives `lag` its first value. So whole rows are
+shuffled and sorted once, by user and slot, and no task ever holds a user's whole timeline.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.aggregates import so_far
 from sessionflow.functions.sessions import opens_session, session_id
-from sessionflow.functions.times import day_key, local_time, wall_clock
-from sessionflow.operators.copies import number_copies
+from sessionflow.functions.times import floor_div, local_date, local_time, wall_clock
+from sessionflow.operators.copies import count_copies, expand_copies
 from sessionflow.operators.joins import null_safe_join
-from sessionflow.operators.slots import SLOT_KEY, activity_slots, number_sessions, with_slot
+from sessionflow.operators.layout import Layout, deal_to_files
+from sessionflow.operators.slots import (
+    SLOT_KEY,
+    activity_slots,
+    number_sessions,
+    slot_day,
+    with_slot,
+)
 from sessionflow.rule import DEFAULT_RULE, SessionRule
 from sessionflow.schema import DAY
 
 # Events of one second are ordered by these columns first, then by the others in table order.
 LEADING_TIE_BREAKERS = ("event_time", "event_type", "product_id", "user_session")
 
-# In a slot with more events than this, copies are spread over several tasks. The list of such slots
-# is broadcast, so it holds only the fullest; any others are sorted whole, with the same result.
-CROWDED_SLOT_EVENTS = 2_000_000
+# A slot with more events than this is split into lanes. The list of such slots is broadcast, so it
+# holds only the fullest; any others are sorted whole, with the same result.
+CROWDED_SLOT_EVENTS = 250_000
 MAX_CROWDED_SLOTS = 50_000
 
-_SESSION = ("session_seq", "session_start_time_kst")
+_SESSION = ("session_seq", "session_start_time_kst", "generated_session_id")
 
 
 def sessionize(
@@ -37,32 +50,68 @@ def sessionize(
 ) -> DataFrame:
     """Replace the `event_second` of timed events with the session table's nine derived columns.
 
-    Every row is kept, copies too, and null users share one timeline. Whole rows are shuffled once,
-    by user and time slot, so a crawler's events spread over as many tasks as it has slots.
+    Every row is kept, copies too, and null users share one timeline. `tie_breakers` order the
+    events of one second; by default all columns do. `carry` continues the sessions of earlier
+    events, as `number_sessions` describes.
+    """
+    stored = sessionize_from_slots(
+        events,
+        activity_slots(events, rule),
+        rule,
+        tie_breakers=tie_breakers,
+        carry=carry,
+        crowded_slot_events=crowded_slot_events,
+    )
+    return stored.withColumn(DAY, F.col(DAY).cast("string"))
 
-    `tie_breakers` order the events of one second; by default all columns do. `carry` continues the
-    sessions of earlier events, as `number_sessions` describes.
+
+def sessionize_from_slots(
+    events: DataFrame,
+    slots: DataFrame,
+    rule: SessionRule = DEFAULT_RULE,
+    *,
+    tie_breakers: Sequence[str] | None = None,
+    carry: DataFrame | None = None,
+    crowded_slot_events: int | None = CROWDED_SLOT_EVENTS,
+    layout: Layout | None = None,
+) -> DataFrame:
+    """`sessionize` for a caller that has the events' activity slots, with the day left as a date.
+
+    Such a caller may know that no slot is crowded, and pass None for the limit. Given a `layout`,
+    each task holds the rows of one file, sorted by user and time, and can write them as they are.
+    Rows without an `event_second` come through with no day and no session.
     """
     payload = [name for name in events.columns if name != "event_second"]
     order = list(default_tie_breakers(payload) if tie_breakers is None else tie_breakers)
-    slots = number_sessions(activity_slots(events, rule), rule, carry)
-    rows = _assign_lanes(with_slot(events, rule), slots, crowded_slot_events)
-    linked = _link_within_slots(rows, slots, order)
-
-    gap = F.col("event_second") - F.col("prev_second")
-    identifier = session_id(
-        F.col("user_id"), F.col("session_start_time_kst"), F.col("session_seq")
-    )
-    return linked.select(
-        *payload,
-        wall_clock("event_second").alias("event_time_utc"),
-        local_time("event_second", rule.zone).alias("event_time_kst"),
-        local_time("prev_second", rule.zone).alias("prev_event_time_kst"),
-        gap.alias("gap_seconds"),
-        opens_session(gap, rule.gap_seconds).cast("int").alias("is_new_session"),
-        *_SESSION,
-        identifier.alias("generated_session_id"),
-        day_key("event_second", rule.zone).alias(DAY),
+    rows = _with_lanes(with_slot(events, rule), slots, order, crowded_slot_events)
+    headers = _headers(slots, rule, carry, crowded_slot_events)
+    rows = rows.unionByName(headers, allowMissingColumns=True)
+
+    day, place = local_date("event_second", rule.zone), [*SLOT_KEY, "lane"]
+    if layout:
+        rows = deal_to_files(rows, layout, slot_day(rule), F.hash(*SLOT_KEY) + F.col("lane"))
+        # With the day as the first sort key, the writer needs no sort of its own.
+        rows, day, place = rows.withColumn(DAY, slot_day(rule)), F.col(DAY), [DAY, *place, "file"]
+
+    second, lane = F.col("event_second"), Window.partitionBy(*place).orderBy("event_second", *order)
+    links = {
+        **{name: F.first(name).over(so_far(lane)) for name in _SESSION},
+        "prev_second": F.when(F.col("lane") > 0, second).otherwise(F.lag(second).over(lane)),
+    }
+    gap = second - F.col("prev_second")
+    return (
+        rows.withColumns(links)
+        .where(F.col("header").isNull())
+        .select(
+            *payload,
+            wall_clock(second).alias("event_time_utc"),
+            local_time(second, rule.zone).alias("event_time_kst"),
+            local_time("prev_second", rule.zone).alias("prev_event_time_kst"),
+            gap.alias("gap_seconds"),
+            opens_session(gap, rule.gap_seconds).cast("int").alias("is_new_session"),
+            *_SESSION,
+            day.alias(DAY),
+        )
     )
 
 
@@ -72,46 +121,59 @@ def default_tie_breakers(columns: Sequence[str]) -> list[str]:
     return leading + [name for name in columns if name not in (*leading, "user_id")]
 
 
-def _assign_lanes(rows: DataFrame, slots: DataFrame, limit: int) -> DataFrame:
-    """Add `lane`, a salt that is 0 except on the repeats of a row in a crowded slot.
+def _lane_count(slot_events: str, limit: int) -> Column:
+    return F.ceil(F.col(slot_events) / limit)
 
-    A flood of copies can put a large share of the log into one slot. A repeat always follows an
-    event of its own second, so it can go to any task once it knows its session. When no slot is
-    crowded, adaptive execution drops this branch without scanning for it.
-    """
-    crowded = F.broadcast(
-        slots.where(F.col("event_count") > limit)
-        .orderBy(F.desc("event_count"), *SLOT_KEY)
-        .limit(MAX_CROWDED_SLOTS)
-        .select(*SLOT_KEY, F.struct(*_SESSION).alias("crowd"))
-    )
-    marked, in_crowd = null_safe_join(rows, crowded, SLOT_KEY, "left"), F.col("crowd").isNotNull()
-    ordinary = marked.where(~in_crowd).select(*rows.columns, F.lit(0).alias("lane"))
-    crowd = number_copies(marked.where(in_crowd), chunk=limit).select(
-        *rows.columns, "crowd.*", F.ceil(F.col("copy_no") / limit).alias("lane")
+
+def _headers(
+    slots: DataFrame, rule: SessionRule, carry: DataFrame | None, limit: int | None
+) -> DataFrame:
+    """One header for each lane of each slot."""
+    lanes = F.lit(0)
+    if limit:
+        lanes = F.explode(F.sequence(lanes, _lane_count("event_count", limit) - 1))
+    return number_sessions(slots.where(F.col("first_second").isNotNull()), rule, carry).select(
+        *SLOT_KEY,
+        F.col("prev_second").alias("event_second"),
+        "session_seq",
+        "session_start_time_kst",
+        session_id().alias("generated_session_id"),
+        F.lit(True).alias("header"),
+        lanes.alias("lane"),
     )
-    return ordinary.unionByName(crowd, allowMissingColumns=True)
 
 
-def _link_within_slots(rows: DataFrame, slots: DataFrame, order: list[str]) -> DataFrame:
-    """Add `prev_second` and the session by sorting each slot behind a header row.
+def _with_lanes(
+    rows: DataFrame, slots: DataFrame, order: Sequence[str], limit: int | None
+) -> DataFrame:
+    """Add `lane`, a salt that is 0 except in crowded slots.
 
-    The header holds the slot's session and is dated at the user's last event before the slot, so
-    it sorts first and `lag` finds that event. One shuffle and one sort do the work of a join
-    followed by a window.
+    A flood of copies, or of events stamped with one time, can put a large share of the log into one
+    slot. Only the first event of each second needs its neighbours; all others have a gap of 0 and
+    can go anywhere. So the events that lead their second in any lane move to lane 0, and the rest
+    stay spread. When no slot is crowded, adaptive execution drops this work without a scan.
     """
-    headers = slots.select(
-        *SLOT_KEY,
-        *_SESSION,
-        F.col("prev_second").alias("event_second"),
-        F.lit(0).alias("lane"),
-        F.lit(True).alias("header"),
+    first_lane = F.lit(0).cast("long").alias("lane")
+    if not limit:
+        return rows.select("*", first_lane)
+    crowded = (
+        slots.where(F.col("event_count") > limit)
+        # Using every column of the slots lets Spark share their shuffle with the headers.
+        .orderBy(F.desc("event_count"), *slots.columns)
+        .limit(MAX_CROWDED_SLOTS)
+        .select(*SLOT_KEY, F.col("event_count").alias("crowd_size"))
     )
-    slot = Window.partitionBy(*SLOT_KEY, "lane").orderBy("event_second", *order)
-    links = {name: F.first(name).over(so_far(slot)) for name in _SESSION}
-    repeat = F.when(F.col("lane") > 0, F.col("event_second"))
-    return (
-        rows.unionByName(headers, allowMissingColumns=True)
-        .withColumns({**links, "prev_second": repeat.otherwise(F.lag("event_second").over(slot))})
-        .where(F.col("header").isNull())
+    marked = null_safe_join(rows, F.broadcast(crowded), SLOT_KEY, "left")
+    in_crowd, lanes = F.col("crowd_size").isNotNull(), _lane_count("crowd_size", limit)
+
+    in_second = Window.partitionBy("user_id", "event_second", "lane").orderBy(*order, "copies")
+    distinct = (
+        count_copies(marked.where(in_crowd))
+        .withColumn("lane", F.pmod(F.xxhash64(*rows.columns), lanes))
+        .withColumn("leads", F.row_number().over(in_second) == 1)
+    )
+    lane = F.when(F.col("leads") & (F.col("copy_no") == 0), 0).otherwise(
+        F.pmod(F.col("lane") + floor_div("copy_no", limit), lanes)
     )
+    crowd = expand_copies(distinct, chunk=limit).select(*rows.columns, lane.alias("lane"))
+    return marked.where(~in_crowd).select(*rows.columns, first_lane).unionByName(crowd)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.aggregates import so_far
 from sessionflow.functions.sessions import opens_session
-from sessionflow.functions.times import floor_div, local_time
+from sessionflow.functions.times import floor_div, local_date, local_time
 from sessionflow.operators.joins import null_safe_join
 from sessionflow.rule import DEFAULT_RULE, SessionRule
 
@@ -31,6 +31,11 @@ def with_slot(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     return events.withColumn("slot", floor_div("event_second", rule.slot_seconds))
 
 
+def slot_day(rule: SessionRule = DEFAULT_RULE) -> Column:
+    """The local date of a `slot`."""
+    return local_date(F.col("slot") * rule.slot_seconds, rule.zone)
+
+
 def activity_slots(
     events: DataFrame, rule: SessionRule = DEFAULT_RULE, **measures: Measure
 ) -> DataFrame:

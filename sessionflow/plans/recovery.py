@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.functions.times import day_key
-from sessionflow.operators.sessionize import sessionize
 from sessionflow.operators.timing import timed
 from sessionflow.plans.inputs import RELOAD, shop_table
 from sessionflow.reports.checks import day_totals, rows_per_day
@@ -16,7 +15,7 @@ from sessionflow.schema import DAY
 from sessionflow.sources.datasets import read_dataset
 from sessionflow.table.backup import read_backup
 from sessionflow.table.errors import CheckFailed, EmptyBatch
-from sessionflow.table.load import load_events
+from sessionflow.table.load import export_events, load_events, stage_events
 from sessionflow.table.publish import Publication
 from sessionflow.table.session_table import SessionTable
 
@@ -51,7 +50,7 @@ def restart_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # The steps of a load up to where a killed process would leave them: no rollback, no cleanup.
     killed = Publication(table, RELOAD)
-    killed.stage(sessionize(timed(reload), table.rule))
+    stage_events(killed, export_events(reload))
     killed.back_up()
     killed.replace_days(killed.days[: (len(killed.days) + 1) // 2])
 

@@ -80,7 +80,7 @@ def compact_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     table = new_table(spark)
     days = shop_events(spark, data_dir).groupBy(day_key("event_second", table.rule.zone)).count()
     small_file_rows = days.agg(F.ceil(F.median("count") / FILES_PER_FRAGMENTED_DAY)).first()[0]
-    load_export(replace(table, max_rows_per_file=small_file_rows), data_dir, SHOP)
+    load_export(replace(table, rows_per_file=small_file_rows or 1), data_dir, SHOP)
 
     def file_counts(name: str) -> DataFrame:
         return day_files(table).select(DAY, F.col("file_count").alias(name))

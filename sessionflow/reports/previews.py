@@ -11,6 +11,9 @@ from sessionflow.operators.timing import localize
 from sessionflow.rule import DEFAULT_RULE, SessionRule
 from sessionflow.schema import DAY
 
+FIRST_EVENTS = 20
+TRACED_EVENTS = 50
+
 # The stages of a load: name, rows to show, and the derived columns that exist by then.
 PREVIEW_STAGES = (
     ("raw", 5, ()),
@@ -19,13 +22,24 @@ PREVIEW_STAGES = (
 )
 
 
-def first_events(stored: DataFrame, count: int = 20) -> DataFrame:
+def opening_events(events: DataFrame, count: int) -> DataFrame:
+    """The users and times of the first `count` timed events, by user and then time.
+
+    An event's session depends only on the user's earlier events, which are all among these. So a
+    preview can sessionize just them and still show what a load of the whole log would store.
+    """
+    first = events.select("user_id", "event_second").orderBy("user_id", "event_second").limit(count)
+    # Sessionizing reads its input more than once; behind a shuffle, the log is scanned only once.
+    return first.repartition("user_id")
+
+
+def first_events(stored: DataFrame, count: int = FIRST_EVENTS) -> DataFrame:
     """The first events by user and time, with their day and session id."""
     rows = stored.select("user_id", "event_time_kst", DAY, "generated_session_id")
     return rows.orderBy("user_id", "event_time_kst").limit(count)
 
 
-def session_trace(stored: DataFrame, count: int = 50) -> DataFrame:
+def session_trace(stored: DataFrame, count: int = TRACED_EVENTS) -> DataFrame:
     """The first events by user and timeline position, with what decided their session."""
     position = ["user_id", "event_time_utc", F.desc_nulls_first("gap_seconds")]
     return (

@@ -47,9 +47,7 @@ def session_changes(
     Slots carry both their old and their new extent, so both numberings share one shuffle by user.
     """
     old_second = F.when(F.col("is_old"), F.col("event_second"))
-    identifier = session_id(
-        F.col("user_id"), F.col("session_start_time_kst"), F.col("session_seq")
-    )
+    identifier = session_id()
     timelines = (log.select("user_id", "event_second") for log in (events, late))
     slots = session_slots(
         _tagged(*timelines),

@@ -56,10 +56,9 @@ def session_summary(
             *(F.count_if(condition).alias(name) for name, condition in extra_counts.items()),
         )
     )
-    start = F.col("session_start_time_kst")
     sessions = (
         attach_sessions(product_slots, events, rule)
-        .groupBy(*SESSION_KEY, start)
+        .groupBy(*SESSION_KEY, "session_start_time_kst")
         .agg(
             local_time(F.max("last_second"), rule.zone).alias("session_end_time_kst"),
             (F.max("last_second") - F.min("first_second")).alias("duration_seconds"),
@@ -68,8 +67,7 @@ def session_summary(
             *sums("purchase_count", "revenue", *extra_counts),
         )
     )
-    identifier = session_id(F.col("user_id"), start, F.col("session_seq"))
-    return sessions.select(identifier.alias("generated_session_id"), "*").drop("session_seq")
+    return sessions.select(session_id().alias("generated_session_id"), "*").drop("session_seq")
 
 
 def weekly_engagement(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:

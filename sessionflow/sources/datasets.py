@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from sessionflow.schema import EVENT_SCHEMA, FEED_SCHEMA, struct_of
 
@@ -37,3 +37,9 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping], columns: str) ->
     """
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{columns}>>")
     return spark.range(0, 1, numPartitions=1).select(F.inline(parsed))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(nulls).limit(0)

@@ -7,11 +7,14 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sessionflow.sources.datasets import no_rows
 from sessionflow.sources.files import FileSystem
 
+# What Spark calls the partition of the rows whose key is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -20,7 +23,6 @@ class PartitionedTable:
     spark: SparkSession
     path: str
     schema: StructType
-    max_rows_per_file: int | None = None
 
     @property
     def key(self) -> str:
@@ -30,8 +32,8 @@ class PartitionedTable:
     def files(self) -> FileSystem:
         return FileSystem(self.spark, self.path)
 
-    def folder(self, value: str) -> str:
-        return f"{self.path}/{self.key}={value}"
+    def folder(self, value: str | None) -> str:
+        return f"{self.path}/{self.key}={NULL_PARTITION if value is None else value}"
 
     def partitions(self) -> list[str]:
         """The values that have a folder, in ascending order."""
@@ -50,8 +52,7 @@ class PartitionedTable:
             wanted = {str(value) for value in values}
             folders = [self.folder(value) for value in self.partitions() if value in wanted]
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(nulls).limit(0)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
@@ -67,7 +68,4 @@ class PartitionedTable:
         writer.mode("overwrite").save(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.format("parquet").option("compression", "snappy").partitionBy(self.key)
-        if self.max_rows_per_file:
-            writer = writer.option("maxRecordsPerFile", self.max_rows_per_file)
-        return writer
+        return rows.write.format("parquet").option("compression", "snappy").partitionBy(self.key)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionflow.operators.layout import deal_to_files, plan_files
 from sessionflow.schema import DAY
 from sessionflow.sources.datasets import literal_rows
 from sessionflow.table.backup import roll_back
@@ -46,27 +45,17 @@ def compact(
     """
     run_id = resolve_run_id(run_id)
     roll_back(table, run_id)
-    plan = [
-        {DAY: day[DAY], "row_count": day.row_count, "files_wanted": wanted}
-        for day in day_files(table).collect()
-        if day.file_count > (wanted := math.ceil(day.byte_count / target_file_bytes))
-    ]
-    if not plan:
+    days = day_files(table).collect()
+    wanted = plan_files({day[DAY]: day.byte_count for day in days}, target_file_bytes)
+    day_rows = {day[DAY]: day.row_count for day in days if day.file_count > wanted[day[DAY]]}
+    if not day_rows:
         return None
 
     # Rows are dealt to files by their position, which spreads even a flood of equal rows.
     position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    per_day = literal_rows(table.spark, plan, f"{DAY} string, files_wanted bigint")
-    rewritten = (
-        table.read_stored(day[DAY] for day in plan)
-        .withColumn("position", position)
-        .join(F.broadcast(per_day), DAY)
-        .repartition(
-            sum(day["files_wanted"] for day in plan), DAY, F.pmod("position", "files_wanted")
-        )
-        .sortWithinPartitions(DAY, "user_id", "event_time_utc")
-    )
+    rows = table.read_stored(day_rows).withColumn("position", position)
+    layout = {day: files for day, files in wanted.items() if day in day_rows}
+    files = deal_to_files(rows, layout, F.col(DAY).cast("date"), F.col("position"))
     with Publication(table, run_id) as publication:
-        expected_rows = {day[DAY]: day["row_count"] for day in plan}
-        publication.stage(rewritten, expected_rows, keep_layout=True)
+        publication.stage_files(files.sortWithinPartitions(DAY, "user_id", "event_time_utc"), day_rows)
         return publication.commit()

@@ -1,27 +1,30 @@
 """Add events to a table so that it equals one load of everything.
 
 A plain load sees only its own rows: it cuts sessions at the edge of its batch, restarts their
-numbers and overwrites days that it covers in part. These jobs continue from the stored rows.
+numbers and overwrites days that it covers in part. These jobs continue from the stored rows. Each
+first undoes an unfinished attempt under its own run id, since it must build on the old days.
 """
 
 from __future__ import annotations
 
 import calendar
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.functions.times import DAY_SECONDS, day_key, epoch_second
+from sessionflow.functions.times import DAY_SECONDS, day_key, epoch_second, wall_clock
 from sessionflow.operators.joins import null_safe_join
 from sessionflow.operators.sessionize import default_tie_breakers, sessionize
-from sessionflow.operators.timing import timed, untimed, with_event_second
+from sessionflow.operators.timing import with_event_second
 from sessionflow.runtime import Scratch
 from sessionflow.schema import DAY, EVENT_COLUMNS, STORED_SCHEMA
 from sessionflow.table.backup import roll_back
 from sessionflow.table.errors import OutOfOrder
-from sessionflow.table.load import quarantine
-from sessionflow.table.publish import publish
+from sessionflow.table.load import export_events, stage_events
+from sessionflow.table.publish import Publication, publish
+from sessionflow.table.quarantine import quarantine_rows
 from sessionflow.table.runs import RunRecord, resolve_run_id
 from sessionflow.table.session_table import SessionTable
 
@@ -43,22 +46,22 @@ def append_month(
     start = calendar.timegm(month.replace(day=1).timetuple())
     end = start + calendar.monthrange(month.year, month.month)[1] * DAY_SECONDS
     edges = (day_key(F.lit(second), table.rule.zone) for second in (start, end))
-    first_day, last_day = table.spark.range(1).select(*edges).first()
+    first_day, last_day = table.spark.range(1, numPartitions=1).select(*edges).first()
 
-    stored_days, stored_second = table.partitions(), epoch_second("event_time_utc")
-    later = table.read(day for day in stored_days if day >= last_day)
-    if not later.where(stored_second >= end).isEmpty():
+    stored_days, second = table.partitions(), F.col("event_second")
+    later = table.events(day for day in stored_days if day >= last_day)
+    if not later.where(second >= end).isEmpty():
         raise OutOfOrder(f"the table already has events after {month:%Y-%m}")
 
-    events = with_event_second(raw.select(*EVENT_COLUMNS))
-    in_month = F.coalesce(F.col("event_second").between(start, end - 1), F.lit(False))
-    quarantine(table, events.where(~in_month).drop("event_second"), run_id)
-
-    history = table.read_stored(day for day in stored_days if day <= first_day)
-    history = history.where(stored_second < start)
-    appended = sessionize(events.where(in_month), table.rule, carry=session_carry(history))
-    shared_day = history.where(F.col(DAY) == first_day)
-    return publish(table, shared_day.unionByName(appended, allowMissingColumns=True), run_id)
+    in_month = F.when(second.between(start, end - 1), second)
+    shared_hours = _stored_events(table.read_stored([first_day])).where(second < start)
+    events = shared_hours.unionByName(
+        export_events(raw).withColumn("event_second", in_month), allowMissingColumns=True
+    )
+    carry = session_carry(table.read(day for day in stored_days if day < first_day))
+    with Publication(table, run_id) as publication:
+        stage_events(publication, events, carry=carry)
+        return publication.commit()
 
 
 def merge_messages(
@@ -71,18 +74,22 @@ def merge_messages(
     """
     run_id = resolve_run_id(run_id)
     roll_back(table, run_id)
-    messages = messages.select("message_id", *EVENT_COLUMNS)
-    quarantine(table, untimed(messages).dropDuplicates(["message_id"]), run_id)
-
-    event_days = F.collect_set(day_key("event_second", table.rule.zone))
+    is_timed = F.col("event_second").isNotNull()
     with Scratch(table.spark, "merge") as scratch:
-        arrived = timed(messages).dropDuplicates(["message_id"])
-        arrived, seen = scratch.save_measured(arrived, days=event_days)
+        arrived, seen = scratch.save_measured(
+            with_event_second(messages.select("message_id", *EVENT_COLUMNS).distinct()),
+            days=F.collect_set(day_key("event_second", table.rule.zone)),
+            untimed=F.count_if(~is_timed),
+        )
+        if seen.get("untimed"):
+            quarantine_rows(table, arrived.where(~is_timed).drop("event_second"), run_id)
         if not seen.get("days"):
             return None
-        known = table.read_stored(seen["days"]).select("message_id").dropna()
-        fresh = scratch.save(arrived.join(known, "message_id", "left_anti"))
-        since = fresh.groupBy("user_id").agg(F.min("event_second").alias("since_second"))
+        fresh = arrived.where(is_timed)
+        if stored_days := set(seen["days"]).intersection(table.partitions()):
+            known = table.read_stored(stored_days).select("message_id").dropna()
+            fresh = scratch.save(fresh.join(known, "message_id", "left_anti"))
+        since = scratch.save(_earliest_times(fresh))
         return _resessionize(table, scratch, since, seen["days"], run_id, fresh)
 
 
@@ -98,44 +105,51 @@ def repair_sessions(
     days = [day for day in table.partitions() if from_day is None or day >= from_day]
     if not days:
         return None
-    since = table.events(days).groupBy("user_id").agg(F.min("event_second").alias("since_second"))
     with Scratch(table.spark, "repair") as scratch:
-        return _resessionize(table, scratch, scratch.save(since), days[:1], run_id)
+        since = scratch.save(_earliest_times(table.events(days)))
+        return _resessionize(table, scratch, since, days[:1], run_id)
 
 
 def session_carry(stored: DataFrame) -> DataFrame:
     """Where each user's timeline stands after these stored rows."""
-    state = F.struct(
-        epoch_second("event_time_utc").alias("last_second"), "session_seq", "session_start_time_kst"
+    session = ("session_seq", "session_start_time_kst")
+    return stored.groupBy("user_id").agg(
+        epoch_second(F.max("event_time_utc")).alias("last_second"),
+        *(F.max_by(name, "event_time_utc").alias(name) for name in session),
     )
-    return stored.groupBy("user_id").agg(F.max(state).alias("state")).select("user_id", "state.*")
+
+
+def _stored_events(stored: DataFrame, *extra: str) -> DataFrame:
+    second = epoch_second("event_time_utc").alias("event_second")
+    return stored.select("message_id", *EVENT_COLUMNS, second, *extra)
+
+
+def _earliest_times(events: DataFrame) -> DataFrame:
+    return events.groupBy("user_id").agg(wall_clock(F.min("event_second")).alias("since"))
 
 
 def _resessionize(
     table: SessionTable,
     scratch: Scratch,
     since: DataFrame,
-    boundary_days: list[str],
+    boundary_days: Sequence[str],
     run_id: str,
     fresh: DataFrame | None = None,
 ) -> RunRecord | None:
-    """Sessionize each listed user again from their `since_second`, and publish the changed days.
+    """Sessionize each listed user again from their time `since`, and publish the changed days.
 
     Days before all `boundary_days` hold only rows that stay; days after them hold none of the
-    listed users' rows that stay.
+    listed users' rows that stay. `since` is a written table, so Spark knows whether it is small
+    enough to broadcast, and can otherwise split a hot user's side of the join.
     """
     stored_days = table.partitions()
-    is_redone = epoch_second("event_time_utc") >= F.col("since_second")
+    is_redone = F.col("event_time_utc") >= F.col("since")
 
     history = table.read(day for day in stored_days if day <= max(boundary_days))
     carry = session_carry(null_safe_join(history, since, ["user_id"], "left_semi", ~is_redone))
     tail = table.read_stored(day for day in stored_days if day >= min(boundary_days))
-    events = null_safe_join(tail, since, ["user_id"], "left_semi", is_redone).select(
-        "message_id",
-        *EVENT_COLUMNS,
-        epoch_second("event_time_utc").alias("event_second"),
-        F.struct(*_LINKS).alias("stored_links"),
-    )
+    tail = null_safe_join(tail, since, ["user_id"], "left_semi", is_redone)
+    events = _stored_events(tail.withColumn("stored_links", F.struct(*_LINKS)), "stored_links")
     if fresh is not None:
         events = events.unionByName(fresh, allowMissingColumns=True)
 
@@ -143,13 +157,14 @@ def _resessionize(
     order = [*default_tie_breakers(EVENT_COLUMNS), "stored_links", "message_id"]
     changed = ~F.struct(*_LINKS).eqNullSafe(F.col("stored_links"))
     redone, seen = scratch.save_measured(
-        sessionize(scratch.save(events), table.rule, tie_breakers=order, carry=carry),
-        days=F.collect_set(F.when(changed, F.col(DAY))),
+        sessionize(events, table.rule, tie_breakers=order, carry=carry).select(
+            *STORED_SCHEMA.names, changed.alias("changed")
+        ),
+        days=F.collect_set(F.when(F.col("changed"), F.col(DAY))),
     )
     if not seen.get("days"):
         return None
-    kept = null_safe_join(
-        table.read_stored(seen["days"]), since, ["user_id"], "left_anti", is_redone
-    )
-    rewritten = redone.where(F.col(DAY).isin(seen["days"])).select(STORED_SCHEMA.names)
+    changed_days = table.read_stored(seen["days"])
+    kept = null_safe_join(changed_days, since, ["user_id"], "left_anti", is_redone)
+    rewritten = redone.where(F.col(DAY).isin(seen["days"])).drop("changed")
     return publish(table, kept.unionByName(rewritten), run_id)

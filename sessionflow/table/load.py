@@ -1,25 +1,31 @@
-"""The load job: raw events in, published days of the session table out."""
+"""The load job: raw events in, published days of the session table out.
+
+The input is scanned twice. The first scan reads users and times only, and gives the activity slots
+and the size of each day. The second sends whole rows through their only shuffle, to the tasks that
+add their sessions and write them.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sessionflow.operators.sessionize import sessionize
-from sessionflow.operators.timing import timed, untimed
+from sessionflow.operators.layout import plan_files
+from sessionflow.operators.sessionize import CROWDED_SLOT_EVENTS, sessionize_from_slots
+from sessionflow.operators.slots import activity_slots, slot_day
+from sessionflow.operators.timing import with_event_second
 from sessionflow.reports.weekly import WEEK, weekly_report
-from sessionflow.runtime import materialize
+from sessionflow.runtime import Scratch, materialize
 from sessionflow.schema import EVENT_COLUMNS
 from sessionflow.sources.event_csv import read_event_csv
 from sessionflow.table import catalog
-from sessionflow.table.errors import CheckFailed, InvalidTimes
-from sessionflow.table.publish import Publication, Verification, publish
-from sessionflow.table.runs import RunRecord, resolve_run_id
+from sessionflow.table.errors import CheckFailed, EmptyBatch, InvalidTimes
+from sessionflow.table.publish import Publication, Verification
+from sessionflow.table.runs import RunRecord
 from sessionflow.table.session_table import SessionTable
 
-QUARANTINE = "_quarantine"
-
 
 def load_csv(
     table: SessionTable,
@@ -46,17 +52,12 @@ def load_events(
     """Form sessions from `raw` alone, and wholly replace each local day that it has rows for.
 
     A batch should therefore hold whole local days; `append_month` and `merge_messages` handle
-    input that does not. Rows without a valid time are quarantined, or with `strict` get the whole
-    batch refused.
+    input that does not. Rows without a valid time are quarantined before anything is published, or
+    with `strict` get the whole batch refused.
     """
-    run_id = resolve_run_id(run_id)
-    raw = raw.select(*EVENT_COLUMNS)
-    if not strict:
-        quarantine(table, untimed(raw), run_id)
-    elif invalid := untimed(raw).count():
-        raise InvalidTimes(f"{invalid} rows of the batch have no valid time")
-    batch = sessionize(timed(raw), table.rule)
-    return publish(table, batch, run_id, request_id=request_id, verify=verify)
+    with Publication(table, run_id) as publication:
+        stage_events(publication, export_events(raw), strict=strict)
+        return publication.commit(request_id, verify)
 
 
 def load_and_report(
@@ -67,7 +68,7 @@ def load_and_report(
     header: bool = True,
     strict: bool = False,
 ) -> DataFrame:
-    """Load CSV exports, register the table, and report weekly users and sessions through its name."""
+    """Load CSV exports, register the table, and report weekly users and sessions by its name."""
     run = load_csv(table, input_paths, run_id, header=header, strict=strict)
     if table.runs.find(run.run_id) != run:
         raise CheckFailed(f"run {run.run_id} left no success record")
@@ -78,18 +79,47 @@ def load_and_report(
 def rehearse_load(table: SessionTable, raw: DataFrame, run_id: str | None = None) -> DataFrame:
     """Stage and check a batch without publishing it, and report its effect on each day."""
     with Publication(table, run_id) as publication:
-        publication.stage(sessionize(timed(raw.select(*EVENT_COLUMNS)), table.rule))
+        stage_events(publication, export_events(raw))
         return materialize(publication.effects(), "load-effects")
 
 
-def quarantine(table: SessionTable, rows: DataFrame, run_id: str) -> None:
-    """Keep the rows that a run cannot use beside the table."""
-    rows.hint("rebalance").write.parquet(table.next_attempt(QUARANTINE, run_id))
+def export_events(raw: DataFrame) -> DataFrame:
+    """The nine columns of an export, and `event_second`, which is null for an invalid time."""
+    return with_event_second(raw.select(*EVENT_COLUMNS))
 
 
-def read_quarantine(table: SessionTable, run_id: str) -> DataFrame:
-    """The rows that the latest attempt of a run set aside."""
-    attempts = table.attempts(QUARANTINE, run_id)
-    if not attempts:
-        raise FileNotFoundError(f"run {run_id} has no quarantine in {table.path}")
-    return table.spark.read.parquet(attempts[-1])
+def stage_events(
+    publication: Publication,
+    events: DataFrame,
+    *,
+    strict: bool = False,
+    carry: DataFrame | None = None,
+) -> None:
+    """Sessionize and stage events. An unfit batch is refused after the first, narrow scan."""
+    table, rule = publication.table, publication.table.rule
+    with Scratch(table.spark, "slots") as scratch:
+        slots = scratch.save(activity_slots(events, rule))
+        days = (
+            slots.groupBy(slot_day(rule).cast("string").alias("day"))
+            .agg(F.sum("event_count").alias("rows"), F.max("event_count").alias("fullest_slot"))
+            .collect()
+        )
+        day_rows = {row.day: row.rows for row in days}
+        if strict and None in day_rows:
+            raise InvalidTimes(f"{day_rows[None]} rows of the batch have no valid time")
+        if not any(day_rows):
+            raise EmptyBatch("the batch has no rows to publish")
+
+        # A small batch gets smaller files, so that it still keeps the cluster busy.
+        per_core = sum(day_rows.values()) // table.spark.sparkContext.defaultParallelism
+        file_rows = min(table.rows_per_file, max(per_core, CROWDED_SLOT_EVENTS))
+        is_crowded = max(row.fullest_slot for row in days) > file_rows
+        files = sessionize_from_slots(
+            events,
+            slots,
+            rule,
+            carry=carry,
+            crowded_slot_events=file_rows if is_crowded else None,
+            layout=plan_files(day_rows, file_rows),
+        )
+        publication.stage_files(files, day_rows)

@@ -7,7 +7,8 @@ same id. Readers may see a mix of old and new days while a run is replacing them
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from sessionflow.sources.partitioned import PartitionedTable
 from sessionflow.table.backup import Backup, roll_back, take_backup, unfinished_backup
 from sessionflow.table.catalog import sync_partitions
 from sessionflow.table.errors import CheckFailed, EmptyBatch, InvalidTimes
+from sessionflow.table.quarantine import quarantine_folder
 from sessionflow.table.runs import RunRecord, now_millis, resolve_run_id
 from sessionflow.table.session_table import SessionTable
 
@@ -27,7 +29,7 @@ Verification = Callable[[SessionTable], None]
 
 
 class Publication:
-    """One attempt to publish a batch. `publish` runs all its steps; a dry run stops after `stage`."""
+    """One attempt to publish a batch: stage it, then `commit`. A dry run stops after staging."""
 
     def __init__(self, table: SessionTable, run_id: str | None = None) -> None:
         self.table = table
@@ -35,7 +37,7 @@ class Publication:
         self.day_rows: dict[str, int] = {}
         self._earlier_backup = unfinished_backup(table, self.run_id)
         self._staging = Scratch(table.spark, f"run_id={self.run_id}", f"{table.path}/_staging")
-        self._schema = SESSION_SCHEMA
+        self.staged = PartitionedTable(table.spark, self._staging.path, SESSION_SCHEMA)
 
     def __enter__(self) -> Publication:
         return self
@@ -47,29 +49,14 @@ class Publication:
     def days(self) -> list[str]:
         return sorted(self.day_rows)
 
-    @property
-    def staged(self) -> PartitionedTable:
-        table = self.table
-        return PartitionedTable(
-            table.spark, self._staging.path, self._schema, table.max_rows_per_file
-        )
-
-    def stage(
-        self,
-        batch: DataFrame,
-        expected_rows: Mapping[str, int] | None = None,
-        keep_layout: bool = False,
-    ) -> None:
-        """Write the batch beside the table, and check the files against what went into them.
+    def stage(self, batch: DataFrame) -> None:
+        """Write sessionized rows beside the table, and check the files against what went in.
 
-        The batch is computed once: its size and days are observed during the write. With
-        `keep_layout`, its partitions become the files as they are.
+        The batch is computed once: its size and days are observed during the write.
         """
-        self._schema = STORED_SCHEMA if "message_id" in batch.columns else SESSION_SCHEMA
-        rows = batch.select(self._schema.names)
         seen = Observation()
-        self.staged.append(
-            (rows if keep_layout else self.staged.clustered(rows)).observe(
+        self._write(
+            self.staged.clustered(batch).observe(
                 seen,
                 F.count("*").alias("rows"),
                 F.count_if(F.col(DAY).isNull()).alias("undated"),
@@ -81,15 +68,33 @@ class Publication:
             raise EmptyBatch("the batch has no rows to publish")
         if written["undated"]:
             raise InvalidTimes(f"{written['undated']} rows of the batch have no valid time")
+        self.day_rows = self._count_staged(written["days"], written["rows"])
 
+    def stage_files(self, files: DataFrame, day_rows: Mapping[str | None, int]) -> None:
+        """Like `stage`, for rows that were counted by day and whose partitions become the files.
+
+        Rows without a day, counted under None, are written with the rest and then quarantined.
+        """
+        self._write(files)
+        if self._count_staged(day_rows, sum(day_rows.values())) != day_rows:
+            raise CheckFailed("the staged days do not have the expected numbers of rows")
+        if None in day_rows:
+            quarantine_folder(self.table, self.staged.folder(None), self.run_id)
+        self.day_rows = {day: rows for day, rows in day_rows.items() if day}
+
+    def _write(self, rows: DataFrame) -> None:
+        schema = STORED_SCHEMA if "message_id" in rows.columns else SESSION_SCHEMA
+        self.staged = replace(self.staged, schema=schema)
+        self.staged.append(rows.select(schema.names))
+
+    def _count_staged(self, days: Collection[str | None], total: int) -> dict[str | None, int]:
+        """The rows of each day according to the staged files, which must have these days and total."""
         found = dict(rows_per_day(self.staged.read()).collect())
-        if missing := sorted(set(written["days"]).difference(found)):
+        if missing := sorted(map(str, set(days).difference(found))):
             raise CheckFailed(f"days missing from the staged files: {', '.join(missing)}")
-        if sum(found.values()) != written["rows"]:
-            raise CheckFailed(f"staged {sum(found.values())} of the batch's {written['rows']} rows")
-        if expected_rows is not None and found != dict(expected_rows):
-            raise CheckFailed("the staged days do not have the expected numbers of rows")
-        self.day_rows = found
+        if sum(found.values()) != total:
+            raise CheckFailed(f"staged {sum(found.values())} of the batch's {total} rows")
+        return found
 
     def effects(self) -> DataFrame:
         """Which days the staged batch would create, replace or shrink."""

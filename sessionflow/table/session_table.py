@@ -24,14 +24,21 @@ from sessionflow.schema import DAY, EVENT_COLUMNS, SESSION_SCHEMA, STORED_SCHEMA
 from sessionflow.sources.partitioned import PartitionedTable
 from sessionflow.table.runs import RunLog
 
+# About 100 MB of Parquet.
+ROWS_PER_FILE = 2_000_000
+
 
 @dataclass(frozen=True, kw_only=True)
 class SessionTable(PartitionedTable):
-    """A table with one writer at a time. If it has a catalog `name`, loads keep that current."""
+    """A table with one writer at a time. If it has a catalog `name`, loads keep that current.
+
+    A load runs one task for each file that it writes, and puts about `rows_per_file` rows in each.
+    """
 
     schema: StructType = field(default=SESSION_SCHEMA, init=False, repr=False)
     rule: SessionRule = DEFAULT_RULE
     name: str | None = None
+    rows_per_file: int = ROWS_PER_FILE
 
     @property
     def location(self) -> str:

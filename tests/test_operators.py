@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sessionflow import runtime
 from sessionflow.operators import pairs
 from sessionflow.operators.calendar import fill_calendar
-from sessionflow.operators.copies import number_copies
+from sessionflow.operators.copies import count_copies, expand_copies
 from sessionflow.operators.joins import skew_join
 from sessionflow.operators.neighbours import with_neighbours
 from sessionflow.operators.ranking import rank_by_count
@@ -77,7 +77,7 @@ def test_rank_by_count_equals_one_window_per_group(spark):
 def test_copies_are_numbered_across_chunks(spark):
     rows = frame(spark, [("a",)] * 5 + [(None,)] * 2 + [("b",)], "text string")
     expected = [(None, 0), (None, 1), *(("a", n) for n in range(5)), ("b", 0)]
-    assert rows_of(number_copies(rows, chunk=2)) == expected
+    assert rows_of(expand_copies(count_copies(rows), chunk=2)) == expected
 
 
 def test_skipped_dates_are_filled_with_zeros(spark):

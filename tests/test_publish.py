@@ -12,8 +12,9 @@ from sessionflow.sources.files import FileSystem
 from sessionflow.sources.partitioned import PartitionedTable
 from sessionflow.table import catalog, errors
 from sessionflow.table.backup import read_backup, roll_back
-from sessionflow.table.load import read_quarantine, rehearse_load
+from sessionflow.table.load import rehearse_load
 from sessionflow.table.publish import Publication, publish
+from sessionflow.table.quarantine import read_quarantine
 from sessionflow.table.runs import RunLog, resolve_run_id
 from tests.support import copy_table, data_files, event, raw_frame, rows_of
 

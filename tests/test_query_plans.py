@@ -21,6 +21,8 @@ SCANS_OF_THE_EXPORT = {
     "category_transitions": 1,
     "product_price_history": 1,
     "approx_hot_keys": 1,
+    "first_events_preview": 1,
+    "session_trace": 1,
     "sessionize_events": 2,
     "session_summary": 2,
     "viewed_next_products": 2,
@@ -28,10 +30,17 @@ SCANS_OF_THE_EXPORT = {
 }
 
 
+def scan_count(plan):
+    """A scan is not shown if its shuffle was first made for a branch that turned out empty."""
+    shown = set(re.findall(r"- \w*(?<!Reused)Exchange .*plan_id=(\d+)", plan))
+    reused = set(re.findall(r"- ReusedExchange .*plan_id=(\d+)", plan))
+    return plan.count("ColumnarToRow") + len(reused - shown)
+
+
 @pytest.mark.parametrize(("name", "scans"), SCANS_OF_THE_EXPORT.items())
 def test_reports_stay_in_the_jvm_and_scan_no_more_than_they_need(spark, small_data, name, scans):
     plan = final_plan(available_plans()[name](spark, small_data))
-    assert plan.count("ColumnarToRow") == scans
+    assert scan_count(plan) == scans
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)
 
 

@@ -1,19 +1,24 @@
 from collections import Counter
+from dataclasses import replace
 from datetime import UTC, date, datetime
+from pathlib import Path
 from zoneinfo import ZoneInfo
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sessionflow import SessionRule, runtime, sessionize, timed, timed_log
+from sessionflow import SessionRule, load_events, runtime, sessionize, timed, timed_log
+from sessionflow.operators.timing import untimed
 from sessionflow.reports.checks import rows_per_day
 from sessionflow.reports.weekly import weekly_activity, weekly_report, weekly_sessions
 from sessionflow.schema import EVENT_COLUMNS, SESSION_SCHEMA
 from sessionflow.sources.datasets import read_dataset
 from sessionflow.table.incremental import session_carry
-from tests.support import assert_same_rows, at, event, frame, rows_of, timed_frame
+from sessionflow.table.quarantine import read_quarantine
+from tests.support import assert_same_rows, at, event, frame, raw_frame, rows_of, timed_frame
 
 ORDER = ("event_time", "event_type", "product_id", "user_session", "category_id", "price")
 LINKS = ("gap_seconds", "is_new_session", "session_seq", "generated_session_id", "event_date_kst")
@@ -102,6 +107,17 @@ def test_any_log_is_sessionized_as_by_hand(spark, rows, gap, zone, crowded):
     assert Counter(rows_of(stored.select(*EVENT_COLUMNS, *LINKS))) == sessionize_by_hand(rows, rule)
 
 
+def test_a_load_that_splits_days_and_crowded_slots_stores_the_same_rows(spark, table, awkward_data):
+    flood = [event(1, "2024-03-01 10:00:00", product_id=n % 40) for n in range(400)]
+    undated = [event(None, None)] * 200
+    raw = read_dataset(spark, awkward_data, "shop_events").union(raw_frame(spark, flood + undated))
+    load_events(replace(table, rows_per_file=50), raw, "small_files")
+    assert_same_rows(table.read(), sessionize(timed(raw)))
+    assert_same_rows(read_quarantine(table, "small_files").drop("message_id"), untimed(raw))
+    sizes = [pq.read_metadata(path).num_rows for path in Path(table.path).glob("e*/*.parquet")]
+    assert max(sizes) < len(flood) / 2
+
+
 def test_an_empty_log_gives_an_empty_table(spark):
     assert sessionize(timed_frame(spark, [])).collect() == []
 
@@ -137,11 +153,17 @@ def test_another_log_brings_its_own_user_and_tie_breakers(spark):
     ]
 
 
-@pytest.mark.parametrize("hot_second", ["id", "0L"], ids=["crawler", "copies"])
-def test_one_user_with_most_of_the_rows_is_spread_over_the_tasks(spark, hot_second):
+@pytest.mark.parametrize(
+    ("hot_second", "product"),
+    [("id", "0L"), ("0L", "0L"), ("0L", "id")],
+    ids=["crawler", "copies", "stopped clock"],
+)
+def test_one_user_with_most_of_the_rows_is_spread_over_the_tasks(spark, hot_second, product):
     total = 120_000
     events = spark.range(total).selectExpr(
-        "if(id % 4 = 0, id, -1) AS user_id", f"if(id % 4 = 0, id, {hot_second}) AS event_second"
+        "if(id % 4 = 0, id, -1) AS user_id",
+        f"if(id % 4 = 0, id, {hot_second}) AS event_second",
+        f"{product} AS product_id",
     )
     with runtime.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         stored = sessionize(events, crowded_slot_events=1000)

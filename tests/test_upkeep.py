@@ -1,17 +1,16 @@
 """Merging, appending, repairing and compacting touch only what they must, and can be repeated."""
 
-from dataclasses import replace
 from datetime import date
 
 import pytest
 
-from sessionflow import SessionTable, load_events, sessionize
+from sessionflow import SessionTable, load_events, runtime, sessionize
 from sessionflow.reports.weekly import weekly_report
 from sessionflow.table.backup import Backup
 from sessionflow.table.compact import compact, day_files
 from sessionflow.table.errors import OutOfOrder
 from sessionflow.table.incremental import append_month, merge_messages, repair_sessions
-from sessionflow.table.load import read_quarantine
+from sessionflow.table.quarantine import read_quarantine
 from sessionflow.table.runs import RunLog
 from sessionflow.table.weekly_report import refresh_report, report_table
 from tests.support import (
@@ -34,7 +33,9 @@ STORED = [
     *[event(2, "2024-01-03 01:00:00 UTC")] * 2,
     *[event(1, "2024-01-04 01:00:00 UTC")] * 6,
 ]
-EXTENDING, BRIDGING = event(1, "2024-01-02 01:09:00 UTC"), event(1, "2024-01-02 01:04:00 UTC")
+# The first moves only a session's start. The second also changes the gap before the user's next
+# event, two days later. The third joins two sessions, which renumbers all later ones.
+PRECEDING, EXTENDING, BRIDGING = (event(1, f"2024-01-02 01:0{n}:00 UTC") for n in (7, 9, 4))
 
 
 def assert_equals_one_load(table, rows):
@@ -48,7 +49,8 @@ def fail(*_):
 @pytest.fixture(scope="module")
 def one_row_per_file(spark, tmp_path_factory):
     loaded = SessionTable(spark, str(tmp_path_factory.mktemp("stored") / "sessions"))
-    load_events(replace(loaded, max_rows_per_file=1), raw_frame(spark, STORED))
+    with runtime.settings(spark, {"spark.sql.files.maxRecordsPerFile": 1}):
+        load_events(loaded, raw_frame(spark, STORED))
     return loaded
 
 
@@ -58,7 +60,12 @@ def stored(one_row_per_file, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("late", "days"), [(EXTENDING, ["2024-01-02"]), (BRIDGING, ["2024-01-02", "2024-01-04"])]
+    ("late", "days"),
+    [
+        (PRECEDING, ["2024-01-02"]),
+        (EXTENDING, ["2024-01-02", "2024-01-04"]),
+        (BRIDGING, ["2024-01-02", "2024-01-04"]),
+    ],
 )
 def test_a_merge_rewrites_only_the_days_in_which_a_row_changes(spark, stored, late, days):
     files, messages = data_files(stored), feed_frame(spark, [message(1, late)] * 2)

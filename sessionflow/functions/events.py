@@ -18,6 +18,14 @@ def type_count(event_type: str) -> Column:
     return has_type(event_type).cast("long")
 
 
+def time_form() -> Column:
+    """A number that orders the events of one second as their `event_time` text does.
+
+    The texts differ only in whether they have the suffix, and a number is cheaper to shuffle.
+    """
+    return F.octet_length("event_time")
+
+
 def finite_price() -> Column:
     """The price, or null if it is NaN or infinite."""
     return F.when(F.abs("price") < float("inf"), F.col("price"))

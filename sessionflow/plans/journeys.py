@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.plans.inputs import shop_events
-from sessionflow.reports import journeys
+from sessionflow.reports import journeys, paths
 
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +15,7 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most common sequences of actions in a session."""
-    return journeys.top_paths(shop_events(spark, data_dir))
+    return paths.top_paths(shop_events(spark, data_dir))
 
 
 def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from sessionflow.operators.slots import session_slots
 from sessionflow.operators.timing import identified
 from sessionflow.reports.weekly import WEEK
 from sessionflow.rule import DEFAULT_RULE, SessionRule
+from sessionflow.runtime import materialize
 
 TRAILING_DAYS = (1, 7, 28)
 HOURS_PER_WEEK = 168
@@ -186,30 +187,26 @@ def user_totals(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFram
 
 def user_profiles(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Recency, frequency, time spent, spending and most frequent category of each known user."""
-    known = identified(events)
     favourites = (
-        known.dropna(subset=["category_id"])
+        events.dropna(subset=["user_id", "category_id"])
         .groupBy("user_id", "category_id")
         .count()
         .groupBy("user_id")
         .agg(F.min(F.struct(-F.col("count"), "category_id")).category_id.alias("top_category_id"))
     )
-    latest_day = known.agg(local_date(F.max("event_second"), rule.zone)).scalar()
-    return (
-        user_totals(events, rule)
-        .join(favourites, "user_id", "left")
-        .select(
-            "user_id",
-            local_time("first_second", rule.zone).alias("first_seen_kst"),
-            local_time("last_second", rule.zone).alias("last_seen_kst"),
-            F.datediff(latest_day, local_date("last_second", rule.zone)).alias("recency_days"),
-            "active_days",
-            "session_count",
-            "session_seconds",
-            "purchase_count",
-            "revenue",
-            "top_category_id",
-        )
+    totals = materialize(user_totals(events, rule), "user-totals")
+    last_day = local_date("last_second", rule.zone)
+    return totals.join(favourites, "user_id", "left").select(
+        "user_id",
+        local_time("first_second", rule.zone).alias("first_seen_kst"),
+        local_time("last_second", rule.zone).alias("last_seen_kst"),
+        F.datediff(totals.agg(F.max(last_day)).scalar(), last_day).alias("recency_days"),
+        "active_days",
+        "session_count",
+        "session_seconds",
+        "purchase_count",
+        "revenue",
+        "top_category_id",
     )
 
 

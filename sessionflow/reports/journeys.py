@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.aggregates import before, so_far, sums
-from sessionflow.functions.events import has_type, or_unknown, revenue, top_category
+from sessionflow.functions.events import has_type, revenue, time_form, top_category
 from sessionflow.functions.sessions import opens_session
 from sessionflow.functions.times import WEEK_SECONDS, floor_div, local_time, week_start
 from sessionflow.operators.neighbours import with_neighbours
@@ -30,25 +30,26 @@ def _second_of(*event_types: str) -> Column:
 
 
 def funnel(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
-    """Sessions that viewed, then carted, then purchased in a top-level category, by start week."""
+    """Sessions that viewed, then carted, then purchased in a top-level category, by start week.
+
+    Views and purchases are reduced to one row per slot and category, and carts to one per second.
+    """
     stages = (
         with_slot(events.where(has_type("view", "cart", "purchase")), rule)
-        .groupBy(*SLOT_KEY, top_category().alias("top_category"))
+        .groupBy(*SLOT_KEY, top_category().alias("top_category"), _second_of("cart").alias("cart"))
         .agg(
             F.min(_second_of("view")).alias("viewed"),
-            # At most one entry for each second of the slot.
-            F.collect_set(_second_of("cart")).alias("carts"),
             F.max(_second_of("purchase")).alias("purchased"),
         )
     )
     visit = (*SESSION_KEY, "top_category")
-    first_cart = F.array_min(F.filter("carts", lambda cart: cart >= F.col("viewed")))
+    cart_after_view = F.when(F.col("cart") >= F.col("viewed"), F.col("cart"))
     return (
         attach_sessions(stages, events, rule)
         .withColumn("viewed", F.min("viewed").over(Window.partitionBy(*visit)))
         .where(F.col("viewed").isNotNull())
         .groupBy(*visit, week_start("session_start_time_kst").alias(WEEK))
-        .agg(F.min(first_cart).alias("carted"), F.max("purchased").alias("purchased"))
+        .agg(F.min(cart_after_view).alias("carted"), F.max("purchased").alias("purchased"))
         .groupBy(WEEK, "top_category")
         .agg(
             F.count("*").alias("view_sessions"),
@@ -58,55 +59,14 @@ def funnel(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     )
 
 
-def top_paths(events: DataFrame, rule: SessionRule = DEFAULT_RULE, count: int = 50) -> DataFrame:
-    """The commonest whole sequences of actions in a session, equal neighbours counting as one.
-
-    Actions are collapsed within each slot first, so a session gathers only the path itself and one
-    spare entry per slot.
-    """
-    order = ("event_second", "event_time", "event_type")
-    action = or_unknown(F.col("event_type"))
-    in_slot = Window.partitionBy(*SLOT_KEY).orderBy(*order)
-    changes = (
-        with_slot(events.select("user_id", *order).distinct(), rule)
-        .withColumns(
-            {
-                "action": action,
-                "position": F.row_number().over(in_slot),
-                "repeats": action.eqNullSafe(F.lag(action).over(in_slot)),
-            }
-        )
-        .where(~F.col("repeats"))
-    )
-    actions = F.sort_array(F.collect_list(F.struct("slot", "position", "action"))).action
-    collapsed = F.filter(
-        "actions", lambda step, index: ~step.eqNullSafe(F.get("actions", index - 1))
-    )
-    paths = (
-        attach_sessions(changes, events, rule)
-        .groupBy(*SESSION_KEY)
-        .agg(actions.alias("actions"))
-        .groupBy(F.array_join(collapsed, ">").alias("action_path"))
-        .agg(F.count("*").alias("session_count"))
-    )
-    ranking = [F.desc("session_count"), F.col("action_path")]
-    all_sessions = paths.agg(F.sum("session_count")).scalar()
-    return (
-        paths.orderBy(ranking)
-        .limit(count)
-        .select(F.row_number().over(Window.orderBy(ranking)).alias("path_rank"), "*")
-        .withColumn("session_share", F.col("session_count") / all_sessions)
-    )
-
-
 def category_transitions(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Moves between the top-level categories of consecutive events, with entries and exits.
 
     Rows that agree up to the category are counted first: n of them make n - 1 moves in place.
     """
     order = ("event_second", *LEADING_TIE_BREAKERS, "category_id", "category_code")
-    rows = with_slot(events.groupBy("user_id", *order).count(), rule)
-    rows = rows.withColumn("category", top_category())
+    alike = events.withColumn("event_time", time_form()).groupBy("user_id", *order).count()
+    rows = with_slot(alike, rule).withColumn("category", top_category())
     linked = with_neighbours(rows, ["user_id"], "slot", order, F.struct("event_second", "category"))
 
     def move(source: Column, target: Column, times: Column) -> Column:
@@ -140,7 +100,7 @@ def landing_products(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Dat
     sessions = session_totals(
         events,
         rule,
-        landing=(F.min, F.struct("event_second", "event_time", "event_type", "product_id")),
+        landing=(F.min, F.struct("event_second", time_form(), "event_type", "product_id")),
         bought=(F.max, has_type("purchase")),
         revenue=(F.sum, revenue()),
     )
@@ -215,11 +175,16 @@ def purchase_lead_up(
         ]
         return F.inline(F.array(places))
 
-    view_seconds = with_product.where(has_type("view")).groupBy(*pair, second).count()
+    purchase_seconds = with_product.where(has_type("purchase")).select(*pair, second).distinct()
+    view_seconds = (
+        with_product.where(has_type("view"))
+        .groupBy(*pair, second)
+        .count()
+        .join(purchase_seconds.select(*pair), list(pair), "left_semi")
+    )
     views = attach_sessions(with_slot(view_seconds, rule), known, rule).select(
         *pair, second, "count", "session_seq", in_blocks(second, second)
     )
-    purchase_seconds = with_product.where(has_type("purchase")).select(*pair, second).distinct()
     lookups = purchase_seconds.select(
         *pair, second.alias("purchased"), in_blocks(second, second - lookback_seconds)
     )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.aggregates import sums
-from sessionflow.functions.events import category_paths, finite_price, has_type, revenue
+from sessionflow.functions.events import category_paths, finite_price, has_type, revenue, time_form
 from sessionflow.functions.times import local_time, local_week
+from sessionflow.operators.copies import count_copies
 from sessionflow.operators.neighbours import with_neighbours
 from sessionflow.operators.pairs import frequent_pairs
 from sessionflow.operators.ranking import top_per_group
@@ -18,13 +19,14 @@ from sessionflow.reports.weekly import WEEK
 from sessionflow.rule import DEFAULT_RULE, SessionRule
 from sessionflow.runtime import materialize
 
-VIEW_ORDER = ("event_second", "event_time", "product_id")
+VIEW_ORDER = ("event_second", "time_form", "product_id")
 
 
 def product_views(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """The distinct product views of known users, each with its slot and its `copies`."""
     views = identified(events).where(has_type("view") & F.col("product_id").isNotNull())
-    return with_slot(views.groupBy("user_id", *VIEW_ORDER).agg(F.count("*").alias("copies")), rule)
+    timeline = views.withColumn("time_form", time_form()).select("user_id", *VIEW_ORDER)
+    return with_slot(count_copies(timeline), rule)
 
 
 def with_next_product(session_views: DataFrame) -> DataFrame:

@@ -7,23 +7,26 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sessionflow.analyses import ANALYSES
 from sessionflow.operators.sessionize import sessionize
 from sessionflow.operators.timing import timed
 from sessionflow.plans import available_plans
 from sessionflow.reports import previews
 from sessionflow.reports.checks import rows_per_day
+from sessionflow.reports.quality import null_key_audit
 from sessionflow.reports.weekly import WEEK, weekly_report
-from sessionflow.rule import DEFAULT_RULE, SessionRule
 from sessionflow.runtime import session_builder
 from sessionflow.schema import DAY, FEED_SCHEMA
 from sessionflow.sources.event_csv import read_event_csv
+from sessionflow.streaming.feed import read_feed
+from sessionflow.streaming.upserts import start_session_table
 from sessionflow.table import catalog
-from sessionflow.table.backup import roll_back
+from sessionflow.table.backup import revert, roll_back
 from sessionflow.table.compact import TARGET_FILE_BYTES, compact
 from sessionflow.table.errors import CheckFailed, LoadRefused, UnfinishedRun
 from sessionflow.table.incremental import append_month, merge_messages, repair_sessions
@@ -31,6 +34,8 @@ from sessionflow.table.load import load_csv, rehearse_load
 from sessionflow.table.runs import RunRecord
 from sessionflow.table.session_table import SessionTable
 
+log = logging.getLogger(__name__)
+
 # Enough for the days of ten years.
 REPORT_ROWS = 4000
 
@@ -42,14 +47,20 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("sessionflow").setLevel(logging.INFO)
+    builder = session_builder().enableHiveSupport() if args.hive else session_builder()
     try:
-        args.command(session_builder().getOrCreate(), args)
+        args.command(builder.getOrCreate(), args)
     except (LoadRefused, UnfinishedRun, CheckFailed) as failure:
         print(f"error: {failure}", file=sys.stderr)
         return 1
     return 0
 
 
+def _audit(spark: SparkSession, args: Arguments) -> None:
+    """Count the missing and invalid times and the missing users of CSV exports."""
+    _show(null_key_audit(read_event_csv(spark, args.input)))
+
+
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load CSV exports, wholly replacing each local day that they have rows for."""
     table, raw = _table(spark, args), read_event_csv(spark, args.input)
@@ -76,11 +87,23 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
     _finish(table, args, merge_messages(table, messages, args.run_id))
 
 
+def _follow(spark: SparkSession, args: Arguments) -> None:
+    """Keep the table current from the folder in which feed messages land."""
+    table = _registered(_table(spark, args), args.name)
+    query = start_session_table(read_feed(spark, args.feed), table, args.checkpoint)
+    try:
+        if args.once:
+            query.processAllAvailable()
+        else:
+            query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def _repair(spark: SparkSession, args: Arguments) -> None:
     """Rejoin and renumber the sessions that separate loads have cut."""
     table = _table(spark, args)
-    from_day = args.from_day.isoformat() if args.from_day else None
-    _finish(table, args, repair_sessions(table, from_day, args.run_id))
+    _finish(table, args, repair_sessions(table, args.from_day, args.run_id))
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
@@ -93,16 +116,28 @@ def _rollback(spark: SparkSession, args: Arguments) -> None:
     """Undo a run that was killed while it replaced days."""
     table = _table(spark, args)
     print("rolled back" if roll_back(table, args.run_id) else "nothing to roll back")
-    if args.name:
-        catalog.register(table, args.name)
+    _registered(table, args.name)
+
+
+def _revert(spark: SparkSession, args: Arguments) -> None:
+    """Undo the latest successful run from its backup."""
+    table = _table(spark, args)
+    revert(table, args.run_id)
+    _registered(table, args.name)
+    print("reverted")
 
 
 def _register(spark: SparkSession, args: Arguments) -> None:
     """Register the table in the catalog as an external table, and list its partitions."""
-    name = catalog.register(_table(spark, args), args.name or catalog.DEFAULT_NAME).name
+    name = _registered(_table(spark, args), args.name or catalog.DEFAULT_NAME).name
     _show(catalog.list_partitions(spark, name).select("partition_name"))
 
 
+def _unregister(spark: SparkSession, args: Arguments) -> None:
+    """Drop a table's entry in the catalog and keep its files."""
+    catalog.unregister(spark, args.name)
+
+
 def _check(spark: SparkSession, args: Arguments) -> None:
     """Show the rows of each day, the first events, and the success records."""
     table = SessionTable(spark, args.table)
@@ -116,25 +151,45 @@ def _report(spark: SparkSession, args: Arguments) -> None:
     _show(weekly_report(SessionTable(spark, args.table).read()).orderBy(WEEK))
 
 
+def _analyze(spark: SparkSession, args: Arguments) -> None:
+    """Run a report or model on the table's events; sessions are formed from the chosen days."""
+    table = SessionTable.open(spark, args.table)
+    days = [d for d in table.partitions() if (args.from_day or d) <= d <= (args.to_day or d)]
+    _deliver(ANALYSES[args.analysis](table.events(days), table.rule), args.save)
+
+
 def _plan(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made plan on a data folder."""
-    result = available_plans()[args.plan](spark, args.data)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=False)
+    _deliver(available_plans()[args.plan](spark, args.data), args.save)
 
 
 def _table(spark: SparkSession, args: Arguments) -> SessionTable:
-    return SessionTable(spark, args.table, rule=SessionRule(args.gap_seconds, args.zone))
+    table = SessionTable.open(spark, args.table)
+    options = {"gap_seconds": args.gap_seconds, "zone": args.zone}
+    given = {name: value for name, value in options.items() if value is not None}
+    return replace(table, rule=replace(table.rule, **given))
+
+
+def _registered(table: SessionTable, name: str | None) -> SessionTable:
+    if not name:
+        return table
+    if table.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("without --hive, the name %s is gone when this command ends", name)
+    return catalog.register(table, name)
 
 
 def _finish(table: SessionTable, args: Arguments, run: RunRecord | None) -> None:
-    if args.name:
-        catalog.register(table, args.name)
+    _registered(table, args.name)
     print(json.dumps(asdict(run)) if run else "nothing to do")
 
 
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show(truncate=False)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(REPORT_ROWS, truncate=False)
 
@@ -149,16 +204,22 @@ def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
+def _day(text: str) -> str:
+    return date.fromisoformat(text).isoformat()
+
+
 def _parser() -> argparse.ArgumentParser:
-    table, writing, run, inputs = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    table, writing, run, inputs, save = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     table.add_argument("--table", "--output", required=True, help="folder of the session table")
     writing.add_argument("--name", help="catalog name to register the table under")
-    writing.add_argument("--gap-seconds", type=int, default=DEFAULT_RULE.gap_seconds)
-    writing.add_argument("--zone", default=DEFAULT_RULE.zone)
+    writing.add_argument("--gap-seconds", type=int, help="of a new table; by default 300")
+    writing.add_argument("--zone", help="of a new table; by default Asia/Seoul")
     run.add_argument("--run-id", help="letters, digits, '_' and '-'; by default run_<epoch ms>")
     inputs.add_argument("--input", type=_paths, required=True, help="comma-separated paths")
+    save.add_argument("--save", help="new folder for the whole result; else some rows are shown")
 
     parser = argparse.ArgumentParser(prog="sessionflow", description=__doc__)
+    parser.add_argument("--hive", action="store_true", help="keep names in the Hive metastore")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -167,6 +228,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
+    add(_audit, inputs)
     load = add(_load, inputs, table, writing, run)
     load.add_argument("--strict", action="store_true", help="refuse a batch with an invalid time")
     load.add_argument("--dry-run", action="store_true", help="only show the effect on each day")
@@ -174,15 +236,24 @@ def _parser() -> argparse.ArgumentParser:
     append = add(_append, inputs, table, writing, run)
     append.add_argument("--month", type=_month, required=True, help="as yyyy-MM")
     add(_merge, inputs, table, writing, run)
-    add(_repair, table, writing, run).add_argument("--from-day", type=date.fromisoformat)
+    follow = add(_follow, table, writing)
+    follow.add_argument("--feed", required=True, help="folder of Parquet messages")
+    follow.add_argument("--checkpoint", required=True, help="folder from which a restart resumes")
+    follow.add_argument("--once", action="store_true", help="stop when the feed is caught up")
+    add(_repair, table, writing, run).add_argument("--from-day", type=_day)
     compaction = add(_compact, table, writing, run)
     compaction.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
     add(_rollback, table, writing).add_argument("--run-id", required=True)
+    add(_revert, table, writing).add_argument("--run-id", required=True)
     add(_register, table, writing)
+    add(_unregister).add_argument("--name", default=catalog.DEFAULT_NAME)
     add(_check, table)
     add(_report, table)
-    plan = add(_plan)
+    analyze = add(_analyze, table, save)
+    analyze.add_argument("analysis", choices=ANALYSES, metavar="analysis", help="%(choices)s")
+    analyze.add_argument("--from-day", type=_day)
+    analyze.add_argument("--to-day", type=_day)
+    plan = add(_plan, save)
     plan.add_argument("plan", choices=sorted(available_plans()), metavar="plan", help="%(choices)s")
     plan.add_argument("--data", required=True, help="folder of the Parquet data sets")
-    plan.add_argument("--save", help="new folder for the whole result; else some rows are shown")
     return parser

@@ -14,8 +14,9 @@ DAY_SECONDS = 24 * HOUR_SECONDS
 WEEK_SECONDS = 7 * DAY_SECONDS
 MICROS = 1_000_000
 
-# An export writes times as `yyyy-MM-dd HH:mm:ss`, usually followed by " UTC".
-EVENT_TIME_PATTERN = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d( UTC)?\z"
+# An export writes times in this format, usually followed by " UTC".
+EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+EVENT_TIME_PATTERN = r"\A\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d( UTC)?\z"
 
 
 def _column(value: Column | str) -> Column:
@@ -34,8 +35,13 @@ def floor_div(value: Column | str, divisor: int) -> Column:
 def parse_event_second(text: Column | str = "event_time") -> Column:
     """Epoch second of an export's UTC text; null for any other layout or an impossible date."""
     text = _column(text)
-    instant = F.concat(text.substr(1, 19), F.lit("Z")).try_cast("timestamp")
-    return F.when(text.rlike(EVENT_TIME_PATTERN), F.unix_seconds(instant))
+    utc = F.substring(text, 1, 19).try_cast("timestamp_ntz")
+    return F.when(text.rlike(EVENT_TIME_PATTERN), whole_second(utc))
+
+
+def whole_second(time: Column | str) -> Column:
+    """The inverse of `wall_clock`, for a `timestamp_ntz` without a fraction, as all stored ones are."""
+    return F.unix_timestamp(time)
 
 
 def epoch_micros(utc: Column | str) -> Column:
@@ -50,7 +56,8 @@ def epoch_second(utc: Column | str) -> Column:
 
 def wall_clock(second: Column | str) -> Column:
     """The `timestamp_ntz` that lies this many seconds after 1970-01-01 00:00:00."""
-    return F.timestamp_add("SECOND", second, _epoch())
+    # Given a format, Spark relabels a timestamp as it is; a cast would apply the session's zone.
+    return F.to_timestamp_ntz(F.timestamp_seconds(second), F.lit(EVENT_TIME_FORMAT))
 
 
 def local_second(second: Column | str, zone: str) -> Column:

@@ -48,10 +48,12 @@ def solve_fixed_point(base: DataFrame, links: DataFrame, tolerance: float) -> Da
 def _with_carriers(links: DataFrame, state: DataFrame) -> DataFrame:
     """Add a weightless link from each node to itself, on which its own columns cross a pass.
 
-    Each pass then uses the one before it once, and the plan of a cycle grows linearly.
+    Each pass then uses the one before it once, and the plan of a cycle grows linearly. Links are
+    stored by target, so that a pass can add most of them up before its shuffle.
     """
     carriers = state.selectExpr("node AS source", "node AS target", "0D AS weight", "true AS own")
-    return carriers.union(links.selectExpr("source", "target", "weight", "false"))
+    links = carriers.union(links.selectExpr("source", "target", "weight", "false"))
+    return links.hint("rebalance", "target")
 
 
 def _cycle(state: DataFrame, links: DataFrame, scratch: Scratch, best_norm: float) -> DataFrame:

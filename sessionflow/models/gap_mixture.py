@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.graph.linear import NotConverged
-from sessionflow.operators.sessionize import sessionize
+from sessionflow.operators.gaps import positive_gaps, slots_with_seconds
 from sessionflow.operators.timing import identified
 from sessionflow.rule import DEFAULT_RULE, SessionRule
 from sessionflow.runtime import Scratch
@@ -80,9 +80,9 @@ def learn_session_gap(
     two different gaps. The many early steps run on a fine histogram, the last ones on exact gaps.
     """
     spark, gap = events.sparkSession, F.col("gap_seconds")
-    timelines = identified(events).select("user_id", "event_second")
     with Scratch(spark, "gaps") as scratch:
-        gaps = scratch.save(sessionize(timelines, rule).where(gap > 0).groupBy(gap).count())
+        slots = scratch.save(slots_with_seconds(identified(events), rule))
+        gaps = scratch.save(positive_gaps(slots).groupBy(gap).count())
         bins = gaps.groupBy(gap < rule.gap_seconds, F.floor(F.ln(gap) * BINS_PER_LOG_UNIT))
         histogram = np.array(bins.agg(F.count("*"), *_moments(F.lit(1.0))).collect()).reshape(-1, 6)
         is_short, distinct_gaps, moments = histogram[:, 0], histogram[:, 2], histogram[:, 3:]

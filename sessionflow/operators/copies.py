@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionflow.runtime import shuffle_tasks
+
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with the number of its `copies`. They are counted map-side."""
@@ -12,16 +14,12 @@ def count_copies(rows: DataFrame) -> DataFrame:
 
 
 def expand_copies(counted: DataFrame, chunk: int) -> DataFrame:
-    """Repeat each row `copies` times, numbered from 0 in `copy_no`, at most `chunk` in one place.
-
-    The task count is fixed because adaptive execution would see tiny partitions and merge them.
-    """
+    """Repeat each row `copies` times, numbered from 0 in `copy_no`, at most `chunk` per task."""
     copies, offset = F.col("copies"), F.col("copy_offset")
     offsets = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(chunk)))
-    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         counted.withColumn("copy_offset", offsets)
-        .repartition(tasks, *counted.columns, "copy_offset")
+        .repartition(shuffle_tasks(counted.sparkSession), *counted.columns, "copy_offset")
         .withColumn("copy_no", F.explode(F.sequence(offset, F.least(offset + chunk, copies) - 1)))
         .drop("copies", "copy_offset")
     )

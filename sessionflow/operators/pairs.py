@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionflow.operators.joins import skew_join
 from sessionflow.operators.ranking import top_per_group
+from sessionflow.runtime import materialize, shuffle_tasks
 
-BASKET_ITEMS_PER_TASK = 1_000
+BASKET_ITEMS_PER_TASK = 100
 
 
 def frequent_pairs(items: DataFrame, min_baskets: int = 2) -> DataFrame:
@@ -19,13 +21,15 @@ def frequent_pairs(items: DataFrame, min_baskets: int = 2) -> DataFrame:
     the baskets set aside are then looked up for each candidate to make its count exact.
     """
     sizes = items.groupBy("basket").agg(F.count("*").alias("basket_size")).where("basket_size > 1")
-    sized = items.join(sizes, "basket")
+    sized = skew_join(items, sizes, "basket")
     largest_first = [F.desc("basket_size"), F.desc("basket")]
     aside = top_per_group(sized, ["item"], largest_first, min_baskets - 1, "size_rank")
     aside = aside.select("basket", "item")
-    candidates = _count_meetings(sized.join(aside, ["basket", "item"], "left_anti"))
+    meetings = _meetings(sized.join(aside, ["basket", "item"], "left_anti"))
 
     pair = ["item_a", "item_b"]
+    candidates = meetings.groupBy(*pair).agg(F.count("*").alias("pair_baskets"))
+    candidates = materialize(candidates, "candidate-pairs")
     either_way = F.array(
         F.struct(F.col("item_a").alias("item"), F.col("item_b").alias("partner")),
         F.struct(F.col("item_b").alias("item"), F.col("item_a").alias("partner")),
@@ -45,8 +49,8 @@ def frequent_pairs(items: DataFrame, min_baskets: int = 2) -> DataFrame:
     )
 
 
-def _count_meetings(prefixes: DataFrame) -> DataFrame:
-    """Count where two items' prefixes overlap, salting large baskets over several tasks."""
+def _meetings(prefixes: DataFrame) -> DataFrame:
+    """One row wherever two items' prefixes overlap, salting large baskets over several tasks."""
     salts = F.ceil(F.col("basket_size") / BASKET_ITEMS_PER_TASK)
     left = prefixes.select(
         "basket", F.pmod(F.xxhash64("item"), salts).alias("salt"), F.col("item").alias("item_a")
@@ -57,8 +61,8 @@ def _count_meetings(prefixes: DataFrame) -> DataFrame:
         F.col("item").alias("item_b"),
     )
     return (
-        left.join(right, ["basket", "salt"])
+        left.repartition(shuffle_tasks(prefixes.sparkSession), "basket", "salt")
+        .join(right.hint("merge"), ["basket", "salt"])
         .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("pair_baskets"))
+        .select("item_a", "item_b")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.aggregates import so_far
 from sessionflow.functions.sessions import opens_session, session_id
-from sessionflow.functions.times import floor_div, local_date, local_time, wall_clock
+from sessionflow.functions.times import floor_div, local_time, wall_clock
 from sessionflow.operators.copies import count_copies, expand_copies
 from sessionflow.operators.joins import null_safe_join
 from sessionflow.operators.layout import Layout, deal_to_files
@@ -87,11 +87,10 @@ def sessionize_from_slots(
     headers = _headers(slots, rule, carry, crowded_slot_events)
     rows = rows.unionByName(headers, allowMissingColumns=True)
 
-    day, place = local_date("event_second", rule.zone), [*SLOT_KEY, "lane"]
+    day, place = slot_day(rule), [*SLOT_KEY, "lane"]
     if layout:
-        rows = deal_to_files(rows, layout, slot_day(rule), F.hash(*SLOT_KEY) + F.col("lane"))
-        # With the day as the first sort key, the writer needs no sort of its own.
-        rows, day, place = rows.withColumn(DAY, slot_day(rule)), F.col(DAY), [DAY, *place, "file"]
+        rows = deal_to_files(rows, layout, day, F.hash(*SLOT_KEY) + F.col("lane"))
+        place.append("file")
 
     second, lane = F.col("event_second"), Window.partitionBy(*place).orderBy("event_second", *order)
     links = {

@@ -101,14 +101,19 @@ def session_totals(
     events: DataFrame, rule: SessionRule = DEFAULT_RULE, **measures: Measure
 ) -> DataFrame:
     """One row per session: its key and start, first and last second, duration, size and measures."""
+    totals = (combine(F.col(name)).alias(name) for name, (combine, _) in measures.items())
+    return sessions_of_slots(session_slots(events, rule, **measures), *totals)
+
+
+def sessions_of_slots(slots: DataFrame, *totals: Column) -> DataFrame:
+    """`session_totals` from slots whose sessions are numbered, with any further aggregates."""
     return (
-        session_slots(events, rule, **measures)
-        .groupBy(*SESSION_KEY, "session_start_time_kst")
+        slots.groupBy(*SESSION_KEY, "session_start_time_kst")
         .agg(
             F.min("first_second").alias("first_second"),
             F.max("last_second").alias("last_second"),
             F.sum("event_count").alias("event_count"),
-            *(combine(F.col(name)).alias(name) for name, (combine, _) in measures.items()),
+            *totals,
         )
         .withColumn("duration_seconds", F.col("last_second") - F.col("first_second"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.operators.timing import localize, timed
 from sessionflow.plans.inputs import RELOAD, SHOP, shop_events
-from sessionflow.reports import previews, quality, reloads
+from sessionflow.reports import checks, previews, quality, reloads
 from sessionflow.reports.weekly import WEEK
 from sessionflow.runtime import work_folder
 from sessionflow.schema import DAY
@@ -55,6 +55,11 @@ def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.volume_anomalies(shop_events(spark, data_dir))
 
 
+def touched_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The local days that loading the second export would replace or create, in order."""
+    return checks.days_touched(timed(read_dataset(spark, data_dir, RELOAD))).orderBy(DAY)
+
+
 def reload_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the second export would add to or drop from days already published."""
     reload = timed(read_dataset(spark, data_dir, RELOAD))

@@ -69,6 +69,8 @@ SELECT *,
         ELSE 'ok' END AS status
 FROM compared"""
 
+TOUCHED_DAYS = f"SELECT DISTINCT event_date_kst FROM {RELOAD} ORDER BY 1"
+
 RELOAD_ROW_DIFF = f"""
 SELECT {NINE}, event_date_kst, count(*) FILTER (is_old) AS old_count,
     count(*) FILTER (NOT is_old) AS new_count

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +26,6 @@ from sessionflow.table.backup import read_backup
 from sessionflow.table.load import load_csv, rehearse_load
 from sessionflow.table.requests import request_verdicts, run_requests
 
-log = logging.getLogger(__name__)
-
 EVENT_WITH_SESSION = (*EVENT_COLUMNS, "generated_session_id", DAY)
 
 
@@ -81,11 +78,14 @@ def register_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The check after a load: the rows of each listed partition. The first events are logged."""
-    name = registered(shop_table(spark, data_dir)).name
-    stored = spark.table(name)
-    log.info("first events of %s: %s", name, first_events(stored).collect())
-    listed = catalog.list_partitions(spark, name).select(DAY)
+    """The check after a load: the rows of each listed partition.
+
+    The first 20 events by user and time are written to `_first_events` in the table's folder.
+    """
+    table = registered(shop_table(spark, data_dir))
+    stored = spark.table(table.name)
+    first_events(stored).write.parquet(f"{table.path}/_first_events")
+    listed = catalog.list_partitions(spark, table.name).select(DAY)
     return listed.join(rows_per_day(stored), DAY, "left").fillna(0).orderBy(DAY)
 
 

@@ -7,13 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.functions.times import day_key
 from sessionflow.operators.timing import timed
-from sessionflow.plans.inputs import RELOAD, shop_table
-from sessionflow.reports.checks import day_totals, rows_per_day
+from sessionflow.plans.inputs import RELOAD, load_export, shop_table
+from sessionflow.reports.checks import day_totals, days_touched, rows_per_day
 from sessionflow.schema import DAY
 from sessionflow.sources.datasets import read_dataset
-from sessionflow.table.backup import read_backup
+from sessionflow.table.backup import read_backup, revert
 from sessionflow.table.errors import CheckFailed, EmptyBatch
 from sessionflow.table.load import export_events, load_events, stage_events
 from sessionflow.table.publish import Publication
@@ -35,9 +34,9 @@ def rollback_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     except (CheckFailed, EmptyBatch) as failure:
         log.warning("run %s failed and left the table as it was: %s", RELOAD, failure)
 
-    touched = timed(reload).select(day_key("event_second", table.rule.zone).alias(DAY)).distinct()
     return (
-        touched.withColumn("outcome", F.when(was_published, "restored").otherwise("removed"))
+        days_touched(timed(reload), table.rule)
+        .withColumn("outcome", F.when(was_published, "restored").otherwise("removed"))
         .join(day_totals(table.read()), DAY, "full")
         .fillna("untouched", ["outcome"])
         .fillna(0)
@@ -57,3 +56,11 @@ def restart_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load_events(table, reload, RELOAD)
     backed_up = rows_per_day(read_backup(table, RELOAD), "backup_rows")
     return day_totals(table.read()).drop("price_sum").join(backed_up, DAY, "left").fillna(0)
+
+
+def revert_finished_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the second export, undo it from its backup, and return the table as it was before."""
+    table = shop_table(spark, data_dir)
+    if run := load_export(table, data_dir, RELOAD):
+        revert(table, run.run_id)
+    return table.read()

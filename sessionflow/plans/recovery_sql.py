@@ -1,6 +1,13 @@
 """What the plans in `recovery` return, in DuckDB SQL."""
 
-from sessionflow.plans.inputs_sql import RELOAD, RELOADED_TABLE, SHOP, SHOP_TABLE, day_totals
+from sessionflow.plans.inputs_sql import (
+    RELOAD,
+    RELOADED_TABLE,
+    SESSION_COLUMNS,
+    SHOP,
+    SHOP_TABLE,
+    day_totals,
+)
 
 ROLLBACK_FAILED_LOAD = f"""
 SELECT event_date_kst,
@@ -17,3 +24,5 @@ FROM {day_totals(RELOADED_TABLE)}
 LEFT JOIN (
     SELECT event_date_kst, count(*) AS old_rows FROM {SHOP}
     WHERE day_kst IN (SELECT day_kst FROM {RELOAD}) GROUP BY 1) USING (event_date_kst)"""
+
+REVERT_FINISHED_LOAD = f"SELECT {SESSION_COLUMNS} FROM {SHOP_TABLE}"

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sessionflow.plans.inputs import csv_folder, new_table
+from sessionflow.plans.inputs import new_table
 from sessionflow.runtime import work_folder
 from sessionflow.schema import DAY
 from sessionflow.sources.datasets import read_dataset
@@ -15,20 +15,21 @@ from sessionflow.sources.event_csv import stream_event_csv
 from sessionflow.streaming import windows
 from sessionflow.streaming.feed import on_time_events, read_feed, set_aside_messages
 from sessionflow.streaming.ingest import INGESTED_SCHEMA, start_ingest
-from sessionflow.streaming.replay import replay, split_recording
+from sessionflow.streaming.replay import Replay
 from sessionflow.streaming.sinks import start_append
 from sessionflow.streaming.upserts import LiveWeeklyReport, ReloadTracker, start_session_table
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick up the CSV exports one by one, and return the day-partitioned event table."""
+    replay = Replay.of_csv_archive(read_dataset(spark, data_dir, "event_csv_lines"))
     work = work_folder(spark, "ingest")
 
     def start() -> list[StreamingQuery]:
-        raw = stream_event_csv(spark, f"{work}/inbox", header=False)
-        return start_ingest(raw, f"{work}/events", f"{work}/quarantine", f"{work}/checkpoint")
+        raw = stream_event_csv(spark, replay.inbox, header=False)
+        return start_ingest(raw, f"{work}/events", f"{work}/quarantine", replay.checkpoint)
 
-    replay(spark, csv_folder(spark, data_dir), f"{work}/inbox", start)
+    replay.run(start)
     return spark.read.schema(INGESTED_SCHEMA).parquet(f"{work}/events")
 
 
@@ -76,11 +77,9 @@ def _replay_feed(
     spark: SparkSession, data_dir: str, start: Callable[[DataFrame, str], Sequence[StreamingQuery]]
 ) -> DataFrame:
     """Play the recorded feed through `start(feed, checkpoint)`, and return the stream it read."""
-    work = work_folder(spark, "feed")
-    recording, inbox = f"{work}/recording", f"{work}/inbox"
-    split_recording(read_dataset(spark, data_dir, "feed_events"), recording)
-    replay(spark, recording, inbox, lambda: start(read_feed(spark, inbox), f"{work}/checkpoint"))
-    return read_feed(spark, inbox)
+    replay = Replay.of_feed(read_dataset(spark, data_dir, "feed_events"))
+    replay.run(lambda: start(read_feed(spark, replay.inbox), replay.checkpoint))
+    return read_feed(spark, replay.inbox)
 
 
 def _append_from_feed(

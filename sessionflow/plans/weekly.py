@@ -23,6 +23,11 @@ def wau_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.weekly_users(shop_table(spark, data_dir).read()).orderBy(weekly.WEEK)
 
 
+def stored_session_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session id of the published table with its start, the base of the weekly count."""
+    return weekly.session_starts(shop_table(spark, data_dir).read())
+
+
 def wau_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per week in which they started, from the published table."""
     return weekly.weekly_sessions(shop_table(spark, data_dir).read()).orderBy(weekly.WEEK)

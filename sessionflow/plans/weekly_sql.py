@@ -17,6 +17,8 @@ WAU_BY_USER = f"""
 SELECT week_start_kst, count(DISTINCT user_id) AS wau_by_user_id
 FROM {SHOP} GROUP BY 1 ORDER BY 1"""
 
+STORED_SESSION_STARTS = f"SELECT generated_session_id, session_start_time_kst FROM {SHOP_SESSIONS}"
+
 WAU_BY_SESSION = f"""
 SELECT start_week AS week_start_kst, count(*) AS wau_by_generated_session_id
 FROM {SHOP_SESSIONS} GROUP BY 1 ORDER BY 1"""

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType
 
+from sessionflow.functions.aggregates import sums
 from sessionflow.functions.events import source_token
 from sessionflow.functions.times import local_date, local_week
 from sessionflow.operators.calendar import date_span, following_days, latest_date
-from sessionflow.operators.sessionize import sessionize
-from sessionflow.operators.slots import session_totals
+from sessionflow.operators.gaps import positive_gaps, slots_with_seconds, zero_gap_count
+from sessionflow.operators.slots import number_sessions, sessions_of_slots
 from sessionflow.operators.timing import identified
 from sessionflow.reports.weekly import WEEK
 from sessionflow.rule import DEFAULT_RULE, SessionRule
@@ -24,6 +25,7 @@ from sessionflow.schema import struct_of
 SKETCH_LOG_SIZE = 14
 PERCENT_POINTS = (25, 50, 75, 90, 99)
 RANK_ACCURACY = 10_000
+QUANTILE_STEPS = 2_000
 
 DAILY_SKETCH_SCHEMA = struct_of(users=BinaryType(), day_kst=DateType())
 
@@ -90,22 +92,34 @@ def week_overlap(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFra
 def session_quantiles(
     events: DataFrame, rule: SessionRule = DEFAULT_RULE, percents: Sequence[int] = PERCENT_POINTS
 ) -> DataFrame:
-    """Percentiles of event gaps, session durations and session sizes, within 0.01% by rank."""
-    gaps = sessionize(events.select("user_id", "event_second"), rule).unpivot(
-        [], ["gap_seconds"], "metric", "value"
-    )
-    sizes = session_totals(events, rule).unpivot(
+    """Percentiles of event gaps, session durations and session sizes, within 0.06% by rank.
+
+    Gaps of 0 are only counted, since a flood of copies has any number of them. Their count decides
+    where in the sketch of the other gaps a percentile is read.
+    """
+    slots = materialize(slots_with_seconds(events, rule), "slot-seconds")
+    gaps = positive_gaps(slots).unpivot([], ["gap_seconds"], "metric", "value")
+    sizes = sessions_of_slots(number_sessions(slots, rule)).unpivot(
         [], ["duration_seconds", "event_count"], "metric", "value"
     )
-    quantiles = F.percentile_approx("value", [percent / 100 for percent in percents], RANK_ACCURACY)
-    by_percent = F.map_from_arrays(F.lit(list(percents)), quantiles)
+    steps = ", ".join(f"{step / QUANTILE_STEPS}D" for step in range(QUANTILE_STEPS + 1))
+    quantiles = F.percentile_approx("value", F.expr(f"array({steps})"), RANK_ACCURACY)
+    zeros = zero_gap_count(slots).toDF("zeros").withColumn("metric", F.lit("gap_seconds"))
+
+    rank = F.col("value_count") * F.col("percent_point") / 100 - F.col("zeros")
+    step = F.ceil(rank / F.col("sketched") * QUANTILE_STEPS).cast("int")
+    among_zeros = (F.col("zeros") > 0) & (rank <= 0)
+    value = F.when(among_zeros, 0).otherwise(F.get("quantiles", step))
     return (
         gaps.unionByName(sizes)
-        .dropna()
+        .unionByName(zeros, allowMissingColumns=True)
         .groupBy("metric")
-        .agg(F.count("*").alias("value_count"), by_percent.alias("by_percent"))
-        .select("*", F.explode("by_percent").alias("percent_point", "approx_value"))
-        .select("metric", "percent_point", "value_count", "approx_value")
+        .agg(F.count("value").alias("sketched"), quantiles.alias("quantiles"), *sums("zeros"))
+        .fillna(0, ["zeros"])
+        .withColumn("value_count", F.col("sketched") + F.col("zeros"))
+        .where(F.col("value_count") > 0)
+        .withColumn("percent_point", F.explode(F.lit(list(percents))))
+        .select("metric", "percent_point", "value_count", value.alias("approx_value"))
     )
 
 

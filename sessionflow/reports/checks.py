@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.functions.events import finite_price
+from sessionflow.functions.times import local_date
+from sessionflow.rule import DEFAULT_RULE, SessionRule
 from sessionflow.schema import DAY
 
 
+def days_touched(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
+    """The days that a load of these timed events would replace or create."""
+    days = events.select(local_date("event_second", rule.zone).alias(DAY)).distinct()
+    return days.select(F.col(DAY).cast("string"))
+
+
 def rows_per_day(stored: DataFrame, name: str = "row_count") -> DataFrame:
     return stored.groupBy(DAY).agg(F.count("*").alias(name))
 

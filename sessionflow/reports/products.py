@@ -13,7 +13,13 @@ from sessionflow.operators.neighbours import with_neighbours
 from sessionflow.operators.pairs import frequent_pairs
 from sessionflow.operators.ranking import top_per_group
 from sessionflow.operators.runs import value_runs
-from sessionflow.operators.slots import SESSION_KEY, SLOT_KEY, attach_sessions, with_slot
+from sessionflow.operators.slots import (
+    SESSION_KEY,
+    SLOT_KEY,
+    attach_sessions,
+    session_slots,
+    with_slot,
+)
 from sessionflow.operators.timing import identified
 from sessionflow.reports.weekly import WEEK
 from sessionflow.rule import DEFAULT_RULE, SessionRule
@@ -37,9 +43,10 @@ def with_next_product(session_views: DataFrame) -> DataFrame:
 
 def view_steps(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """One row each time a session's next view is of another product."""
-    views = attach_sessions(product_views(events, rule), identified(events), rule)
+    sessions = session_slots(identified(events), rule).select(*SLOT_KEY, "session_seq")
+    # No user is null here, and a plain join leaves the views partitioned as the next step needs them.
     return (
-        with_next_product(views)
+        with_next_product(product_views(events, rule).join(sessions, list(SLOT_KEY)))
         .where(F.col("product_id") != F.col("next_product_id"))
         .select(*SESSION_KEY, "product_id", "next_product_id")
     )

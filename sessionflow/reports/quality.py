@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.functions.aggregates import sum_if, sums
-from sessionflow.functions.events import has_type
+from sessionflow.functions.events import has_type, time_form
 from sessionflow.functions.times import day_key, local_date
 from sessionflow.operators.calendar import fill_calendar, following_days
 from sessionflow.operators.sessionize import LEADING_TIE_BREAKERS
@@ -31,7 +31,8 @@ def null_key_audit(raw: DataFrame) -> DataFrame:
 def duplicate_audit(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Per day, the repeated rows, and the groups of different rows that tie on the leading keys."""
     return (
-        events.groupBy("event_second", *EVENT_COLUMNS)
+        events.withColumn("event_time", time_form())
+        .groupBy("event_second", *EVENT_COLUMNS)
         .agg(F.count("*").alias("row_count"))
         .groupBy("event_second", "user_id", *LEADING_TIE_BREAKERS)
         .agg(*sums("row_count"), F.count("*").alias("distinct_rows"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.aggregates import sum_if, sums
 from sessionflow.functions.sessions import session_id
-from sessionflow.functions.times import day_key, epoch_second, wall_clock
+from sessionflow.functions.times import day_key, wall_clock, whole_second
 from sessionflow.operators.slots import (
     SESSION_KEY,
     SLOT_KEY,
@@ -120,7 +120,7 @@ def stale_sessions(stored: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataF
     events = stored.select(
         "user_id",
         DAY,
-        epoch_second("event_time_utc").alias("event_second"),
+        whole_second("event_time_utc").alias("event_second"),
         F.col("session_start_time_kst").alias("stored_start"),
         F.col("session_seq").alias("stored_seq"),
     )

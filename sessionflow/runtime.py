@@ -93,6 +93,15 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return Scratch(frame.sparkSession, purpose).save(frame)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The configured width of a shuffle.
+
+    A step that multiplies its rows asks for it by number, because adaptive execution would see
+    tiny partitions and merge them.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Apply session settings inside the block and put the earlier values back after it."""

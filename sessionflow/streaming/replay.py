@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionflow.functions.times import epoch_second
-from sessionflow.runtime import settings
+from sessionflow.runtime import settings, work_folder
+from sessionflow.sources.event_csv import unpack_archive
 from sessionflow.sources.files import FileSystem
 from sessionflow.streaming.feed import close_feed
 
@@ -19,41 +20,58 @@ PLAIN_CHECKPOINT_FILES = (
 )
 
 
-def split_recording(messages: DataFrame, folder: str, deliveries: int = DELIVERIES) -> None:
-    """Write a recorded feed as about equal deliveries in order of receipt; the last one closes it."""
-    received = messages.withColumn("received", epoch_second("received_at"))
-    cuts = received.approxQuantile("received", [n / deliveries for n in range(1, deliveries)], 0.01)
-    number = sum(((F.col("received") > cut).cast("int") for cut in cuts), F.lit(0))
-    numbered = received.withColumn("delivery", F.format_string("%06d", number)).drop("received")
-    numbered.write.partitionBy("delivery").parquet(folder)
-    close_feed(messages.sparkSession, f"{folder}/delivery={deliveries - 1:06d}")
+class Replay:
+    """A private copy of recorded input, cut into deliveries that land in `inbox` one by one."""
 
+    def __init__(self, spark: SparkSession) -> None:
+        work = work_folder(spark, "replay")
+        self.spark = spark
+        self.inbox, self.checkpoint = f"{work}/inbox", f"{work}/checkpoint"
+        self._waiting = f"{work}/waiting"
 
-def replay(
-    spark: SparkSession, recording: str, inbox: str, start: Callable[[], Sequence[StreamingQuery]]
-) -> None:
-    """Deliver the subfolders of `recording` to `inbox` one by one, each as a batch of its own.
+    @classmethod
+    def of_feed(cls, messages: DataFrame, deliveries: int = DELIVERIES) -> Replay:
+        """About equal deliveries in order of receipt. The last one closes the feed."""
+        replay = cls(messages.sparkSession)
+        received = messages.withColumn("received", epoch_second("received_at"))
+        shares = [n / deliveries for n in range(1, deliveries)]
+        cuts = received.approxQuantile("received", shares, 0.01)
+        number = sum(((F.col("received") > cut).cast("int") for cut in cuts), F.lit(0))
+        numbered = received.withColumn("delivery", F.lpad(number.cast("string"), 6, "0"))
+        numbered.drop("received").write.partitionBy("delivery").parquet(replay._waiting)
+        close_feed(replay.spark, f"{replay._waiting}/delivery={deliveries - 1:06d}")
+        return replay
 
-    `start` starts the queries that watch the inbox. They are stopped halfway and started again, so
-    every replay also shows that the job resumes from its checkpoint.
-    """
-    files = FileSystem(spark, inbox)
-    files.make_folder(inbox)
-    deliveries = [name for name in files.names(recording) if not name.startswith(("_", "."))]
-    halfway = (len(deliveries) + 1) // 2
-    for stretch in (deliveries[:halfway], deliveries[halfway:]):
-        # Batches without data only flush state, which the next delivery does too while there is one.
-        flush = {"spark.sql.streaming.noDataMicroBatches.enabled": stretch[-1:] == deliveries[-1:]}
-        with settings(spark, flush | _single_machine_settings(spark)):
-            queries = start()
-        try:
-            for name in stretch:
-                files.move(f"{recording}/{name}", f"{inbox}/{name}")
+    @classmethod
+    def of_csv_archive(cls, archive: DataFrame) -> Replay:
+        """One delivery for each archived file, without its header line."""
+        replay = cls(archive.sparkSession)
+        unpack_archive(archive, replay._waiting)
+        return replay
+
+    def run(self, start: Callable[[], Sequence[StreamingQuery]]) -> None:
+        """Make each delivery a batch of the queries that `start` sets to watch the inbox.
+
+        They are stopped halfway and started again, so every replay also shows that the job resumes
+        from its checkpoint.
+        """
+        files = FileSystem(self.spark, self.inbox)
+        files.make_folder(self.inbox)
+        names = [name for name in files.names(self._waiting) if not name.startswith(("_", "."))]
+        halfway = (len(names) + 1) // 2
+        for stretch in (names[:halfway], names[halfway:]):
+            # A batch without data only flushes state, which a further delivery would do as well.
+            flush = {"spark.sql.streaming.noDataMicroBatches.enabled": stretch[-1:] == names[-1:]}
+            with settings(self.spark, flush | _single_machine_settings(self.spark)):
+                queries = start()
+            try:
+                for name in stretch:
+                    files.move(f"{self._waiting}/{name}", f"{self.inbox}/{name}")
+                    for query in queries:
+                        query.processAllAvailable()
+            finally:
                 for query in queries:
-                    query.processAllAvailable()
-        finally:
-            for query in queries:
-                query.stop()
+                    query.stop()
 
 
 def _single_machine_settings(spark: SparkSession) -> dict[str, object]:

@@ -1,4 +1,4 @@
-"""Backups of replaced days, and rolling an unfinished run back from its backup.
+"""Backups of replaced days, and undoing a run from its backup.
 
 A backup is complete once it has a manifest. While its run replaces days, the manifest lies at the
 top of the table instead, where every later run finds it.
@@ -8,14 +8,16 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
 from sessionflow.schema import SESSION_SCHEMA, STORED_SCHEMA
 from sessionflow.sources.partitioned import PartitionedTable
 from sessionflow.table.catalog import sync_partitions
-from sessionflow.table.errors import UnfinishedRun
+from sessionflow.table.errors import OutOfOrder, UnfinishedRun
+from sessionflow.table.history import retire_summaries
+from sessionflow.table.runs import RunRecord
 from sessionflow.table.session_table import SessionTable
 
 AREA = "_backup"
@@ -42,6 +44,7 @@ class Backup:
         If this fails halfway, the run is still unfinished and it can be repeated.
         """
         table = self.table
+        retire_summaries(table, min(self.days), self.path)
         saved = PartitionedTable(table.spark, self.path, STORED_SCHEMA)
         replaced = saved.partitions()
         if replaced:
@@ -57,7 +60,14 @@ def take_backup(table: SessionTable, run_id: str, days: Sequence[str]) -> Backup
     path = table.next_attempt(AREA, run_id)
     if set(days).intersection(table.partitions()):
         PartitionedTable(table.spark, path, STORED_SCHEMA).append(table.read_stored(days))
-    manifest = {"run_id": run_id, "folder": path.removeprefix(table.path), "days": list(days)}
+    retire_summaries(table, min(days), path)
+    earlier = table.runs.find(run_id)
+    manifest = {
+        "run_id": run_id,
+        "folder": path.removeprefix(table.path),
+        "days": list(days),
+        "earlier_record": earlier and asdict(earlier),
+    }
     table.files.create_text(f"{path}/{MANIFEST}", json.dumps(manifest))
     table.files.move(f"{path}/{MANIFEST}", f"{table.path}/{UNFINISHED}")
     return Backup(table, run_id, path, list(days))
@@ -92,9 +102,44 @@ def roll_back(table: SessionTable, run_id: str) -> bool:
     return backup is not None
 
 
+def revert(table: SessionTable, run_id: str) -> None:
+    """Undo the latest successful run, as when its export turns out to be wrong.
+
+    Days and success records become what they were before it, so earlier runs can be reverted in
+    turn. The run is first marked as unfinished again; `roll_back` completes a revert that was
+    killed.
+    """
+    if unfinished_backup(table, run_id):
+        raise UnfinishedRun(f"run {run_id} is unfinished; roll it back")
+    record = table.runs.latest()
+    if record is None or record.run_id != run_id:
+        raise OutOfOrder(f"run {run_id} is not the table's latest")
+    manifest = f"{_folder_of(table, record)}/{MANIFEST}"
+    earlier = json.loads(table.files.read_text(manifest))["earlier_record"]
+    table.files.move(manifest, f"{table.path}/{UNFINISHED}")
+    if earlier:
+        table.runs.write(RunRecord(**earlier))
+    else:
+        table.runs.withdraw(run_id, f"{_folder_of(table, record)}/_withdrawn/_record")
+    roll_back(table, run_id)
+
+
 def read_backup(table: SessionTable, run_id: str) -> DataFrame:
-    """The rows that the latest finished use of a run id replaced."""
-    for path in reversed(table.attempts(AREA, run_id)):
-        if table.files.exists(f"{path}/{MANIFEST}"):
-            return PartitionedTable(table.spark, path, SESSION_SCHEMA).read()
-    raise FileNotFoundError(f"run {run_id} has no backup in {table.path}")
+    """The rows that the latest successful use of a run id replaced."""
+    record = table.runs.find(run_id)
+    if record is None:
+        raise FileNotFoundError(f"run {run_id} has no success record in {table.path}")
+    return replaced_rows(table, record)
+
+
+def replaced_rows(table: SessionTable, record: RunRecord) -> DataFrame:
+    """The rows that a successful run replaced."""
+    return PartitionedTable(table.spark, _folder_of(table, record), SESSION_SCHEMA).read()
+
+
+def _folder_of(table: SessionTable, record: RunRecord) -> str:
+    """A run's backup, also if the table has been copied or moved since."""
+    folder = f"{table.path}/{AREA}/{record.backup_path.rpartition(f'/{AREA}/')[2]}"
+    if not table.files.exists(folder):
+        raise FileNotFoundError(f"the backup of run {record.run_id} is gone from {folder}")
+    return folder

@@ -57,5 +57,5 @@ def compact(
     layout = {day: files for day, files in wanted.items() if day in day_rows}
     files = deal_to_files(rows, layout, F.col(DAY).cast("date"), F.col("position"))
     with Publication(table, run_id) as publication:
-        publication.stage_files(files.sortWithinPartitions(DAY, "user_id", "event_time_utc"), day_rows)
+        publication.stage_files(files.sortWithinPartitions("user_id", "event_time_utc"), day_rows)
         return publication.commit()

@@ -18,7 +18,11 @@ class InvalidTimes(LoadRefused):
 
 
 class OutOfOrder(LoadRefused):
-    """An appended batch does not follow what the table holds."""
+    """An appended batch does not follow what the table holds, or a run is not the latest."""
+
+
+class OtherRule(LoadRefused):
+    """The table's sessions were formed with another gap or zone."""
 
 
 class UnfinishedRun(RuntimeError):

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.functions.times import DAY_SECONDS, day_key, epoch_second, wall_clock
+from sessionflow.functions.times import DAY_SECONDS, day_key, wall_clock, whole_second
 from sessionflow.operators.joins import null_safe_join
 from sessionflow.operators.sessionize import default_tie_breakers, sessionize
 from sessionflow.operators.timing import with_event_second
@@ -22,6 +22,7 @@ from sessionflow.runtime import Scratch
 from sessionflow.schema import DAY, EVENT_COLUMNS, STORED_SCHEMA
 from sessionflow.table.backup import roll_back
 from sessionflow.table.errors import OutOfOrder
+from sessionflow.table.history import history_before, last_events
 from sessionflow.table.load import export_events, stage_events
 from sessionflow.table.publish import Publication, publish
 from sessionflow.table.quarantine import quarantine_rows
@@ -48,8 +49,8 @@ def append_month(
     edges = (day_key(F.lit(second), table.rule.zone) for second in (start, end))
     first_day, last_day = table.spark.range(1, numPartitions=1).select(*edges).first()
 
-    stored_days, second = table.partitions(), F.col("event_second")
-    later = table.events(day for day in stored_days if day >= last_day)
+    second = F.col("event_second")
+    later = table.events(day for day in table.partitions() if day >= last_day)
     if not later.where(second >= end).isEmpty():
         raise OutOfOrder(f"the table already has events after {month:%Y-%m}")
 
@@ -58,7 +59,7 @@ def append_month(
     events = shared_hours.unionByName(
         export_events(raw).withColumn("event_second", in_month), allowMissingColumns=True
     )
-    carry = session_carry(table.read(day for day in stored_days if day < first_day))
+    carry = session_carry(history_before(table, first_day))
     with Publication(table, run_id) as publication:
         stage_events(publication, events, carry=carry)
         return publication.commit()
@@ -112,15 +113,11 @@ def repair_sessions(
 
 def session_carry(stored: DataFrame) -> DataFrame:
     """Where each user's timeline stands after these stored rows."""
-    session = ("session_seq", "session_start_time_kst")
-    return stored.groupBy("user_id").agg(
-        epoch_second(F.max("event_time_utc")).alias("last_second"),
-        *(F.max_by(name, "event_time_utc").alias(name) for name in session),
-    )
+    return last_events(stored).withColumn("last_second", whole_second("event_time_utc"))
 
 
 def _stored_events(stored: DataFrame, *extra: str) -> DataFrame:
-    second = epoch_second("event_time_utc").alias("event_second")
+    second = whole_second("event_time_utc").alias("event_second")
     return stored.select("message_id", *EVENT_COLUMNS, second, *extra)
 
 
@@ -142,12 +139,14 @@ def _resessionize(
     listed users' rows that stay. `since` is a written table, so Spark knows whether it is small
     enough to broadcast, and can otherwise split a hot user's side of the join.
     """
-    stored_days = table.partitions()
+    stored_days, first_day, last_day = table.partitions(), min(boundary_days), max(boundary_days)
     is_redone = F.col("event_time_utc") >= F.col("since")
 
-    history = table.read(day for day in stored_days if day <= max(boundary_days))
+    older = history_before(table, first_day)
+    boundary = table.read(day for day in stored_days if first_day <= day <= last_day)
+    history = older.union(boundary.select(older.columns))
     carry = session_carry(null_safe_join(history, since, ["user_id"], "left_semi", ~is_redone))
-    tail = table.read_stored(day for day in stored_days if day >= min(boundary_days))
+    tail = table.read_stored(day for day in stored_days if day >= first_day)
     tail = null_safe_join(tail, since, ["user_id"], "left_semi", is_redone)
     events = _stored_events(tail.withColumn("stored_links", F.struct(*_LINKS)), "stored_links")
     if fresh is not None:

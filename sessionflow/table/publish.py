@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sessionflow.reports.checks import load_effects, rows_per_day
-from sessionflow.runtime import Scratch
+from sessionflow.runtime import Scratch, settings
 from sessionflow.schema import DAY, SESSION_SCHEMA, STORED_SCHEMA
 from sessionflow.sources.partitioned import PartitionedTable
 from sessionflow.table.backup import Backup, roll_back, take_backup, unfinished_backup
@@ -27,11 +27,15 @@ from sessionflow.table.session_table import SessionTable
 # Looks at the table once its days are replaced, and raises to have the load rolled back.
 Verification = Callable[[SessionTable], None]
 
+# Spark sorts each task's rows by day before it writes them, unless it may keep several files open.
+UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 2}
+
 
 class Publication:
     """One attempt to publish a batch: stage it, then `commit`. A dry run stops after staging."""
 
     def __init__(self, table: SessionTable, run_id: str | None = None) -> None:
+        table.check_rule()
         self.table = table
         self.run_id = resolve_run_id(run_id)
         self.day_rows: dict[str, int] = {}
@@ -75,7 +79,8 @@ class Publication:
 
         Rows without a day, counted under None, are written with the rest and then quarantined.
         """
-        self._write(files)
+        with settings(files.sparkSession, UNSORTED_WRITE):
+            self._write(files)
         if self._count_staged(day_rows, sum(day_rows.values())) != day_rows:
             raise CheckFailed("the staged days do not have the expected numbers of rows")
         if None in day_rows:
@@ -142,6 +147,7 @@ class Publication:
             sync_partitions(self.table)
             if verify:
                 verify(self.table)
+            self.table.store_rule()
             record = self.record(backup, request_id)
         except Exception:
             roll_back(self.table, self.run_id)

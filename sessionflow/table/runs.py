@@ -67,5 +67,18 @@ class RunLog:
         return self._records.read()
 
     def find(self, run_id: str) -> RunRecord | None:
-        row = self._records.read([run_id]).first()
-        return RunRecord(**row.asDict()) if row else None
+        if not self._records.files.exists(self._records.folder(run_id)):
+            return None
+        return _first_record(self._records.read([run_id]))
+
+    def latest(self) -> RunRecord | None:
+        return _first_record(self.read().orderBy("completed_at_epoch_millis", ascending=False))
+
+    def withdraw(self, run_id: str, folder: str) -> None:
+        """Take a record out of the log and keep it as `folder`."""
+        self._records.files.move(self._records.folder(run_id), folder)
+
+
+def _first_record(records: DataFrame) -> RunRecord | None:
+    row = records.first()
+    return RunRecord(**row.asDict()) if row else None

@@ -5,6 +5,8 @@
     <path>/_backup/run_id=<id>/<n>/        the days that a run replaced
     <path>/_quarantine/run_id=<id>/<n>/    the rows that a run set aside
     <path>/_runs/run_id=<id>/              success records
+    <path>/_history/<day>/                 each user's last event before a day
+    <path>/_rule.json                      the gap and zone that the sessions follow
     <path>/_unfinished.json                present while a run replaces days
 
 Spark and Hive skip names that start with an underscore, so scans see the days only.
@@ -12,20 +14,24 @@ Spark and Hive skip names that start with an underscore, so scans see the days o
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sessionflow.functions.times import epoch_second
+from sessionflow.functions.times import whole_second
 from sessionflow.rule import DEFAULT_RULE, SessionRule
 from sessionflow.schema import DAY, EVENT_COLUMNS, SESSION_SCHEMA, STORED_SCHEMA
 from sessionflow.sources.partitioned import PartitionedTable
+from sessionflow.table.errors import OtherRule
 from sessionflow.table.runs import RunLog
 
 # About 100 MB of Parquet.
 ROWS_PER_FILE = 2_000_000
+SUMMARY_DAYS = 14
+RULE_FILE = "_rule.json"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -33,12 +39,35 @@ class SessionTable(PartitionedTable):
     """A table with one writer at a time. If it has a catalog `name`, loads keep that current.
 
     A load runs one task for each file that it writes, and puts about `rows_per_file` rows in each.
+    Incremental jobs summarize older days once they would have to read `summary_days` of them.
     """
 
     schema: StructType = field(default=SESSION_SCHEMA, init=False, repr=False)
     rule: SessionRule = DEFAULT_RULE
     name: str | None = None
     rows_per_file: int = ROWS_PER_FILE
+    summary_days: int = SUMMARY_DAYS
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> SessionTable:
+        """The table at `path` with the rule of its first run, or the default rule if it is new."""
+        table = cls(spark, path)
+        return replace(table, rule=table._stored_rule() or table.rule)
+
+    def check_rule(self) -> None:
+        """Refuse to mix days whose sessions follow different gaps or zones."""
+        stored = self._stored_rule()
+        if stored not in (None, self.rule):
+            raise OtherRule(f"the table follows {stored}, not {self.rule}")
+
+    def store_rule(self) -> None:
+        if not self.files.exists(f"{self.path}/{RULE_FILE}"):
+            self.files.create_text(f"{self.path}/{RULE_FILE}", json.dumps(asdict(self.rule)))
+
+    def _stored_rule(self) -> SessionRule | None:
+        if not self.files.exists(f"{self.path}/{RULE_FILE}"):
+            return None
+        return SessionRule(**json.loads(self.files.read_text(f"{self.path}/{RULE_FILE}")))
 
     @property
     def location(self) -> str:
@@ -54,7 +83,7 @@ class SessionTable(PartitionedTable):
 
     def events(self, days: Iterable[str] | None = None) -> DataFrame:
         """The stored rows as timed events, which is what the reports take."""
-        second = epoch_second("event_time_utc").alias("event_second")
+        second = whole_second("event_time_utc").alias("event_second")
         return self.read(days).select(*EVENT_COLUMNS, second)
 
     def attempts(self, area: str, run_id: str) -> list[str]:

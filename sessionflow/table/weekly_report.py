@@ -14,7 +14,7 @@ from sessionflow.operators.calendar import days_of_week
 from sessionflow.reports.weekly import WEEK, side_by_side, weekly_sessions, weekly_users
 from sessionflow.schema import DAY, struct_of
 from sessionflow.sources.partitioned import PartitionedTable
-from sessionflow.table.backup import read_backup
+from sessionflow.table.backup import replaced_rows
 from sessionflow.table.runs import RunRecord
 from sessionflow.table.session_table import SessionTable
 
@@ -37,7 +37,7 @@ def refresh_report(report: PartitionedTable, table: SessionTable, run: RunRecord
 
 def affected_weeks(table: SessionTable, run: RunRecord) -> list[date]:
     """The weeks of a run's days, and those in which the sessions it added or removed began."""
-    rows = table.read(run.days).unionByName(read_backup(table, run.run_id))
+    rows = table.read(run.days).unionByName(replaced_rows(table, run))
     weeks = F.array(week_start(DAY), week_start("session_start_time_kst"))
     return sorted(week for (week,) in rows.select(F.explode(weeks)).distinct().collect())
 

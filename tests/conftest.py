@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from sessionflow import SessionTable, session_builder
+from sessionflow.plans import available_plans
 from tests.awkward_data import write_awkward_data
 
 
@@ -17,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         session_builder("sessionflow-tests")
         .master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(root / "shared"))
@@ -55,3 +59,24 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def table(spark: SparkSession, tmp_path) -> SessionTable:
     return SessionTable(spark, str(tmp_path / "sessions"))
+
+
+@pytest.fixture(scope="module")
+def start_plans(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[Callable]:
+    """Starts, on one data folder, the plan of every selected case of a test that takes a `name`.
+
+    On small data a plan mostly waits for its jobs to be planned, so several run at a time, each in
+    a session of its own.
+    """
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return available_plans()[name](spark.newSession(), data_dir).toArrow()
+
+    def start(test: Callable, data_dir: str) -> dict[str, Future[pa.Table]]:
+        cases = (item for item in request.session.items if item.function is test)
+        names = dict.fromkeys(case.callspec.params["name"] for case in cases)
+        return {name: pool.submit(run, name, data_dir) for name in names}
+
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield start
+    pool.shutdown(cancel_futures=True)

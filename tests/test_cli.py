@@ -1,11 +1,13 @@
 import json
+from inspect import signature
 
 import pyarrow.parquet as pq
 import pytest
 
+from sessionflow.analyses import ANALYSES
 from sessionflow.cli import main
 from sessionflow.schema import EVENT_COLUMNS, FEED_SCHEMA
-from tests.support import arrow_table, event, message
+from tests.support import arrow_table, event, message, rows_of
 
 
 def export(folder, name, *times):
@@ -34,17 +36,47 @@ def test_load_register_check_and_report(spark, run, tmp_path):
     assert "|2024-01-01|1|2|" in run("report").replace(" ", "")
     assert run("compact") == run("repair") == "nothing to do\n"
     assert run("rollback", "--run-id", record["run_id"]) == "nothing to roll back\n"
+    assert "|2024-01-01|7|1|1|" in run("analyze", "user-weeks", "--to-day", "2024-01-01").replace(
+        " ", ""
+    )
 
+    run("revert", "--run-id", record["run_id"], "--name", "cli.sessions")
+    assert spark.table("cli.sessions").count() == 0
+    assert main(["unregister", "--name", "cli.sessions"]) == 0
+    assert not spark.catalog.tableExists("cli.sessions")
 
-def test_append_and_merge_follow_the_given_rule(table, run, tmp_path):
+
+def test_later_runs_follow_the_rule_given_to_the_first(table, run, tmp_path):
     rule, late = ["--zone", "UTC", "--gap-seconds", "900"], tmp_path / "late.parquet"
     pq.write_table(arrow_table([message(1, event(7, "2024-01-31 23:40:00"))], FEED_SCHEMA), late)
     january = export(tmp_path, "01.csv", "2024-01-31 23:50:00")
     run("append", "--input", january, "--month", "2024-01", *rule)
-    run("merge", "--input", str(late), *rule)
+    run("merge", "--input", str(late))
     assert {row.generated_session_id for row in table.read().collect()} == {"7_20240131234000_000001"}
 
 
+def test_following_the_feed_resumes_from_its_checkpoint(table, run, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    for number, time in enumerate(["2024-01-01 00:04:00", "2024-01-01 00:00:00"]):
+        messages = arrow_table([message(number, event(7, time))], FEED_SCHEMA)
+        pq.write_table(messages, feed / f"{number}.parquet")
+        run("follow", "--feed", str(feed), "--checkpoint", str(tmp_path / "state"), "--once")
+    assert rows_of(table.read().select("generated_session_id")) == [
+        ("7_20240101090000_000001",)
+    ] * 2
+
+
+def test_an_audit_counts_unusable_times(spark, capsys, tmp_path):
+    assert main(["audit", "--input", export(tmp_path, "1.csv", "soon", "")]) == 0
+    assert "|2|1|1|0|0|" in capsys.readouterr().out.replace(" ", "")
+
+
+@pytest.mark.parametrize("name", ANALYSES)
+def test_every_analysis_takes_events_and_then_a_rule(name):
+    assert list(signature(ANALYSES[name]).parameters)[:2] in (["events", "rule"], ["events", "_"])
+
+
 def test_a_dry_run_with_debug_output_publishes_nothing(table, run, tmp_path):
     path = export(tmp_path, "1.csv", "2024-01-01 00:00:00 UTC")
     printed = run("load", "--input", path, "--dry-run", "--debug")

@@ -10,13 +10,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sessionflow import runtime
-from sessionflow.operators import pairs
+from sessionflow.operators import gaps, pairs
 from sessionflow.operators.calendar import fill_calendar
 from sessionflow.operators.copies import count_copies, expand_copies
 from sessionflow.operators.joins import skew_join
 from sessionflow.operators.neighbours import with_neighbours
 from sessionflow.operators.ranking import rank_by_count
 from sessionflow.operators.runs import value_runs
+from sessionflow.plans.inputs import shop_events
 from tests.support import assert_same_rows, final_plan, frame, rows_of
 
 
@@ -62,6 +63,23 @@ def test_a_basket_with_five_billion_pairs_is_counted_without_listing_them(spark)
     assert rows_of(pairs.frequent_pairs(crawler.union(shoppers))) == [(5, 6, 3), (5, 7, 2), (6, 7, 2)]
 
 
+def test_the_pairs_of_two_large_baskets_are_made_in_many_tasks(spark):
+    items = spark.range(2_000).selectExpr("id % 2 AS basket", "id DIV 2 AS item", "1000 AS basket_size")
+    tasks = pairs._meetings(items.coalesce(1)).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in rows_of(tasks)]
+    assert sum(sizes) == 1000 * 999
+    assert max(sizes) < sum(sizes) / 3
+
+
+def test_gaps_from_slots_equal_a_window_over_each_user(spark, awkward_data):
+    events = shop_events(spark, awkward_data)
+    previous = F.lag("event_second").over(Window.partitionBy("user_id").orderBy("event_second"))
+    expected = events.select((F.col("event_second") - previous).alias("gap_seconds"))
+    slots = gaps.slots_with_seconds(events)
+    assert_same_rows(gaps.positive_gaps(slots), expected.where("gap_seconds > 0"))
+    assert rows_of(gaps.zero_gap_count(slots)) == [(expected.where("gap_seconds = 0").count(),)]
+
+
 def test_rank_by_count_equals_one_window_per_group(spark):
     rng = random.Random(4)
     identifiers = [*range(100), 2**62, 2**62 + 1, -5]

@@ -9,26 +9,32 @@ from sessionflow.plans import available_plans, loads, loads_sql, upkeep, upkeep_
 from tests.support import assert_same_rows, run_sql
 
 
-def _cases():
-    for name, plan in available_plans().items():
-        module = f"{plan.__module__}_sql"
-        if sql := find_spec(module) and getattr(import_module(module), name.upper(), None):
-            yield pytest.param(plan, sql, id=name)
+def sql_of(plan):
+    module = f"{plan.__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), plan.__name__.upper(), None)
 
 
-@pytest.fixture(params=["awkward_data", "small_data"])
+SQL = {name: sql for name, plan in available_plans().items() if (sql := sql_of(plan))}
+
+
+@pytest.fixture(scope="module", params=["awkward_data", "small_data"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize(("plan", "sql"), list(_cases()))
-def test_plan_matches_its_sql(spark, data_dir, plan, sql):
-    assert_same_rows(plan(spark, data_dir), run_sql(data_dir, sql))
+@pytest.fixture(scope="module")
+def results(start_plans, data_dir):
+    return start_plans(test_plan_matches_its_sql, data_dir)
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_plan_matches_its_sql(results, data_dir, name):
+    assert_same_rows(results[name].result(), run_sql(data_dir, SQL[name]))
 
 
-@pytest.mark.parametrize(("plan", "sql"), list(_cases()))
-def test_awkward_data_gives_every_comparison_some_rows(awkward_data, plan, sql):
-    assert run_sql(awkward_data, sql).num_rows > 0, plan.__name__
+@pytest.mark.parametrize("name", SQL)
+def test_awkward_data_gives_every_comparison_some_rows(awkward_data, name):
+    assert run_sql(awkward_data, SQL[name]).num_rows > 0
 
 
 def test_run_log_lists_the_days_of_each_run_ids_last_success(spark, awkward_data):

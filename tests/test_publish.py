@@ -1,17 +1,18 @@
 """Loads over a table that holds the first two of three days, with failures at every step."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from sessionflow import SessionTable, load_events, sessionize, timed
+from sessionflow import SessionRule, SessionTable, load_events, sessionize, timed
 from sessionflow.schema import DAY, SESSION_COLUMNS
 from sessionflow.sources.files import FileSystem
 from sessionflow.sources.partitioned import PartitionedTable
 from sessionflow.table import catalog, errors
-from sessionflow.table.backup import read_backup, roll_back
+from sessionflow.table.backup import Backup, read_backup, revert, roll_back
 from sessionflow.table.load import rehearse_load
 from sessionflow.table.publish import Publication, publish
 from sessionflow.table.quarantine import read_quarantine
@@ -187,6 +188,37 @@ def test_a_run_killed_after_its_record_is_finished(table, reload):
     assert contents(read_backup(table, "second")) == BEFORE[1:]
 
 
+def test_finished_runs_are_reverted_latest_first_even_if_they_share_an_id(spark, table, reload):
+    earlier = load_events(table, reload, "second")
+    load_events(table, batch(spark, [(D3, 4)]), "second")
+    with pytest.raises(errors.OutOfOrder):
+        revert(table, "first")
+    revert(table, "second")
+    assert (contents(table.read()), table.runs.latest()) == (AFTER, earlier)
+    assert contents(read_backup(table, "second")) == BEFORE[1:]
+    revert(table, "second")
+    assert (contents(table.read()), table.runs.find("second")) == (BEFORE, None)
+    revert(table, "first")
+    assert (table.partitions(), table.runs.latest()) == ([], None)
+
+
+def test_a_revert_that_was_killed_is_completed_by_a_rollback(table, reload, monkeypatch):
+    load_events(table, reload, "second")
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(Backup, "restore", fail)
+        revert(table, "second")
+    with pytest.raises(errors.UnfinishedRun):
+        revert(table, "second")
+    assert roll_back(table, "second")
+    assert contents(table.read()) == BEFORE
+
+
+def test_a_table_refuses_a_load_under_another_rule(table, reload):
+    with pytest.raises(errors.OtherRule, match="Asia/Seoul"):
+        load_events(replace(table, rule=SessionRule(zone="UTC")), reload)
+    assert contents(table.read()) == BEFORE
+
+
 def test_a_rehearsal_reports_effects_and_changes_nothing(table, reload):
     files = data_files(table)
     assert rows_of(rehearse_load(table, reload)) == [(D2, 1, 2, "shrink"), (D3, 1, 0, "create")]

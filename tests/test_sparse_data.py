@@ -5,7 +5,7 @@ import pytest
 
 from sessionflow.plans import available_plans
 from sessionflow.sources.datasets import DECLARED_SCHEMAS
-from tests.support import arrow_table, event
+from tests.support import arrow_table, event, rows_of
 
 # Plans that branch on what they find. The others are one query, which Spark runs on any input.
 PLANS = [
@@ -18,6 +18,7 @@ LOADING_PLANS = [
     "register_session_table",
     "read_week_from_table",
     "backup_replaced_days",
+    "revert_finished_load",
     "merge_late_events",
     "append_months_with_carryover",
     "refresh_weekly_report",
@@ -38,13 +39,24 @@ def data_folder(folder, shop_rows):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def without_events(start_plans, tmp_path_factory):
+    data_dir = data_folder(tmp_path_factory.mktemp("none"), [event(None, None)])
+    return start_plans(test_no_usable_row_gives_no_result, data_dir)
+
+
+@pytest.fixture(scope="module")
+def with_one_event(start_plans, tmp_path_factory):
+    only = event(1, "2024-01-01 00:00:00", product_id=2, category_id=3)
+    data_dir = data_folder(tmp_path_factory.mktemp("one"), [only])
+    return start_plans(test_a_single_event_gives_no_null, data_dir)
+
+
 @pytest.mark.parametrize("name", PLANS + LOADING_PLANS)
-def test_no_usable_row_gives_no_result(spark, tmp_path, name):
-    data_dir = data_folder(tmp_path, [event(None, None)])
-    assert available_plans()[name](spark, data_dir).collect() == []
+def test_no_usable_row_gives_no_result(without_events, name):
+    assert rows_of(without_events[name].result()) == []
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_a_single_event_gives_no_null(spark, tmp_path, name):
-    data_dir = data_folder(tmp_path, [event(1, "2024-01-01 00:00:00", product_id=2, category_id=3)])
-    assert all(None not in tuple(row) for row in available_plans()[name](spark, data_dir).collect())
+def test_a_single_event_gives_no_null(with_one_event, name):
+    assert all(None not in row for row in rows_of(with_one_event[name].result()))

@@ -1,14 +1,17 @@
 """Merging, appending, repairing and compacting touch only what they must, and can be repeated."""
 
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from sessionflow import SessionTable, load_events, runtime, sessionize
 from sessionflow.reports.weekly import weekly_report
-from sessionflow.table.backup import Backup
+from sessionflow.table.backup import Backup, revert
 from sessionflow.table.compact import compact, day_files
 from sessionflow.table.errors import OutOfOrder
+from sessionflow.table.history import history_before, summaries
 from sessionflow.table.incremental import append_month, merge_messages, repair_sessions
 from sessionflow.table.quarantine import read_quarantine
 from sessionflow.table.runs import RunLog
@@ -92,6 +95,30 @@ def test_a_merge_that_died_without_rollback_is_redone_from_the_old_days(spark, s
     assert_equals_one_load(stored, [*STORED, BRIDGING])
 
 
+def test_older_days_are_read_from_a_summary_until_one_of_them_changes(spark, stored):
+    stored, merged = replace(stored, summary_days=3), []
+
+    def merge(row):
+        merged.append(row)
+        merge_messages(stored, feed_frame(spark, [message(len(merged), row)]), f"m{len(merged)}")
+        assert_equals_one_load(stored, STORED + merged)
+        return summaries(stored)
+
+    assert merge(event(2, "2024-01-05 01:00:00 UTC")) == ["2024-01-05"]
+    folders = {Path(path).parent.name for path in history_before(stored, "2024-01-06").inputFiles()}
+    assert folders == {"2024-01-05", "event_date_kst=2024-01-05"}
+    assert merge(BRIDGING) == []
+    assert merge(event(1, "2024-01-06 01:00:00 UTC")) == ["2024-01-06"]
+
+
+def test_a_revert_retires_the_summaries_taken_since_its_run(spark, stored):
+    stored = replace(stored, summary_days=1)
+    load_events(stored, raw_frame(spark, [event(3, "2024-01-03 01:00:00 UTC")]), "wrong")
+    assert rows_of(history_before(stored, "2024-02-01").select("user_id")) == [(1,), (3,)]
+    revert(stored, "wrong")
+    assert rows_of(history_before(stored, "2024-02-01").select("user_id")) == [(1,), (2,)]
+
+
 def test_months_continue_each_other_in_order_and_the_latest_can_be_repeated(spark, table):
     january = [event(user, at("2024-01-31 23:50:00", s)) for user in (None, 1) for s in (0, 599)]
     february = [event(user, at("2024-02-01 00:00:00", s)) for user in (None, 2) for s in (0, 300)]

@@ -13,7 +13,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.analyses import ANALYSES
-from sessionflow.operators.sessionize import sessionize
 from sessionflow.operators.timing import timed
 from sessionflow.plans import available_plans
 from sessionflow.reports import previews
@@ -43,7 +42,7 @@ Arguments = argparse.Namespace
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1, with the reason on standard error, if a load does not go through."""
+    """Run one command. Returns 1, with the reason on standard error, if a run is refused."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("sessionflow").setLevel(logging.INFO)
@@ -67,8 +66,8 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     if args.debug:
         raw.printSchema()
         _show(previews.stage_previews(raw, table.rule))
-        opening = previews.opening_events(timed(raw), previews.TRACED_EVENTS)
-        _show(previews.session_trace(sessionize(opening, table.rule)))
+        opening = previews.opening_rows(timed(raw), previews.TRACED_EVENTS, table.rule)
+        _show(previews.session_trace(opening))
     if args.dry_run:
         _show(rehearse_load(table, raw, args.run_id).orderBy(DAY))
     else:

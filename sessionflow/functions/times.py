@@ -40,7 +40,7 @@ def parse_event_second(text: Column | str = "event_time") -> Column:
 
 
 def whole_second(time: Column | str) -> Column:
-    """The inverse of `wall_clock`, for a `timestamp_ntz` without a fraction, as all stored ones are."""
+    """The inverse of `wall_clock`, for a `timestamp_ntz` without a fraction, like a stored one."""
     return F.unix_timestamp(time)
 
 

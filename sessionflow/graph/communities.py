@@ -1,4 +1,4 @@
-"""Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008)."""
+"""Communities of high modularity, by a parallel Louvain method (Blondel et al., 2008)."""
 
 from __future__ import annotations
 

@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(downward: DataFrame) -> DataFrame:
-    """Each node's lowest neighbour or itself, and whether it is neither a star's centre nor a tip."""
+    """Each node's lowest neighbour or itself, and whether it is not yet a star's centre or tip."""
     both_ways = F.stack(F.lit(2), "node", "component", "component", "node").alias("node", "other")
     lowest = F.least(F.min("other"), "node")
     unsettled = (lowest < F.col("node")) & (F.count("*") > 1)

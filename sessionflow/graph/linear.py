@@ -82,7 +82,7 @@ def _cycle(state: DataFrame, links: DataFrame, scratch: Scratch, best_norm: floa
 
 
 def _best_combination(gram: np.ndarray, best_norm: float) -> list[float]:
-    """Least-squares shares of the passes, or the plain update if those would not halve the residual.
+    """Least-squares shares of the passes, or the plain update unless they halve the residual.
 
     Restarted GMRES can stall, while the plain update always converges.
     """

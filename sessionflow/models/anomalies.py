@@ -33,7 +33,7 @@ def _traits() -> dict[str, Column]:
 
 
 def session_anomaly_scores(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
-    """Each session's `anomaly_score`, the sum of its surprises, and the trait that adds the most."""
+    """Each session's `anomaly_score`, the sum of its surprises, and the trait that adds most."""
     summary = session_summary(events, rule, view_count=has_type("view"))
     identity = ("generated_session_id", "user_id", "session_start_time_kst", "event_count")
     traits = _traits()
@@ -57,5 +57,7 @@ def session_anomaly_scores(events: DataFrame, rule: SessionRule = DEFAULT_RULE)
         for name, surprise in zip(traits, surprises, strict=True)
     ]
     return sessions.withColumn("surprise_table", surprise_table.scalar()).select(
-        *identity, sum(surprises).alias("anomaly_score"), F.greatest(*ranked).trait.alias("main_trait")
+        *identity,
+        sum(surprises).alias("anomaly_score"),
+        F.greatest(*ranked).trait.alias("main_trait"),
     )

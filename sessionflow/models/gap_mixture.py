@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.graph.linear import NotConverged
-from sessionflow.operators.gaps import positive_gaps, slots_with_seconds
+from sessionflow.operators.gaps import gap_counts, slots_with_seconds
 from sessionflow.operators.timing import identified
 from sessionflow.rule import DEFAULT_RULE, SessionRule
 from sessionflow.runtime import Scratch
@@ -41,7 +41,8 @@ class Component(NamedTuple):
 
     def log_density(self, log_gap: Values) -> Values:
         """Logarithm of the weighted density, less a constant that all components share."""
-        return math.log(self.weight / self.sd_log) - ((log_gap - self.mean_log) / self.sd_log) ** 2 / 2
+        standardized = (log_gap - self.mean_log) / self.sd_log
+        return math.log(self.weight / self.sd_log) - standardized**2 / 2
 
 
 class Mixture(NamedTuple):
@@ -65,7 +66,7 @@ class Mixture(NamedTuple):
         return float(np.abs(np.subtract(self, other)).max())
 
     def crossing_seconds(self) -> float | None:
-        """The gap between the means at which both components are equally likely, if there is one."""
+        """The gap between the means at which both components are equally likely, if any."""
         grid = np.linspace(self.between.mean_log, self.within.mean_log, 10_001)
         rising = self.log_odds(grid)
         return math.exp(np.interp(0, rising, grid)) if rising[0] <= 0 <= rising[-1] else None
@@ -82,7 +83,7 @@ def learn_session_gap(
     spark, gap = events.sparkSession, F.col("gap_seconds")
     with Scratch(spark, "gaps") as scratch:
         slots = scratch.save(slots_with_seconds(identified(events), rule))
-        gaps = scratch.save(positive_gaps(slots).groupBy(gap).count())
+        gaps = scratch.save(gap_counts(slots).where(gap > 0))
         bins = gaps.groupBy(gap < rule.gap_seconds, F.floor(F.ln(gap) * BINS_PER_LOG_UNIT))
         histogram = np.array(bins.agg(F.count("*"), *_moments(F.lit(1.0))).collect()).reshape(-1, 6)
         is_short, distinct_gaps, moments = histogram[:, 0], histogram[:, 2], histogram[:, 3:]

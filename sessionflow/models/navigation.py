@@ -23,7 +23,7 @@ def step_graph(
 ) -> DataFrame:
     """How often (`weight`) a view of product `source` is followed by one of product `target`."""
     ends = ["product_id", "next_product_id"]
-    directions = F.stack(F.lit(2), *ends, *reversed(ends)) if both_ways else F.stack(F.lit(1), *ends)
+    directions = F.stack(F.lit(2), *ends, *ends[::-1]) if both_ways else F.stack(F.lit(1), *ends)
     steps = view_steps(events, rule).select(directions.alias("source", "target"))
     return materialize(steps.groupBy("source", "target").agg(F.count("*").alias("weight")), "steps")
 
@@ -99,7 +99,7 @@ def product_communities(events: DataFrame, rule: SessionRule = DEFAULT_RULE) ->
 def product_embeddings(
     events: DataFrame, rule: SessionRule = DEFAULT_RULE, dimensions: int = 32
 ) -> DataFrame:
-    """A vector per browsed product, its closest substitute, and the category that it seems to be in.
+    """A vector per browsed product, its closest substitute, and its likely category.
 
     The substitute is the most similar of the products viewed directly before or after it. Those
     products also vote for their categories, by similarity and number of steps. A product's own

@@ -117,7 +117,7 @@ def _features(*values: Column) -> Column:
 
 
 def _score(training: DataFrame, label: Column, rows: DataFrame) -> DataFrame:
-    """Add `score` to `rows`: the fitted chance of `label`, or a smoothed rate if it never varies."""
+    """Add `score`: the fitted chance of `label`, or a smoothed rate if it never varies."""
     positives, total = training.agg(F.count_if(label), F.count("*")).first()
     if positives in (0, total):
         return rows.withColumn("score", F.lit((positives + 1) / (total + 2)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sessionflow.functions.aggregates import sum_if, sums
 from sessionflow.functions.events import has_type
 from sessionflow.functions.times import local_date
+from sessionflow.operators.copies import expand_copies
 from sessionflow.operators.joins import skew_join
 from sessionflow.operators.ranking import rank_by_count, top_per_group
 from sessionflow.rule import DEFAULT_RULE, SessionRule
@@ -22,6 +23,8 @@ from sessionflow.runtime import Scratch
 CART_INTEREST, PURCHASE_INTEREST = 2, 3
 # The shop's overall taste counts as much as this many viewed products.
 PRIOR_INTEREST = 5
+# A crawler has met most of the catalogue, so its walk along a shelf is cut into stretches.
+POSITIONS_PER_TASK = 10_000
 
 
 def without_last_days(events: DataFrame, days: int, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
@@ -60,12 +63,15 @@ def recommend_products(events: DataFrame, count: int = 10) -> DataFrame:
     all_interest = sum_if(is_shop, "interest").over(Window.partitionBy("user_id"))
     taste = F.when(is_shop, 0).otherwise(F.col("interest"))
     appeal = taste * F.col("shelf_share") + PRIOR_INTEREST * F.col("shop_share")
-    unmet = (
+    shelves = (
         met.join(products, "product_id")
         .groupBy("user_id", "shelf")
-        .agg(*sums("interest"), F.count("*").alias("met"))
+        .agg(*sums("interest"), (F.count("*") + count).alias("copies"))
         .withColumn("all_interest", all_interest + PRIOR_INTEREST)
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.col("met") + count)))
+    )
+    unmet = (
+        expand_copies(shelves, chunk=POSITIONS_PER_TASK)
+        .withColumn("position", F.col("copy_no") + 1)
         .join(shelved, ["shelf", "position"])
         .groupBy("user_id", "product_id")
         .agg(F.max(appeal / F.col("all_interest")).alias("score"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionflow.functions.aggregates import sums
 from sessionflow.operators.slots import SLOT_KEY, with_slot
 from sessionflow.rule import DEFAULT_RULE, SessionRule
 
@@ -16,20 +17,29 @@ def slots_with_seconds(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> D
         with_slot(events, rule)
         .groupBy(*SLOT_KEY)
         .agg(seconds.alias("seconds"), F.count("*").alias("event_count"))
-        .withColumns({"first_second": F.array_min("seconds"), "last_second": F.array_max("seconds")})
+        .withColumn("first_second", F.array_min("seconds"))
+        .withColumn("last_second", F.array_max("seconds"))
     )
 
 
-def positive_gaps(slots: DataFrame) -> DataFrame:
-    """One row with `gap_seconds` for each gap above 0, from `slots_with_seconds`."""
+def gap_counts(slots: DataFrame) -> DataFrame:
+    """The `count` of each `gap_seconds` that occurs, from `slots_with_seconds`.
+
+    Gaps of 0 are counted without being listed, since a flood of copies has any number of them.
+    """
+    once = F.lit(1).cast("long")
     earlier = F.slice("seconds", 1, F.size("seconds") - 1)
     inside = slots.select("seconds", F.posexplode(earlier).alias("index", "second")).select(
-        (F.get("seconds", F.col("index") + 1) - F.col("second")).alias("gap_seconds")
+        F.get("seconds", F.col("index") + 1) - F.col("second"), once
     )
     previous = F.lag("last_second").over(Window.partitionBy("user_id").orderBy("slot"))
-    return inside.union(slots.select(F.col("first_second") - previous)).dropna()
-
-
-def zero_gap_count(slots: DataFrame) -> DataFrame:
-    """One row with the number of events that follow another of their user in the same second."""
-    return slots.agg(F.sum(F.col("event_count") - F.size("seconds")))
+    between = slots.select(F.col("first_second") - previous, once).dropna()
+    same_second = slots.select(F.lit(0), F.col("event_count") - F.size("seconds"))
+    return (
+        inside.union(between)
+        .union(same_second)
+        .toDF("gap_seconds", "count")
+        .groupBy("gap_seconds")
+        .agg(*sums("count"))
+        .where(F.col("count") > 0)
+    )

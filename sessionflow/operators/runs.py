@@ -12,7 +12,7 @@ from sessionflow.functions.times import DAY_SECONDS, floor_div
 def value_runs(
     points: DataFrame, key: str, value: str, weight: str, block_seconds: int = DAY_SECONDS
 ) -> DataFrame:
-    """One row per run of `value`: `from_second`, the next run's as `to_second`, and summed `weight`.
+    """One row per run of `value`: `from_second`, the next run's as `to_second`, and its `weight`.
 
     `points` has one row per key and `event_second`. Runs are found within blocks of time, and only
     the first and last run of each block are stitched together per key, so a busy key is never

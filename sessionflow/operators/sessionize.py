@@ -34,7 +34,7 @@ LEADING_TIE_BREAKERS = ("event_time", "event_type", "product_id", "user_session"
 
 # A slot with more events than this is split into lanes. The list of such slots is broadcast, so it
 # holds only the fullest; any others are sorted whole, with the same result.
-CROWDED_SLOT_EVENTS = 250_000
+CROWDED_SLOT_EVENTS = 20_000
 MAX_CROWDED_SLOTS = 50_000
 
 _SESSION = ("session_seq", "session_start_time_kst", "generated_session_id")
@@ -46,13 +46,14 @@ def sessionize(
     *,
     tie_breakers: Sequence[str] | None = None,
     carry: DataFrame | None = None,
-    crowded_slot_events: int = CROWDED_SLOT_EVENTS,
+    crowded_slot_events: int | None = CROWDED_SLOT_EVENTS,
 ) -> DataFrame:
     """Replace the `event_second` of timed events with the session table's nine derived columns.
 
     Every row is kept, copies too, and null users share one timeline. `tie_breakers` order the
     events of one second; by default all columns do. `carry` continues the sessions of earlier
-    events, as `number_sessions` describes.
+    events, as `number_sessions` describes. A caller who knows that no slot is crowded can pass None
+    for `crowded_slot_events` and get a smaller plan.
     """
     stored = sessionize_from_slots(
         events,
@@ -77,9 +78,8 @@ def sessionize_from_slots(
 ) -> DataFrame:
     """`sessionize` for a caller that has the events' activity slots, with the day left as a date.
 
-    Such a caller may know that no slot is crowded, and pass None for the limit. Given a `layout`,
-    each task holds the rows of one file, sorted by user and time, and can write them as they are.
-    Rows without an `event_second` come through with no day and no session.
+    Given a `layout`, each task holds the rows of one file, sorted by user and time, and can write
+    them as they are. Rows without an `event_second` come through with no day and no session.
     """
     payload = [name for name in events.columns if name != "event_second"]
     order = list(default_tie_breakers(payload) if tie_breakers is None else tie_breakers)

@@ -100,7 +100,7 @@ def session_slots(
 def session_totals(
     events: DataFrame, rule: SessionRule = DEFAULT_RULE, **measures: Measure
 ) -> DataFrame:
-    """One row per session: its key and start, first and last second, duration, size and measures."""
+    """One row per session: key, start, first and last second, duration, size and measures."""
     totals = (combine(F.col(name)).alias(name) for name, (combine, _) in measures.items())
     return sessions_of_slots(session_slots(events, rule, **measures), *totals)
 

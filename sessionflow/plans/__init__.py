@@ -10,9 +10,9 @@ The folder holds these Parquet data sets:
     load_requests    requests to load some of those deliveries
     events           a log of another application, with `user_id` and `ts`
 
-Jobs that write use a new folder under `spark.checkpoint.dir` and return what they read back from it.
-Beside each module, one ending in `_sql` states its results in plain DuckDB SQL, under the jobs' names
-in capitals. The tests compare the two.
+Jobs that write use a new folder under `spark.checkpoint.dir` and return what they read back from
+it. Beside each module, one ending in `_sql` states its results in plain DuckDB SQL, under the jobs'
+names in capitals. The tests compare the two.
 """
 
 from __future__ import annotations

@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV lines that a lenient read would damage or that would block a load, with the reason."""
+    """The CSV lines that a lenient read would damage or that would block a load, and why."""
     archive = read_dataset(spark, data_dir, "event_csv_lines")
     check = quarantine_lines(archive, work_folder(spark, "faulty-lines"))
     log.info("%d faulty and %d sound lines", check.faulty_lines, check.sound_lines)
@@ -46,7 +46,7 @@ def stage_previews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the repeated rows that a load keeps, and the different rows that tie in its order."""
+    """Per day, the repeated rows that a load keeps, and different rows that tie in its order."""
     return quality.duplicate_audit(shop_events(spark, data_dir))
 
 

@@ -50,7 +50,12 @@ def shop_table(spark: SparkSession, data_dir: str) -> SessionTable:
     return table
 
 
+def own_name(table: SessionTable) -> str:
+    """A catalog name made from the table's folder, so that plans never share a catalog entry."""
+    catalog.create_database(table.spark, DATABASE, f"{shared_root(table.spark)}/{DATABASE}")
+    folder = table.path.rpartition("/")[2]
+    return f"{DATABASE}.{folder.replace('-', '_')}"
+
+
 def registered(table: SessionTable) -> SessionTable:
-    """Register a table under the name of its folder, so that plans never share a catalog entry."""
-    name = table.path.rpartition("/")[2].replace("-", "_")
-    return catalog.register(table, f"{DATABASE}.{name}", f"{shared_root(table.spark)}/{DATABASE}")
+    return catalog.register(table, own_name(table))

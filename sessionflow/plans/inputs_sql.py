@@ -52,7 +52,8 @@ def sessionized(events: str, gap_seconds: int = 300) -> str:
             FROM lagged),
         numbered AS (
             SELECT *,
-                sum(is_new_session) OVER (PARTITION BY user_id ORDER BY place)::BIGINT AS session_seq
+                sum(is_new_session) OVER (PARTITION BY user_id ORDER BY place)::BIGINT
+                    AS session_seq
             FROM flagged),
         started AS (
             SELECT *,

@@ -92,9 +92,9 @@ def partition_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_new_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the second export into a registered table, and list its partitions, marking new ones."""
     table = registered(shop_table(spark, data_dir))
-    newly_added = ~F.col(DAY).isin(table.partitions())
+    newly_added = (~F.col(DAY).isin(table.partitions())).alias("newly_added")
     load_export(table, data_dir, RELOAD)
-    listed = catalog.list_partitions(spark, table.name).select(DAY, newly_added.alias("newly_added"))
+    listed = catalog.list_partitions(spark, table.name).select(DAY, newly_added)
     return listed.join(rows_per_day(spark.table(table.name)), DAY, "left")
 
 

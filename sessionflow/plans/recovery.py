@@ -44,7 +44,7 @@ def rollback_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restart_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Abandon the second export with half its days replaced, rerun it, and count table and backup."""
+    """Abandon the second export with half its days replaced, rerun it; count table and backup."""
     table, reload = shop_table(spark, data_dir), read_dataset(spark, data_dir, RELOAD)
 
     # The steps of a load up to where a killed process would leave them: no rollback, no cleanup.

@@ -17,14 +17,14 @@ def sessionize_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_events_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 events by user and time, with their day and session id."""
-    opening = previews.opening_events(shop_events(spark, data_dir), previews.FIRST_EVENTS)
-    return previews.first_events(sessionize(opening))
+    opening = previews.opening_rows(shop_events(spark, data_dir), previews.FIRST_EVENTS)
+    return previews.first_events(opening)
 
 
 def session_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50 events by user and time, with the gaps and flags that split their sessions."""
-    opening = previews.opening_events(shop_events(spark, data_dir), previews.TRACED_EVENTS)
-    return previews.session_trace(sessionize(opening))
+    opening = previews.opening_rows(shop_events(spark, data_dir), previews.TRACED_EVENTS)
+    return previews.session_trace(opening)
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:

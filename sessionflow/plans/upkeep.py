@@ -23,7 +23,7 @@ FILES_PER_FRAGMENTED_DAY = 3
 
 
 def merge_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table after merging the recorded feed into it, with the sessions that changed corrected."""
+    """The table after merging the recorded feed into it, with its sessions corrected."""
     table = shop_table(spark, data_dir)
     merge_messages(table, read_dataset(spark, data_dir, "feed_events"), "feed_events")
     return table.read().select(*EVENT_WITH_SESSION)

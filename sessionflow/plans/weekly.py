@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.operators.timing import timed_log
-from sessionflow.plans.inputs import csv_folder, new_table, registered, shop_events, shop_table
+from sessionflow.plans.inputs import csv_folder, new_table, own_name, shop_events, shop_table
 from sessionflow.reports import weekly
 from sessionflow.sources.datasets import read_dataset
 from sessionflow.table.load import load_and_report
@@ -35,7 +35,8 @@ def wau_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_to_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run: CSV exports to a registered session table to weekly users and sessions."""
-    return load_and_report(registered(new_table(spark)), [csv_folder(spark, data_dir)], header=False)
+    table = new_table(spark)
+    return load_and_report(table, [csv_folder(spark, data_dir)], own_name(table), header=False)
 
 
 def weekly_activity_other_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from sessionflow.functions.aggregates import sums
 from sessionflow.functions.events import source_token
 from sessionflow.functions.times import local_date, local_week
 from sessionflow.operators.calendar import date_span, following_days, latest_date
-from sessionflow.operators.gaps import positive_gaps, slots_with_seconds, zero_gap_count
+from sessionflow.operators.gaps import gap_counts, slots_with_seconds
+from sessionflow.operators.histograms import percentile, with_running_count
 from sessionflow.operators.slots import number_sessions, sessions_of_slots
 from sessionflow.operators.timing import identified
 from sessionflow.reports.weekly import WEEK
@@ -24,8 +25,7 @@ from sessionflow.schema import struct_of
 # Sketches of 2^14 entries have a standard error of about 0.8%.
 SKETCH_LOG_SIZE = 14
 PERCENT_POINTS = (25, 50, 75, 90, 99)
-RANK_ACCURACY = 10_000
-QUANTILE_STEPS = 2_000
+SKETCHES_PER_MERGE = 1_000
 
 DAILY_SKETCH_SCHEMA = struct_of(users=BinaryType(), day_kst=DateType())
 
@@ -34,20 +34,35 @@ def _sketch(value: Column | str) -> Column:
     return F.hll_sketch_agg(value, SKETCH_LOG_SIZE)
 
 
+def _merge_group() -> Column:
+    """Each input split makes a sketch. Merging them in two steps keeps that work spread out."""
+    return F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
+
+
 def weekly_distincts(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Each week's exact events and estimated distinct users, source sessions and products."""
-    return events.groupBy(local_week("event_second", rule.zone).alias(WEEK)).agg(
-        F.count("*").alias("event_count"),
-        F.hll_sketch_estimate(_sketch("user_id")).alias("approx_users"),
-        F.hll_sketch_estimate(_sketch(source_token())).alias("approx_source_sessions"),
-        F.hll_sketch_estimate(_sketch("product_id")).alias("approx_products"),
+    sketches = {
+        "approx_users": _sketch("user_id"),
+        "approx_source_sessions": _sketch(source_token()),
+        "approx_products": _sketch("product_id"),
+    }
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in sketches)
+    return (
+        events.groupBy(local_week("event_second", rule.zone).alias(WEEK), _merge_group())
+        .agg(F.count("*").alias("event_count"), *(s.alias(name) for name, s in sketches.items()))
+        .groupBy(WEEK)
+        .agg(*sums("event_count"), *estimates)
     )
 
 
 def daily_user_sketches(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """One HyperLogLog sketch of users per day, of 16 KiB at most, to be stored by day."""
-    day = local_date("event_second", rule.zone).alias("day_kst")
-    return events.groupBy(day).agg(_sketch("user_id").alias("users"))
+    return (
+        events.groupBy(local_date("event_second", rule.zone).alias("day_kst"), _merge_group())
+        .agg(_sketch("user_id").alias("users"))
+        .groupBy("day_kst")
+        .agg(F.hll_union_agg("users").alias("users"))
+    )
 
 
 def trailing_users(sketches: DataFrame, windows: Sequence[int] = (7, 28)) -> DataFrame:
@@ -68,8 +83,10 @@ def week_overlap(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFra
     """Estimated users in either and in both of any two weeks, from one theta sketch per week."""
     weeks = materialize(
         identified(events)
-        .groupBy(local_week("event_second", rule.zone).alias("week_a"))
-        .agg(F.theta_sketch_agg("user_id", SKETCH_LOG_SIZE).alias("users_a")),
+        .groupBy(local_week("event_second", rule.zone).alias("week_a"), _merge_group())
+        .agg(F.theta_sketch_agg("user_id", SKETCH_LOG_SIZE).alias("users"))
+        .groupBy("week_a")
+        .agg(F.theta_union_agg("users", SKETCH_LOG_SIZE).alias("users_a")),
         "week-sketches",
     )
     onward = F.sequence("week_a", "last_week", F.expr("INTERVAL 7 DAYS"))
@@ -92,34 +109,27 @@ def week_overlap(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFra
 def session_quantiles(
     events: DataFrame, rule: SessionRule = DEFAULT_RULE, percents: Sequence[int] = PERCENT_POINTS
 ) -> DataFrame:
-    """Percentiles of event gaps, session durations and session sizes, within 0.06% by rank.
+    """Percentiles of event gaps, session durations and session sizes.
 
-    Gaps of 0 are only counted, since a flood of copies has any number of them. Their count decides
-    where in the sketch of the other gaps a percentile is read.
+    Here a histogram is summary enough, and it is exact: there are no more different gaps or
+    durations than seconds in the log's time span, and far fewer different sizes.
     """
     slots = materialize(slots_with_seconds(events, rule), "slot-seconds")
-    gaps = positive_gaps(slots).unpivot([], ["gap_seconds"], "metric", "value")
-    sizes = sessions_of_slots(number_sessions(slots, rule)).unpivot(
-        [], ["duration_seconds", "event_count"], "metric", "value"
+    sizes = (
+        sessions_of_slots(number_sessions(slots, rule))
+        .unpivot([], ["duration_seconds", "event_count"], "metric", "value")
+        .groupBy("metric", "value")
+        .count()
     )
-    steps = ", ".join(f"{step / QUANTILE_STEPS}D" for step in range(QUANTILE_STEPS + 1))
-    quantiles = F.percentile_approx("value", F.expr(f"array({steps})"), RANK_ACCURACY)
-    zeros = zero_gap_count(slots).toDF("zeros").withColumn("metric", F.lit("gap_seconds"))
-
-    rank = F.col("value_count") * F.col("percent_point") / 100 - F.col("zeros")
-    step = F.ceil(rank / F.col("sketched") * QUANTILE_STEPS).cast("int")
-    among_zeros = (F.col("zeros") > 0) & (rank <= 0)
-    value = F.when(among_zeros, 0).otherwise(F.get("quantiles", step))
+    gaps = gap_counts(slots).unpivot(["count"], ["gap_seconds"], "metric", "value")
+    values = F.array([percentile("value", percent) for percent in percents])
+    by_percent = F.map_from_arrays(F.lit(list(percents)), values)
     return (
-        gaps.unionByName(sizes)
-        .unionByName(zeros, allowMissingColumns=True)
+        with_running_count(sizes.unionByName(gaps), "metric", "value", "count")
         .groupBy("metric")
-        .agg(F.count("value").alias("sketched"), quantiles.alias("quantiles"), *sums("zeros"))
-        .fillna(0, ["zeros"])
-        .withColumn("value_count", F.col("sketched") + F.col("zeros"))
-        .where(F.col("value_count") > 0)
-        .withColumn("percent_point", F.explode(F.lit(list(percents))))
-        .select("metric", "percent_point", "value_count", value.alias("approx_value"))
+        .agg(F.sum("count").alias("value_count"), by_percent.alias("by_percent"))
+        .select("*", F.explode("by_percent").alias("percent_point", "approx_value"))
+        .select("metric", "percent_point", "value_count", "approx_value")
     )
 
 
@@ -133,16 +143,14 @@ def hot_keys(
     bounds.
     """
     listed, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    sketches = [
-        F.struct(
-            F.lit(name).alias("key_column"),
-            F.call_function("approx_top_k", F.col(name), F.lit(listed), F.lit(tracked)).alias("top"),
-        )
-        for name in columns
-    ]
+    accumulated = F.expr(f"approx_top_k_accumulate(key_value, {tracked})").alias("sketch")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
     return (
-        raw.agg(F.count("*").alias("total"), F.array(sketches).alias("sketches"))
-        .select("total", F.inline("sketches"))
+        raw.unpivot([], list(columns), "key_column", "key_value")
+        .groupBy("key_column", _merge_group())
+        .agg(F.count("*").alias("total"), accumulated)
+        .groupBy("key_column")
+        .agg(*sums("total"), top.alias("top"))
         .select("total", "key_column", F.inline("top").alias("key_value", "approx_rows"))
         .where(F.col("key_value").isNotNull())
         .where(F.col("approx_rows") >= F.col("total") * share * 0.75)

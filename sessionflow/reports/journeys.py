@@ -96,7 +96,7 @@ def category_transitions(events: DataFrame, rule: SessionRule = DEFAULT_RULE) ->
 
 
 def landing_products(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
-    """Sessions, bounces, buying sessions and revenue by the product of each session's first event."""
+    """Sessions, bounces, buying sessions and revenue by the product on which a session began."""
     sessions = session_totals(
         events,
         rule,

@@ -52,11 +52,10 @@ def top_paths(
 
 def _slot_paths(events: DataFrame, rule: SessionRule) -> DataFrame:
     """Activity slots with their `actions`. Events alike in time and type are taken only once."""
-    order = ("event_second", "time_form", "event_type")
-    types = F.sort_array(F.collect_list(F.struct(*order))).event_type
-    unlike = events.withColumn("time_form", time_form()).select("user_id", *order).distinct()
+    unlike = F.collect_set(F.struct("event_second", time_form(), "event_type"))
+    types = F.sort_array(unlike).event_type
     return (
-        with_slot(unlike, rule)
+        with_slot(events, rule)
         .groupBy(*SLOT_KEY)
         .agg(
             F.min("event_second").alias("first_second"),

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionflow.operators.sessionize import sessionize
 from sessionflow.operators.timing import localize
 from sessionflow.rule import DEFAULT_RULE, SessionRule
 from sessionflow.schema import DAY
@@ -22,15 +23,15 @@ PREVIEW_STAGES = (
 )
 
 
-def opening_events(events: DataFrame, count: int) -> DataFrame:
-    """The users and times of the first `count` timed events, by user and then time.
+def opening_rows(events: DataFrame, count: int, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
+    """The first `count` timed events by user and time, with the session columns a load gives them.
 
-    An event's session depends only on the user's earlier events, which are all among these. So a
-    preview can sessionize just them and still show what a load of the whole log would store.
+    An event's session depends only on the user's earlier events, which are all among these, so
+    nothing else needs to be sessionized.
     """
     first = events.select("user_id", "event_second").orderBy("user_id", "event_second").limit(count)
     # Sessionizing reads its input more than once; behind a shuffle, the log is scanned only once.
-    return first.repartition("user_id")
+    return sessionize(first.repartition("user_id"), rule, crowded_slot_events=None)
 
 
 def first_events(stored: DataFrame, count: int = FIRST_EVENTS) -> DataFrame:

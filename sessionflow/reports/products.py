@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.functions.aggregates import sums
@@ -44,7 +44,7 @@ def with_next_product(session_views: DataFrame) -> DataFrame:
 def view_steps(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """One row each time a session's next view is of another product."""
     sessions = session_slots(identified(events), rule).select(*SLOT_KEY, "session_seq")
-    # No user is null here, and a plain join leaves the views partitioned as the next step needs them.
+    # No user is null here, and a plain join leaves the views partitioned for the next step.
     return (
         with_next_product(product_views(events, rule).join(sessions, list(SLOT_KEY)))
         .where(F.col("product_id") != F.col("next_product_id"))
@@ -117,7 +117,8 @@ def weekly_categories(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Da
     """
     totals = ("event_count", "purchases", "revenue")
     return (
-        events.groupBy(local_week("event_second", rule.zone).alias(WEEK), "user_id", "category_code")
+        events.withColumn(WEEK, local_week("event_second", rule.zone))
+        .groupBy(WEEK, "user_id", "category_code")
         .agg(
             F.count("*").alias("event_count"),
             F.count_if(has_type("purchase")).alias("purchases"),
@@ -154,11 +155,11 @@ def weekly_top_brands(
     leaders = top_per_group(brands, [WEEK], [F.desc("active_users"), "brand"], count, "brand_rank")
     standing = F.struct((-F.col("active_users")).alias("fewer_users"), "brand")
     week_before = brands.select(F.date_add(WEEK, 7).alias(WEEK), "brand", standing.alias("own"))
-    # At most `count` rows for each week.
-    earlier_standings = F.broadcast(leaders.select(WEEK, "brand").join(week_before, [WEEK, "brand"]))
+    # At most `count` rows for each week, so they can be broadcast.
+    earlier_standings = leaders.select(WEEK, "brand").join(week_before, [WEEK, "brand"])
     earlier_ranks = (
         week_before.select(WEEK, F.col("own").alias("rival"))
-        .join(earlier_standings, WEEK)
+        .join(F.broadcast(earlier_standings), WEEK)
         .groupBy(WEEK, "brand")
         .agg(F.count_if(F.col("rival") <= F.col("own")).cast("int").alias("previous_rank"))
     )

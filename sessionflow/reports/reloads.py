@@ -81,7 +81,7 @@ def session_changes(
 
 
 def split_load_losses(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
-    """Per day, what loading each UTC month by itself with whole-day replacement would lose or cut."""
+    """Per day, what loading each UTC month alone with whole-day replacement would lose or cut."""
 
     def is_latest_month(*keys: str) -> Column:
         return F.col("month") == F.max("month").over(Window.partitionBy(*keys))

@@ -21,6 +21,7 @@ from sessionflow.functions.times import (
     week_start,
 )
 from sessionflow.operators.calendar import period_start
+from sessionflow.operators.histograms import percentile, with_running_count
 from sessionflow.operators.slots import (
     SESSION_KEY,
     SLOT_KEY,
@@ -85,27 +86,17 @@ def weekly_engagement(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Da
             *sums("event_count"),
         )
     )
-    week = Window.partitionBy(WEEK)
-    cumulative = {
-        "reached": F.sum("sessions").over(so_far(week.orderBy("duration_seconds"))),
-        "total": F.sum("sessions").over(week),
-    }
-
-    def percentile(percent: int) -> Column:
-        enough = F.col("reached") * 100 >= F.col("total") * percent
-        return F.min(F.when(enough, F.col("duration_seconds"))).alias(f"p{percent}_seconds")
-
     sessions = F.sum("sessions")
     return (
-        histogram.withColumns(cumulative)
+        with_running_count(histogram, WEEK, "duration_seconds", "sessions")
         .groupBy(WEEK)
         .agg(
             sessions.alias("session_count"),
             (F.sum("bounces") / sessions).alias("bounce_rate"),
             (F.sum("conversions") / sessions).alias("conversion_rate"),
             (F.sum("event_count") / sessions).alias("mean_events"),
-            percentile(50),
-            percentile(90),
+            percentile("duration_seconds", 50).alias("p50_seconds"),
+            percentile("duration_seconds", 90).alias("p90_seconds"),
         )
     )
 

@@ -73,7 +73,9 @@ def weekly_activity_by_zone(
 ) -> DataFrame:
     """Weekly users and sessions on the clock of each zone. Sessions are formed only once."""
     weeks = [
-        F.struct(F.lit(zone).alias("zone_name"), local_week("first_second", zone).alias("week_start"))
+        F.struct(
+            F.lit(zone).alias("zone_name"), local_week("first_second", zone).alias("week_start")
+        )
         for zone in dict.fromkeys(zones)
     ]
     slots = session_slots(events, rule).select("user_id", "opens_session", F.inline(F.array(weeks)))

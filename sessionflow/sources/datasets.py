@@ -23,7 +23,7 @@ DECLARED_SCHEMAS = {
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema if it has one."""
+    """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema, if any."""
     reader = spark.read
     if name in DECLARED_SCHEMAS:
         reader = reader.schema(DECLARED_SCHEMAS[name])

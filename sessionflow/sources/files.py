@@ -12,7 +12,8 @@ class FileSystem:
     def __init__(self, spark: SparkSession, root: str) -> None:
         context = spark.sparkContext
         self._path = context._jvm.org.apache.hadoop.fs.Path
-        self._hadoop: JavaObject = self._path(root).getFileSystem(context._jsc.hadoopConfiguration())
+        configuration = context._jsc.hadoopConfiguration()
+        self._hadoop: JavaObject = self._path(root).getFileSystem(configuration)
 
     def qualify(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""

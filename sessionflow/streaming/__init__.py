@@ -1 +1 @@
-"""Structured Streaming jobs. Each `start_*` function starts a query that resumes from its checkpoint."""
+"""Structured Streaming jobs. The queries of `start_*` functions resume from their checkpoints."""

@@ -23,7 +23,7 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def close_feed(spark: SparkSession, folder: str) -> None:
-    """Announce that nothing more will come, so that jobs emit the sessions and windows still open."""
+    """Announce that nothing more will come, so that jobs emit their open sessions and windows."""
     heartbeat = wall_clock(F.lit(END_OF_FEED_SECOND)).alias("received_at")
     spark.range(1, numPartitions=1).select(heartbeat).write.mode("append").parquet(folder)
 
@@ -38,7 +38,7 @@ def delay_micros() -> Column:
 
 
 def on_time_events(feed: DataFrame, max_delay_seconds: int = MAX_DELAY_SECONDS) -> DataFrame:
-    """Each valid message that came in time, once, as a timed event with a watermarked `event_instant`.
+    """Each valid message that came in time, once, timed and with a watermarked `event_instant`.
 
     The watermark follows the time of receipt, and `event_instant` inherits it: no on-time event can
     fall behind it. A watermark taken from event times would let one sender with a fast clock push

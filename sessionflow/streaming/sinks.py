@@ -30,5 +30,5 @@ def start_append(
 def start_upsert(
     rows: DataFrame, upsert: Callable[[DataFrame, int], object], checkpoint: str
 ) -> StreamingQuery:
-    """Call `upsert` with each batch and its number. After a failure it gets the same batch again."""
+    """Call `upsert` with each batch and its number. After a failure it gets that batch again."""
     return rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).start()

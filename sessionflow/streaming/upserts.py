@@ -100,7 +100,7 @@ class LiveWeeklyReport:
 
 
 class ReloadTracker:
-    """The events that came after their local day had ended, and a list of the days they belong to."""
+    """The events that came after their local day had ended, and a list of those days."""
 
     def __init__(self, spark: SparkSession, path: str, rule: SessionRule = DEFAULT_RULE) -> None:
         self.rule = rule

@@ -1,4 +1,4 @@
-"""Stateful views of `feed.on_time_events`. Each row is emitted once, when it can no longer change."""
+"""Stateful views of `feed.on_time_events`. Each row is emitted once, when it is final."""
 
 from __future__ import annotations
 
@@ -40,6 +40,7 @@ def sliding_activity(
     Counting per user first keeps the state at one small row per window and user, spread over the
     cluster, instead of one set of users per window.
     """
+    start = local_time(F.unix_seconds("window.start"), rule.zone)
     return (
         events.groupBy(F.window("event_instant", length, every), "user_id")
         .agg(
@@ -48,7 +49,7 @@ def sliding_activity(
         )
         .groupBy("window")
         .agg(F.count("user_id").alias("active_users"), *sums("event_count", "purchase_count"))
-        .select(local_time(F.unix_seconds("window.start"), rule.zone).alias("window_start_kst"), "*")
+        .select(start.alias("window_start_kst"), "*")
         .drop("window")
     )
 

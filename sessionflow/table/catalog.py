@@ -13,9 +13,13 @@ from sessionflow.table.session_table import SessionTable
 DEFAULT_NAME = "ecommerce.user_activity_sessions"
 
 
-def register(
-    table: SessionTable, name: str = DEFAULT_NAME, database_location: str | None = None
-) -> SessionTable:
+def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create a database if it is absent, by default in the warehouse folder."""
+    place = f" LOCATION {_text(location)}" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)}{place}")
+
+
+def register(table: SessionTable, name: str = DEFAULT_NAME) -> SessionTable:
     """Point `name` at the table's folder as an external table, and add its days as partitions.
 
     The database is created if absent, and an earlier entry of that name is dropped. Loads into the
@@ -24,8 +28,7 @@ def register(
     spark = table.spark
     database, _, _ = name.rpartition(".")
     if database:
-        place = f" LOCATION {_text(database_location)}" if database_location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}{place}")
+        create_database(spark, database)
     unregister(spark, name)
     table.files.make_folder(table.path)
     spark.sql(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.operators.layout import plan_files
-from sessionflow.operators.sessionize import CROWDED_SLOT_EVENTS, sessionize_from_slots
+from sessionflow.operators.sessionize import sessionize_from_slots
 from sessionflow.operators.slots import activity_slots, slot_day
 from sessionflow.operators.timing import with_event_second
 from sessionflow.reports.weekly import WEEK, weekly_report
@@ -26,6 +26,8 @@ from sessionflow.table.publish import Publication, Verification
 from sessionflow.table.runs import RunRecord
 from sessionflow.table.session_table import SessionTable
 
+MIN_FILE_ROWS = 20_000
+
 
 def load_csv(
     table: SessionTable,
@@ -63,6 +65,7 @@ def load_events(
 def load_and_report(
     table: SessionTable,
     input_paths: Sequence[str],
+    name: str = catalog.DEFAULT_NAME,
     run_id: str | None = None,
     *,
     header: bool = True,
@@ -72,7 +75,7 @@ def load_and_report(
     run = load_csv(table, input_paths, run_id, header=header, strict=strict)
     if table.runs.find(run.run_id) != run:
         raise CheckFailed(f"run {run.run_id} left no success record")
-    name = catalog.register(table, table.name or catalog.DEFAULT_NAME).name
+    catalog.register(table, name)
     return weekly_report(table.spark.table(name)).orderBy(WEEK)
 
 
@@ -112,7 +115,7 @@ def stage_events(
 
         # A small batch gets smaller files, so that it still keeps the cluster busy.
         per_core = sum(day_rows.values()) // table.spark.sparkContext.defaultParallelism
-        file_rows = min(table.rows_per_file, max(per_core, CROWDED_SLOT_EVENTS))
+        file_rows = min(table.rows_per_file, max(per_core, MIN_FILE_ROWS))
         is_crowded = max(row.fullest_slot for row in days) > file_rows
         files = sessionize_from_slots(
             events,

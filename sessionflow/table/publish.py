@@ -93,7 +93,7 @@ class Publication:
         self.staged.append(rows.select(schema.names))
 
     def _count_staged(self, days: Collection[str | None], total: int) -> dict[str | None, int]:
-        """The rows of each day according to the staged files, which must have these days and total."""
+        """The rows of each day in the staged files, which must have these days and total."""
         found = dict(rows_per_day(self.staged.read()).collect())
         if missing := sorted(map(str, set(days).difference(found))):
             raise CheckFailed(f"days missing from the staged files: {', '.join(missing)}")
@@ -115,7 +115,7 @@ class Publication:
         return take_backup(self.table, self.run_id, self.days)
 
     def replace_days(self, days: Sequence[str]) -> None:
-        """Overwrite the days that exist. New days are only moved in, so a first load writes once."""
+        """Overwrite existing days. New days are only moved in, so a first load writes once."""
         table, staged = self.table, self.staged
         existing = set(days).intersection(table.partitions())
         if existing:

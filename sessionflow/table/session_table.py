@@ -89,7 +89,7 @@ class SessionTable(PartitionedTable):
     def attempts(self, area: str, run_id: str) -> list[str]:
         """A run's folders under `_backup` or `_quarantine`, oldest first."""
         folder = f"{self.path}/{area}/run_id={run_id}"
-        return [f"{folder}/{name}" for name in self.files.names(folder)]
+        return [f"{folder}/{name}" for name in self.files.names(folder) if name.isdigit()]
 
     def next_attempt(self, area: str, run_id: str) -> str:
         """A new folder for a run, so that reusing its id overwrites nothing."""

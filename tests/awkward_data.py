@@ -103,7 +103,8 @@ def _visits(rng: random.Random, starts: tuple[str, ...]) -> list[dict]:
     rows = []
     for start in starts:
         for user in rng.sample(USERS, 4):
-            second, tokens = rng.choice(PAUSES), (None, "", f"{user}{start}", f"t{rng.randrange(40)}")
+            second = rng.choice(PAUSES)
+            tokens = (None, "", f"{user}{start}", f"t{rng.randrange(40)}")
             for _ in range(rng.randrange(1, 25)):
                 second += rng.choice(PAUSES)
                 fields = {name: rng.choice(values) for name, values in FIELD_VALUES.items()}
@@ -114,7 +115,7 @@ def _visits(rng: random.Random, starts: tuple[str, ...]) -> list[dict]:
 
 
 def _scripted_users() -> list[dict]:
-    """A crawler across a week's end, and purchases exactly a week, and a second more, after carts."""
+    """A crawler across a week's end, and purchases a week, and a second more, after carts."""
     crawl = [
         event(99, at(SHOP_STARTS[2], n * n // 20), product_id=100 + n % 30) for n in range(160)
     ]
@@ -130,7 +131,9 @@ def _feed(rng: random.Random) -> list[dict]:
     rows = _visits(rng, (*SHOP_STARTS[2:], "2024-04-01 14:50:00"))
     messages = [message(n, row, rng.choice(DELAYS)) for n, row in enumerate(rows)]
     fast_clock = message(-1, event(2, at("2024-06-01 00:00:00")), -7_500_000)
-    invalid = [{**messages[n], "message_id": -2 - n, "event_time": t} for n, t in enumerate(BAD_TIMES)]
+    invalid = [
+        {**messages[n], "message_id": -2 - n, "event_time": t} for n, t in enumerate(BAD_TIMES)
+    ]
     messages += [fast_clock, *invalid]
     return messages + rng.sample(messages, 40)
 

@@ -97,6 +97,10 @@ def data_files(table: SessionTable) -> dict[str, set[str]]:
     }
 
 
+def session_ids(table: SessionTable) -> list[str]:
+    return [identifier for (identifier,) in rows_of(table.read().select("generated_session_id"))]
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan that ran, after adaptive execution has had its say."""
     result.collect()

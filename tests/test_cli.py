@@ -7,7 +7,7 @@ import pytest
 from sessionflow.analyses import ANALYSES
 from sessionflow.cli import main
 from sessionflow.schema import EVENT_COLUMNS, FEED_SCHEMA
-from tests.support import arrow_table, event, message, rows_of
+from tests.support import arrow_table, event, message, session_ids
 
 
 def export(folder, name, *times):
@@ -36,9 +36,8 @@ def test_load_register_check_and_report(spark, run, tmp_path):
     assert "|2024-01-01|1|2|" in run("report").replace(" ", "")
     assert run("compact") == run("repair") == "nothing to do\n"
     assert run("rollback", "--run-id", record["run_id"]) == "nothing to roll back\n"
-    assert "|2024-01-01|7|1|1|" in run("analyze", "user-weeks", "--to-day", "2024-01-01").replace(
-        " ", ""
-    )
+    first_day = run("analyze", "user-weeks", "--to-day", "2024-01-01")
+    assert "|2024-01-01|7|1|1|" in first_day.replace(" ", "")
 
     run("revert", "--run-id", record["run_id"], "--name", "cli.sessions")
     assert spark.table("cli.sessions").count() == 0
@@ -52,7 +51,7 @@ def test_later_runs_follow_the_rule_given_to_the_first(table, run, tmp_path):
     january = export(tmp_path, "01.csv", "2024-01-31 23:50:00")
     run("append", "--input", january, "--month", "2024-01", *rule)
     run("merge", "--input", str(late))
-    assert {row.generated_session_id for row in table.read().collect()} == {"7_20240131234000_000001"}
+    assert session_ids(table) == ["7_20240131234000_000001"] * 2
 
 
 def test_following_the_feed_resumes_from_its_checkpoint(table, run, tmp_path):
@@ -62,9 +61,7 @@ def test_following_the_feed_resumes_from_its_checkpoint(table, run, tmp_path):
         messages = arrow_table([message(number, event(7, time))], FEED_SCHEMA)
         pq.write_table(messages, feed / f"{number}.parquet")
         run("follow", "--feed", str(feed), "--checkpoint", str(tmp_path / "state"), "--once")
-    assert rows_of(table.read().select("generated_session_id")) == [
-        ("7_20240101090000_000001",)
-    ] * 2
+    assert session_ids(table) == ["7_20240101090000_000001"] * 2
 
 
 def test_an_audit_counts_unusable_times(spark, capsys, tmp_path):

@@ -11,6 +11,7 @@ from sessionflow.plans.audience_sql import ALL_USER_TIMELINES
 from sessionflow.plans.audits_sql import LOCALIZE_EVENT_TIMES
 from sessionflow.plans.inputs import shop_events
 from sessionflow.plans.inputs_sql import RELOADED_TABLE, SHOP, SHOP_SESSIONS, SHOP_TABLE
+from sessionflow.reports import approximate
 from sessionflow.reports.audience import sample_users
 from tests.support import rows_of, run_sql, sql_frame
 
@@ -27,7 +28,8 @@ def users_by(data_dir, period, source):
 
 def test_weekly_distinct_counts_are_close(spark, data_dir):
     exact = f"""SELECT week_start_kst, count(*), count(DISTINCT user_id),
-        count(DISTINCT nullif(user_session, '')), count(DISTINCT product_id) FROM {SHOP} GROUP BY 1"""
+        count(DISTINCT nullif(user_session, '')), count(DISTINCT product_id)
+        FROM {SHOP} GROUP BY 1"""
     weeks = rows_of(estimates.approx_wau(spark, data_dir))
     for found, wanted in zip(weeks, rows_of(run_sql(data_dir, exact)), strict=True):
         assert found[:2] == wanted[:2]
@@ -38,21 +40,21 @@ def test_trailing_users_follow_the_reloaded_days(spark, data_dir):
     daily = users_by(data_dir, "day_kst", RELOADED_TABLE)
     found = rows_of(estimates.approx_rolling_users(spark, data_dir))
     assert len(found) == (max(daily) - min(daily)).days + 1
-    for day, *approximate in found:
+    for day, *estimated in found:
         exact = [
             len(set().union(*(daily.get(day - timedelta(age), ()) for age in range(days))))
             for days in (7, 28)
         ]
-        assert approximate == pytest.approx(exact, rel=0.03)
+        assert estimated == pytest.approx(exact, rel=0.03)
 
 
 def test_week_overlaps_are_close(spark, data_dir):
     weekly = users_by(data_dir, "week_start_kst", SHOP)
     found = rows_of(estimates.approx_week_overlap(spark, data_dir))
     assert [row[:2] for row in found] == list(combinations(weekly, 2))
-    for a, b, *approximate in found:
+    for a, b, *estimated in found:
         exact = [len(weekly[a] | weekly[b]), len(weekly[a] & weekly[b])]
-        assert approximate == pytest.approx(exact, abs=0.03 * exact[0])
+        assert estimated == pytest.approx(exact, abs=0.03 * exact[0])
 
 
 def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, data_dir):
@@ -72,10 +74,19 @@ def test_hot_keys_include_all_frequent_values_and_no_rare_one(spark, data_dir):
     for column in events.schema.names:
         shares = events[column].drop_null().to_pandas().value_counts() / events.num_rows
         listed = {value: rows / events.num_rows for name, value, rows in found if name == column}
-        assert set(shares[shares >= 0.002].index) <= set(listed) <= set(shares[shares >= 0.001].index)
+        required, allowed = (set(shares[shares >= share].index) for share in (0.002, 0.001))
+        assert required <= set(listed) <= allowed
         assert listed == pytest.approx(shares[list(listed)].to_dict(), abs=0.0005)
 
 
+def test_sketches_of_many_splits_are_merged_in_two_steps(spark, awkward_data, monkeypatch):
+    reports = (approximate.weekly_distincts, approximate.week_overlap, approximate.hot_keys)
+    events = shop_events(spark, awkward_data)
+    expected = [rows_of(report(events)) for report in reports]
+    monkeypatch.setattr(approximate, "SKETCHES_PER_MERGE", 2)
+    assert [rows_of(report(events.repartition(7))) for report in reports] == expected
+
+
 def test_a_sample_holds_about_a_tenth_of_the_users_with_whole_timelines(spark, large_data):
     everyone = set(rows_of(run_sql(large_data, ALL_USER_TIMELINES)))
     chosen = set(rows_of(audience.sample_user_timelines(spark, large_data)))

@@ -6,7 +6,7 @@ from sessionflow import load_csv, read_event_csv
 from sessionflow.schema import EVENT_COLUMNS
 from sessionflow.sources.datasets import read_dataset
 from sessionflow.sources.event_csv import data_lines, quarantine_lines
-from tests.support import rows_of
+from tests.support import rows_of, session_ids
 
 HEADER = ",".join(EVENT_COLUMNS)
 
@@ -35,7 +35,7 @@ def test_a_session_spans_the_files_of_one_load(table, tmp_path):
     october.write_text(f"{HEADER}\n2019-10-31 23:58:00 UTC,view,,,,,,7,\n")
     november.write_bytes(gzip.compress(f"{HEADER}\n2019-11-01 00:01:00,cart,,,,,,7,\n".encode()))
     load_csv(table, [str(october), str(november)])
-    assert rows_of(table.read().select("generated_session_id")) == [("7_20191101085800_000001",)] * 2
+    assert session_ids(table) == ["7_20191101085800_000001"] * 2
 
 
 @pytest.mark.parametrize("paths", [[], "export.csv"])

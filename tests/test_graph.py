@@ -31,7 +31,8 @@ def test_components_of_a_long_chain_a_star_a_cycle_and_odd_edges(spark):
     star = [(999, tip) for tip in range(400, 450)]
     edges = [*pairwise(chain), *star, (-1, -2), (-2, -3), (-3, -1), (-1, -2), (700, 700)]
     found = connected_components(frame(spark, [*edges, (800, None)], "a bigint, b bigint"))
-    assert dict(rows_of(found)) == {n: low for n, low in smallest_reachable(edges).items() if n != low}
+    expected = {node: low for node, low in smallest_reachable(edges).items() if node != low}
+    assert dict(rows_of(found)) == expected
 
 
 def test_the_fixed_point_equals_a_direct_solution(spark):

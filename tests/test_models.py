@@ -133,7 +133,8 @@ def test_session_scores_beat_counting_earlier_purchases(spark, medium_data):
     expected = sql_frame(
         medium_data,
         f"""SELECT user_id, session_start_time_kst, purchase_count > 0 AS purchased,
-            sum(purchased::INTEGER) OVER (PARTITION BY user_id ORDER BY session_start_time_kst)::BIGINT
+            sum(purchased::INTEGER) OVER (
+                PARTITION BY user_id ORDER BY session_start_time_kst)::BIGINT
                 - purchased::INTEGER AS earlier
         FROM {per_session(KNOWN_USERS_TABLE)}
         QUALIFY session_start_time_kst::DATE > max(session_end_time_kst::DATE) OVER () - 14
@@ -147,12 +148,13 @@ def test_session_scores_beat_counting_earlier_purchases(spark, medium_data):
 
 
 def test_a_session_score_ignores_all_that_follows_its_first_second(spark, small_data):
-    events = shop_events(spark, small_data)
-    scores = pandas_of(propensity.predict_session_purchase(events), "session_start_time_kst", "user_id")
+    events, key = shop_events(spark, small_data), ("session_start_time_kst", "user_id")
+    scores = pandas_of(propensity.predict_session_purchase(events), *key)
     first_start = scores.index[0][0]
     is_later = F.col("event_second") > (first_start - timedelta(hours=9)).timestamp()
-    spree = events.withColumn("event_type", F.when(is_later, "purchase").otherwise(events.event_type))
-    again = pandas_of(propensity.predict_session_purchase(spree), "session_start_time_kst", "user_id")
+    buying = F.when(is_later, "purchase").otherwise(events.event_type)
+    spree = events.withColumn("event_type", buying)
+    again = pandas_of(propensity.predict_session_purchase(spree), *key)
     assert again.score.iloc[0] == pytest.approx(scores.score.iloc[0], rel=1e-6)
     assert again.purchased.sum() > scores.purchased.sum()
 
@@ -176,7 +178,8 @@ def test_return_scores_beat_counting_active_days_and_ignore_the_target_week(spar
 
 
 def test_segments_are_tighter_than_quartiles_of_activity(spark, medium_data):
-    result, totals = learning.segment_users(spark, medium_data), run_sql(medium_data, ALL_USER_TIMELINES)
+    result = learning.segment_users(spark, medium_data)
+    totals = run_sql(medium_data, ALL_USER_TIMELINES)
     assert_same_rows(result.select(totals.schema.names), totals)
     users = pandas_of(result, "user_id")
     points = np.log1p(users[list(segments.MEASURES)])
@@ -202,7 +205,8 @@ def test_users_who_are_all_alike_share_a_segment(spark):
 def test_recommendations_hit_more_held_out_users_than_best_sellers(spark, medium_data):
     events = known_events(medium_data).dropna(subset="product_id")
     held_out = events.day_kst > events.day_kst.max() - timedelta(days=7)
-    met, later = (part.groupby("user_id").product_id.agg(set) for _, part in events.groupby(held_out))
+    parts = events.groupby(held_out)
+    met, later = (part.groupby("user_id").product_id.agg(set) for _, part in parts)
     users = events[~held_out].groupby("product_id").user_id.nunique()
     best_sellers = users.sort_values(ascending=False, kind="stable").index.tolist()
 
@@ -226,7 +230,8 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark, data_dir):
                 WHEN 'cart' THEN {recommend.CART_INTEREST} ELSE 1 END) AS interest
         FROM {KNOWN_USERS_TABLE} WHERE product_id IS NOT NULL GROUP BY 1, 2),
     products AS (
-        SELECT product_id, min(category_id) AS category, count(*) / sum(count(*)) OVER () AS in_shop,
+        SELECT product_id, min(category_id) AS category,
+            count(*) / sum(count(*)) OVER () AS in_shop,
             count(*) / sum(count(*)) OVER (PARTITION BY category) AS in_category
         FROM met GROUP BY 1),
     scored AS (
@@ -237,7 +242,8 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark, data_dir):
         FROM (SELECT * FROM products, (SELECT DISTINCT user_id FROM met))
         LEFT JOIN met USING (user_id, product_id))
     SELECT user_id, row_number() OVER (
-        PARTITION BY user_id ORDER BY score DESC, product_id)::INTEGER AS rec_rank, product_id, score
+        PARTITION BY user_id ORDER BY score DESC, product_id)::INTEGER AS rec_rank,
+        product_id, score
     FROM scored WHERE interest IS NULL QUALIFY rec_rank <= 10"""
     found = recommend.recommend_products(shop_events(spark, data_dir))
     assert_same_rows(found, run_sql(data_dir, whole_catalogue))
@@ -253,7 +259,7 @@ def test_the_forecast_beats_repeating_last_week(spark, large_data):
 
     def counts(days_earlier):
         shifted = daily.assign(day_kst=daily.day_kst + timedelta(days=days_earlier))
-        return shifted.set_index(["category_id", "day_kst"]).users.reindex(found.index, fill_value=0)
+        return shifted.set_index(found.index.names).users.reindex(found.index, fill_value=0)
 
     assert len(found) == 7 * daily.category_id.nunique()
     assert found.index.levels[1].max() == daily.day_kst.max() - timedelta(days=1)

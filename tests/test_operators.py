@@ -60,12 +60,14 @@ def test_frequent_pairs_equal_counting_every_pair(spark, monkeypatch, min_basket
 def test_a_basket_with_five_billion_pairs_is_counted_without_listing_them(spark):
     crawler = spark.range(100_000).selectExpr("0L AS basket", "id AS item")
     shoppers = frame(spark, [(1, 5), (1, 6), (2, 5), (2, 6), (2, 7)], "basket bigint, item bigint")
-    assert rows_of(pairs.frequent_pairs(crawler.union(shoppers))) == [(5, 6, 3), (5, 7, 2), (6, 7, 2)]
+    found = pairs.frequent_pairs(crawler.union(shoppers))
+    assert rows_of(found) == [(5, 6, 3), (5, 7, 2), (6, 7, 2)]
 
 
 def test_the_pairs_of_two_large_baskets_are_made_in_many_tasks(spark):
-    items = spark.range(2_000).selectExpr("id % 2 AS basket", "id DIV 2 AS item", "1000 AS basket_size")
-    tasks = pairs._meetings(items.coalesce(1)).groupBy(F.spark_partition_id()).count()
+    items = spark.range(2_000).selectExpr("id % 2 AS basket", "id DIV 2 AS item")
+    sized = items.withColumn("basket_size", F.lit(1000)).coalesce(1)
+    tasks = pairs._meetings(sized).groupBy(F.spark_partition_id()).count()
     sizes = [size for _, size in rows_of(tasks)]
     assert sum(sizes) == 1000 * 999
     assert max(sizes) < sum(sizes) / 3
@@ -75,9 +77,8 @@ def test_gaps_from_slots_equal_a_window_over_each_user(spark, awkward_data):
     events = shop_events(spark, awkward_data)
     previous = F.lag("event_second").over(Window.partitionBy("user_id").orderBy("event_second"))
     expected = events.select((F.col("event_second") - previous).alias("gap_seconds"))
-    slots = gaps.slots_with_seconds(events)
-    assert_same_rows(gaps.positive_gaps(slots), expected.where("gap_seconds > 0"))
-    assert rows_of(gaps.zero_gap_count(slots)) == [(expected.where("gap_seconds = 0").count(),)]
+    found = gaps.gap_counts(gaps.slots_with_seconds(events))
+    assert_same_rows(found, expected.dropna().groupBy("gap_seconds").count())
 
 
 def test_rank_by_count_equals_one_window_per_group(spark):

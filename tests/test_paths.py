@@ -16,7 +16,8 @@ def visit(user, pause, *actions):
 def test_any_limit_on_busy_slots_gives_the_exact_ranking(
     spark, awkward_data, count, busy_slot_actions
 ):
-    found = top_paths(shop_events(spark, awkward_data), count=count, busy_slot_actions=busy_slot_actions)
+    events = shop_events(spark, awkward_data)
+    found = top_paths(events, count=count, busy_slot_actions=busy_slot_actions)
     expected = f"SELECT * FROM ({TOP_SESSION_PATHS}) WHERE path_rank <= {count}"
     assert_same_rows(found, run_sql(awkward_data, expected))
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from sessionflow import SessionRule, SessionTable, load_events, sessionize, timed
+from sessionflow import SessionRule, SessionTable, load_events, runtime, sessionize, timed
 from sessionflow.schema import DAY, SESSION_COLUMNS
 from sessionflow.sources.files import FileSystem
 from sessionflow.sources.partitioned import PartitionedTable
@@ -126,7 +126,9 @@ def test_no_day_changes_if_the_backup_fails(table, reload, monkeypatch):
     assert contents(read_backup(table, "second")) == BEFORE[1:]
 
 
-def test_a_failure_before_the_record_rolls_back_table_and_catalog(spark, table, reload, monkeypatch):
+def test_a_failure_before_the_record_rolls_back_table_and_catalog(
+    spark, table, reload, monkeypatch
+):
     table, rows = catalog.register(table, "drills.rollback"), rows_of(table.read())
     monkeypatch.setattr(RunLog, "write", fail)
     with pytest.raises(OSError, match="unavailable"):
@@ -219,6 +221,21 @@ def test_a_table_refuses_a_load_under_another_rule(table, reload):
     assert contents(table.read()) == BEFORE
 
 
+def test_a_table_that_another_job_wrote_with_plain_timestamps_can_be_taken_over(
+    spark, first_load, reload, tmp_path
+):
+    adopted, rows = SessionTable(spark, str(tmp_path / "adopted")), first_load.read()
+    times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    with runtime.settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+        instants = rows.withColumns({name: F.col(name).cast("timestamp") for name in times})
+        instants.write.partitionBy(DAY).parquet(adopted.path)
+    Path(adopted.path, "_backup", "run_id=second", f"{DAY}={D1}").mkdir(parents=True)
+    assert rows_of(adopted.read()) == rows_of(rows)
+    load_events(adopted, reload, "second")
+    assert contents(adopted.read()) == AFTER
+    assert rows_of(read_backup(adopted, "second")) == rows_of(first_load.read([D2]))
+
+
 def test_a_rehearsal_reports_effects_and_changes_nothing(table, reload):
     files = data_files(table)
     assert rows_of(rehearse_load(table, reload)) == [(D2, 1, 2, "shrink"), (D3, 1, 0, "create")]

@@ -62,7 +62,8 @@ def test_a_gap_of_299_seconds_continues_a_session_and_one_of_300_starts_one(spar
         ("554748717_20191001090900_000002", 360, 1),
         ("999999999_20191101030000_000001", None, 1),
     ]
-    assert rows_of(rows_per_day(stored)) == [("2019-10-01", 3), ("2019-10-02", 3), ("2019-11-01", 1)]
+    day_rows = dict(rows_of(rows_per_day(stored)))
+    assert day_rows == {"2019-10-01": 3, "2019-10-02": 3, "2019-11-01": 1}
     assert rows_of(weekly_report(stored)) == [(date(2019, 9, 30), 2, 4), (date(2019, 10, 28), 1, 1)]
 
 
@@ -134,7 +135,7 @@ def test_a_session_number_of_seven_digits_is_cut_to_six_in_the_id(spark):
     carry = frame(
         spark,
         [(1, 0, 1_234_566, datetime(1970, 1, 1, 9))],
-        "user_id bigint, last_second bigint, session_seq bigint, session_start_time_kst timestamp_ntz",
+        "user_id long, last_second long, session_seq long, session_start_time_kst timestamp_ntz",
     )
     row = sessionize(timed_frame(spark, [event(1, "2024-01-01 00:00:00")]), carry=carry).first()
     assert (row.session_seq, row.generated_session_id) == (1_234_567, "1_20240101090000_123456")

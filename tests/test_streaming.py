@@ -73,7 +73,8 @@ def test_late_and_invalid_messages_are_set_aside_once(spark, tmp_path):
 
 def test_a_cart_alert_waits_for_the_last_purchase_that_could_clear_it(spark, tmp_path):
     def act(message_id, event_type, product, second, delay=1):
-        return message(message_id, event(1, at(NOON, second), event_type, product_id=product), delay)
+        row = event(1, at(NOON, second), event_type, product_id=product)
+        return message(message_id, row, delay)
 
     stream = Stream(spark, tmp_path, lambda feed: windows.cart_timeouts(on_time_events(feed)))
     stream.deliver(act(10, "purchase", 1, 0))

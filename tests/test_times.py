@@ -2,7 +2,6 @@ from datetime import UTC, date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
 import pytest
-from pyspark.sql import functions as F
 
 from sessionflow import SessionRule, timed_log
 from sessionflow.functions import times
@@ -51,7 +50,10 @@ def test_other_logs_are_timed_from_text_or_either_kind_of_timestamp(spark):
     moment = datetime(1969, 12, 31, 23, 59, 58, 900_000)
     log = frame(
         spark,
-        [("ann", "1969-12-31 23:59:58", moment, moment.replace(tzinfo=UTC), 1), ("bo", *[None] * 4)],
+        [
+            ("ann", "1969-12-31 23:59:58", moment, moment.replace(tzinfo=UTC), 1),
+            ("bo", None, None, None, None),
+        ],
         "visitor string, text string, naive timestamp_ntz, aware timestamp, number int",
     )
     for column in ("text", "naive", "aware"):

@@ -162,7 +162,9 @@ def test_a_failed_compaction_leaves_the_rows_as_they_were(stored, monkeypatch):
     assert rows_of(stored.read()) == rows
 
 
-def test_a_refresh_reaches_back_to_the_week_in_which_a_dropped_session_began(spark, table, tmp_path):
+def test_a_refresh_reaches_back_to_the_week_in_which_a_dropped_session_began(
+    spark, table, tmp_path
+):
     report = report_table(spark, str(tmp_path / "report"))
 
     def load_and_refresh(*rows):

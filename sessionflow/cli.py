@@ -49,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     builder = session_builder().enableHiveSupport() if args.hive else session_builder()
     try:
         args.command(builder.getOrCreate(), args)
-    except (LoadRefused, UnfinishedRun, CheckFailed) as failure:
+    except (LoadRefused, UnfinishedRun, CheckFailed, FileNotFoundError) as failure:
         print(f"error: {failure}", file=sys.stderr)
         return 1
     return 0
@@ -139,7 +139,7 @@ def _unregister(spark: SparkSession, args: Arguments) -> None:
 
 def _check(spark: SparkSession, args: Arguments) -> None:
     """Show the rows of each day, the first events, and the success records."""
-    table = SessionTable(spark, args.table)
+    table = _existing_table(spark, args)
     _show(rows_per_day(table.read()).orderBy(DAY))
     _show(previews.first_events(table.read()))
     _show(table.runs.read().orderBy("completed_at_epoch_millis"))
@@ -147,12 +147,12 @@ def _check(spark: SparkSession, args: Arguments) -> None:
 
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Show weekly active users and weekly sessions."""
-    _show(weekly_report(SessionTable(spark, args.table).read()).orderBy(WEEK))
+    _show(weekly_report(_existing_table(spark, args).read()).orderBy(WEEK))
 
 
 def _analyze(spark: SparkSession, args: Arguments) -> None:
     """Run a report or model on the table's events; sessions are formed from the chosen days."""
-    table = SessionTable.open(spark, args.table)
+    table = _existing_table(spark, args)
     days = [d for d in table.partitions() if (args.from_day or d) <= d <= (args.to_day or d)]
     _deliver(ANALYSES[args.analysis](table.events(days), table.rule), args.save)
 
@@ -169,6 +169,13 @@ def _table(spark: SparkSession, args: Arguments) -> SessionTable:
     return replace(table, rule=replace(table.rule, **given))
 
 
+def _existing_table(spark: SparkSession, args: Arguments) -> SessionTable:
+    table = SessionTable.open(spark, args.table)
+    if not table.files.exists(table.path):
+        raise FileNotFoundError(f"there is no table at {table.location}")
+    return table
+
+
 def _registered(table: SessionTable, name: str | None) -> SessionTable:
     if not name:
         return table

@@ -22,7 +22,7 @@ from sessionflow.schema import DAY, EVENT_COLUMNS
 from sessionflow.sources.datasets import literal_rows, read_dataset
 from sessionflow.sources.event_csv import read_unpacked
 from sessionflow.table import catalog
-from sessionflow.table.backup import read_backup
+from sessionflow.table.backup import replaced_rows
 from sessionflow.table.load import load_csv, rehearse_load
 from sessionflow.table.requests import request_verdicts, run_requests
 
@@ -52,7 +52,7 @@ def backup_replaced_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the second export replaced, read from its run's backup."""
     table = shop_table(spark, data_dir)
     run = load_export(table, data_dir, RELOAD)
-    replaced = read_backup(table, run.run_id) if run else table.read([])
+    replaced = replaced_rows(table, run) if run else table.read([])
     return replaced.select(*EVENT_WITH_SESSION)
 
 

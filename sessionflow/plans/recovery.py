@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from sessionflow.plans.inputs import RELOAD, load_export, shop_table
 from sessionflow.reports.checks import day_totals, days_touched, rows_per_day
 from sessionflow.schema import DAY
 from sessionflow.sources.datasets import read_dataset
-from sessionflow.table.backup import read_backup, revert
+from sessionflow.table.backup import replaced_rows, revert
 from sessionflow.table.errors import CheckFailed, EmptyBatch
 from sessionflow.table.load import export_events, load_events, stage_events
 from sessionflow.table.publish import Publication
@@ -45,16 +46,11 @@ def rollback_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restart_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abandon the second export with half its days replaced, rerun it; count table and backup."""
-    table, reload = shop_table(spark, data_dir), read_dataset(spark, data_dir, RELOAD)
-
-    # The steps of a load up to where a killed process would leave them: no rollback, no cleanup.
-    killed = Publication(table, RELOAD)
-    stage_events(killed, export_events(reload))
-    killed.back_up()
-    killed.replace_days(killed.days[: (len(killed.days) + 1) // 2])
-
-    load_events(table, reload, RELOAD)
-    backed_up = rows_per_day(read_backup(table, RELOAD), "backup_rows")
+    table = shop_table(spark, data_dir)
+    with suppress(EmptyBatch):
+        _abandon_halfway(table, read_dataset(spark, data_dir, RELOAD), RELOAD)
+    run = load_export(table, data_dir, RELOAD)
+    backed_up = rows_per_day(replaced_rows(table, run) if run else table.read([]), "backup_rows")
     return day_totals(table.read()).drop("price_sum").join(backed_up, DAY, "left").fillna(0)
 
 
@@ -64,3 +60,11 @@ def revert_finished_load(spark: SparkSession, data_dir: str) -> DataFrame:
     if run := load_export(table, data_dir, RELOAD):
         revert(table, run.run_id)
     return table.read()
+
+
+def _abandon_halfway(table: SessionTable, raw: DataFrame, run_id: str) -> None:
+    """The steps of a load up to where a killed process leaves them: no rollback, no cleanup."""
+    killed = Publication(table, run_id)
+    stage_events(killed, export_events(raw))
+    killed.back_up()
+    killed.replace_days(killed.days[: (len(killed.days) + 1) // 2])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -42,12 +44,14 @@ class FileSystem:
             raise OSError(f"could not move {source} to {target}")
 
     def create_text(self, path: str, text: str) -> None:
-        """Write a small new file; fails if the path is taken."""
-        stream = self._hadoop.create(self._path(path), False)
+        """Write a small file, which appears whole or not at all; fails if the path is taken."""
+        draft = f"{path}.{uuid.uuid4().hex}"
+        stream = self._hadoop.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.move(draft, path)
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))

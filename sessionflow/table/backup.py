@@ -23,6 +23,7 @@ from sessionflow.table.session_table import SessionTable
 AREA = "_backup"
 MANIFEST = "_manifest.json"
 UNFINISHED = "_unfinished.json"
+WITHDRAWN = "_withdrawn"
 
 
 @dataclass(frozen=True)
@@ -43,14 +44,16 @@ class Backup:
 
         If this fails halfway, the run is still unfinished and it can be repeated.
         """
-        table = self.table
+        table, withdrawn = self.table, f"{self.path}/{WITHDRAWN}"
         retire_summaries(table, min(self.days), self.path)
         saved = PartitionedTable(table.spark, self.path, STORED_SCHEMA)
         replaced = saved.partitions()
         if replaced:
             table.replace_partitions(saved.read())
         for day in set(self.days).difference(replaced).intersection(table.partitions()):
-            table.files.move(table.folder(day), f"{self.path}/_withdrawn/{table.key}={day}")
+            table.files.move(table.folder(day), f"{withdrawn}/{table.key}={day}")
+        if not table.partitions():
+            table.withdraw_rule(withdrawn)
         self.close()
         sync_partitions(table)
 
@@ -68,8 +71,8 @@ def take_backup(table: SessionTable, run_id: str, days: Sequence[str]) -> Backup
         "days": list(days),
         "earlier_record": earlier and asdict(earlier),
     }
-    table.files.create_text(f"{path}/{MANIFEST}", json.dumps(manifest))
-    table.files.move(f"{path}/{MANIFEST}", f"{table.path}/{UNFINISHED}")
+    table.files.make_folder(path)
+    table.files.create_text(f"{table.path}/{UNFINISHED}", json.dumps(manifest))
     return Backup(table, run_id, path, list(days))
 
 
@@ -120,7 +123,7 @@ def revert(table: SessionTable, run_id: str) -> None:
     if earlier:
         table.runs.write(RunRecord(**earlier))
     else:
-        table.runs.withdraw(run_id, f"{_folder_of(table, record)}/_withdrawn/_record")
+        table.runs.withdraw(run_id, f"{_folder_of(table, record)}/{WITHDRAWN}/_record")
     roll_back(table, run_id)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sessionflow.schema import DAY
 from sessionflow.table.session_table import SessionTable
 
+# The database and table name under which reports look for the table.
 DEFAULT_NAME = "ecommerce.user_activity_sessions"
 
 

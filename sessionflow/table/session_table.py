@@ -61,13 +61,22 @@ class SessionTable(PartitionedTable):
             raise OtherRule(f"the table follows {stored}, not {self.rule}")
 
     def store_rule(self) -> None:
-        if not self.files.exists(f"{self.path}/{RULE_FILE}"):
-            self.files.create_text(f"{self.path}/{RULE_FILE}", json.dumps(asdict(self.rule)))
+        if not self.files.exists(self._rule_path):
+            self.files.create_text(self._rule_path, json.dumps(asdict(self.rule)))
+
+    def withdraw_rule(self, folder: str) -> None:
+        """Move the stored rule into `folder`, so that an emptied table can take any other."""
+        if self.files.exists(self._rule_path):
+            self.files.move(self._rule_path, f"{folder}/{RULE_FILE}")
 
     def _stored_rule(self) -> SessionRule | None:
-        if not self.files.exists(f"{self.path}/{RULE_FILE}"):
+        if not self.files.exists(self._rule_path):
             return None
-        return SessionRule(**json.loads(self.files.read_text(f"{self.path}/{RULE_FILE}")))
+        return SessionRule(**json.loads(self.files.read_text(self._rule_path)))
+
+    @property
+    def _rule_path(self) -> str:
+        return f"{self.path}/{RULE_FILE}"
 
     @property
     def location(self) -> str:

@@ -86,6 +86,10 @@ def test_a_refused_load_exits_with_its_reason(run, tmp_path):
     assert "no valid time" in run("load", "--input", path, "--strict", status=1)
 
 
+def test_a_mistyped_table_is_an_error_and_not_an_empty_report(run):
+    assert "no table" in run("report", status=1)
+
+
 def test_a_plan_can_be_run_by_name_and_saved(spark, small_data, tmp_path):
     saved = str(tmp_path / "result")
     assert main(["plan", "hour_of_week_traffic", "--data", small_data, "--save", saved]) == 0

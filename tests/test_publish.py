@@ -215,10 +215,14 @@ def test_a_revert_that_was_killed_is_completed_by_a_rollback(table, reload, monk
     assert contents(table.read()) == BEFORE
 
 
-def test_a_table_refuses_a_load_under_another_rule(table, reload):
+def test_a_table_refuses_another_rule_until_it_is_empty_again(table, reload):
+    in_utc = replace(table, rule=SessionRule(zone="UTC"))
     with pytest.raises(errors.OtherRule, match="Asia/Seoul"):
-        load_events(replace(table, rule=SessionRule(zone="UTC")), reload)
+        load_events(in_utc, reload)
     assert contents(table.read()) == BEFORE
+    revert(table, "first")
+    load_events(in_utc, reload)
+    assert SessionTable.open(table.spark, table.path).rule == in_utc.rule
 
 
 def test_a_table_that_another_job_wrote_with_plain_timestamps_can_be_taken_over(

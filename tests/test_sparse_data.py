@@ -13,12 +13,16 @@ PLANS = [
     for name, plan in available_plans().items()
     if plan.__module__.endswith(("learning", "estimates"))
 ]
-LOADING_PLANS = [
+WRITING_PLANS = [
     "wau_by_user",
     "register_session_table",
     "read_week_from_table",
     "backup_replaced_days",
+    "rollback_failed_load",
+    "restart_interrupted_load",
     "revert_finished_load",
+    "top_session_paths",
+    "bought_together",
     "merge_late_events",
     "append_months_with_carryover",
     "refresh_weekly_report",
@@ -52,7 +56,7 @@ def with_one_event(start_plans, tmp_path_factory):
     return start_plans(test_a_single_event_gives_no_null, data_dir)
 
 
-@pytest.mark.parametrize("name", PLANS + LOADING_PLANS)
+@pytest.mark.parametrize("name", PLANS + WRITING_PLANS)
 def test_no_usable_row_gives_no_result(without_events, name):
     assert rows_of(without_events[name].result()) == []
 

@@ -15,38 +15,43 @@ from sessionflow.runtime import Scratch, materialize
 MOVES_PER_LEVEL = 4
 # If all nodes moved at once, neighbours would keep swapping places.
 MOVING_PERCENT = 80
+# A hub has over a twentieth of all weight, and twenty times that of the average node.
+HUB_FACTOR = 20
 
 
-def modularity_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def modularity_communities(edges: DataFrame, min_gain: float = 0.03) -> DataFrame:
     """Map each `node` to a connected `community`, named after its smallest node.
 
     `edges` has `source`, `target` and `weight`, with every edge in both directions. Nodes move to
     the neighbouring community that suits them best; communities then become the nodes of a smaller
-    graph, until a level adds less than `min_gain` to the modularity.
+    graph, until a level raises the modularity by less than the fraction `min_gain`.
+
+    Nodes move at the same time, so a hub would attract far too many. Hubs therefore take part only
+    after the other nodes have settled.
     """
     with Scratch(edges.sparkSession, "communities") as scratch:
         graph = edges = scratch.save(edges)
         nodes, total_weight, modularity = _singletons(graph, scratch)
-        membership = nodes.select("node", "community")
+        membership, hubs = nodes.select("node", "community"), _hubs(nodes)
         for level in count():
             if not total_weight:
                 break
+            pulling = graph.where(~F.col("source").isin(hubs) & ~F.col("target").isin(hubs))
+            moved = nodes
             for move in range(MOVES_PER_LEVEL):
-                nodes = scratch.save(_move(graph, nodes, total_weight, f"{level}.{move}"))
-            merged_into = nodes.selectExpr("node AS community", "community AS merged")
-            graph = scratch.save(
-                _labelled(graph, nodes)
-                .groupBy("source_community", "target_community")
-                .agg(*sums("weight"))
-                .toDF("source", "target", "weight")
-            )
-            nodes, _, reached = _singletons(graph, scratch)
+                moved = scratch.save(_move(pulling, moved, total_weight, f"{level}.{move}"))
+            smaller = scratch.save(_contract(graph, moved))
+            merged_nodes, _, reached = _singletons(smaller, scratch)
+            settled = reached <= modularity + min_gain * abs(reached)
             if reached > modularity:
+                merged_into = moved.selectExpr("node AS community", "community AS merged")
                 merged = membership.join(merged_into, "community")
                 membership = merged.selectExpr("node", "merged AS community")
-            if reached <= modularity + min_gain:
+                graph, nodes, modularity = smaller, merged_nodes, reached
+            if settled and not hubs:
                 break
-            modularity = reached
+            if settled:
+                hubs = []
         return materialize(_connected_parts(edges, scratch.save(membership)), "communities")
 
 
@@ -65,6 +70,12 @@ def _singletons(graph: DataFrame, scratch: Scratch) -> tuple[DataFrame, float, f
     return nodes, seen.get("total"), seen.get("modularity")
 
 
+def _hubs(nodes: DataFrame) -> list[int]:
+    """The hubs, of which there are fewer than `HUB_FACTOR`."""
+    limit = nodes.agg(F.greatest(F.sum("degree") / HUB_FACTOR, F.avg("degree") * HUB_FACTOR))
+    return [row.node for row in nodes.where(F.col("degree") > limit.scalar()).collect()]
+
+
 def _move(graph: DataFrame, nodes: DataFrame, total_weight: float, seed: str) -> DataFrame:
     """Let most nodes join the neighbouring community that raises modularity the most."""
     pulls = (
@@ -88,6 +99,16 @@ def _move(graph: DataFrame, nodes: DataFrame, total_weight: float, seed: str) ->
     )
 
 
+def _contract(graph: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The graph whose nodes are the communities."""
+    return (
+        _labelled(graph, nodes)
+        .groupBy("source_community", "target_community")
+        .agg(*sums("weight"))
+        .toDF("source", "target", "weight")
+    )
+
+
 def _labelled(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     for end in ("source", "target"):
         graph = graph.join(nodes.selectExpr(f"node AS {end}", f"community AS {end}_community"), end)

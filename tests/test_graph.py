@@ -68,3 +68,13 @@ def test_a_ring_of_cliques_falls_into_its_cliques(spark):
     both_ways = [(*ends, 1.0) for a, b in edges for ends in ((a, b), (b, a))]
     found = dict(rows_of(modularity_communities(frame(spark, both_ways, LINKS))))
     assert found == {node: node // 6 * 6 for node in (*range(30), 60, 61)}
+
+
+def test_a_hub_that_is_next_to_everything_does_not_swallow_the_cliques(spark):
+    cliques = [range(start, start + 6) for start in range(0, 180, 6)]
+    edges = [(*pair, 1.0) for clique in cliques for pair in combinations(clique, 2)]
+    edges += [(999, node, 4.0) for node in range(180)]
+    both_ways = [(*ends, weight) for a, b, weight in edges for ends in ((a, b), (b, a))]
+    found = dict(rows_of(modularity_communities(frame(spark, both_ways, LINKS))))
+    assert all(len({found[node] for node in clique}) == 1 for clique in cliques)
+    assert len(set(found.values())) > len(cliques) / 2

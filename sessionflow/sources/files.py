@@ -24,6 +24,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of one file."""
+        return self._hadoop.getFileStatus(self._path(path)).getLen()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names directly inside a folder; none if it is absent."""
         if not self.exists(folder):

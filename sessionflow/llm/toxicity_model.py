@@ -28,7 +28,11 @@ _WINDOWS_PER_BATCH = 512
 
 @dataclass(frozen=True)
 class Network:
-    """Windows of `window` words start every `stride` words. The rest shapes and trains the GRU."""
+    """Windows of `window` words start every `stride` words. The rest shapes and trains the GRU.
+
+    A share `word_dropout` of the training windows is seen by its characters alone, so that the
+    network also learns to judge words that the sample lacks.
+    """
 
     window: int = 32
     stride: int = 24
@@ -39,6 +43,7 @@ class Network:
     batch: int = 64
     learning_rate: float = 0.02
     embedding_rate: float = 1.0
+    word_dropout: float = 0.3
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -181,12 +186,15 @@ class _Trainer:
         spellings = [_some_lists(*lists, ids.ravel()) for lists in self.spellings]
         means = self._embed(spellings).reshape(*ids.shape, -1)
         inputs = np.concatenate([means, self.evidence[self.folds[texts], ids]], axis=-1)
+        shown = np.repeat(present[..., None], inputs.shape[-1], axis=-1)
+        wordless = np.flatnonzero(self.random.random(len(chosen)) < self.network.word_dropout)
+        shown[:, wordless[:, None], [*range(self.network.embedding), means.shape[-1]]] = False
         found, by_input = recurrent.gradients(
-            self.weights, inputs * present[..., None], present, self.labels[texts]
+            self.weights, inputs * shown, present, self.labels[texts]
         )
         self.optimizer.step(found, self.network.learning_rate / slowdown)
 
-        by_means = (by_input * present[..., None]).reshape(ids.size, -1)[:, : means.shape[-1]]
+        by_means = (by_input * shown).reshape(ids.size, -1)[:, : means.shape[-1]]
         parts = np.split(by_means * (self.network.embedding_rate / slowdown), len(spellings), axis=1)
         for lexicon, (offsets, rows), change in zip(self.lexicons, spellings, parts, strict=True):
             counts = np.diff(offsets)

@@ -46,7 +46,8 @@ def whole_second(time: Column | str) -> Column:
 
 def epoch_micros(utc: Column | str) -> Column:
     """Epoch microseconds of a `timestamp_ntz` that holds UTC."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), utc)
+    # `timestamp_diff` would read the time in the session's zone, which may skip that hour.
+    return ((_column(utc) - _epoch()).cast("decimal(20, 6)") * MICROS).cast("long")
 
 
 def epoch_second(utc: Column | str) -> Column:

@@ -46,6 +46,12 @@ def test_local_times_agree_with_the_standard_library_through_a_year(spark, zone)
         assert day_start == local.replace(hour=0, minute=0, second=0).timestamp()
 
 
+def test_a_utc_time_in_an_hour_that_the_sessions_zone_skips_keeps_its_microseconds(spark):
+    moment = datetime(2024, 3, 10, 2, 30, 0, 7)
+    (micros,) = frame(spark, [(moment,)], "t timestamp_ntz").select(times.epoch_micros("t")).first()
+    assert datetime(1970, 1, 1) + timedelta(microseconds=micros) == moment
+
+
 def test_other_logs_are_timed_from_text_or_either_kind_of_timestamp(spark):
     moment = datetime(1969, 12, 31, 23, 59, 58, 900_000)
     log = frame(

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import io
 import logging
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from weakref import WeakSet
 
 from py4j.protocol import Py4JError
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from sessionflow.sources.files import FileSystem
 
 log = logging.getLogger(__name__)
 
+_have_package: WeakSet[SparkContext] = WeakSet()
+
 
 def session_builder(app_name: str = "sessionflow") -> SparkSession.Builder:
     """A builder with adaptive execution on, which sizes output files and splits skewed joins.
@@ -49,6 +56,22 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package even where it is not installed."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    # If the package is no folder, it came in an archive that Spark has distributed already.
+    if context in _have_package or not package.is_dir():
+        return
+    content, path = io.BytesIO(), f"{work_folder(spark, package.name)}.zip"
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    files = FileSystem(spark, path)
+    files.create(path, content.getvalue())
+    context.addPyFile(files.qualify(path))
+    _have_package.add(context)
+
+
 class Scratch:
     """A new folder for intermediate tables, which cut lineage and outlive lost executors.
 

@@ -48,11 +48,14 @@ class FileSystem:
             raise OSError(f"could not move {source} to {target}")
 
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Write a small file, which appears whole or not at all; fails if the path is taken."""
         draft = f"{path}.{uuid.uuid4().hex}"
         stream = self._hadoop.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
@@ -65,5 +68,5 @@ class FileSystem:
             stream.close()
 
     def remove_tree(self, folder: str) -> None:
-        """Remove a folder with its content. `Scratch` alone calls this, on the folder it named."""
+        """Remove a folder with its content. It must be one that the caller has made itself."""
         self._hadoop.delete(self._path(folder), True)

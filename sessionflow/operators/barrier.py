@@ -13,3 +13,8 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     parsing a time and then checking it. It cannot do so with the output of a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def sealed(rows: DataFrame) -> DataFrame:
+    """The same rows, into whose plan no later filter or choice of columns is pushed."""
+    return rows.select(F.stack(F.lit(1), *rows.columns).alias(*rows.columns))

@@ -7,18 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionflow.operators.barrier import sealed
+from sessionflow.operators.lanes import with_lane
+
 
 def with_neighbours(
     rows: DataFrame, group: Sequence[str], block: str, order: Sequence[str], value: Column
 ) -> DataFrame:
     """Add `previous` and `next`: the never-null `value` of the adjacent rows of the same group.
 
-    `block` cuts a group into stretches that follow the order, such as time slots. Each stretch is
-    sorted on its own, and only its first and last row go on to a window over the whole group.
+    `block` cuts a group into stretches that follow the order, such as time slots, and a crowded
+    block is cut further. Each stretch is sorted on its own, and only its first and last row go on
+    to a window over the whole group.
     """
-    inside = Window.partitionBy(*group, block).orderBy(*order)
-    across = Window.partitionBy(*group).orderBy(block, F.col("previous").isNotNull())
-    linked = rows.withColumns(
+    inside = Window.partitionBy(*group, block, "lane").orderBy(*order)
+    across = Window.partitionBy(*group).orderBy(block, "lane", F.col("previous").isNotNull())
+    # Sealed, the rows are the same for every use, and Spark computes their shuffles only once.
+    linked = with_lane(sealed(rows), [*group, block], order).withColumns(
         {"previous": F.lag(value).over(inside), "next": F.lead(value).over(inside)}
     )
     at_edge = F.col("previous").isNull() | F.col("next").isNull()
@@ -28,4 +33,4 @@ def with_neighbours(
             "next": F.coalesce("next", F.lead(value).over(across)),
         }
     )
-    return linked.where(~at_edge).unionByName(edges)
+    return linked.where(~at_edge).unionByName(edges).drop("lane")

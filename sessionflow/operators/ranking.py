@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.aggregates import before
-
-ID_RANGES = 64
+from sessionflow.operators.lanes import with_lane
 
 
 def top_per_group(
@@ -26,13 +25,11 @@ def top_per_group(
 def rank_by_count(rows: DataFrame, group: str, count: str, identifier: str) -> DataFrame:
     """Add `position`, from 1 within each group, by `count` descending and then by `identifier`.
 
-    Rows are numbered inside cells of equal count and nearby identifiers, and shifted by the sizes
-    of the cells before theirs. Counts have few distinct values, so the cells are few.
+    Rows are numbered inside cells of equal count, a crowded one being cut into lanes, and shifted
+    by the sizes of the cells before theirs. Counts have few distinct values, so the cells are few.
     """
-    low, high = (rows.agg(bound(identifier).cast("double")).scalar() for bound in (F.min, F.max))
-    id_range = F.coalesce(F.width_bucket(identifier, low, high, ID_RANGES), F.lit(0))
-    placed, cell = rows.withColumn("id_range", id_range), [group, count, "id_range"]
-    earlier_cells = before(Window.partitionBy(group).orderBy(F.desc(count), "id_range"))
+    placed, cell = with_lane(rows, [group, count], [identifier]), [group, count, "lane"]
+    earlier_cells = before(Window.partitionBy(group).orderBy(F.desc(count), "lane"))
     offsets = (
         placed.groupBy(cell)
         .agg(F.count("*").alias("size"))

@@ -8,7 +8,7 @@ that user has.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sessionflow.functions.aggregates import so_far
 from sessionflow.functions.sessions import opens_session
 from sessionflow.functions.times import floor_div, local_date, local_time
+from sessionflow.operators.barrier import sealed
 from sessionflow.operators.joins import null_safe_join
 from sessionflow.rule import DEFAULT_RULE, SessionRule
 
@@ -44,9 +45,7 @@ def activity_slots(
         with_slot(events, rule)
         .groupBy(*SLOT_KEY)
         .agg(
-            F.min("event_second").alias("first_second"),
-            F.max("event_second").alias("last_second"),
-            F.count("*").alias("event_count"),
+            *_extent(),
             *(combine(value).alias(name) for name, (combine, value) in measures.items()),
         )
     )
@@ -130,3 +129,39 @@ def attach_sessions(
         *SLOT_KEY, "session_seq", "session_start_time_kst"
     )
     return null_safe_join(rows, sessions, SLOT_KEY)
+
+
+def session_details(
+    events: DataFrame,
+    rule: SessionRule,
+    keys: Mapping[str, Column],
+    aggregates: Sequence[Column] = (),
+    relevant: Column | None = None,
+) -> DataFrame:
+    """Group the `relevant` events by user, slot and `keys`, and give each group its session.
+
+    This is `attach_sessions` with one scan and one shuffle less: each event is aggregated both
+    into its group and into its slot, side by side. The groups have the columns of activity slots
+    and the `aggregates`.
+    """
+    wanted = F.col("is_slot") | (F.lit(True) if relevant is None else relevant)
+    details = [F.when(~F.col("is_slot"), key).alias(name) for name, key in keys.items()]
+    both = sealed(
+        with_slot(events, rule)
+        .withColumn("is_slot", F.explode(F.lit([True, False])))
+        .where(wanted)
+        .groupBy(*SLOT_KEY, "is_slot", *details)
+        .agg(*_extent(), *aggregates)
+    )
+    sessions = number_sessions(both.where("is_slot"), rule).select(
+        *SLOT_KEY, "session_seq", "session_start_time_kst"
+    )
+    return null_safe_join(both.where(~F.col("is_slot")), sessions, SLOT_KEY).drop("is_slot")
+
+
+def _extent() -> list[Column]:
+    return [
+        F.min("event_second").alias("first_second"),
+        F.max("event_second").alias("last_second"),
+        F.count("*").alias("event_count"),
+    ]

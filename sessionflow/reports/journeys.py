@@ -13,8 +13,8 @@ from sessionflow.operators.neighbours import with_neighbours
 from sessionflow.operators.sessionize import LEADING_TIE_BREAKERS
 from sessionflow.operators.slots import (
     SESSION_KEY,
-    SLOT_KEY,
     attach_sessions,
+    session_details,
     session_totals,
     with_slot,
 )
@@ -34,19 +34,20 @@ def funnel(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
 
     Views and purchases are reduced to one row per slot and category, and carts to one per second.
     """
-    stages = (
-        with_slot(events.where(has_type("view", "cart", "purchase")), rule)
-        .groupBy(*SLOT_KEY, top_category().alias("top_category"), _second_of("cart").alias("cart"))
-        .agg(
+    stages = session_details(
+        events,
+        rule,
+        keys={"top_category": top_category(), "cart": _second_of("cart")},
+        aggregates=[
             F.min(_second_of("view")).alias("viewed"),
             F.max(_second_of("purchase")).alias("purchased"),
-        )
+        ],
+        relevant=has_type("view", "cart", "purchase"),
     )
     visit = (*SESSION_KEY, "top_category")
     cart_after_view = F.when(F.col("cart") >= F.col("viewed"), F.col("cart"))
     return (
-        attach_sessions(stages, events, rule)
-        .withColumn("viewed", F.min("viewed").over(Window.partitionBy(*visit)))
+        stages.withColumn("viewed", F.min("viewed").over(Window.partitionBy(*visit)))
         .where(F.col("viewed").isNotNull())
         .groupBy(*visit, week_start("session_start_time_kst").alias(WEEK))
         .agg(F.min(cart_after_view).alias("carted"), F.max("purchased").alias("purchased"))
@@ -120,24 +121,23 @@ def abandoned_carts(
     An abandoned product has no later purchase in its own session, so its recovery is the first
     purchase of any later session: a running minimum rather than a range join.
     """
-    known = identified(events)
-    relevant = known.where(has_type("cart", "purchase", "remove_from_cart"))
     marks = {
         "carted": (F.max, _second_of("cart")),
         "cleared": (F.max, _second_of("purchase", "remove_from_cart")),
         "purchased": (F.min, _second_of("purchase")),
     }
-    product_slots = (
-        with_slot(relevant.dropna(subset=["product_id"]), rule)
-        .groupBy(*SLOT_KEY, "product_id")
-        .agg(*(pick(second).alias(name) for name, (pick, second) in marks.items()))
+    product_slots = session_details(
+        identified(events),
+        rule,
+        keys={"product_id": F.col("product_id")},
+        aggregates=[pick(second).alias(name) for name, (pick, second) in marks.items()],
+        relevant=has_type("cart", "purchase", "remove_from_cart") & F.isnotnull("product_id"),
     )
     latest_first = Window.partitionBy("user_id", "product_id").orderBy(F.desc("session_seq"))
     carted, cleared, bought_later = F.col("carted"), F.col("cleared"), F.col("bought_later")
     recovered = F.when(bought_later - carted <= recovery_seconds, bought_later)
     return (
-        attach_sessions(product_slots, known, rule)
-        .groupBy(*SESSION_KEY, "session_start_time_kst", "product_id")
+        product_slots.groupBy(*SESSION_KEY, "session_start_time_kst", "product_id")
         .agg(*(pick(name).alias(name) for name, (pick, _) in marks.items()))
         .withColumn("bought_later", F.min("purchased").over(before(latest_first)))
         .where(carted.isNotNull() & (cleared.isNull() | (cleared < carted)))

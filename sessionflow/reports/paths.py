@@ -5,49 +5,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionflow.functions.aggregates import sum_if
+from sessionflow.functions.aggregates import before, sums
 from sessionflow.functions.events import or_unknown, time_form
 from sessionflow.operators.slots import SESSION_KEY, SLOT_KEY, number_sessions, with_slot
 from sessionflow.rule import DEFAULT_RULE, SessionRule
-from sessionflow.runtime import Scratch
+from sessionflow.runtime import Scratch, materialize
 
-# Nobody changes between actions this often within one slot, except a machine.
-BUSY_SLOT_ACTIONS = 64
+OPENING_CHARS = 128
 
 
 def top_paths(
     events: DataFrame,
     rule: SessionRule = DEFAULT_RULE,
     count: int = 50,
-    busy_slot_actions: int = BUSY_SLOT_ACTIONS,
+    opening_chars: int = OPENING_CHARS,
 ) -> DataFrame:
     """The `count` commonest whole paths, equal neighbouring actions counting as one.
 
-    A crawler's path may be too long to put together in one task, and is hardly ever a common one.
-    So sessions with a busy slot are at first only counted. Their paths are spelled out after all
-    if there are enough of them to reach the ranking, which makes the result exact either way.
+    A crawler's session may never end, so paths are not put together in order to count them. They
+    are counted by a fingerprint, to which each slot adds its part, and ranked by their count and
+    their first `opening_chars`. Only the paths that reach or tie with the last place are then
+    spelled out, from one session each.
     """
-    scratch, pieces = Scratch(events.sparkSession, "paths"), _slot_paths(events, rule)
-    sessions, ranking = F.col("session_count"), [F.desc("session_count"), F.col("action_path")]
-
-    brief = F.when(F.size("actions") <= busy_slot_actions, F.col("actions"))
-    paths, seen = scratch.save_measured(
-        _count_paths(pieces.withColumn("actions", brief), rule),
-        total=F.sum(sessions),
-        unspelled=sum_if(F.col("action_path").isNull(), "session_count"),
-        commonest_long=F.max(F.when(F.col("length") > busy_slot_actions, sessions).otherwise(0)),
-    )
-    leaders = paths.dropna(subset=["action_path"]).orderBy(ranking).limit(count)
-    if seen.get("unspelled"):
-        listed, last_place = leaders.agg(F.count("*"), F.min(sessions)).first()
-        if listed < count or seen["unspelled"] + seen["commonest_long"] >= last_place:
-            leaders = _count_paths(pieces, rule).orderBy(ranking).limit(count)
-    return leaders.select(
-        F.row_number().over(Window.orderBy(ranking)).alias("path_rank"),
-        "action_path",
-        sessions,
-        (sessions / F.lit(seen.get("total"))).alias("session_share"),
-    )
+    sessions = F.col("session_count")
+    with Scratch(events.sparkSession, "paths") as scratch:
+        pieces = scratch.save(_pieces(events, rule))
+        paths, seen = scratch.save_measured(
+            _count_paths(pieces, opening_chars), total=F.sum(sessions)
+        )
+        standing = F.struct((-sessions).alias("fewer"), "opening")
+        last_place = paths.orderBy(standing).limit(count).agg(F.max(standing)).scalar()
+        ranking = [F.desc("session_count"), F.col("action_path")]
+        leaders = _spell_out(paths.where(standing <= last_place), pieces).orderBy(ranking)
+        ranked = leaders.limit(count).select(
+            F.row_number().over(Window.orderBy(ranking)).alias("path_rank"),
+            "action_path",
+            sessions,
+            (sessions / F.lit(seen.get("total"))).alias("session_share"),
+        )
+        return materialize(ranked, "paths")
 
 
 def _slot_paths(events: DataFrame, rule: SessionRule) -> DataFrame:
@@ -67,18 +63,48 @@ def _slot_paths(events: DataFrame, rule: SessionRule) -> DataFrame:
     )
 
 
-def _count_paths(pieces: DataFrame, rule: SessionRule) -> DataFrame:
-    """Sessions by `action_path` and its `length`; both are null if a slot lacks its actions."""
-    in_order = F.sort_array(F.collect_list(F.struct("slot", "actions"))).actions
+def _pieces(events: DataFrame, rule: SessionRule) -> DataFrame:
+    """The `steps` that each slot adds to the path of its `session`, and how many come before them.
+
+    Steps are what lies between the separators of a path's text, so equal texts have equal steps.
+    """
+    in_session = Window.partitionBy(*SESSION_KEY).orderBy("slot")
+    goes_on = F.lag(F.element_at("actions", -1)).over(in_session) == F.element_at("actions", 1)
+    added = F.slice("actions", F.when(goes_on, 2).otherwise(1), F.size("actions"))
+    earlier = F.coalesce(F.sum(F.size("steps")).over(before(in_session)), F.lit(0))
     return (
-        number_sessions(pieces, rule)
-        .groupBy(*SESSION_KEY)
-        .agg(F.flatten(in_order).alias("actions"))
-        .withColumn("actions", _without_repeats("actions"))
-        .groupBy(F.array_join("actions", ">").alias("action_path"))
-        .agg(F.count("*").alias("session_count"), F.max(F.array_size("actions")).alias("length"))
+        number_sessions(_slot_paths(events, rule), rule)
+        .withColumn("actions", added)
+        .where(F.size("actions") > 0)
+        .withColumn("steps", F.split(F.array_join("actions", ">"), ">"))
+        .select(F.struct(*SESSION_KEY).alias("session"), earlier.alias("earlier"), "steps")
     )
 
 
+def _count_paths(pieces: DataFrame, opening_chars: int) -> DataFrame:
+    """For each path its `session_count`, its `opening`, and one `session` that took it."""
+    placed = F.transform("steps", lambda step, index: F.xxhash64(F.col("earlier") + index, step))
+    part = F.aggregate(placed, F.lit(0).cast("long"), lambda so_far, one: so_far.bitwiseXOR(one))
+    opening = F.left(_text(F.col("earlier") <= opening_chars), F.lit(opening_chars))
+    return (
+        pieces.withColumns({"part": part, "length": F.size("steps")})
+        .groupBy("session")
+        .agg(F.bit_xor("part").alias("fingerprint"), *sums("length"), opening.alias("opening"))
+        .groupBy("fingerprint", "length", "opening")
+        .agg(F.count("*").alias("session_count"), F.min("session").alias("session"))
+    )
+
+
+def _spell_out(paths: DataFrame, pieces: DataFrame) -> DataFrame:
+    of_examples = paths.join(pieces, "session").groupBy("session", "session_count")
+    return of_examples.agg(_text(F.lit(True)).alias("action_path"))
+
+
+def _text(included: Column) -> Column:
+    """The aggregate that joins the `included` pieces of a session in their order."""
+    pieces = F.collect_list(F.when(included, F.struct("earlier", "steps")))
+    return F.array_join(F.flatten(F.sort_array(pieces).steps), ">")
+
+
 def _without_repeats(actions: str) -> Column:
     return F.filter(actions, lambda action, index: ~action.eqNullSafe(F.get(actions, index - 1)))

@@ -16,7 +16,7 @@ from sessionflow.operators.runs import value_runs
 from sessionflow.operators.slots import (
     SESSION_KEY,
     SLOT_KEY,
-    attach_sessions,
+    session_details,
     session_slots,
     with_slot,
 )
@@ -44,7 +44,6 @@ def with_next_product(session_views: DataFrame) -> DataFrame:
 def view_steps(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """One row each time a session's next view is of another product."""
     sessions = session_slots(identified(events), rule).select(*SLOT_KEY, "session_seq")
-    # No user is null here, and a plain join leaves the views partitioned for the next step.
     return (
         with_next_product(product_views(events, rule).join(sessions, list(SLOT_KEY)))
         .where(F.col("product_id") != F.col("next_product_id"))
@@ -69,11 +68,10 @@ def bought_together(
     events: DataFrame, rule: SessionRule = DEFAULT_RULE, min_baskets: int = 2
 ) -> DataFrame:
     """Pairs of products purchased together in at least `min_baskets` sessions, with their lift."""
-    known = identified(events)
-    purchases = known.where(has_type("purchase") & F.col("product_id").isNotNull())
-    product_slots = with_slot(purchases, rule).select(*SLOT_KEY, "product_id").distinct()
+    product = {"product_id": F.col("product_id")}
+    bought = has_type("purchase") & F.isnotnull("product_id")
     items = materialize(
-        attach_sessions(product_slots, known, rule)
+        session_details(identified(events), rule, product, relevant=bought)
         .select(F.struct(*SESSION_KEY).alias("basket"), F.col("product_id").alias("item"))
         .distinct(),
         "baskets",

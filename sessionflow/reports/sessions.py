@@ -26,6 +26,7 @@ from sessionflow.operators.slots import (
     SESSION_KEY,
     SLOT_KEY,
     attach_sessions,
+    session_details,
     session_slots,
     session_totals,
     with_slot,
@@ -45,20 +46,13 @@ def session_summary(
 
     Each of `extra_counts` adds a column that counts the session's events meeting a condition.
     """
-    product_slots = (
-        with_slot(events, rule)
-        .groupBy(*SLOT_KEY, "product_id")
-        .agg(
-            F.min("event_second").alias("first_second"),
-            F.max("event_second").alias("last_second"),
-            F.count("*").alias("event_count"),
-            F.count_if(has_type("purchase")).alias("purchase_count"),
-            F.sum(revenue()).alias("revenue"),
-            *(F.count_if(condition).alias(name) for name, condition in extra_counts.items()),
-        )
-    )
+    counts = [
+        F.count_if(has_type("purchase")).alias("purchase_count"),
+        F.sum(revenue()).alias("revenue"),
+        *(F.count_if(condition).alias(name) for name, condition in extra_counts.items()),
+    ]
     sessions = (
-        attach_sessions(product_slots, events, rule)
+        session_details(events, rule, {"product_id": F.col("product_id")}, counts)
         .groupBy(*SESSION_KEY, "session_start_time_kst")
         .agg(
             local_time(F.max("last_second"), rule.zone).alias("session_end_time_kst"),

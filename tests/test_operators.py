@@ -14,6 +14,7 @@ from sessionflow.operators import gaps, pairs
 from sessionflow.operators.calendar import fill_calendar
 from sessionflow.operators.copies import count_copies, expand_copies
 from sessionflow.operators.joins import skew_join
+from sessionflow.operators.lanes import with_lane
 from sessionflow.operators.neighbours import with_neighbours
 from sessionflow.operators.ranking import rank_by_count
 from sessionflow.operators.runs import value_runs
@@ -32,6 +33,24 @@ def test_neighbours_across_blocks_equal_plain_lag_and_lead(spark):
     )
 
 
+def test_the_different_rows_of_one_block_are_sorted_in_many_tasks(spark):
+    total = 60_000
+    points = spark.range(total).selectExpr("int(NULL) AS key", "0 AS block", "id AS n")
+    with runtime.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        linked = with_neighbours(points, ["key"], "block", ["n"], F.col("n"))
+        rows = rows_of(linked.select("n", "previous", "next", F.spark_partition_id()))
+    assert [row[:3] for row in rows] == [
+        (n, n - 1 if n else None, n + 1 if n + 1 < total else None) for n in range(total)
+    ]
+    assert max(Counter(row[3] for row in rows).values()) < total / 3
+
+
+def test_an_outlying_identifier_does_not_put_the_long_tail_into_one_lane(spark):
+    tail = spark.range(50_000).selectExpr("1 AS users", f"if(id = 0, {2**62}, id) AS id")
+    lanes = with_lane(tail, ["users"], ["id"]).groupBy("lane").count()
+    assert max(size for _, size in rows_of(lanes)) < 50_000 / 8
+
+
 @pytest.mark.parametrize("block_seconds", [1, 7, 1000])
 def test_runs_do_not_depend_on_where_blocks_end(spark, block_seconds):
     rng = random.Random(2)

@@ -1,9 +1,10 @@
-"""Leaving the paths of busy sessions unspelled never changes the ranking."""
+"""Counting paths by fingerprint, and ranking them by their openings, gives the exact ranking."""
 
 import pytest
 
 from sessionflow.plans.inputs import shop_events
 from sessionflow.plans.journeys_sql import TOP_SESSION_PATHS
+from sessionflow.reports import paths
 from sessionflow.reports.paths import top_paths
 from tests.support import assert_same_rows, at, event, rows_of, run_sql, timed_frame
 
@@ -12,26 +13,32 @@ def visit(user, pause, *actions):
     return [event(user, at("2024-01-01 00:00:00", n * pause), a) for n, a in enumerate(actions)]
 
 
-@pytest.mark.parametrize(("count", "busy_slot_actions"), [(50, 1), (50, 3), (2, 5)])
-def test_any_limit_on_busy_slots_gives_the_exact_ranking(
-    spark, awkward_data, count, busy_slot_actions
-):
-    events = shop_events(spark, awkward_data)
-    found = top_paths(events, count=count, busy_slot_actions=busy_slot_actions)
+@pytest.mark.parametrize(("count", "opening_chars"), [(50, 1), (20, 9), (2, 0)])
+def test_any_length_of_opening_gives_the_exact_ranking(spark, awkward_data, count, opening_chars):
+    found = top_paths(shop_events(spark, awkward_data), count=count, opening_chars=opening_chars)
     expected = f"SELECT * FROM ({TOP_SESSION_PATHS}) WHERE path_rank <= {count}"
     assert_same_rows(found, run_sql(awkward_data, expected))
 
 
-def test_a_busy_session_counts_for_the_same_path_as_slow_ones(spark):
+def test_a_path_is_the_same_however_slots_and_separators_cut_it(spark):
     long_path = ("view", "cart", "view")
-    rows = visit(1, 1, *long_path) + visit(2, 200, *long_path) + visit(3, 200, *long_path)
+    rows = visit(1, 1, *long_path) + visit(2, 200, "view", *long_path)
+    rows += visit(3, 200, "view>cart", "view") + visit(7, 1, "view", "view>cart")
     rows += [row for user in (4, 5, 6) for row in visit(user, 1, "zoom")]
-    found = top_paths(timed_frame(spark, rows), count=1, busy_slot_actions=2)
-    assert rows_of(found) == [(1, "view>cart>view", 3, 0.5)]
+    found = top_paths(timed_frame(spark, rows), count=1, opening_chars=2)
+    assert rows_of(found) == [(1, "view>cart>view", 3, 3 / 7)]
 
 
-def test_a_crawlers_path_is_not_put_together_when_it_cannot_be_ranked(spark):
-    rows = visit(0, 1, *("view", "cart") * 500) + visit(1, 1, "view") + visit(2, 1, "view")
-    found = top_paths(timed_frame(spark, rows), count=1)
-    assert rows_of(found) == [(1, "view", 2, pytest.approx(2 / 3))]
-    assert "collect_list" not in found._jdf.queryExecution().optimizedPlan().toString()
+@pytest.mark.parametrize(("count", "spelled"), [(2, [1, 3]), (3, [0, 1, 3])])
+def test_a_crawlers_path_is_put_together_only_if_it_is_ranked(spark, monkeypatch, count, spelled):
+    users, spell_out, crawl = [], paths._spell_out, ("view", "cart") * 5_000
+
+    def listing(chosen, pieces):
+        users.extend(row.session.user_id for row in chosen.collect())
+        return spell_out(chosen, pieces)
+
+    monkeypatch.setattr(paths, "_spell_out", listing)
+    rows = visit(0, 1, *crawl) + visit(1, 1, "view") + visit(2, 1, "view") + visit(3, 1, "cart")
+    found = rows_of(top_paths(timed_frame(spark, rows), count=count))
+    assert [row[1] for row in found] == ["view", "cart", ">".join(crawl)][:count]
+    assert sorted(users) == spelled

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from sessionflow import runtime
 from sessionflow.plans import available_plans
 from tests.support import final_plan
 
@@ -23,10 +24,11 @@ SCANS_OF_THE_EXPORT = {
     "approx_hot_keys": 1,
     "first_events_preview": 1,
     "session_trace": 1,
+    "session_summary": 1,
+    "session_funnel": 1,
+    "abandoned_carts": 1,
     "sessionize_events": 2,
-    "session_summary": 2,
     "viewed_next_products": 2,
-    "abandoned_carts": 2,
 }
 
 
@@ -44,6 +46,14 @@ def test_reports_stay_in_the_jvm_and_scan_no_more_than_they_need(spark, small_da
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("name", ["session_summary", "session_funnel", "abandoned_carts"])
+def test_session_reports_shuffle_the_events_once_for_slots_and_details(spark, small_data, name):
+    with runtime.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = final_plan(available_plans()[name](spark, small_data))
+    assert scan_count(plan) == 1
+    assert plan.count("- Exchange") <= 6
+
+
 def test_the_weekly_report_reads_two_columns(spark, small_data):
     plan = final_plan(available_plans()["weekly_activity"](spark, small_data))
     assert re.findall(r"ReadSchema: struct<(.*?)>", plan) == ["event_time:string,user_id:bigint"]

@@ -1,6 +1,7 @@
 from collections import Counter
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from importlib import import_module
 from pathlib import Path
 from zoneinfo import ZoneInfo
 
@@ -172,3 +173,13 @@ def test_one_user_with_most_of_the_rows_is_spread_over_the_tasks(spark, hot_seco
     assert rows.num_rows == total
     assert sum(rows["is_new_session"].to_pylist()) == total // 4 + 1
     assert max(Counter(rows["task"].to_pylist()).values()) < total / 5
+
+
+def test_crowded_slots_beyond_the_broadcast_list_give_the_same_rows(
+    spark, awkward_data, monkeypatch
+):
+    events = timed(read_dataset(spark, awkward_data, "shop_events"))
+    monkeypatch.setattr(import_module("sessionflow.operators.sessionize"), "MAX_CROWDED_SLOTS", 3)
+    assert_same_rows(
+        sessionize(events, crowded_slot_events=2), sessionize(events, crowded_slot_events=None)
+    )

@@ -2,87 +2,74 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.functions.aggregates import sum_if, sums
 from sessionflow.graph.components import connected_components
+from sessionflow.graph.linear import NotConverged
 from sessionflow.operators.joins import skew_join
 from sessionflow.runtime import Scratch, materialize
 
-MOVES_PER_LEVEL = 4
+MAX_PASSES_PER_LEVEL = 200
 # If all nodes moved at once, neighbours would keep swapping places.
-MOVING_PERCENT = 80
-# A hub has over a twentieth of all weight, and twenty times that of the average node.
-HUB_FACTOR = 20
+MOVING_SHARE = 0.8
 
 
-def modularity_communities(edges: DataFrame, min_gain: float = 0.03) -> DataFrame:
+def modularity_communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Map each `node` to a connected `community`, named after its smallest node.
 
     `edges` has `source`, `target` and `weight`, with every edge in both directions. Nodes move to
-    the neighbouring community that suits them best; communities then become the nodes of a smaller
-    graph, until a level raises the modularity by less than the fraction `min_gain`.
-
-    Nodes move at the same time, so a hub would attract far too many. Hubs therefore take part only
-    after the other nodes have settled.
+    the neighbouring community that suits them best, until all the moves that are left would raise
+    the modularity by less than `tolerance` together. Communities then become the nodes of a smaller
+    graph, and so on until no such moves remain.
     """
     with Scratch(edges.sparkSession, "communities") as scratch:
         graph = edges = scratch.save(edges)
-        nodes, total_weight, modularity = _singletons(graph, scratch)
-        membership, hubs = nodes.select("node", "community"), _hubs(nodes)
-        for level in count():
-            if not total_weight:
+        nodes, total_weight = _singletons(graph, scratch)
+        membership = nodes.select("node", "community")
+        while total_weight:
+            moved = _settle(graph, nodes, total_weight, tolerance, scratch)
+            if moved is nodes:
                 break
-            pulling = graph.where(~F.col("source").isin(hubs) & ~F.col("target").isin(hubs))
-            moved = nodes
-            for move in range(MOVES_PER_LEVEL):
-                moved = scratch.save(_move(pulling, moved, total_weight, f"{level}.{move}"))
-            smaller = scratch.save(_contract(graph, moved))
-            merged_nodes, _, reached = _singletons(smaller, scratch)
-            settled = reached <= modularity + min_gain * abs(reached)
-            if reached > modularity:
-                merged_into = moved.selectExpr("node AS community", "community AS merged")
-                merged = membership.join(merged_into, "community")
-                membership = merged.selectExpr("node", "merged AS community")
-                graph, nodes, modularity = smaller, merged_nodes, reached
-            if settled and not hubs:
-                break
-            if settled:
-                hubs = []
-        return materialize(_connected_parts(edges, scratch.save(membership)), "communities")
+            merged_into = moved.selectExpr("node AS community", "community AS merged")
+            merged = membership.join(merged_into, "community")
+            membership = scratch.save(merged.selectExpr("node", "merged AS community"))
+            graph = scratch.save(_contract(graph, moved))
+            nodes, _ = _singletons(graph, scratch)
+        return materialize(_connected_parts(edges, membership), "communities")
 
 
-def _singletons(graph: DataFrame, scratch: Scratch) -> tuple[DataFrame, float, float]:
-    """Every node as its own community, the graph's total weight, and that grouping's modularity."""
+def _singletons(graph: DataFrame, scratch: Scratch) -> tuple[DataFrame, float | None]:
+    """Every node with its `degree` as its own community, and the graph's total weight."""
     nodes = graph.groupBy(F.col("source").alias("node")).agg(
-        F.sum("weight").cast("double").alias("degree"),
-        sum_if(F.col("source") == F.col("target"), "weight").alias("inner"),
+        F.sum("weight").cast("double").alias("degree")
     )
-    total = F.sum("degree")
     nodes, seen = scratch.save_measured(
-        nodes.withColumn("community", F.col("node")),
-        total=total,
-        modularity=F.sum("inner") / total - F.sum(F.col("degree") ** 2) / total**2,
+        nodes.withColumn("community", F.col("node")), total=F.sum("degree")
     )
-    return nodes, seen.get("total"), seen.get("modularity")
+    return nodes, seen.get("total")
 
 
-def _hubs(nodes: DataFrame) -> list[int]:
-    """The hubs, of which there are fewer than `HUB_FACTOR`."""
-    limit = nodes.agg(F.greatest(F.sum("degree") / HUB_FACTOR, F.avg("degree") * HUB_FACTOR))
-    return [row.node for row in nodes.where(F.col("degree") > limit.scalar()).collect()]
+def _settle(
+    graph: DataFrame, nodes: DataFrame, total_weight: float, tolerance: float, scratch: Scratch
+) -> DataFrame:
+    """Move nodes until too little is left to gain. If that is so at once, return `nodes` itself."""
+    for seed in range(MAX_PASSES_PER_LEVEL):
+        wishes = _wishes(graph, nodes, total_weight)
+        wishes, seen = scratch.save_measured(wishes, gain=F.sum("gain"))
+        if 2 * seen["gain"] / total_weight < tolerance:
+            return nodes
+        nodes = scratch.save(_grant(wishes, total_weight, seed))
+    raise NotConverged(f"nodes still move after {MAX_PASSES_PER_LEVEL} passes")
 
 
-def _move(graph: DataFrame, nodes: DataFrame, total_weight: float, seed: str) -> DataFrame:
-    """Let most nodes join the neighbouring community that raises modularity the most."""
+def _wishes(graph: DataFrame, nodes: DataFrame, total_weight: float) -> DataFrame:
+    """The `option` that suits each node best, and its `gain` over staying if it moved alone."""
     pulls = (
         graph.where(F.col("source") != F.col("target"))
         .join(nodes.selectExpr("node AS target", "community AS option"), "target")
         .select(F.col("source").alias("node"), "option", "weight")
-        .where(F.pmod(F.xxhash64(F.lit(seed), "node"), 100) < MOVING_PERCENT)
         .union(nodes.select("node", "community", F.lit(0)))
         .groupBy("node", "option")
         .agg(*sums("weight"))
@@ -90,15 +77,35 @@ def _move(graph: DataFrame, nodes: DataFrame, total_weight: float, seed: str) ->
     volumes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
     stays, degree = F.col("option") == F.col("community"), F.col("degree")
     others = F.col("volume") - F.when(stays, degree).otherwise(0)
-    gain = F.col("weight") - degree * others / total_weight
+    best = F.max(F.struct("worth", stays, "option"))
     return (
         skew_join(pulls, volumes, "option")
         .join(nodes, "node")
-        .groupBy("node", "degree")
-        .agg(F.max_by("option", F.struct(gain, stays, "option")).alias("community"))
+        .withColumn("worth", F.col("weight") - degree * others / total_weight)
+        .groupBy("node", "degree", "community")
+        .agg(
+            best["option"].alias("option"),
+            (best["worth"] - sum_if(stays, "worth")).alias("gain"),
+        )
     )
 
 
+def _grant(wishes: DataFrame, total_weight: float, seed: int) -> DataFrame:
+    """Let a random share of the nodes have their wish.
+
+    Nodes that join one community together lower each other's gains, and a hub would attract far
+    too many. So a node's chance is the share of its rivals' volume that its own gain can bear.
+    """
+    moving = wishes.where(F.col("gain") > 0)
+    demand = moving.groupBy("option").agg(F.sum("degree").alias("demand"))
+    bearable = F.try_divide(F.col("gain") * total_weight, "degree")
+    chance = F.least(F.lit(MOVING_SHARE), F.try_divide(bearable, F.col("demand") - F.col("degree")))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "node", "degree"), 1_000_000) / 1_000_000
+    community = F.when(draw < chance, F.col("option")).otherwise(F.col("community"))
+    granted = skew_join(wishes, demand, "option", "left")
+    return granted.select("node", "degree", community.alias("community"))
+
+
 def _contract(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     """The graph whose nodes are the communities."""
     return (

@@ -7,6 +7,7 @@ out of both.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -18,9 +19,14 @@ from sessionflow.operators.calendar import following_days
 from sessionflow.rule import DEFAULT_RULE, SessionRule
 from sessionflow.runtime import materialize
 
-LEVEL_DAYS = 14
-RHYTHM_DAYS = 56
-SHARE_HALF_LIFE_DAYS = 14
+
+@dataclass(frozen=True)
+class LookBack:
+    """How many days give the level and the weekly rhythm, and how fast category shares fade."""
+
+    level_days: int = 14
+    rhythm_days: int = 56
+    share_half_life_days: float = 14
 
 
 def daily_category_users(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
@@ -32,12 +38,14 @@ def daily_category_users(events: DataFrame, rule: SessionRule = DEFAULT_RULE) ->
     )
 
 
-def forecast_users(daily: DataFrame, last_known: date | None, horizon_days: int = 7) -> DataFrame:
+def forecast_users(
+    daily: DataFrame, last_known: date | None, horizon_days: int = 7, past: LookBack = LookBack()
+) -> DataFrame:
     """`forecast_users` per category for the days after `last_known`, from the days up to it."""
     origin, age = F.lit(last_known).cast("date"), F.col("age")
     history = daily.withColumn("age", F.datediff(origin, "day_kst")).where(age >= 0)
-    totals = history.where(age < RHYTHM_DAYS).groupBy(age, F.weekday("day_kst").alias("weekday"))
-    totals = totals.agg(*sums("users"))
+    weekday = F.weekday("day_kst").alias("weekday")
+    totals = history.where(age < past.rhythm_days).groupBy(age, weekday).agg(*sums("users"))
 
     typical = F.median("users").over(Window.partitionBy(F.floor(age / 7)))
     rhythm = (
@@ -45,10 +53,10 @@ def forecast_users(daily: DataFrame, last_known: date | None, horizon_days: int
         .groupBy("weekday")
         .agg(F.median("lift").alias("lift"))
     )
-    recent = totals.where(age < LEVEL_DAYS).join(rhythm, "weekday")
+    recent = totals.where(age < past.level_days).join(rhythm, "weekday")
     level = recent.agg(F.median(F.col("users") / F.col("lift"))).scalar()
 
-    mass = F.sum(F.col("users") * F.pow(0.5, age / SHARE_HALF_LIFE_DAYS))
+    mass = F.sum(F.col("users") * F.pow(0.5, age / past.share_half_life_days))
     share = F.try_divide("mass", history.agg(mass).scalar())
     expected = F.coalesce(level * share * F.coalesce("lift", F.lit(1.0)), F.lit(0.0))
     return (
@@ -62,14 +70,17 @@ def forecast_users(daily: DataFrame, last_known: date | None, horizon_days: int
 
 
 def backtest_forecast(
-    events: DataFrame, rule: SessionRule = DEFAULT_RULE, horizon_days: int = 7
+    events: DataFrame,
+    rule: SessionRule = DEFAULT_RULE,
+    horizon_days: int = 7,
+    past: LookBack = LookBack(),
 ) -> DataFrame:
     """Forecast the days before the latest, unfinished one, and set the actual counts beside it."""
     daily = materialize(daily_category_users(events, rule), "category-days")
     last_known = daily.agg(F.date_sub(F.max("day_kst"), horizon_days + 1)).first()[0]
     actual = F.coalesce("users", F.lit(0)).alias("actual_users")
     return (
-        forecast_users(daily, last_known, horizon_days)
+        forecast_users(daily, last_known, horizon_days, past)
         .join(daily, ["category_id", "day_kst"], "left")
         .select("category_id", "day_kst", actual, "forecast_users")
     )

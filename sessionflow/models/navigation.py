@@ -99,11 +99,12 @@ def product_communities(events: DataFrame, rule: SessionRule = DEFAULT_RULE) ->
 def product_embeddings(
     events: DataFrame, rule: SessionRule = DEFAULT_RULE, dimensions: int = 32
 ) -> DataFrame:
-    """A vector per browsed product, its closest substitute, and its likely category.
+    """A vector per viewed product, its closest substitute, and its likely category.
 
     The substitute is the most similar of the products viewed directly before or after it. Those
     products also vote for their categories, by similarity and number of steps. A product's own
     category takes no part, so the vote can place an uncategorized product or question a placed one.
+    A product that was only ever viewed alone gets a vector unlike any other, and neither of these.
     """
     steps = step_graph(events, rule, both_ways=True)
     # Damp best sellers, which are next to everything and so say little about any one product.
@@ -111,7 +112,10 @@ def product_embeddings(
     damped = skew_join(steps, traffic, "target").withColumn(
         "weight", F.col("weight") / F.sqrt("traffic")
     )
-    vectors = embed_nodes(damped, dimensions)
+    viewed = events.where(has_type("view")).select(F.col("product_id").alias("target")).dropna()
+    loops = viewed.distinct().join(traffic, "target", "left_anti")
+    loops = loops.selectExpr("target AS source", "target", "1D AS weight")
+    vectors = embed_nodes(damped.select(loops.columns).union(loops), dimensions)
     neighbours = materialize(
         steps.join(vectors.toDF("source", "own"), "source")
         .join(vectors.toDF("target", "other"), "target")
@@ -137,7 +141,7 @@ def product_embeddings(
     )
     return (
         vectors.toDF("source", "embedding")
-        .join(substitutes, "source")
+        .join(substitutes, "source", "left")
         .join(suggestions, "source", "left")
         .withColumnRenamed("source", "product_id")
     )

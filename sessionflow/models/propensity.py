@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from sessionflow.functions.aggregates import before, so_far, sums
 from sessionflow.functions.events import has_type, type_count
 from sessionflow.functions.times import HOUR_SECONDS, local_date, week_start
+from sessionflow.graph.linear import NotConverged
 from sessionflow.operators.slots import session_slots, session_totals
 from sessionflow.operators.timing import identified
 from sessionflow.rule import DEFAULT_RULE, SessionRule
 from sessionflow.runtime import materialize
 
 REGULARIZATION = 1e-3
+MAX_ITERATIONS = 500
 
 
 def predict_session_purchase(
@@ -122,9 +124,11 @@ def _score(training: DataFrame, label: Column, rows: DataFrame) -> DataFrame:
     if positives in (0, total):
         return rows.withColumn("score", F.lit((positives + 1) / (total + 2)))
     vector = array_to_vector(F.col("features"))
-    model = LogisticRegression(regParam=REGULARIZATION, tol=1e-5, family="binomial").fit(
-        training.select(vector.alias("features"), label.cast("double").alias("label"))
-    )
+    model = LogisticRegression(
+        regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=1e-5, family="binomial"
+    ).fit(training.select(vector.alias("features"), label.cast("double").alias("label")))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise NotConverged(f"the fit still improves after {MAX_ITERATIONS} iterations")
     weights = model.coefficients.toArray().tolist()
     margin = sum((F.col("features")[n] * w for n, w in enumerate(weights)), F.lit(model.intercept))
     return rows.withColumn("score", 1 / (1 + F.exp(-margin)))

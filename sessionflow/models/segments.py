@@ -8,11 +8,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionflow.graph.linear import NotConverged
 from sessionflow.reports.audience import user_totals
 from sessionflow.rule import DEFAULT_RULE, SessionRule
 from sessionflow.runtime import materialize
 
 MEASURES = ("session_count", "event_count", "purchase_count")
+MAX_ITERATIONS = 500
 
 
 def segment_users(
@@ -30,7 +32,9 @@ def segment_users(
         return users.withColumn("segment", F.lit(0))
 
     points = users.withColumn("features", array_to_vector(F.array(axes)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-3).fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise NotConverged(f"the centres still move after {MAX_ITERATIONS} iterations")
     numbers = np.sum(model.clusterCenters(), axis=1).argsort().argsort().tolist()
     segment = F.get(F.lit(numbers), "prediction").alias("segment")
     return model.transform(points).select("user_id", *MEASURES, segment)

@@ -39,7 +39,7 @@ def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A vector for each browsed product, with a substitute and a suggested category."""
+    """A vector for each viewed product, with a substitute and a suggested category."""
     return navigation.product_embeddings(shop_events(spark, data_dir))
 
 

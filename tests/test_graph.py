@@ -4,7 +4,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from sessionflow.graph import linear
+from sessionflow.graph import communities, linear
 from sessionflow.graph.communities import modularity_communities
 from sessionflow.graph.components import connected_components
 from tests.support import frame, rows_of
@@ -78,3 +78,9 @@ def test_a_hub_that_is_next_to_everything_does_not_swallow_the_cliques(spark):
     found = dict(rows_of(modularity_communities(frame(spark, both_ways, LINKS))))
     assert all(len({found[node] for node in clique}) == 1 for clique in cliques)
     assert len(set(found.values())) > len(cliques) / 2
+
+
+def test_communities_that_still_move_are_not_returned(spark, monkeypatch):
+    monkeypatch.setattr(communities, "MAX_PASSES_PER_LEVEL", 1)
+    with pytest.raises(linear.NotConverged):
+        modularity_communities(frame(spark, [(1, 2, 1.0), (2, 1, 1.0)], LINKS))

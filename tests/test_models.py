@@ -7,11 +7,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sessionflow.graph.linear import NotConverged
 from sessionflow.models import anomalies, forecast, gap_mixture, propensity, recommend, segments
 from sessionflow.plans import learning
 from sessionflow.plans.audience_sql import ALL_USER_TIMELINES
 from sessionflow.plans.inputs import shop_events
-from sessionflow.plans.inputs_sql import KNOWN_USERS_TABLE, per_session
+from sessionflow.plans.inputs_sql import KNOWN_USERS_TABLE, SHOP, per_session
 from sessionflow.plans.products_sql import VIEW_STEPS
 from tests.support import assert_same_rows, at, event, rows_of, run_sql, sql_frame, timed_frame
 from tests.test_graph import smallest_reachable
@@ -92,9 +93,13 @@ def categories_of(data_dir):
 def test_embeddings_recover_the_categories_that_they_never_saw(spark, medium_data):
     category = categories_of(medium_data)
     products = learning.product_embeddings(spark, medium_data).collect()
+    viewed = f"""SELECT DISTINCT product_id FROM {SHOP}
+        WHERE event_type = 'view' AND product_id IS NOT NULL"""
+    assert sorted((p.product_id,) for p in products) == rows_of(run_sql(medium_data, viewed))
+    assert np.linalg.norm([p.embedding for p in products], axis=1) == pytest.approx(1, abs=1e-5)
+    products = [p for p in products if p.substitute_product_id is not None]
     own = np.array([category[p.product_id] for p in products])
     assert len(products) == len(np.unique(steps_of(medium_data)))
-    assert np.linalg.norm([p.embedding for p in products], axis=1) == pytest.approx(1, abs=1e-5)
     assert np.mean(own == [p.suggested_category_id or 0 for p in products]) > 0.75
     assert np.mean(own == [category[p.substitute_product_id] for p in products]) > 0.65
 
@@ -197,6 +202,18 @@ def test_segments_are_tighter_than_quartiles_of_activity(spark, medium_data):
     assert spread(users.segment) <= spread(quartiles)
 
 
+@pytest.mark.parametrize(
+    ("module", "fit"),
+    [(segments, segments.segment_users), (propensity, propensity.predict_next_week_return)],
+)
+def test_a_fit_that_runs_out_of_iterations_is_not_returned(
+    spark, small_data, monkeypatch, module, fit
+):
+    monkeypatch.setattr(module, "MAX_ITERATIONS", 1)
+    with pytest.raises(NotConverged):
+        fit(shop_events(spark, small_data))
+
+
 def test_users_who_are_all_alike_share_a_segment(spark):
     events = timed_frame(spark, (event(user, "2024-01-01 00:00:00") for user in range(3)))
     assert {row.segment for row in segments.segment_users(events).collect()} == {0}

@@ -19,25 +19,24 @@ from sessionflow.reports import previews
 from sessionflow.reports.checks import rows_per_day
 from sessionflow.reports.quality import null_key_audit
 from sessionflow.reports.weekly import WEEK, weekly_report
-from sessionflow.runtime import session_builder
+from sessionflow.runtime import Scratch, session_builder
 from sessionflow.schema import DAY, FEED_SCHEMA
 from sessionflow.sources.event_csv import read_event_csv
 from sessionflow.streaming.feed import read_feed
 from sessionflow.streaming.upserts import start_session_table
-from sessionflow.table import catalog
-from sessionflow.table.backup import revert, roll_back
+from sessionflow.table import catalog, hive
+from sessionflow.table.backup import expired_backups, revert, roll_back
 from sessionflow.table.compact import TARGET_FILE_BYTES, compact
 from sessionflow.table.errors import CheckFailed, LoadRefused, UnfinishedRun
 from sessionflow.table.incremental import append_month, merge_messages, repair_sessions
-from sessionflow.table.load import load_csv, rehearse_load
+from sessionflow.table.inspection import inspect_table
+from sessionflow.table.load import staged_csv
 from sessionflow.table.runs import RunRecord
 from sessionflow.table.session_table import SessionTable
+from sessionflow.table.weekly_report import refresh_report, report_table
 
 log = logging.getLogger(__name__)
 
-# Enough for the days of ten years.
-REPORT_ROWS = 4000
-
 Arguments = argparse.Namespace
 
 
@@ -62,34 +61,37 @@ def _audit(spark: SparkSession, args: Arguments) -> None:
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load CSV exports, wholly replacing each local day that they have rows for."""
-    table, raw = _table(spark, args), read_event_csv(spark, args.input)
+    table = _unnamed_table(spark, args) if args.dry_run else _table(spark, args)
     if args.debug:
+        raw = read_event_csv(spark, args.input)
         raw.printSchema()
         _show(previews.stage_previews(raw, table.rule))
         opening = previews.opening_rows(timed(raw), previews.TRACED_EVENTS, table.rule)
         _show(previews.session_trace(opening))
-    if args.dry_run:
-        _show(rehearse_load(table, raw, args.run_id).orderBy(DAY))
-    else:
-        _finish(table, args, load_csv(table, args.input, args.run_id, strict=args.strict))
+    with staged_csv(table, args.input, args.run_id, strict=args.strict) as publication:
+        if args.dry_run:
+            _show(publication.effects().orderBy(DAY))
+        else:
+            _finish(publication.commit())
 
 
 def _append(spark: SparkSession, args: Arguments) -> None:
     """Add one UTC month of CSV exports, continuing the stored sessions."""
     table, raw = _table(spark, args), read_event_csv(spark, args.input)
-    _finish(table, args, append_month(table, raw, args.month, args.run_id))
+    with Scratch(spark, "parsed") as scratch:
+        _finish(append_month(table, scratch.save(raw), args.month, args.run_id))
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge Parquet files of feed messages, correcting the sessions that they change."""
     table, messages = _table(spark, args), spark.read.schema(FEED_SCHEMA).parquet(*args.input)
-    _finish(table, args, merge_messages(table, messages, args.run_id))
+    _finish(merge_messages(table, messages, args.run_id))
 
 
 def _follow(spark: SparkSession, args: Arguments) -> None:
     """Keep the table current from the folder in which feed messages land."""
-    table = _registered(_table(spark, args), args.name)
-    query = start_session_table(read_feed(spark, args.feed), table, args.checkpoint)
+    feed, every = read_feed(spark, args.feed), 0 if args.once else args.every_seconds
+    query = start_session_table(feed, _table(spark, args), args.checkpoint, every)
     try:
         if args.once:
             query.processAllAvailable()
@@ -102,52 +104,72 @@ def _follow(spark: SparkSession, args: Arguments) -> None:
 def _repair(spark: SparkSession, args: Arguments) -> None:
     """Rejoin and renumber the sessions that separate loads have cut."""
     table = _table(spark, args)
-    _finish(table, args, repair_sessions(table, args.from_day, args.run_id))
+    _finish(repair_sessions(table, args.from_day, args.run_id))
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite days of many small files into few large ones."""
     table = _table(spark, args)
-    _finish(table, args, compact(table, args.target_bytes, args.run_id))
+    _finish(compact(table, args.target_bytes, args.run_id))
 
 
 def _rollback(spark: SparkSession, args: Arguments) -> None:
     """Undo a run that was killed while it replaced days."""
     table = _table(spark, args)
     print("rolled back" if roll_back(table, args.run_id) else "nothing to roll back")
-    _registered(table, args.name)
 
 
 def _revert(spark: SparkSession, args: Arguments) -> None:
     """Undo the latest successful run from its backup."""
     table = _table(spark, args)
-    revert(table, args.run_id)
-    _registered(table, args.name)
+    run = revert(table, args.run_id)
+    if args.report:
+        refresh_report(report_table(spark, args.report), table, run)
     print("reverted")
 
 
+def _backups(spark: SparkSession, args: Arguments) -> None:
+    """List the backup folders that can be deleted without losing the latest runs' backups."""
+    for folder in expired_backups(_existing_table(spark, args), args.keep_runs):
+        print(folder)
+
+
 def _register(spark: SparkSession, args: Arguments) -> None:
     """Register the table in the catalog as an external table, and list its partitions."""
-    name = _registered(_table(spark, args), args.name or catalog.DEFAULT_NAME).name
+    name = args.name or catalog.DEFAULT_NAME
+    _warn_if_forgotten(spark, name)
+    catalog.register(_unnamed_table(spark, args), name)
     _show(catalog.list_partitions(spark, name).select("partition_name"))
 
 
+def _declare(spark: SparkSession, args: Arguments) -> None:
+    """Print the HiveQL that declares a table loaded with --hive-timestamps."""
+    table = SessionTable.open(spark, args.table)
+    hive.check_declaration(table)
+    print(hive.hive_script(table.location, args.name), end="")
+
+
 def _unregister(spark: SparkSession, args: Arguments) -> None:
     """Drop a table's entry in the catalog and keep its files."""
     catalog.unregister(spark, args.name)
 
 
 def _check(spark: SparkSession, args: Arguments) -> None:
-    """Show the rows of each day, the first events, and the success records."""
+    """Show each day's rows, the first events and the newest runs; by name, also stale days."""
     table = _existing_table(spark, args)
-    _show(rows_per_day(table.read()).orderBy(DAY))
-    _show(previews.first_events(table.read()))
-    _show(table.runs.read().orderBy("completed_at_epoch_millis"))
+    if table.name:
+        days, first_events, _ = inspect_table(spark, table.name)
+    else:
+        days, first_events = rows_per_day(table.read()), previews.first_events(table.read())
+    _show(days.orderBy(DAY))
+    _show(first_events)
+    table.runs.newest_first().show(args.runs, truncate=False)
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Show weekly active users and weekly sessions."""
-    _show(weekly_report(_existing_table(spark, args).read()).orderBy(WEEK))
+    table = _existing_table(spark, args)
+    _show(weekly_report(spark.table(table.name) if table.name else table.read()).orderBy(WEEK))
 
 
 def _analyze(spark: SparkSession, args: Arguments) -> None:
@@ -163,29 +185,37 @@ def _plan(spark: SparkSession, args: Arguments) -> None:
 
 
 def _table(spark: SparkSession, args: Arguments) -> SessionTable:
+    """The table to write to. Under a name, each run updates the partitions of its own days."""
+    table = _unnamed_table(spark, args)
+    if not args.name:
+        return table
+    _warn_if_forgotten(spark, args.name)
+    return catalog.attach(table, args.name)
+
+
+def _unnamed_table(spark: SparkSession, args: Arguments) -> SessionTable:
     table = SessionTable.open(spark, args.table)
     options = {"gap_seconds": args.gap_seconds, "zone": args.zone}
     given = {name: value for name, value in options.items() if value is not None}
-    return replace(table, rule=replace(table.rule, **given))
+    for_hive = table.hive_timestamps or args.hive_timestamps
+    return replace(table, rule=replace(table.rule, **given), hive_timestamps=for_hive)
 
 
 def _existing_table(spark: SparkSession, args: Arguments) -> SessionTable:
+    if args.name:
+        return catalog.open_by_name(spark, args.name)
     table = SessionTable.open(spark, args.table)
     if not table.files.exists(table.path):
         raise FileNotFoundError(f"there is no table at {table.location}")
     return table
 
 
-def _registered(table: SessionTable, name: str | None) -> SessionTable:
-    if not name:
-        return table
-    if table.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+def _warn_if_forgotten(spark: SparkSession, name: str) -> None:
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
         log.warning("without --hive, the name %s is gone when this command ends", name)
-    return catalog.register(table, name)
 
 
-def _finish(table: SessionTable, args: Arguments, run: RunRecord | None) -> None:
-    _registered(table, args.name)
+def _finish(run: RunRecord | None) -> None:
     print(json.dumps(asdict(run)) if run else "nothing to do")
 
 
@@ -197,7 +227,9 @@ def _deliver(result: DataFrame, folder: str | None) -> None:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(REPORT_ROWS, truncate=False)
+    """Print a whole report. Each has a row per day or week, or a limit of its own."""
+    whole = rows.toArrow()
+    rows.sparkSession.createDataFrame(whole, rows.schema).show(whole.num_rows, truncate=False)
 
 
 def _paths(text: str) -> list[str]:
@@ -217,9 +249,14 @@ def _day(text: str) -> str:
 def _parser() -> argparse.ArgumentParser:
     table, writing, run, inputs, save = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     table.add_argument("--table", "--output", required=True, help="folder of the session table")
+    reading = argparse.ArgumentParser(add_help=False)
+    either = reading.add_mutually_exclusive_group(required=True)
+    either.add_argument("--table", help="folder of the session table")
+    either.add_argument("--name", help="its name in the catalog")
     writing.add_argument("--name", help="catalog name to register the table under")
     writing.add_argument("--gap-seconds", type=int, help="of a new table; by default 300")
     writing.add_argument("--zone", help="of a new table; by default Asia/Seoul")
+    writing.add_argument("--hive-timestamps", action="store_true", help="store times as Hive does")
     run.add_argument("--run-id", help="letters, digits, '_' and '-'; by default run_<epoch ms>")
     inputs.add_argument("--input", type=_paths, required=True, help="comma-separated paths")
     save.add_argument("--save", help="new folder for the whole result; else some rows are shown")
@@ -245,17 +282,22 @@ def _parser() -> argparse.ArgumentParser:
     follow = add(_follow, table, writing)
     follow.add_argument("--feed", required=True, help="folder of Parquet messages")
     follow.add_argument("--checkpoint", required=True, help="folder from which a restart resumes")
+    follow.add_argument("--every-seconds", type=int, default=3600, help="between two merges")
     follow.add_argument("--once", action="store_true", help="stop when the feed is caught up")
     add(_repair, table, writing, run).add_argument("--from-day", type=_day)
     compaction = add(_compact, table, writing, run)
     compaction.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
     add(_rollback, table, writing).add_argument("--run-id", required=True)
-    add(_revert, table, writing).add_argument("--run-id", required=True)
+    reverting = add(_revert, table, writing)
+    reverting.add_argument("--run-id", required=True)
+    reverting.add_argument("--report", help="folder of a stored weekly report to refresh as well")
+    add(_backups, reading).add_argument("--keep-runs", type=int, required=True)
     add(_register, table, writing)
+    add(_declare, table).add_argument("--name", default=catalog.DEFAULT_NAME)
     add(_unregister).add_argument("--name", default=catalog.DEFAULT_NAME)
-    add(_check, table)
-    add(_report, table)
-    analyze = add(_analyze, table, save)
+    add(_check, reading).add_argument("--runs", type=int, default=20, help="how many to show")
+    add(_report, reading)
+    analyze = add(_analyze, reading, save)
     analyze.add_argument("analysis", choices=ANALYSES, metavar="analysis", help="%(choices)s")
     analyze.add_argument("--from-day", type=_day)
     analyze.add_argument("--to-day", type=_day)

@@ -11,6 +11,7 @@ from sessionflow.plans.inputs_sql import (
     SHOP_SESSIONS,
     SHOP_TABLE,
     csv_integer,
+    csv_number,
     parsed_time,
     per_session,
 )
@@ -23,7 +24,7 @@ QUARANTINE_MALFORMED_LINES = f"""
 SELECT file_name, line_no, line_text,
     CASE WHEN len(fields) < 9 THEN 'too_few_fields' WHEN len(fields) > 9 THEN 'too_many_fields'
         WHEN {parsed_time("fields[1]")} IS NULL THEN 'bad_time'
-        WHEN {_BAD_ID} OR (fields[7] IS NOT NULL AND try_cast(fields[7] AS DOUBLE) IS NULL)
+        WHEN {_BAD_ID} OR (fields[7] IS NOT NULL AND {csv_number("fields[7]")} IS NULL)
         THEN 'bad_number' END AS reason
 FROM {CSV_FIELDS} WHERE reason IS NOT NULL"""
 

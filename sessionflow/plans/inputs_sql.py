@@ -101,6 +101,11 @@ def csv_integer(field: str) -> str:
     return rf"CASE WHEN regexp_full_match({field}, '[+-]?\d+') THEN try_cast({field} AS BIGINT) END"
 
 
+def csv_number(field: str) -> str:
+    plain = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+    return f"CASE WHEN regexp_full_match({field}, '{plain}') THEN try_cast({field} AS DOUBLE) END"
+
+
 CSV_FIELDS = r"""(
     SELECT *, list_transform(
         regexp_extract_all(line_text || ',', '("[^"]*"|[^,]*),', 1),
@@ -110,7 +115,7 @@ CSV_FIELDS = r"""(
 CSV_EVENTS = f"""(
     SELECT file_name, fields[1] AS event_time, fields[2] AS event_type,
         {csv_integer("fields[3]")} AS product_id, {csv_integer("fields[4]")} AS category_id,
-        fields[5] AS category_code, fields[6] AS brand, try_cast(fields[7] AS DOUBLE) AS price,
+        fields[5] AS category_code, fields[6] AS brand, {csv_number("fields[7]")} AS price,
         {csv_integer("fields[8]")} AS user_id, fields[9] AS user_session
     FROM {CSV_FIELDS})"""
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionflow.functions.times import wall_clock
 from sessionflow.operators.calendar import days_of_week, monday_of
 from sessionflow.plans.inputs import (
     RELOAD,
+    SHOP,
     csv_folder,
     load_export,
     new_table,
@@ -19,25 +23,28 @@ from sessionflow.plans.inputs import (
 from sessionflow.reports.checks import day_extents, rows_per_day
 from sessionflow.reports.previews import first_events
 from sessionflow.schema import DAY, EVENT_COLUMNS
+from sessionflow.sources import event_csv
 from sessionflow.sources.datasets import literal_rows, read_dataset
-from sessionflow.sources.event_csv import read_unpacked
-from sessionflow.table import catalog
+from sessionflow.sources.files import FileSystem
+from sessionflow.table import catalog, hive
 from sessionflow.table.backup import replaced_rows
 from sessionflow.table.load import load_csv, rehearse_load
 from sessionflow.table.requests import request_verdicts, run_requests
 
+log = logging.getLogger(__name__)
+
 EVENT_WITH_SESSION = (*EVENT_COLUMNS, "generated_session_id", DAY)
 
 
 def read_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the CSV exports as one typed log, malformed rows included, each with its file name."""
-    return read_unpacked(spark, csv_folder(spark, data_dir))
+    return event_csv.read_event_csv(spark, [csv_folder(spark, data_dir)], with_file_name=True)
 
 
 def load_sessions_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the load job on all CSV exports together, and return the published session table."""
     table = new_table(spark)
-    load_csv(table, [csv_folder(spark, data_dir)], header=False)
+    load_csv(table, [csv_folder(spark, data_dir)])
     return table.read()
 
 
@@ -77,14 +84,31 @@ def register_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.list_partitions(spark, name).join(extents, DAY, "left").drop(DAY)
 
 
-def partition_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_hive_table(spark: SparkSession, data_dir: str, script: str | None = None) -> DataFrame:
+    """Publish the table in the form that Hive reads; its times as a UTC clock shows them.
+
+    The HiveQL that declares it is written to the new file `script`, or to one that is logged.
+    """
+    table = replace(new_table(spark), hive_timestamps=True)
+    load_export(table, data_dir, SHOP)
+    hive.check_declaration(table)
+    script = script or f"{table.path}/_declare.hql"
+    FileSystem(spark, script).create_text(script, hive.hive_script(table.location))
+    log.info("the script that declares the table is %s", script)
+    times = [field.name for field in hive.HIVE_SCHEMA if field.dataType.typeName() == "timestamp"]
+    in_utc = (wall_clock(F.unix_seconds(name)).alias(name) for name in times)
+    return hive.read_as_declared(table).select("user_id", *in_utc, "generated_session_id", DAY)
+
+
+def partition_check(spark: SparkSession, data_dir: str, preview: str | None = None) -> DataFrame:
     """The check after a load: the rows of each listed partition.
 
-    The first 20 events by user and time are written to `_first_events` in the table's folder.
+    The first 20 events by user and time go to the new folder `preview`, or to one that is logged.
     """
     table = registered(shop_table(spark, data_dir))
-    stored = spark.table(table.name)
-    first_events(stored).write.parquet(f"{table.path}/_first_events")
+    stored, preview = spark.table(table.name), preview or f"{table.path}/_first_events"
+    first_events(stored).write.parquet(preview)
+    log.info("the first events are in %s", preview)
     listed = catalog.list_partitions(spark, table.name).select(DAY)
     return listed.join(rows_per_day(stored), DAY, "left").fillna(0).orderBy(DAY)
 

@@ -84,3 +84,8 @@ SELECT run_id, request_id,
     string_agg(DISTINCT event_date_kst, ',' ORDER BY event_date_kst) AS partitions
 FROM {_ACCEPTED_ROWS} GROUP BY run_id, request_id, submitted_at
 QUALIFY 1 = row_number() OVER (PARTITION BY run_id ORDER BY submitted_at DESC, request_id DESC)"""
+
+PUBLISH_HIVE_TABLE = f"""
+SELECT user_id, event_time_utc, event_time_kst, prev_event_time_kst, session_start_time_kst,
+    generated_session_id, event_date_kst
+FROM {SHOP_TABLE}"""

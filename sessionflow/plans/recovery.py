@@ -66,5 +66,4 @@ def _abandon_halfway(table: SessionTable, raw: DataFrame, run_id: str) -> None:
     """The steps of a load up to where a killed process leaves them: no rollback, no cleanup."""
     killed = Publication(table, run_id)
     stage_events(killed, export_events(raw))
-    killed.back_up()
-    killed.replace_days(killed.days[: (len(killed.days) + 1) // 2])
+    killed.replace_days(killed.back_up(), killed.days[: (len(killed.days) + 1) // 2])

@@ -36,7 +36,7 @@ def wau_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run: CSV exports to a registered session table to weekly users and sessions."""
     table = new_table(spark)
-    return load_and_report(table, [csv_folder(spark, data_dir)], own_name(table), header=False)
+    return load_and_report(table, [csv_folder(spark, data_dir)], own_name(table))
 
 
 def weekly_activity_other_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,30 +7,68 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, LongType
 
-from sessionflow.functions.times import parse_event_second
-from sessionflow.schema import EVENT_SCHEMA, struct_of
+from sessionflow.functions.times import floor_div, parse_event_second
+from sessionflow.schema import EVENT_COLUMNS, EVENT_SCHEMA
 
 # Fields bind by position. A missing, empty or unparsable one is null and its row is kept.
 CSV_OPTIONS = {"mode": "PERMISSIVE", "quote": '"', "escape": '"'}
+LINES_PER_PART = 1_000_000
 
+# Numbers are read as text first, as Spark would also accept Java literals and non-ASCII digits.
+_TEXT_SCHEMA = ", ".join(f"{name} string" for name in EVENT_COLUMNS)
+_PLAIN_NUMBERS = {
+    LongType(): r"\A[+-]?[0-9]+\z",
+    DoubleType(): r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z",
+}
 
-def read_event_csv(spark: SparkSession, paths: Sequence[str], header: bool = True) -> DataFrame:
-    """Read files, folders or globs as one event log, so that sessions can span files."""
+
+def read_event_csv(
+    spark: SparkSession, paths: Sequence[str], header: bool = True, with_file_name: bool = False
+) -> DataFrame:
+    """Read files, folders or globs as one event log, so that sessions can span files.
+
+    `with_file_name` adds each row's file. The parts in a `file_name=` folder count as that file.
+    """
     if isinstance(paths, str) or not paths:
         raise ValueError("give a list with at least one input path")
-    return spark.read.schema(EVENT_SCHEMA).options(header=header, **CSV_OPTIONS).csv(list(paths))
+    reader = spark.read.schema(_TEXT_SCHEMA).options(header=header, **CSV_OPTIONS)
+    fields = reader.csv(list(paths), recursiveFileLookup=True)
+    origin = [_file_name().alias("file_name")] if with_file_name else []
+    return fields.select(*origin, *_typed(fields))
 
 
 def stream_event_csv(
     spark: SparkSession, path: str, header: bool = True, files_per_batch: int | None = None
 ) -> DataFrame:
     """Watch a folder, and the folders inside it, for new CSV files."""
-    reader = spark.readStream.schema(EVENT_SCHEMA).options(header=header, **CSV_OPTIONS)
+    reader = spark.readStream.schema(_TEXT_SCHEMA).options(header=header, **CSV_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(path, recursiveFileLookup=True)
+    fields = reader.csv(path, recursiveFileLookup=True)
+    return fields.select(_typed(fields))
+
+
+def _typed(fields: DataFrame | Column) -> list[Column]:
+    """The nine columns from their texts. A number that is not written plainly is null."""
+    columns = []
+    for field in EVENT_SCHEMA:
+        value = fields[field.name]
+        if pattern := _PLAIN_NUMBERS.get(field.dataType):
+            value = F.when(value.rlike(pattern), value.try_cast(field.dataType))
+        columns.append(value.alias(field.name))
+    return columns
+
+
+def _file_name() -> Column:
+    def unescaped(text: Column) -> Column:
+        return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    # The path is a URI, in which the name of a partition folder is escaped a second time.
+    folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/", 1)
+    own_name = unescaped(F.col("_metadata.file_name"))
+    return F.when(folder != "", unescaped(unescaped(folder))).otherwise(own_name)
 
 
 def data_lines(archive: DataFrame) -> DataFrame:
@@ -38,37 +76,43 @@ def data_lines(archive: DataFrame) -> DataFrame:
     return archive.where((F.col("line_no") > 1) & F.col("line_text").rlike(r"[^\x00-\x20]"))
 
 
-def unpack_archive(archive: DataFrame, folder: str) -> None:
+def unpack_archive(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Write an archive out as CSV, one `file_name=` folder per file.
 
-    Every task writes the lines it holds, so a large file becomes many parts and needs no shuffle.
-    The parts have no header line.
+    A large file becomes several parts, which different tasks write. Each begins with a header.
     """
-    lines = data_lines(archive).select("file_name", "line_text")
-    lines.write.partitionBy("file_name").text(folder)
-
-
-def read_unpacked(spark: SparkSession, folder: str) -> DataFrame:
-    """The events of an unpacked archive, each with the name of its file."""
-    schema = struct_of(EVENT_SCHEMA, file_name=StringType())
-    events = spark.read.schema(schema).options(**CSV_OPTIONS).csv(folder)
-    return events.select("file_name", *EVENT_SCHEMA.names)
+    lines = archive.select(
+        "file_name", floor_div("line_no", lines_per_part).alias("part"), "line_no", "line_text"
+    )
+    header = {"line_no": F.lit(1), "line_text": F.lit(",".join(EVENT_COLUMNS))}
+    parts = lines.select("file_name", "part").distinct().withColumns(header)
+    (
+        parts.union(lines.where(F.col("line_no") > 1))
+        .repartition("file_name", "part")
+        .sortWithinPartitions("file_name", "part", "line_no")
+        .drop("line_no")
+        .write.partitionBy("file_name", "part")
+        .text(folder)
+    )
 
 
 def line_fault(line: Column) -> Column:
     """The first reason for which a line would be damaged or would block a load; null if sound."""
     outside_quotes = F.regexp_replace(line, '"[^"]*"', "")
     surplus_fields = F.regexp_count(outside_quotes, F.lit(",")) + 1 - len(EVENT_SCHEMA)
-    parsed = F.from_csv(
-        line,
-        struct_of(EVENT_SCHEMA, damaged=StringType()).simpleString(),
-        {**CSV_OPTIONS, "columnNameOfCorruptRecord": "damaged"},
-    )
+
+    def fault(fields: Column) -> Column:
+        pairs = zip(EVENT_COLUMNS, _typed(fields), strict=True)
+        lost = [fields[name].isNotNull() & value.isNull() for name, value in pairs]
+        bad_time = parse_event_second(fields["event_time"]).isNull()
+        return F.when(bad_time, "bad_time").when(F.greatest(*lost), "bad_number")
+
+    # As the argument of a lambda, the line is split once for all the checks.
+    in_fields = F.transform(F.array(F.from_csv(line, _TEXT_SCHEMA, CSV_OPTIONS)), fault)[0]
     return (
         F.when(surplus_fields < 0, "too_few_fields")
         .when(surplus_fields > 0, "too_many_fields")
-        .when(parse_event_second(parsed["event_time"]).isNull(), "bad_time")
-        .when(parsed["damaged"].isNotNull(), "bad_number")
+        .otherwise(in_fields)
     )
 
 

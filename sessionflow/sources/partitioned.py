@@ -6,9 +6,12 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sessionflow.functions.times import epoch_micros
+from sessionflow.runtime import settings
 from sessionflow.sources.datasets import no_rows
 from sessionflow.sources.files import FileSystem
 
@@ -18,11 +21,16 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """Partition values are days, weeks or run ids: few, and safe to use as folder names."""
+    """Partition values are days, weeks or run ids: few, and safe to use as folder names.
+
+    With `hive_timestamps`, wall-clock times are written as the INT96 instants at which a UTC clock
+    shows them. Both forms are read back alike.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    hive_timestamps: bool = False
 
     @property
     def key(self) -> str:
@@ -60,12 +68,19 @@ class PartitionedTable:
         return rows.hint("rebalance", self.key)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").save(self.path)
+        self._write(rows, "append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Wholly replace the partitions for which `rows` has a row, and leave the others."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet").option("compression", "snappy").partitionBy(self.key)
+        self._write(rows, "overwrite")
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        encoding = {}
+        if self.hive_timestamps:
+            times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+            instants = {name: F.timestamp_micros(epoch_micros(name)) for name in times}
+            rows = rows.withColumns(instants)
+            encoding = {"spark.sql.parquet.outputTimestampType": "INT96"}
+        with settings(rows.sparkSession, encoding):
+            writer = rows.write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path, mode, self.key, compression="snappy")

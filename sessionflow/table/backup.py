@@ -2,6 +2,11 @@
 
 A backup is complete once it has a manifest. While its run replaces days, the manifest lies at the
 top of the table instead, where every later run finds it.
+
+The backup starts as a copy, made before any day changes, because moving a folder may stop halfway
+on an object store. The old folders are moved in beside it as the new ones take their places, and
+when the run has succeeded, it drops its copy. A day that only gains rows is not copied at all: the
+ids of the added messages are enough to undo that.
 """
 
 from __future__ import annotations
@@ -12,7 +17,8 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
-from sessionflow.schema import SESSION_SCHEMA, STORED_SCHEMA
+from sessionflow.runtime import Scratch
+from sessionflow.schema import DAY, SESSION_COLUMNS, STORED_SCHEMA
 from sessionflow.sources.partitioned import PartitionedTable
 from sessionflow.table.catalog import sync_partitions
 from sessionflow.table.errors import OutOfOrder, UnfinishedRun
@@ -24,45 +30,97 @@ AREA = "_backup"
 MANIFEST = "_manifest.json"
 UNFINISHED = "_unfinished.json"
 WITHDRAWN = "_withdrawn"
+COPY = "_copy"
+ORIGINALS_KEPT = "_originals_kept"
+ADDED = "_added"
 
 
 @dataclass(frozen=True)
 class Backup:
-    """What a table held, on the `days` that a run touches, before the run changed anything."""
+    """What a table held, on the `days` that a run touches, before the run changed anything.
+
+    `own_copy` is known only to the attempt that made it.
+    """
 
     table: SessionTable
     run_id: str
     path: str
     days: list[str]
+    own_copy: Scratch | None = None
+
+    @property
+    def added(self) -> PartitionedTable:
+        """The ids of the messages that the run adds to days that it does not replace."""
+        return _days_in(self.table, f"{self.path}/{ADDED}")
+
+    def take_in(self, day: str) -> None:
+        """Move a day out of the table. A later attempt cannot tell if it is still the old one."""
+        self._move_out(day, self.path if self.own_copy else self._spare_folder())
 
     def close(self) -> None:
         """Mark the run as over. The backup itself stays."""
         self.table.files.move(f"{self.table.path}/{UNFINISHED}", f"{self.path}/{MANIFEST}")
 
+    def drop_copy(self) -> None:
+        """Rely on the old folders from now on, if one attempt has taken in all of them."""
+        if self.own_copy:
+            self.table.files.create_text(f"{self.path}/{ORIGINALS_KEPT}", "")
+            self.own_copy.remove()
+
     def restore(self) -> None:
-        """Put replaced days back, and withdraw created days to the backup for inspection.
+        """Put the old days back, and withdraw what the run published to the backup for inspection.
 
         If this fails halfway, the run is still unfinished and it can be repeated.
         """
         table, withdrawn = self.table, f"{self.path}/{WITHDRAWN}"
         retire_summaries(table, min(self.days), self.path)
-        saved = PartitionedTable(table.spark, self.path, STORED_SCHEMA)
-        replaced = saved.partitions()
-        if replaced:
-            table.replace_partitions(saved.read())
-        for day in set(self.days).difference(replaced).intersection(table.partitions()):
-            table.files.move(table.folder(day), f"{withdrawn}/{table.key}={day}")
+        with Scratch(table.spark, "restore", f"{table.path}/_staging") as staging:
+            old = PartitionedTable(table.spark, staging.path, STORED_SCHEMA, table.hive_timestamps)
+            for days in (_saved(table, self.path), self._unextended()):
+                if days.partitions():
+                    old.append(days.read())
+            repeated = _days_in(table, withdrawn).partitions()
+            for day in set(self.days).intersection(table.partitions()):
+                self._move_out(day, self._spare_folder() if day in repeated else withdrawn)
+            for day in old.partitions():
+                table.files.move(old.folder(day), table.folder(day))
         if not table.partitions():
             table.withdraw_rule(withdrawn)
         self.close()
-        sync_partitions(table)
+        sync_partitions(table, self.days)
 
+    def _move_out(self, day: str, folder: str) -> None:
+        self.table.files.move(self.table.folder(day), f"{folder}/{DAY}={day}")
 
-def take_backup(table: SessionTable, run_id: str, days: Sequence[str]) -> Backup:
-    """Copy those of `days` that the table has, without a shuffle, and mark the run as begun."""
+    def _spare_folder(self) -> str:
+        area = f"{self.path}/_retried"
+        return f"{area}/{len(self.table.files.names(area))}"
+
+    def _unextended(self) -> PartitionedTable:
+        """The days that only gained rows, without those. A repeated restore finds them written."""
+        table, days = self.table, _days_in(self.table, f"{self.path}/_unextended")
+        extended = self.added.partitions()
+        if extended and not table.files.exists(f"{days.path}/{MANIFEST}"):
+            stored = table.read_stored(extended)
+            days.replace_partitions(stored.join(self.added.read(), "message_id", "left_anti"))
+            table.files.create_text(f"{days.path}/{MANIFEST}", json.dumps({"days": extended}))
+        return days
+
+
+def take_backup(
+    table: SessionTable, run_id: str, days: Sequence[str], added: DataFrame | None = None
+) -> Backup:
+    """Copy the stored `days` that are replaced, without a shuffle, and mark the run as begun.
+
+    `added` has the `message_id` and day of the new rows in the days that are only extended.
+    """
     path = table.next_attempt(AREA, run_id)
-    if set(days).intersection(table.partitions()):
-        PartitionedTable(table.spark, path, STORED_SCHEMA).append(table.read_stored(days))
+    additions, copy = _days_in(table, f"{path}/{ADDED}"), None
+    if added is not None:
+        additions.append(added.select("message_id", DAY))
+    if replaced := set(days).intersection(table.partitions()).difference(additions.partitions()):
+        copy = Scratch(table.spark, COPY, path)
+        _days_in(table, copy.path).append(table.read_stored(replaced))
     retire_summaries(table, min(days), path)
     earlier = table.runs.find(run_id)
     manifest = {
@@ -73,7 +131,7 @@ def take_backup(table: SessionTable, run_id: str, days: Sequence[str]) -> Backup
     }
     table.files.make_folder(path)
     table.files.create_text(f"{table.path}/{UNFINISHED}", json.dumps(manifest))
-    return Backup(table, run_id, path, list(days))
+    return Backup(table, run_id, path, list(days), copy)
 
 
 def unfinished_backup(table: SessionTable, run_id: str) -> Backup | None:
@@ -105,8 +163,8 @@ def roll_back(table: SessionTable, run_id: str) -> bool:
     return backup is not None
 
 
-def revert(table: SessionTable, run_id: str) -> None:
-    """Undo the latest successful run, as when its export turns out to be wrong.
+def revert(table: SessionTable, run_id: str) -> RunRecord:
+    """Undo the latest successful run, as when its export turns out to be wrong, and return it.
 
     Days and success records become what they were before it, so earlier runs can be reverted in
     turn. The run is first marked as unfinished again; `roll_back` completes a revert that was
@@ -125,6 +183,7 @@ def revert(table: SessionTable, run_id: str) -> None:
     else:
         table.runs.withdraw(run_id, f"{_folder_of(table, record)}/{WITHDRAWN}/_record")
     roll_back(table, run_id)
+    return record
 
 
 def read_backup(table: SessionTable, run_id: str) -> DataFrame:
@@ -137,7 +196,37 @@ def read_backup(table: SessionTable, run_id: str) -> DataFrame:
 
 def replaced_rows(table: SessionTable, record: RunRecord) -> DataFrame:
     """The rows that a successful run replaced."""
-    return PartitionedTable(table.spark, _folder_of(table, record), SESSION_SCHEMA).read()
+    return _saved(table, _folder_of(table, record)).read().select(*SESSION_COLUMNS)
+
+
+def withdrawn_rows(table: SessionTable, record: RunRecord) -> DataFrame:
+    """The days of a reverted run as it had left them; no rows for a run that stands."""
+    withdrawn = _days_in(table, f"{_folder_of(table, record)}/{WITHDRAWN}")
+    return withdrawn.read().select(*SESSION_COLUMNS)
+
+
+def expired_backups(table: SessionTable, keep_runs: int) -> list[str]:
+    """The backup folders that are not needed to undo the latest `keep_runs` run ids.
+
+    They hold data that earlier runs published, so deleting them is left to the table's owner.
+    """
+    needed = {row.run_id for row in table.runs.newest_first().limit(keep_runs).collect()}
+    if table.files.exists(marker := f"{table.path}/{UNFINISHED}"):
+        needed.add(json.loads(table.files.read_text(marker))["run_id"])
+    area = f"{table.location}/{AREA}"
+    names = table.files.names(area)
+    return [f"{area}/{name}" for name in names if name.removeprefix("run_id=") not in needed]
+
+
+def _saved(table: SessionTable, folder: str) -> PartitionedTable:
+    """The replaced days in a backup folder: the copy, unless the old folders are all there."""
+    names = table.files.names(folder)
+    copies = [name for name in names if name.startswith(COPY) and ORIGINALS_KEPT not in names]
+    return _days_in(table, "/".join([folder, *copies]))
+
+
+def _days_in(table: SessionTable, folder: str) -> PartitionedTable:
+    return PartitionedTable(table.spark, folder, STORED_SCHEMA)
 
 
 def _folder_of(table: SessionTable, record: RunRecord) -> str:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.schema import DAY
+from sessionflow.table.errors import LoadRefused
 from sessionflow.table.session_table import SessionTable
 
 # The database and table name under which reports look for the table.
@@ -16,16 +19,47 @@ DEFAULT_NAME = "ecommerce.user_activity_sessions"
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database if it is absent, by default in the warehouse folder."""
-    place = f" LOCATION {_text(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)}{place}")
+    place = f" LOCATION {quoted_text(location)}" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(name)}{place}")
 
 
 def register(table: SessionTable, name: str = DEFAULT_NAME) -> SessionTable:
-    """Point `name` at the table's folder as an external table, and add its days as partitions.
+    """Point `name` at the table's folder as an external table, and list exactly its days.
 
-    The database is created if absent, and an earlier entry of that name is dropped. Loads into the
-    returned table update the catalog by themselves.
+    The database is created if absent. An entry that points to another folder is replaced, and one
+    that points to this folder stays. Loads into the returned table update the catalog themselves.
     """
+    if location_of(table.spark, name) != table.location:
+        _create_entry(table, name)
+    registered = replace(table, name=name)
+    sync_partitions(registered)
+    return registered
+
+
+def attach(table: SessionTable, name: str) -> SessionTable:
+    """Like `register`, but an existing entry is left as it is, and must point to this folder."""
+    location = location_of(table.spark, name)
+    if location not in (None, table.location):
+        raise LoadRefused(f"{name} is the table at {location}; register it anew to move it")
+    return replace(table, name=name) if location else register(table, name)
+
+
+def open_by_name(spark: SparkSession, name: str) -> SessionTable:
+    """The table in the folder to which the catalog points `name`."""
+    location = location_of(spark, name)
+    if location is None:
+        raise FileNotFoundError(f"there is no table named {name}")
+    return replace(SessionTable.open(spark, location), name=name)
+
+
+def location_of(spark: SparkSession, name: str) -> str | None:
+    if not spark.catalog.tableExists(quoted_name(name)):
+        return None
+    (description,) = spark.sql(f"DESCRIBE EXTENDED {quoted_name(name)} AS JSON").first()
+    return json.loads(description).get("location", "")
+
+
+def _create_entry(table: SessionTable, name: str) -> None:
     spark = table.spark
     database, _, _ = name.rpartition(".")
     if database:
@@ -33,46 +67,55 @@ def register(table: SessionTable, name: str = DEFAULT_NAME) -> SessionTable:
     unregister(spark, name)
     table.files.make_folder(table.path)
     spark.sql(
-        f"""CREATE TABLE {_identifier(name)} ({table.schema.toDDL()})
+        f"""CREATE TABLE {quoted_name(name)} ({table.schema.toDDL()})
         USING parquet OPTIONS (compression 'snappy')
         PARTITIONED BY ({DAY})
         COMMENT 'Shop events with their sessions, partitioned by local day'
-        LOCATION {_text(table.location)}"""
+        LOCATION {quoted_text(table.location)}"""
     )
-    registered = replace(table, name=name)
-    sync_partitions(registered)
-    return registered
 
 
 def unregister(spark: SparkSession, name: str) -> None:
     """Drop an external table's entry and keep its files. Does nothing if there is no entry."""
-    if not spark.catalog.tableExists(_identifier(name)):
+    if not spark.catalog.tableExists(quoted_name(name)):
         return
-    if spark.catalog.getTable(_identifier(name)).tableType != "EXTERNAL":
+    if spark.catalog.getTable(quoted_name(name)).tableType != "EXTERNAL":
         raise ValueError(f"{name} is not an external table; dropping it could delete its data")
-    spark.sql(f"DROP TABLE {_identifier(name)}")
+    spark.sql(f"DROP TABLE {quoted_name(name)}")
 
 
-def sync_partitions(table: SessionTable) -> None:
-    """Make the catalog list exactly the day folders, and forget cached listings of their files."""
-    if table.name:
-        table.spark.sql(f"MSCK REPAIR TABLE {_identifier(table.name)} SYNC PARTITIONS")
-        table.spark.catalog.refreshTable(_identifier(table.name))
+def sync_partitions(table: SessionTable, days: Collection[str] | None = None) -> None:
+    """Make the catalog agree with the folders on some `days` or all, and forget cached files."""
+    if not table.name:
+        return
+    spark, name = table.spark, quoted_name(table.name)
+    if days is None:
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    else:
+        present, absent = [], []
+        for day in days:
+            listed = present if table.files.exists(table.folder(day)) else absent
+            listed.append(f"PARTITION ({DAY} = {quoted_text(day)})")
+        if present:
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(present)}")
+        if absent:
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(absent)}")
+    spark.catalog.refreshTable(name)
 
 
 def list_partitions(spark: SparkSession, name: str) -> DataFrame:
     """The partitions that the catalog knows: `partition_name` and its day key."""
-    return spark.sql(f"SHOW PARTITIONS {_identifier(name)}").selectExpr(
+    return spark.sql(f"SHOW PARTITIONS {quoted_name(name)}").selectExpr(
         "partition AS partition_name", f"substring_index(partition, '=', -1) AS {DAY}"
     )
 
 
-def _identifier(name: str) -> str:
+def quoted_name(name: str) -> str:
     if not re.fullmatch(r"\w+(\.\w+){0,2}", name, re.ASCII):
         raise ValueError(f"{name!r} is not a table or database name")
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def _text(value: str) -> str:
+def quoted_text(value: str) -> str:
     escaped = value.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

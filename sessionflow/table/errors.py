@@ -22,7 +22,7 @@ class OutOfOrder(LoadRefused):
 
 
 class OtherRule(LoadRefused):
-    """The table's sessions were formed with another gap or zone."""
+    """The table's sessions were formed with another gap or zone, or stored in another form."""
 
 
 class UnfinishedRun(RuntimeError):

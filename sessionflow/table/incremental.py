@@ -24,8 +24,8 @@ from sessionflow.table.backup import roll_back
 from sessionflow.table.errors import OutOfOrder
 from sessionflow.table.history import history_before, last_events
 from sessionflow.table.load import export_events, stage_events
-from sessionflow.table.publish import Publication, publish
-from sessionflow.table.quarantine import quarantine_rows
+from sessionflow.table.publish import Publication
+from sessionflow.table.quarantine import quarantine_nothing, quarantine_rows
 from sessionflow.table.runs import RunRecord, resolve_run_id
 from sessionflow.table.session_table import SessionTable
 
@@ -71,7 +71,7 @@ def merge_messages(
     """Merge feed messages, however late, each `message_id` once; None if all are known already.
 
     Only the users with a new message are sessionized again, each from their earliest new event on,
-    and only the days in which a row is added or changes are rewritten.
+    and only the days in which a stored row changes are rewritten. Other days just gain a file.
     """
     run_id = resolve_run_id(run_id)
     roll_back(table, run_id)
@@ -82,16 +82,21 @@ def merge_messages(
             days=F.collect_set(day_key("event_second", table.rule.zone)),
             untimed=F.count_if(~is_timed),
         )
-        if seen.get("untimed"):
-            quarantine_rows(table, arrived.where(~is_timed).drop("event_second"), run_id)
-        if not seen.get("days"):
-            return None
-        fresh = arrived.where(is_timed)
-        if stored_days := set(seen["days"]).intersection(table.partitions()):
-            known = table.read_stored(stored_days).select("message_id").dropna()
-            fresh = scratch.save(fresh.join(known, "message_id", "left_anti"))
-        since = scratch.save(_earliest_times(fresh))
-        return _resessionize(table, scratch, since, seen["days"], run_id, fresh)
+        invalid = arrived.where(~is_timed).drop("event_second") if seen.get("untimed") else None
+        with Publication(table, run_id) as publication:
+            if days := seen.get("days"):
+                fresh = _unknown(table, scratch, arrived.where(is_timed), days)
+                since = scratch.save(_earliest_times(fresh))
+                _stage_changes(publication, scratch, since, days, fresh)
+            if publication.days:
+                if invalid is not None:
+                    publication.set_aside(invalid)
+                return publication.commit()
+        if invalid is None:
+            quarantine_nothing(table, run_id)
+        else:
+            quarantine_rows(table, invalid, run_id)
+        return None
 
 
 def repair_sessions(
@@ -106,9 +111,10 @@ def repair_sessions(
     days = [day for day in table.partitions() if from_day is None or day >= from_day]
     if not days:
         return None
-    with Scratch(table.spark, "repair") as scratch:
+    with Scratch(table.spark, "repair") as scratch, Publication(table, run_id) as publication:
         since = scratch.save(_earliest_times(table.events(days)))
-        return _resessionize(table, scratch, since, days[:1], run_id)
+        _stage_changes(publication, scratch, since, days[:1])
+        return publication.commit() if publication.days else None
 
 
 def session_carry(stored: DataFrame) -> DataFrame:
@@ -125,20 +131,30 @@ def _earliest_times(events: DataFrame) -> DataFrame:
     return events.groupBy("user_id").agg(wall_clock(F.min("event_second")).alias("since"))
 
 
-def _resessionize(
-    table: SessionTable,
+def _unknown(
+    table: SessionTable, scratch: Scratch, messages: DataFrame, days: Sequence[str]
+) -> DataFrame:
+    """The messages that are not yet stored in their `days`."""
+    if set(days).isdisjoint(table.partitions()):
+        return messages
+    known = table.read_stored(days).select("message_id").dropna()
+    return scratch.save(messages.join(known, "message_id", "left_anti"))
+
+
+def _stage_changes(
+    publication: Publication,
     scratch: Scratch,
     since: DataFrame,
     boundary_days: Sequence[str],
-    run_id: str,
     fresh: DataFrame | None = None,
-) -> RunRecord | None:
-    """Sessionize each listed user again from their time `since`, and publish the changed days.
+) -> None:
+    """Sessionize each listed user again from their time `since`, and stage what changes.
 
     Days before all `boundary_days` hold only rows that stay; days after them hold none of the
     listed users' rows that stay. `since` is a written table, so Spark knows whether it is small
     enough to broadcast, and can otherwise split a hot user's side of the join.
     """
+    table = publication.table
     stored_days, first_day, last_day = table.partitions(), min(boundary_days), max(boundary_days)
     is_redone = F.col("event_time_utc") >= F.col("since")
 
@@ -155,15 +171,18 @@ def _resessionize(
     # Copies keep their stored order, or swapping two of them would count as a change.
     order = [*default_tie_breakers(EVENT_COLUMNS), "stored_links", "message_id"]
     changed = ~F.struct(*_LINKS).eqNullSafe(F.col("stored_links"))
+    was_stored = F.col("stored_links").isNotNull()
     redone, seen = scratch.save_measured(
         sessionize(events, table.rule, tie_breakers=order, carry=carry).select(
-            *STORED_SCHEMA.names, changed.alias("changed")
+            *STORED_SCHEMA.names, changed.alias("changed"), was_stored.alias("was_stored")
         ),
-        days=F.collect_set(F.when(F.col("changed"), F.col(DAY))),
+        touched=F.collect_set(F.when(F.col("changed"), F.col(DAY))),
+        corrected=F.collect_set(F.when(F.col("changed") & F.col("was_stored"), F.col(DAY))),
     )
-    if not seen.get("days"):
-        return None
-    changed_days = table.read_stored(seen["days"])
-    kept = null_safe_join(changed_days, since, ["user_id"], "left_anti", is_redone)
-    rewritten = redone.where(F.col(DAY).isin(seen["days"])).drop("changed")
-    return publish(table, kept.unionByName(rewritten), run_id)
+    if not seen.get("touched"):
+        return
+    corrected_days = table.read_stored(seen["corrected"])
+    kept = null_safe_join(corrected_days, since, ["user_id"], "left_anti", is_redone)
+    written = redone.where(F.col("changed") | F.col(DAY).isin(seen["corrected"]))
+    extended = set(seen["touched"]).difference(seen["corrected"])
+    publication.stage(kept.unionByName(written.select(STORED_SCHEMA.names)), extended)

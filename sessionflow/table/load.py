@@ -1,13 +1,14 @@
 """The load job: raw events in, published days of the session table out.
 
-The input is scanned twice. The first scan reads users and times only, and gives the activity slots
-and the size of each day. The second sends whole rows through their only shuffle, to the tasks that
-add their sessions and write them.
+A first scan reads users and times only, and gives the activity slots and the size of each day. The
+second sends whole rows through their only shuffle, to the tasks that add their sessions and write
+them. CSV cannot be read by column, so it is parsed once, into Parquet that both scans read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +39,31 @@ def load_csv(
     strict: bool = False,
 ) -> RunRecord:
     """Load CSV exports together as one batch; see `load_events`."""
-    raw = read_event_csv(table.spark, input_paths, header)
-    return load_events(table, raw, run_id, strict=strict)
+    with staged_csv(table, input_paths, run_id, header=header, strict=strict) as publication:
+        return publication.commit()
+
+
+@contextmanager
+def staged_csv(
+    table: SessionTable,
+    input_paths: Sequence[str],
+    run_id: str | None = None,
+    *,
+    header: bool = True,
+    strict: bool = False,
+) -> Iterator[Publication]:
+    """Read CSV exports once, set their invalid times aside, and then stage the other rows."""
+    events = export_events(read_event_csv(table.spark, input_paths, header))
+    invalid = F.col("event_second").isNull()
+    with Publication(table, run_id) as publication:
+        with Scratch(table.spark, "parsed") as scratch:
+            events, seen = scratch.save_measured(events, invalid=F.count_if(invalid))
+            if seen.get("invalid"):
+                if strict:
+                    raise InvalidTimes(f"{seen['invalid']} rows of the batch have no valid time")
+                publication.set_aside(events.where(invalid).drop("event_second"))
+            stage_events(publication, events.where(~invalid))
+        yield publication
 
 
 def load_events(

@@ -20,7 +20,7 @@ from sessionflow.sources.partitioned import PartitionedTable
 from sessionflow.table.backup import Backup, roll_back, take_backup, unfinished_backup
 from sessionflow.table.catalog import sync_partitions
 from sessionflow.table.errors import CheckFailed, EmptyBatch, InvalidTimes
-from sessionflow.table.quarantine import quarantine_folder
+from sessionflow.table.quarantine import quarantine_folder, quarantine_nothing
 from sessionflow.table.runs import RunRecord, now_millis, resolve_run_id
 from sessionflow.table.session_table import SessionTable
 
@@ -39,9 +39,13 @@ class Publication:
         self.table = table
         self.run_id = resolve_run_id(run_id)
         self.day_rows: dict[str, int] = {}
+        self.extended: set[str] = set()
         self._earlier_backup = unfinished_backup(table, self.run_id)
         self._staging = Scratch(table.spark, f"run_id={self.run_id}", f"{table.path}/_staging")
-        self.staged = PartitionedTable(table.spark, self._staging.path, SESSION_SCHEMA)
+        self._invalid = f"{self._staging.path}/_invalid"
+        self.staged = PartitionedTable(
+            table.spark, self._staging.path, SESSION_SCHEMA, table.hive_timestamps
+        )
 
     def __enter__(self) -> Publication:
         return self
@@ -53,11 +57,17 @@ class Publication:
     def days(self) -> list[str]:
         return sorted(self.day_rows)
 
-    def stage(self, batch: DataFrame) -> None:
+    def set_aside(self, invalid: DataFrame) -> None:
+        """Write rows without a valid time. They enter the quarantine before any day is replaced."""
+        invalid.hint("rebalance").write.parquet(self._invalid)
+
+    def stage(self, batch: DataFrame, extended: Collection[str] = ()) -> None:
         """Write sessionized rows beside the table, and check the files against what went in.
 
-        The batch is computed once: its size and days are observed during the write.
+        The batch is computed once: its size and days are observed during the write. For the
+        `extended` days it holds only new messages, which join the stored rows.
         """
+        self.extended = set(extended).intersection(self.table.partitions())
         seen = Observation()
         self._write(
             self.staged.clustered(batch).observe(
@@ -77,14 +87,14 @@ class Publication:
     def stage_files(self, files: DataFrame, day_rows: Mapping[str | None, int]) -> None:
         """Like `stage`, for rows that were counted by day and whose partitions become the files.
 
-        Rows without a day, counted under None, are written with the rest and then quarantined.
+        Rows without a day, counted under None, are written with the rest and then set aside.
         """
         with settings(files.sparkSession, UNSORTED_WRITE):
             self._write(files)
         if self._count_staged(day_rows, sum(day_rows.values())) != day_rows:
             raise CheckFailed("the staged days do not have the expected numbers of rows")
         if None in day_rows:
-            quarantine_folder(self.table, self.staged.folder(None), self.run_id)
+            self.table.files.move(self.staged.folder(None), self._invalid)
         self.day_rows = {day: rows for day, rows in day_rows.items() if day}
 
     def _write(self, rows: DataFrame) -> None:
@@ -108,20 +118,26 @@ class Publication:
     def back_up(self) -> Backup:
         """Finish the backup. A restart keeps that of its first attempt, which saw the old days."""
         earlier, self._earlier_backup = self._earlier_backup, None
-        if earlier and earlier.days == self.days:
+        extended = sorted(self.extended)
+        if earlier and (earlier.days, earlier.added.partitions()) == (self.days, extended):
             return earlier
         if earlier:
             earlier.restore()
-        return take_backup(self.table, self.run_id, self.days)
-
-    def replace_days(self, days: Sequence[str]) -> None:
-        """Overwrite existing days. New days are only moved in, so a first load writes once."""
-        table, staged = self.table, self.staged
-        existing = set(days).intersection(table.partitions())
-        if existing:
-            table.replace_partitions(staged.read(existing))
-        for day in sorted(set(days) - existing):
-            table.files.move(staged.folder(day), table.folder(day))
+        added = self.staged.read(extended) if extended else None
+        return take_backup(self.table, self.run_id, self.days, added)
+
+    def replace_days(self, backup: Backup, days: Sequence[str]) -> None:
+        """Move the staged files into the table as they are, and the old days into the backup."""
+        table, files, existing = self.table, self.table.files, set(self.table.partitions())
+        for day in days:
+            staged, published = self.staged.folder(day), table.folder(day)
+            if day in self.extended:
+                for name in files.names(staged):
+                    files.move(f"{staged}/{name}", f"{published}/{name}")
+                continue
+            if day in existing:
+                backup.take_in(day)
+            files.move(staged, published)
 
     def record(self, backup: Backup, request_id: int | None = None) -> RunRecord:
         """Write the success record, after which the run is no longer rolled back."""
@@ -141,10 +157,14 @@ class Publication:
         self, request_id: int | None = None, verify: Verification | None = None
     ) -> RunRecord:
         """Put the staged days into the table, or leave it as it was and raise."""
+        if self.table.files.exists(self._invalid):
+            quarantine_folder(self.table, self._invalid, self.run_id)
+        else:
+            quarantine_nothing(self.table, self.run_id)
         backup = self.back_up()
         try:
-            self.replace_days(self.days)
-            sync_partitions(self.table)
+            self.replace_days(backup, self.days)
+            sync_partitions(self.table, self.days)
             if verify:
                 verify(self.table)
             self.table.store_rule()
@@ -153,6 +173,7 @@ class Publication:
             roll_back(self.table, self.run_id)
             raise
         backup.close()
+        backup.drop_copy()
         return record
 
 

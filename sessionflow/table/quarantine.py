@@ -23,8 +23,14 @@ def quarantine_folder(table: SessionTable, folder: str, run_id: str) -> None:
     table.files.move(folder, table.next_attempt(AREA, run_id))
 
 
+def quarantine_nothing(table: SessionTable, run_id: str) -> None:
+    """Note a clean attempt, so that the rows of an earlier one do not pass for its own."""
+    if table.attempts(AREA, run_id):
+        table.files.make_folder(table.next_attempt(AREA, run_id))
+
+
 def read_quarantine(table: SessionTable, run_id: str) -> DataFrame:
-    """The rows that a run set aside. Of several attempts that did so, the latest counts."""
+    """The rows that the latest attempt under a run id set aside."""
     attempts = table.attempts(AREA, run_id)
     if not attempts:
         return no_rows(table.spark, QUARANTINE_SCHEMA)

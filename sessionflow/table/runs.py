@@ -71,8 +71,11 @@ class RunLog:
             return None
         return _first_record(self._records.read([run_id]))
 
+    def newest_first(self) -> DataFrame:
+        return self.read().orderBy("completed_at_epoch_millis", ascending=False)
+
     def latest(self) -> RunRecord | None:
-        return _first_record(self.read().orderBy("completed_at_epoch_millis", ascending=False))
+        return _first_record(self.newest_first())
 
     def withdraw(self, run_id: str, folder: str) -> None:
         """Take a record out of the log and keep it as `folder`."""

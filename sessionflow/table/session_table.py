@@ -7,6 +7,7 @@
     <path>/_runs/run_id=<id>/              success records
     <path>/_history/<day>/                 each user's last event before a day
     <path>/_rule.json                      the gap and zone that the sessions follow
+    <path>/_hive_timestamps                present if times are stored in the form that Hive reads
     <path>/_unfinished.json                present while a run replaces days
 
 Spark and Hive skip names that start with an underscore, so scans see the days only.
@@ -32,6 +33,7 @@ from sessionflow.table.runs import RunLog
 ROWS_PER_FILE = 2_000_000
 SUMMARY_DAYS = 14
 RULE_FILE = "_rule.json"
+HIVE_MARKER = "_hive_timestamps"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -50,24 +52,29 @@ class SessionTable(PartitionedTable):
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> SessionTable:
-        """The table at `path` with the rule of its first run, or the default rule if it is new."""
+        """The table at `path` with the rule and form of its earlier runs, if it had any."""
         table = cls(spark, path)
-        return replace(table, rule=table._stored_rule() or table.rule)
+        for_hive = table.files.exists(f"{path}/{HIVE_MARKER}")
+        return replace(table, rule=table._stored_rule() or table.rule, hive_timestamps=for_hive)
 
     def check_rule(self) -> None:
-        """Refuse to mix days whose sessions follow different gaps or zones."""
+        """Refuse to mix days whose sessions follow different gaps or zones, or forms of times."""
         stored = self._stored_rule()
         if stored not in (None, self.rule):
             raise OtherRule(f"the table follows {stored}, not {self.rule}")
+        if stored and self.files.exists(f"{self.path}/{HIVE_MARKER}") != self.hive_timestamps:
+            raise OtherRule("the table stores its times in another form")
 
     def store_rule(self) -> None:
+        if self.hive_timestamps:
+            self.files.make_folder(f"{self.path}/{HIVE_MARKER}")
         if not self.files.exists(self._rule_path):
             self.files.create_text(self._rule_path, json.dumps(asdict(self.rule)))
 
     def withdraw_rule(self, folder: str) -> None:
         """Move the stored rule into `folder`, so that an emptied table can take any other."""
-        if self.files.exists(self._rule_path):
-            self.files.move(self._rule_path, f"{folder}/{RULE_FILE}")
+        for name in {RULE_FILE, HIVE_MARKER}.intersection(self.files.names(self.path)):
+            self.files.move(f"{self.path}/{name}", f"{folder}/{name}")
 
     def _stored_rule(self) -> SessionRule | None:
         if not self.files.exists(self._rule_path):

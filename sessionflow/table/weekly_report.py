@@ -12,9 +12,10 @@ from pyspark.sql.types import DateType, LongType
 from sessionflow.functions.times import week_start
 from sessionflow.operators.calendar import days_of_week
 from sessionflow.reports.weekly import WEEK, side_by_side, weekly_sessions, weekly_users
+from sessionflow.runtime import Scratch
 from sessionflow.schema import DAY, struct_of
 from sessionflow.sources.partitioned import PartitionedTable
-from sessionflow.table.backup import replaced_rows
+from sessionflow.table.backup import WITHDRAWN, replaced_rows, withdrawn_rows
 from sessionflow.table.runs import RunRecord
 from sessionflow.table.session_table import SessionTable
 
@@ -29,15 +30,24 @@ def report_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def refresh_report(report: PartitionedTable, table: SessionTable, run: RunRecord) -> list[date]:
-    """Recompute and upsert the weeks that a run can have changed, and return their Mondays."""
+    """Recompute the weeks that a run, or reverting it, can have changed; return their Mondays.
+
+    A week that has lost all its rows is moved out of the report, to its `_withdrawn` folder.
+    """
     weeks = affected_weeks(table, run)
-    report.replace_partitions(count_weeks(table, weeks))
+    with Scratch(table.spark, "weeks") as scratch:
+        counts = scratch.save(count_weeks(table, weeks))
+        report.replace_partitions(counts)
+        emptied = set(weeks).difference(week for (week,) in counts.select(WEEK).collect())
+    area = f"{report.path}/{WITHDRAWN}"
+    for week in set(map(str, emptied)).intersection(report.partitions()):
+        report.files.move(report.folder(week), f"{area}/{len(report.files.names(area))}/{week}")
     return weeks
 
 
 def affected_weeks(table: SessionTable, run: RunRecord) -> list[date]:
     """The weeks of a run's days, and those in which the sessions it added or removed began."""
-    rows = table.read(run.days).unionByName(replaced_rows(table, run))
+    rows = table.read(run.days).union(replaced_rows(table, run)).union(withdrawn_rows(table, run))
     weeks = F.array(week_start(DAY), week_start("session_start_time_kst"))
     return sorted(week for (week,) in rows.select(F.explode(weeks)).distinct().collect())
 

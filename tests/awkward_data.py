@@ -63,6 +63,8 @@ ODD_LINES = (
     "2024-03-01 10:00:03 UTC;view;1;2;a;b;1.5;1;s",
     '"2024-03-01 10:00:04 UTC","view","1","2","","b, c\\","1.5","1","s"',
     "2024-03-01 10:00:05 UTC, view ,1,2,#a,b ,-1e2, 1,s",
+    *(f"2024-03-01 10:00:06 UTC,view,1,2,a,b,{n},1,s" for n in ("12d", "3f", "0x1p3", ".5")),
+    "2024-03-01 10:00:07 UTC,view,１２３,2,a,b,1.5,1,s",
     ",,,,,,,,",
 )
 

@@ -45,6 +45,20 @@ def test_load_register_check_and_report(spark, run, tmp_path):
     assert not spark.catalog.tableExists("cli.sessions")
 
 
+def test_check_and_report_need_only_the_name_and_show_the_newest_runs(run, capsys, tmp_path):
+    for day, naming in ((1, ["--name", "cli.named"]), (2, [])):
+        path = export(tmp_path, f"{day}.csv", f"2024-01-0{day} 00:00:00 UTC")
+        run("load", "--input", path, "--run-id", f"day{day}", "--hive-timestamps", *naming)
+    assert main(["check", "--name", "cli.named", "--runs", "1"]) == 0
+    assert main(["report", "--name", "cli.named"]) == 0
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|2024-01-02|unlisted|1|0|" in printed and "|2024-01-01|1|1|" in printed
+    assert "|day2|" in printed and "|day1|" not in printed
+    assert run("backups", "--keep-runs", "1").strip().endswith("run_id=day1")
+    assert "STORED AS PARQUET" in run("declare")
+    assert main(["report", "--name", "cli.mistyped"]) == 1
+
+
 def test_later_runs_follow_the_rule_given_to_the_first(table, run, tmp_path):
     rule, late = ["--zone", "UTC", "--gap-seconds", "900"], tmp_path / "late.parquet"
     pq.write_table(arrow_table([message(1, event(7, "2024-01-31 23:40:00"))], FEED_SCHEMA), late)

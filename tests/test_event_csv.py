@@ -1,12 +1,15 @@
 import gzip
+from pathlib import Path
 
 import pytest
 
 from sessionflow import load_csv, read_event_csv
 from sessionflow.schema import EVENT_COLUMNS
 from sessionflow.sources.datasets import read_dataset
-from sessionflow.sources.event_csv import data_lines, quarantine_lines
-from tests.support import rows_of, session_ids
+from sessionflow.sources.event_csv import data_lines, line_fault, quarantine_lines, unpack_archive
+from sessionflow.table import load
+from sessionflow.table.quarantine import read_quarantine
+from tests.support import frame, rows_of, session_ids
 
 HEADER = ",".join(EVENT_COLUMNS)
 
@@ -30,6 +33,50 @@ def test_fields_bind_by_position_and_malformed_rows_are_kept(spark, tmp_path):
     ]
 
 
+def test_only_plainly_written_numbers_are_numbers(spark, tmp_path):
+    # Deliberately corrupted lines, made up for this test.
+    numbers = [("1", "12d"), ("1", "3f"), ("1", "0x1p3"), ("1", "NaN"), ("１２３", "1"), ("-1", "1e2")]
+    lines = [f"2024-01-01 00:00:0{n},view,{i},,,,{p},7," for n, (i, p) in enumerate(numbers)]
+    (tmp_path / "a b+.csv").write_text("\n".join([HEADER, *lines]))
+    events = read_event_csv(spark, [str(tmp_path)], with_file_name=True).orderBy("event_time")
+    assert events.select("file_name", "product_id", "price").collect() == [
+        ("a b+.csv", *values) for values in [*[(1, None)] * 4, (None, 1.0), (-1, 100.0)]
+    ]
+    texts = frame(spark, [(line,) for line in lines], "line string")
+    faults = [fault for _, fault in rows_of(texts.select("line", line_fault(texts.line)))]
+    assert faults == [*["bad_number"] * 5, None]
+
+
+def test_a_large_archived_file_is_unpacked_in_parts_that_each_have_a_header(spark, tmp_path):
+    lines = [("big.csv", number, f"line {number}") for number in range(1, 8)]
+    archive = frame(spark, lines, "file_name string, line_no bigint, line_text string")
+    unpack_archive(archive, str(tmp_path / "csv"), lines_per_part=3)
+    events = read_event_csv(spark, [str(tmp_path / "csv")], with_file_name=True)
+    assert len(events.inputFiles()) == 3
+    assert rows_of(events.select("file_name", "event_time")) == [row[::2] for row in lines[1:]]
+
+
+def test_a_load_reads_its_csv_once_and_sets_invalid_times_aside_first(table, tmp_path, monkeypatch):
+    export, save, stage_events = tmp_path / "1.csv", load.Scratch.save, load.stage_events
+    export.write_text(f"{HEADER}\n2024-01-01 00:00:00,view,,,,,,7,\nsoon,view,,,,,,8,\n")
+
+    def save_and_empty_the_export(scratch, rows):
+        saved = save(scratch, rows)
+        export.write_text("")
+        return saved
+
+    def stage_valid_events(publication, events):
+        assert list(Path(publication.staged.path).glob("_invalid/*.parquet"))
+        assert events.count() == 1
+        stage_events(publication, events)
+
+    monkeypatch.setattr(load.Scratch, "save", save_and_empty_the_export)
+    monkeypatch.setattr(load, "stage_events", stage_valid_events)
+    load_csv(table, [str(export)], "once")
+    assert session_ids(table) == ["7_20240101090000_000001"]
+    assert rows_of(read_quarantine(table, "once").select("user_id")) == [(8,)]
+
+
 def test_a_session_spans_the_files_of_one_load(table, tmp_path):
     october, november = tmp_path / "10.csv", tmp_path / "11.csv.gz"
     october.write_text(f"{HEADER}\n2019-10-31 23:58:00 UTC,view,,,,,,7,\n")

@@ -5,7 +5,7 @@ from importlib.util import find_spec
 
 import pytest
 
-from sessionflow.plans import available_plans, loads, loads_sql, upkeep, upkeep_sql
+from sessionflow.plans import available_plans, loads, loads_sql, sessions_sql, upkeep, upkeep_sql
 from tests.support import assert_same_rows, run_sql
 
 
@@ -15,6 +15,15 @@ def sql_of(plan):
 
 
 SQL = {name: sql for name, plan in available_plans().items() if (sql := sql_of(plan))}
+ASCENDING = {
+    "csv_to_weekly_report",
+    "partition_check",
+    "touched_days",
+    "wau_by_session",
+    "wau_by_user",
+    "weekly_activity",
+    "weekly_activity_other_log",
+}
 
 
 @pytest.fixture(scope="module", params=["awkward_data", "small_data"])
@@ -29,7 +38,10 @@ def results(start_plans, data_dir):
 
 @pytest.mark.parametrize("name", SQL)
 def test_plan_matches_its_sql(results, data_dir, name):
-    assert_same_rows(results[name].result(), run_sql(data_dir, SQL[name]))
+    found = results[name].result()
+    assert_same_rows(found, run_sql(data_dir, SQL[name]))
+    if name in ASCENDING:
+        assert found[0].to_pylist() == sorted(found[0].to_pylist())
 
 
 @pytest.mark.parametrize("name", SQL)
@@ -37,6 +49,13 @@ def test_awkward_data_gives_every_comparison_some_rows(awkward_data, name):
     assert run_sql(awkward_data, SQL[name]).num_rows > 0
 
 
+def test_the_partition_check_also_delivers_the_first_events(spark, awkward_data, tmp_path):
+    loads.partition_check(spark, awkward_data, preview=str(tmp_path / "first"))
+    expected = run_sql(awkward_data, sessions_sql.FIRST_EVENTS_PREVIEW)
+    assert expected.num_rows == 20
+    assert_same_rows(spark.read.parquet(str(tmp_path / "first")), expected)
+
+
 def test_run_log_lists_the_days_of_each_run_ids_last_success(spark, awkward_data):
     records = loads.load_run_log(spark, awkward_data)
     expected = run_sql(awkward_data, loads_sql.LOGGED_RUN_DAYS)

@@ -1,5 +1,6 @@
 """Loads over a table that holds the first two of three days, with failures at every step."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,8 +12,9 @@ from sessionflow import SessionRule, SessionTable, load_events, runtime, session
 from sessionflow.schema import DAY, SESSION_COLUMNS
 from sessionflow.sources.files import FileSystem
 from sessionflow.sources.partitioned import PartitionedTable
-from sessionflow.table import catalog, errors
-from sessionflow.table.backup import Backup, read_backup, revert, roll_back
+from sessionflow.table import catalog, errors, hive
+from sessionflow.table.backup import Backup, expired_backups, read_backup, revert, roll_back
+from sessionflow.table.inspection import inspect_table
 from sessionflow.table.load import rehearse_load
 from sessionflow.table.publish import Publication, publish
 from sessionflow.table.quarantine import read_quarantine
@@ -40,7 +42,7 @@ def killed_after(table, reload, replaced_days):
     attempt = Publication(table, "second")
     attempt.stage(sessionize(timed(reload)))
     backup = attempt.back_up()
-    attempt.replace_days(replaced_days)
+    attempt.replace_days(backup, replaced_days)
     return attempt, backup
 
 
@@ -75,6 +77,22 @@ def test_a_load_replaces_its_days_backs_them_up_and_records_itself(table, reload
         assert pq.read_metadata(path).row_group(0).column(0).compression == "SNAPPY"
 
 
+def test_staged_files_are_published_as_they_are_and_the_old_ones_become_the_backup(table, reload):
+    old_files = data_files(table)[D2]
+    with Publication(table, "second") as publication:
+        publication.stage(sessionize(timed(reload)))
+        staged = data_files(publication.staged)
+        publication.commit()
+    assert data_files(table).items() >= staged.items()
+    assert {path.name for path in Path(table.path, "_backup").rglob("*.parquet")} == old_files
+
+
+def test_backups_that_recent_and_unfinished_runs_do_not_need_are_listed(table, reload):
+    load_events(table, reload, "latest")
+    killed_after(table, reload, [D2])
+    assert expired_backups(table, keep_runs=1) == [f"{table.location}/_backup/run_id=first"]
+
+
 def test_a_reused_run_id_gives_the_same_table_one_record_and_keeps_both_backups(table, reload):
     first, again = (load_events(table, reload, "second") for _ in range(2))
     assert contents(table.read()) == AFTER
@@ -246,6 +264,57 @@ def test_a_rehearsal_reports_effects_and_changes_nothing(table, reload):
     assert data_files(table) == files
 
 
+def test_quarantined_rows_belong_to_the_attempt_that_published(spark, table, reload):
+    dirty = reload.unionByName(raw_frame(spark, [event(5, "yesterday")]))
+    rehearse_load(table, dirty, "second")
+    assert not Path(table.path, "_quarantine").exists()
+    for export, quarantined in ((dirty, 1), (reload, 0)):
+        load_events(table, export, "second")
+        assert read_quarantine(table, "second").count() == quarantined
+
+
+def test_a_load_by_name_keeps_the_entry_and_touches_only_its_own_partitions(spark, table, reload):
+    name = catalog.register(table, "shop.kept").name
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES (team = 'growth')")
+    spark.sql(f"ALTER TABLE {name} DROP PARTITION ({DAY} = '{D1}')")
+    load_events(catalog.attach(table, name), reload, "second")
+    found = inspect_table(spark, name)
+    assert found.days.collect() == [(D1, "unlisted", 1, 0), (D2, "ok", 1, 1), (D3, "ok", 1, 1)]
+    assert [row[1:] for row in found.weekly_report.collect()] == [(1, 2)]
+    catalog.register(table, name)
+    assert contents(spark.table(name)) == AFTER
+    assert spark.sql(f"SHOW TBLPROPERTIES {name} (team)").first().value == "growth"
+    with pytest.raises(errors.LoadRefused, match="register it anew"):
+        catalog.attach(replace(table, path=f"{table.path}-other"), name)
+
+
+def test_a_table_for_hive_keeps_int96_times_through_reloads_and_reverts(
+    spark, first_load, reload, tmp_path
+):
+    path = str(tmp_path / "hive")
+    load_events(SessionTable(spark, path, hive_timestamps=True), batch(spark, BEFORE))
+    with pytest.raises(errors.OtherRule, match="another form"):
+        load_events(SessionTable(spark, path), reload)
+    table = SessionTable.open(spark, path)
+    revert(table, load_events(table, reload).run_id)
+    assert rows_of(table.read()) == rows_of(first_load.read())
+    for file in Path(path).glob(f"{DAY}=*/*.parquet"):
+        types = [column.physical_type for column in pq.read_metadata(file).schema]
+        assert types.count("INT96") == 4
+    hive.check_declaration(table)
+    with pytest.raises(errors.CheckFailed, match="timestamp_ntz"):
+        hive.check_declaration(first_load)
+
+
+def test_the_hive_script_parses_and_declares_the_columns_in_table_order(spark):
+    script = hive.hive_script("hdfs:///o'brien/sessions", "shop.sessions")
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    statements = [parser.parsePlan(text).nodeName() for text in script.split(";")[:-1]]
+    assert statements == ["CreateNamespace", "CreateTable", "RepairTable"]
+    assert re.findall(r"`(\w+)` [A-Z]", script) == list(SESSION_COLUMNS)
+    assert script.count("TIMESTAMP") == 4 and "STORED AS PARQUET" in script
+
+
 def test_the_catalog_entry_follows_loads_and_can_be_dropped_and_made_again(spark, table, reload):
     table = catalog.register(table, "shop.sessions")
     assert contents(spark.table("shop.sessions")) == BEFORE

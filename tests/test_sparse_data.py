@@ -13,7 +13,9 @@ PLANS = [
     for name, plan in available_plans().items()
     if plan.__module__.endswith(("learning", "estimates"))
 ]
+NEEDING_NEIGHBOURS = ["substitute_product_id", "substitute_similarity", "suggested_category_id"]
 WRITING_PLANS = [
+    "publish_hive_table",
     "wau_by_user",
     "register_session_table",
     "read_week_from_table",
@@ -63,4 +65,6 @@ def test_no_usable_row_gives_no_result(without_events, name):
 
 @pytest.mark.parametrize("name", PLANS)
 def test_a_single_event_gives_no_null(with_one_event, name):
-    assert all(None not in row for row in rows_of(with_one_event[name].result()))
+    result = with_one_event[name].result()
+    nullable = NEEDING_NEIGHBOURS if name == "product_embeddings" else []
+    assert [column for column in result.schema.names if result[column].null_count] == nullable

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from sessionflow import SessionTable, load_events, runtime, sessionize
@@ -78,6 +79,30 @@ def test_a_merge_rewrites_only_the_days_in_which_a_row_changes(spark, stored, la
     assert_equals_one_load(stored, [*STORED, late])
 
 
+def test_batches_of_new_users_write_and_keep_only_their_own_rows(spark, table):
+    def rows_in_files(pattern):
+        return sum(pq.read_metadata(path).num_rows for path in Path(table.path).glob(pattern))
+
+    rows, files = [event(user, "2024-01-01 01:00:00 UTC") for user in range(400)], set()
+    for done in range(100, 401, 100):
+        batch = [message(row["user_id"], row) for row in rows[done - 100 : done]]
+        merge_messages(table, feed_frame(spark, batch))
+        assert files < (files := data_files(table)["2024-01-01"])
+        assert rows_in_files("event_date_kst=*/*.parquet") == done
+        assert rows_in_files("_backup/**/*.parquet") == done - 100
+    assert_equals_one_load(table, rows)
+
+
+def test_rows_that_were_only_added_are_taken_back_even_after_their_files_are_gone(spark, stored):
+    rows, added = rows_of(stored.read()), [event(3, f"2024-01-0{n} 02:00:00 UTC") for n in (3, 5)]
+    messages = [message(number, row) for number, row in enumerate([*added, PRECEDING])]
+    merge_messages(stored, feed_frame(spark, messages), "merged")
+    assert_equals_one_load(stored, [*STORED, *added, PRECEDING])
+    revert(stored, compact(stored).run_id)
+    revert(stored, "merged")
+    assert rows_of(stored.read()) == rows
+
+
 def test_merged_messages_stay_known_after_compaction(spark, stored):
     merge_messages(stored, feed_frame(spark, [message(1, BRIDGING)]))
     compact(stored)
@@ -86,13 +111,14 @@ def test_merged_messages_stay_known_after_compaction(spark, stored):
 
 
 def test_a_merge_that_died_without_rollback_is_redone_from_the_old_days(spark, stored, monkeypatch):
-    messages = feed_frame(spark, [message(1, BRIDGING)])
+    newcomer = event(3, "2024-01-03 02:00:00 UTC")
+    messages = feed_frame(spark, [message(1, BRIDGING), message(2, newcomer)])
     with monkeypatch.context() as broken, pytest.raises(OSError):
         broken.setattr(RunLog, "write", fail)
         broken.setattr(Backup, "restore", fail)
         merge_messages(stored, messages, "late")
     assert merge_messages(stored, messages, "late") == stored.runs.find("late")
-    assert_equals_one_load(stored, [*STORED, BRIDGING])
+    assert_equals_one_load(stored, [*STORED, BRIDGING, newcomer])
 
 
 def test_older_days_are_read_from_a_summary_until_one_of_them_changes(spark, stored):
@@ -148,6 +174,17 @@ def test_compaction_keeps_every_row_and_leaves_compact_days_alone(stored):
     assert compact(stored) is None
 
 
+def test_a_compacted_file_of_many_row_groups_and_read_splits_stays_one_file(spark, table):
+    rows = raw_frame(spark, (event(user, "2024-01-01 01:00:00 UTC") for user in range(5_000)))
+    tiny = {"parquet.block.size": 8192, "spark.sql.files.maxPartitionBytes": 32768}
+    with runtime.settings(spark, tiny):
+        load_events(replace(table, rows_per_file=2_000), rows)
+        compact(table)
+        assert compact(table) is None
+    (file,) = Path(table.folder("2024-01-01")).glob("*.parquet")
+    assert pq.read_metadata(file).num_row_groups > 3 and file.stat().st_size > 3 * 32768
+
+
 def test_a_day_larger_than_the_target_gets_as_many_files_as_it_needs(stored):
     largest = max(day.byte_count for day in day_files(stored).collect())
     compact(stored, target_file_bytes=largest // 2 + 1)
@@ -179,3 +216,14 @@ def test_a_refresh_reaches_back_to_the_week_in_which_a_dropped_session_began(
     assert load_and_refresh(event(2, "2024-01-07 01:00:00")) == [1]
     assert load_and_refresh(event(2, "2024-01-08 01:00:00")) == [1, 8]
     assert data_files(report)["2024-01-22"] == last_week_files
+
+
+def test_a_refresh_after_a_revert_gives_the_earlier_report(spark, stored, tmp_path):
+    report = report_table(spark, str(tmp_path / "report"))
+    refresh_report(report, stored, stored.runs.latest())
+    earlier = rows_of(report.read())
+    wrong = raw_frame(spark, [event(7, f"2024-01-{day} 01:00:00 UTC") for day in ("02", "20")])
+    refresh_report(report, stored, load_events(stored, wrong, "wrong"))
+    assert len(rows_of(report.read())) == 2
+    refresh_report(report, stored, revert(stored, "wrong"))
+    assert rows_of(report.read()) == earlier

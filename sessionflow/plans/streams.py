@@ -13,29 +13,29 @@ from sessionflow.schema import DAY
 from sessionflow.sources.datasets import read_dataset
 from sessionflow.sources.event_csv import stream_event_csv
 from sessionflow.streaming import windows
-from sessionflow.streaming.feed import on_time_events, read_feed, set_aside_messages
-from sessionflow.streaming.ingest import INGESTED_SCHEMA, start_ingest
+from sessionflow.streaming.feed import read_feed
+from sessionflow.streaming.ingest import ingested_events, start_ingest
 from sessionflow.streaming.replay import Replay
 from sessionflow.streaming.sinks import start_append
+from sessionflow.streaming.triage import Triage
 from sessionflow.streaming.upserts import LiveWeeklyReport, ReloadTracker, start_session_table
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick up the CSV exports one by one, and return the day-partitioned event table."""
     replay = Replay.of_csv_archive(read_dataset(spark, data_dir, "event_csv_lines"))
-    work = work_folder(spark, "ingest")
+    table = work_folder(spark, "ingest")
 
     def start() -> list[StreamingQuery]:
-        raw = stream_event_csv(spark, replay.inbox, header=False)
-        return start_ingest(raw, f"{work}/events", f"{work}/quarantine", replay.checkpoint)
+        return [start_ingest(stream_event_csv(spark, replay.inbox), table, replay.checkpoint)]
 
     replay.run(start)
-    return spark.read.schema(INGESTED_SCHEMA).parquet(f"{work}/events")
+    return ingested_events(spark, table)
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session of the feed, appended once. Late and invalid messages go to a side table."""
-    return _append_from_feed(spark, data_dir, windows.closed_sessions, keep_set_aside=True)
+    return _append_from_feed(spark, data_dir, windows.closed_sessions)
 
 
 def stream_sliding_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,30 +75,25 @@ def stream_days_to_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay_feed(
     spark: SparkSession, data_dir: str, start: Callable[[DataFrame, str], Sequence[StreamingQuery]]
-) -> DataFrame:
-    """Play the recorded feed through `start(feed, checkpoint)`, and return the stream it read."""
+) -> None:
+    """Play the recorded feed through the queries of `start(feed, checkpoint)`, in their order."""
     replay = Replay.of_feed(read_dataset(spark, data_dir, "feed_events"))
     replay.run(lambda: start(read_feed(spark, replay.inbox), replay.checkpoint))
-    return read_feed(spark, replay.inbox)
 
 
 def _append_from_feed(
-    spark: SparkSession,
-    data_dir: str,
-    view: Callable[[DataFrame], DataFrame],
-    keep_set_aside: bool = False,
+    spark: SparkSession, data_dir: str, view: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Append a stateful view of the on-time events to a table, and read that table."""
     work = work_folder(spark, view.__name__)
+    triage = Triage(spark, f"{work}/messages")
+    rows = view(triage.on_time_events())
 
     def start(feed: DataFrame, checkpoint: str) -> list[StreamingQuery]:
-        outputs = {"rows": view(on_time_events(feed))}
-        if keep_set_aside:
-            outputs["set_aside"] = set_aside_messages(feed)
         return [
-            start_append(rows, f"{work}/{name}", f"{checkpoint}/{name}")
-            for name, rows in outputs.items()
+            triage.start(feed, f"{checkpoint}/messages"),
+            start_append(rows, f"{work}/rows", f"{checkpoint}/rows"),
         ]
 
-    feed = _replay_feed(spark, data_dir, start)
-    return spark.read.schema(view(on_time_events(feed)).schema.toDDL()).parquet(f"{work}/rows")
+    _replay_feed(spark, data_dir, start)
+    return spark.read.schema(rows.schema.toDDL()).parquet(f"{work}/rows")

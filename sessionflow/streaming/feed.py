@@ -1,4 +1,4 @@
-"""The live feed: a folder in which the collector's messages land as Parquet, in order of receipt.
+"""The live feed: a folder in which the collector's messages land as Parquet.
 
 A message may come again, equal in all columns. A row without a `message_id` is a heartbeat, which
 only tells how far the collector's clock has come.
@@ -10,10 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.functions.times import MICROS, epoch_micros, wall_clock
-from sessionflow.operators.timing import with_event_second
-from sessionflow.schema import EVENT_COLUMNS, FEED_SCHEMA
+from sessionflow.schema import FEED_SCHEMA
 
-MAX_DELAY_SECONDS = 600
 # Later than any time that four year digits can express.
 END_OF_FEED_SECOND = 10**12
 
@@ -35,38 +33,3 @@ def without_heartbeats(feed: DataFrame) -> DataFrame:
 def delay_micros() -> Column:
     """How long after its event a timed message was received."""
     return epoch_micros("received_at") - F.col("event_second") * MICROS
-
-
-def on_time_events(feed: DataFrame, max_delay_seconds: int = MAX_DELAY_SECONDS) -> DataFrame:
-    """Each valid message that came in time, once, timed and with a watermarked `event_instant`.
-
-    The watermark follows the time of receipt, and `event_instant` inherits it: no on-time event can
-    fall behind it. A watermark taken from event times would let one sender with a fast clock push
-    everyone else's events out.
-    """
-    messages = _judged_messages(feed, max_delay_seconds)
-    instant = F.timestamp_seconds("event_second").alias(
-        "event_instant", metadata=messages.schema["receipt"].metadata
-    )
-    on_time = messages.where(F.col("reason").isNull())
-    return on_time.select("message_id", *EVENT_COLUMNS, "event_second", instant)
-
-
-def set_aside_messages(feed: DataFrame, max_delay_seconds: int = MAX_DELAY_SECONDS) -> DataFrame:
-    """The messages that `on_time_events` leaves out, once each, with the `reason`."""
-    messages = without_heartbeats(_judged_messages(feed, max_delay_seconds))
-    return messages.where(F.col("reason").isNotNull()).select(*FEED_SCHEMA.names, "reason")
-
-
-def _judged_messages(feed: DataFrame, max_delay_seconds: int) -> DataFrame:
-    # Copies share their time of receipt, so one that outlives its state is dropped as too old. The
-    # extra second is because Spark also drops rows that lie exactly on the watermark.
-    unique = (
-        feed.withColumn("receipt", F.timestamp_micros(epoch_micros("received_at")))
-        .withWatermark("receipt", f"{max_delay_seconds + 1} seconds")
-        .dropDuplicates(["message_id", "receipt"])
-    )
-    reason = F.when(F.col("event_second").isNull(), "invalid_time").when(
-        delay_micros() > max_delay_seconds * MICROS, "late"
-    )
-    return with_event_second(unique).withColumn("reason", reason)

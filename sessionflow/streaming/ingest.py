@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, TimestampNTZType
+from pyspark.sql.types import BooleanType, StringType, TimestampNTZType
 
-from sessionflow.operators.timing import localize, untimed
+from sessionflow.operators.timing import localize
 from sessionflow.rule import DEFAULT_RULE, SessionRule
 from sessionflow.schema import DAY, EVENT_SCHEMA, struct_of
 from sessionflow.streaming.sinks import start_append
@@ -17,18 +18,25 @@ INGESTED_SCHEMA = struct_of(
 
 
 def start_ingest(
-    raw: DataFrame,
-    table_path: str,
-    quarantine_path: str,
-    checkpoint: str,
-    rule: SessionRule = DEFAULT_RULE,
-) -> list[StreamingQuery]:
+    raw: DataFrame, path: str, checkpoint: str, rule: SessionRule = DEFAULT_RULE
+) -> StreamingQuery:
     """Send each raw row, exactly once, to its local day or, without a valid time, to quarantine.
 
-    There is no state and no shuffle, so events of old days are appended however late they come.
+    Both are written by one query, under `quarantined=false` and `quarantined=true`, so each file is
+    read once. There is no state, so events of old days are appended however late they come. A
+    batch's rows are gathered by day, and a large day is split again, to keep the files few.
     """
-    events = localize(raw, rule).dropna(subset=[DAY]).select(INGESTED_SCHEMA.names)
-    return [
-        start_append(events, table_path, f"{checkpoint}/events", partition_by=DAY),
-        start_append(untimed(raw), quarantine_path, f"{checkpoint}/quarantine"),
-    ]
+    rows = localize(raw, rule).select(*INGESTED_SCHEMA.names, F.isnull(DAY).alias("quarantined"))
+    return start_append(rows.hint("rebalance", DAY), path, checkpoint, ["quarantined", DAY])
+
+
+def ingested_events(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, path).where(~F.col("quarantined")).select(INGESTED_SCHEMA.names)
+
+
+def quarantined_rows(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, path).where("quarantined").select(EVENT_SCHEMA.names)
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(struct_of(INGESTED_SCHEMA, quarantined=BooleanType())).parquet(path)

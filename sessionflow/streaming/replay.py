@@ -15,9 +15,6 @@ from sessionflow.sources.files import FileSystem
 from sessionflow.streaming.feed import close_feed
 
 DELIVERIES = 3
-PLAIN_CHECKPOINT_FILES = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
 
 
 class Replay:
@@ -49,12 +46,17 @@ class Replay:
         unpack_archive(archive, replay._waiting)
         return replay
 
-    def run(self, start: Callable[[], Sequence[StreamingQuery]]) -> None:
+    def run(
+        self, start: Callable[[], Sequence[StreamingQuery]], state_partitions: int | None = None
+    ) -> None:
         """Make each delivery a batch of the queries that `start` sets to watch the inbox.
 
         They are stopped halfway and started again, so every replay also shows that the job resumes
-        from its checkpoint.
+        from its checkpoint. Spark never merges the partitions of a stream's state, so by default
+        there is one for each core of the cluster.
         """
+        cores = self.spark.sparkContext.defaultParallelism
+        width = {"spark.sql.shuffle.partitions": state_partitions or cores}
         files = FileSystem(self.spark, self.inbox)
         files.make_folder(self.inbox)
         names = [name for name in files.names(self._waiting) if not name.startswith(("_", "."))]
@@ -62,7 +64,7 @@ class Replay:
         for stretch in (names[:halfway], names[halfway:]):
             # A batch without data only flushes state, which a further delivery would do as well.
             flush = {"spark.sql.streaming.noDataMicroBatches.enabled": stretch[-1:] == names[-1:]}
-            with settings(self.spark, flush | _single_machine_settings(self.spark)):
+            with settings(self.spark, flush | width):
                 queries = start()
             try:
                 for name in stretch:
@@ -72,19 +74,3 @@ class Replay:
             finally:
                 for query in queries:
                     query.stop()
-
-
-def _single_machine_settings(spark: SparkSession) -> dict[str, object]:
-    """Keep checkpoint files few on a local disk, where Hadoop starts processes to create each one.
-
-    Spark never merges state partitions, and the local file system has checksums of its own.
-    """
-    context = spark.sparkContext
-    if not context.master.startswith("local"):
-        return {}
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return {
-        "spark.sql.shuffle.partitions": min(configured, context.defaultParallelism),
-        "spark.sql.streaming.checkpoint.fileChecksum.enabled": False,
-        "spark.sql.streaming.checkpointFileManagerClass": PLAIN_CHECKPOINT_FILES,
-    }

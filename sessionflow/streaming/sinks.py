@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,21 +14,25 @@ LOCAL_SESSION_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local
 
 
 def start_append(
-    rows: DataFrame, path: str, checkpoint: str, partition_by: str | None = None
+    rows: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
     """Append to Snappy Parquet. The sink's own log hides the files of a batch that was repeated."""
     with settings(rows.sparkSession, {LOCAL_SESSION_MERGE: "true"}):
         return rows.writeStream.start(
             path,
             format="parquet",
-            partitionBy=partition_by,
+            partitionBy=list(partition_by),
             checkpointLocation=checkpoint,
             compression="snappy",
         )
 
 
 def start_upsert(
-    rows: DataFrame, upsert: Callable[[DataFrame, int], object], checkpoint: str
+    rows: DataFrame,
+    upsert: Callable[[DataFrame, int], object],
+    checkpoint: str,
+    every_seconds: int = 0,
 ) -> StreamingQuery:
     """Call `upsert` with each batch and its number. After a failure it gets that batch again."""
-    return rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).start()
+    writer = rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    return writer.trigger(processingTime=f"{every_seconds} seconds").start()

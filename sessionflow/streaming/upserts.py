@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType
@@ -22,22 +22,27 @@ from sessionflow.functions.times import (
     local_date,
     local_week,
 )
+from sessionflow.operators.joins import null_safe_join
 from sessionflow.operators.slots import SLOT_KEY, activity_slots, number_sessions
 from sessionflow.operators.timing import timed
 from sessionflow.reports.weekly import WEEK, weekly_activity_of_slots
 from sessionflow.rule import DEFAULT_RULE, SessionRule
+from sessionflow.runtime import Scratch
 from sessionflow.schema import DAY, FEED_SCHEMA, struct_of
 from sessionflow.sources.partitioned import PartitionedTable
 from sessionflow.streaming.feed import delay_micros, without_heartbeats
 from sessionflow.streaming.sinks import start_upsert
 from sessionflow.table.incremental import merge_messages
 from sessionflow.table.session_table import SessionTable, touched_days
-from sessionflow.table.weekly_report import report_table
+from sessionflow.table.weekly_report import REPORT_SCHEMA, report_table
 
 SLOT_SCHEMA = struct_of(
     **dict.fromkeys((*SLOT_KEY, "first_second", "last_second", "event_count"), LongType()),
+    batch=LongType(),
     week_start_kst=DateType(),
 )
+CHANGE_SCHEMA = struct_of(struct_of(batch=LongType()), REPORT_SCHEMA)
+_COUNTS = REPORT_SCHEMA.names[:-1]
 LATE_EVENT_SCHEMA = struct_of(FEED_SCHEMA, delay_seconds=LongType(), event_date_kst=StringType())
 LATE_DAY_SCHEMA = struct_of(
     **dict.fromkeys(("late_events", "late_users", "max_delay_seconds"), LongType()),
@@ -45,58 +50,73 @@ LATE_DAY_SCHEMA = struct_of(
 )
 
 
-def start_session_table(feed: DataFrame, table: SessionTable, checkpoint: str) -> StreamingQuery:
-    """Merge each batch into the session table as the run `feed_<batch number>`."""
+def start_session_table(
+    feed: DataFrame, table: SessionTable, checkpoint: str, every_seconds: int = 0
+) -> StreamingQuery:
+    """Merge each batch into the session table as the run `feed_<batch number>`.
+
+    A batch appends its rows, but rewrites each day in which it corrects a stored one. Where late
+    events are common, `every_seconds` bounds how often that happens.
+    """
 
     def merge(batch: DataFrame, number: int) -> None:
         merge_messages(table, batch, f"feed_{number}")
 
-    return start_upsert(without_heartbeats(feed), merge, checkpoint)
+    return start_upsert(without_heartbeats(feed), merge, checkpoint, every_seconds)
 
 
 class LiveWeeklyReport:
-    """Weekly users and sessions, kept current from the activity slots of all events so far.
+    """Weekly users and sessions, kept current as the sum of what each batch has changed.
 
-    A slot's first and last second are the same however often an event is seen, so neither repeated
-    messages nor repeated batches need to be tracked.
+    A batch can only change the counts of its own users. They are counted with and without it,
+    from the activity slots of the earlier batches. A slot's first and last second are the same
+    however often an event is seen, so repeated messages change nothing, and a repeated batch
+    only stores the same rows again.
     """
 
     def __init__(self, spark: SparkSession, path: str, rule: SessionRule = DEFAULT_RULE) -> None:
-        self.rule = rule
+        self.spark, self.rule = spark, rule
         self.report = report_table(spark, f"{path}/report")
         self._slots = PartitionedTable(spark, f"{path}/slots", SLOT_SCHEMA)
+        self._changes = PartitionedTable(spark, f"{path}/changes", CHANGE_SCHEMA)
 
     def start(self, feed: DataFrame, checkpoint: str) -> StreamingQuery:
-        return start_upsert(feed, lambda batch, _: self.add(batch), checkpoint)
+        return start_upsert(feed, self.add, checkpoint)
 
-    def add(self, messages: DataFrame) -> None:
-        """Store a batch's slots, and recount the weeks that its sessions can reach into."""
+    def add(self, messages: DataFrame, number: int) -> None:
+        """Store a batch's slots, and update the weeks that its sessions can reach into."""
         rule = self.rule
         last_reached = local_week(F.col("last_second") + rule.gap_seconds, rule.zone)
         reach = F.sequence(WEEK, last_reached, F.expr("INTERVAL 7 DAYS"))
-        slots = activity_slots(timed(messages), rule).withColumn(
-            WEEK, local_week("first_second", rule.zone)
-        )
-        seen = Observation()
-        weeks_reached = F.array_distinct(F.flatten(F.collect_set(reach))).alias("weeks")
-        self._slots.append(self._slots.clustered(slots).observe(seen, weeks_reached))
-        weeks = seen.get.get("weeks")
-        if not weeks:
-            return
-
-        look_back = range(math.ceil(rule.gap_seconds / WEEK_SECONDS) + 1)
-        merged = (
-            self._slots.read(week - timedelta(weeks=n) for week in weeks for n in look_back)
-            .where(F.arrays_overlap(reach, F.lit(weeks)))
-            .groupBy(*SLOT_KEY)
-            .agg(
+        placed = {"batch": F.lit(number).cast("long"), WEEK: local_week("first_second", rule.zone)}
+        with Scratch(self.spark, "live-weekly") as scratch:
+            new, seen = scratch.save_measured(
+                activity_slots(timed(messages), rule).withColumns(placed),
+                weeks=F.array_distinct(F.flatten(F.collect_set(reach))),
+            )
+            if not (weeks := seen.get("weeks")):
+                return
+            look_back = range(math.ceil(rule.gap_seconds / WEEK_SECONDS) + 1)
+            nearby = self._slots.read(w - timedelta(weeks=n) for w in weeks for n in look_back)
+            nearby = nearby.where((F.col("batch") < number) & F.arrays_overlap(reach, F.lit(weeks)))
+            old = null_safe_join(nearby, new.select("user_id"), ["user_id"], "left_semi")
+            changes = self._difference(old, new).where(F.col(WEEK).isin(weeks))
+            self._changes.append(changes.withColumn("batch", placed["batch"]))
+            self._slots.append(self._slots.clustered(new))
+        totals = self._changes.read(weeks).distinct().groupBy(WEEK).agg(*sums(*_COUNTS))
+        self.report.replace_partitions(totals)
+
+    def _difference(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        def counts(slots: DataFrame) -> DataFrame:
+            merged = slots.groupBy(*SLOT_KEY).agg(
                 F.min("first_second").alias("first_second"),
                 F.max("last_second").alias("last_second"),
                 *sums("event_count"),
             )
-        )
-        counts = weekly_activity_of_slots(number_sessions(merged, rule), rule)
-        self.report.replace_partitions(counts.where(F.col(WEEK).isin(weeks)))
+            return weekly_activity_of_slots(number_sessions(merged, self.rule), self.rule)
+
+        taken_back = counts(old).withColumns({name: -F.col(name) for name in _COUNTS})
+        return counts(old.unionByName(new)).union(taken_back).groupBy(WEEK).agg(*sums(*_COUNTS))
 
 
 class ReloadTracker:

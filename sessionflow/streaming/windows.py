@@ -1,4 +1,4 @@
-"""Stateful views of `feed.on_time_events`. Each row is emitted once, when it is final."""
+"""Stateful views of `Triage.on_time_events`. Each row is emitted once, when it is final."""
 
 from __future__ import annotations
 
@@ -55,11 +55,15 @@ def sliding_activity(
 
 
 def cart_timeouts(
-    events: DataFrame, rule: SessionRule = DEFAULT_RULE, timeout_seconds: int = 1800
+    events: DataFrame,
+    rule: SessionRule = DEFAULT_RULE,
+    timeout_seconds: int = 1800,
+    salts: int = CART_SALTS,
 ) -> DataFrame:
     """The cart messages that no purchase by the same user of the same product follows in time.
 
-    Streams have no adaptive skew handling, so carts are salted and purchases go to every salt.
+    Purchases are reduced to one per second, so the timeout and not the traffic bounds a cart's
+    matches. Streams have no adaptive skew handling: carts are salted, purchases go to every salt.
     """
     known = events.dropna(subset=["user_id", "product_id"])
     carts = known.where(has_type("cart")).select(
@@ -67,13 +71,14 @@ def cart_timeouts(
         "user_id",
         "product_id",
         "event_instant",
-        F.pmod(F.hash("message_id"), CART_SALTS).alias("salt"),
+        F.pmod(F.hash("message_id"), salts).alias("salt"),
     )
-    purchases = known.where(has_type("purchase")).select(
+    bought = known.where(has_type("purchase")).select("user_id", "product_id", "event_instant")
+    purchases = bought.dropDuplicates().select(
         F.col("user_id").alias("buyer_id"),
         F.col("product_id").alias("bought_id"),
         F.col("event_instant").alias("bought_at"),
-        F.explode(F.sequence(F.lit(0), F.lit(CART_SALTS - 1))).alias("bought_salt"),
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("bought_salt"),
     )
     clears = F.expr(
         f"""user_id = buyer_id AND product_id = bought_id AND salt = bought_salt

@@ -7,22 +7,34 @@ import pytest
 
 from sessionflow import runtime
 from sessionflow.schema import FEED_SCHEMA
-from sessionflow.streaming import windows
-from sessionflow.streaming.feed import close_feed, on_time_events, read_feed, set_aside_messages
+from sessionflow.sources.event_csv import stream_event_csv
+from sessionflow.streaming import upserts, windows
+from sessionflow.streaming.feed import close_feed, read_feed
+from sessionflow.streaming.ingest import ingested_events, quarantined_rows, start_ingest
 from sessionflow.streaming.sinks import start_append
+from sessionflow.streaming.triage import Triage
 from sessionflow.streaming.upserts import LiveWeeklyReport, ReloadTracker
 from tests.support import arrow_table, at, event, feed_frame, message, rows_of
 
 NOON = "2024-01-03 03:00:00"
 
 
+def finish(query):
+    try:
+        query.processAllAvailable()
+        return query.recentProgress
+    finally:
+        query.stop()
+
+
 class Stream:
     """A query over an inbox that is started anew, from its checkpoint, for every delivery."""
 
     def __init__(self, spark, folder, view):
         self.spark, self.folder, self.inbox = spark, folder, folder / "inbox"
         self.inbox.mkdir()
-        self.rows = view(read_feed(spark, str(self.inbox)))
+        self.triage = Triage(spark, str(folder / "messages"))
+        self.rows, self.progress = view(self.triage.on_time_events()), []
 
     def deliver(self, *messages):
         if messages:
@@ -30,11 +42,9 @@ class Stream:
             pq.write_table(arrow_table(messages, FEED_SCHEMA), self.inbox / name)
         output = str(self.folder / "output")
         with runtime.settings(self.spark, {"spark.sql.shuffle.partitions": 2}):
-            query = start_append(self.rows, output, str(self.folder / "checkpoint"))
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
+            feed = read_feed(self.spark, str(self.inbox))
+            finish(self.triage.start(feed, str(self.folder / "judging")))
+            self.progress += finish(start_append(self.rows, output, str(self.folder / "state")))
         return self.spark.read.parquet(output)
 
     def close(self):
@@ -50,7 +60,7 @@ def test_a_session_is_emitted_once_nothing_on_time_can_extend_it(spark, tmp_path
     def sessions(rows):
         return rows_of(rows.select("user_id", "event_count"))
 
-    stream = Stream(spark, tmp_path, lambda feed: windows.closed_sessions(on_time_events(feed)))
+    stream = Stream(spark, tmp_path, windows.closed_sessions)
     first = message(1, event(1, at(NOON)))
     fast_clock = message(2, event(2, at(NOON, 86_400)), delay_seconds=-86_000)
     assert sessions(stream.deliver(first, fast_clock, heartbeat(899))) == []
@@ -66,9 +76,50 @@ def test_late_and_invalid_messages_are_set_aside_once(spark, tmp_path):
     on_time = message(1, event(1, at(NOON)), delay_seconds=600)
     late = message(2, event(1, at(NOON)), delay_seconds=600.000001)
     invalid = {**on_time, "message_id": 3, "event_time": "noon"}
-    stream = Stream(spark, tmp_path, set_aside_messages)
-    aside = stream.deliver(on_time, late, late, invalid, heartbeat(700))
-    assert rows_of(aside.select("message_id", "reason")) == [(2, "late"), (3, "invalid_time")]
+    triage = Triage(spark, str(tmp_path))
+    for number in (0, 0, 1):
+        triage.add(feed_frame(spark, [on_time, late, late, invalid, heartbeat(700)]), number)
+    aside = triage.set_aside().select("message_id", "reason")
+    assert rows_of(aside) == [(2, "late"), (3, "invalid_time")]
+
+
+def test_each_message_of_a_file_that_lands_out_of_order_is_in_one_output(spark, tmp_path):
+    seconds = {1: 0, 2: 5000, 3: 10, 4: 4400, 5: 4401}
+    first, newer, *slow = (message(n, event(n, at(NOON, second))) for n, second in seconds.items())
+    stream = Stream(spark, tmp_path, windows.closed_sessions)
+    stream.deliver(first, newer)
+    stream.deliver(first, *slow)
+    assert rows_of(stream.close().select("user_id", "event_count")) == [(1, 1), (2, 1), (5, 1)]
+    aside = stream.triage.set_aside().select("message_id", "reason")
+    assert rows_of(aside) == [(3, "overtaken"), (4, "overtaken")]
+
+
+@pytest.mark.parametrize("flood", [500, 1000])
+def test_a_flood_of_purchases_enters_the_join_as_one_row_per_second(spark, tmp_path, flood):
+    rows = [
+        event(1, at(NOON, n % 5), kind, product_id=1)
+        for kind in ("cart", "purchase")
+        for n in range(flood)
+    ]
+    unbought = message(-1, event(1, at(NOON, 5), "cart", product_id=1))
+    stream = Stream(spark, tmp_path, windows.cart_timeouts)
+    alerts = stream.deliver(*(message(*row) for row in enumerate(rows)), unbought, heartbeat(9000))
+    assert rows_of(alerts.select("message_id")) == [(-1,)]
+    (join,) = (s for s in stream.progress[0].stateOperators if "Join" in s.operatorName)
+    assert join.numRowsUpdated == flood + 1 + 5 * windows.CART_SALTS
+
+
+def test_ingest_reads_a_batch_once_and_writes_one_file_per_day(spark, tmp_path):
+    inbox, table = tmp_path / "inbox", str(tmp_path / "table")
+    inbox.mkdir()
+    lines = ["header", "2024-01-01 00:00:00", "2024-01-02 00:00:00", "soon"]
+    for number in range(6):
+        (inbox / f"{number}.csv").write_text("\n".join(lines))
+    progress = finish(start_ingest(stream_event_csv(spark, str(inbox)), table, f"{table}-state"))
+    assert sum(batch.numInputRows for batch in progress) == 18
+    assert ingested_events(spark, table).count() == 12
+    assert quarantined_rows(spark, table).count() == 6
+    assert len(list(tmp_path.glob("table/*/*/*.parquet"))) == 3
 
 
 def test_a_cart_alert_waits_for_the_last_purchase_that_could_clear_it(spark, tmp_path):
@@ -76,7 +127,7 @@ def test_a_cart_alert_waits_for_the_last_purchase_that_could_clear_it(spark, tmp
         row = event(1, at(NOON, second), event_type, product_id=product)
         return message(message_id, row, delay)
 
-    stream = Stream(spark, tmp_path, lambda feed: windows.cart_timeouts(on_time_events(feed)))
+    stream = Stream(spark, tmp_path, windows.cart_timeouts)
     stream.deliver(act(10, "purchase", 1, 0))
     carts = [act(product, "cart", product, 0, delay=500) for product in (1, 2, 3)]
     assert stream.deliver(*carts, heartbeat(2400)).count() == 0
@@ -88,15 +139,30 @@ def test_a_cart_alert_waits_for_the_last_purchase_that_could_clear_it(spark, tmp
 def test_a_late_sunday_event_takes_a_session_from_the_next_week(spark, tmp_path):
     live = LiveWeeklyReport(spark, str(tmp_path))
 
-    def add(*offsets):
+    def add(number, *offsets):
         rows = (message(offset, event(1, at("2024-01-07 15:00:00", offset))) for offset in offsets)
-        live.add(feed_frame(spark, rows))
+        live.add(feed_frame(spark, rows), number)
         return {week: (users, sessions) for users, sessions, week in rows_of(live.report.read())}
 
-    assert add() == {}
-    assert add(100, 600) == {date(2024, 1, 8): (1, 2)}
-    assert add(350) == add(350) == {date(2024, 1, 8): (1, 1)}
-    assert add(-199) == add(700) == {date(2024, 1, 1): (1, 1), date(2024, 1, 8): (1, 0)}
+    assert add(0) == {}
+    assert add(1, 100, 600) == {date(2024, 1, 8): (1, 2)}
+    assert add(2, 350) == add(2, 350) == add(3, 350) == {date(2024, 1, 8): (1, 1)}
+    assert add(4, -199) == add(5, 700) == {date(2024, 1, 1): (1, 1), date(2024, 1, 8): (1, 0)}
+
+
+def test_a_batch_recounts_only_its_own_users(spark, tmp_path, monkeypatch):
+    live = LiveWeeklyReport(spark, str(tmp_path))
+    users, number_sessions = set(), upserts.number_sessions
+
+    def listing(slots, rule):
+        users.update(row.user_id for row in slots.collect())
+        return number_sessions(slots, rule)
+
+    live.add(feed_frame(spark, (message(n, event(n or None, at(NOON))) for n in range(50))), 0)
+    monkeypatch.setattr(upserts, "number_sessions", listing)
+    live.add(feed_frame(spark, (message(n, event(n or None, at(NOON, 9))) for n in (0, 7, 99))), 1)
+    assert users == {None, 7, 99}
+    assert rows_of(live.report.read()) == [(50, 51, date(2024, 1, 1))]
 
 
 @pytest.mark.parametrize("repeats", [1, 2])

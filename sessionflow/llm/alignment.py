@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from sessionflow.llm.corpus import portions
+from sessionflow.llm.batches import portions
 from sessionflow.llm.ragged import spans
 
 Sequences = tuple[np.ndarray, np.ndarray]

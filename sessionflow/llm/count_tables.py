@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sessionflow.llm.corpus import Blocks, Columns, deal
+from sessionflow.llm.batches import Blocks, Columns, deal
 from sessionflow.llm.ragged import pack_numbers, reduce_lists, run_offsets, unpack_numbers
 
 
@@ -115,7 +115,7 @@ def map_counted_blocks(
     compute: Callable[[pa.Table, np.ndarray], Columns],
     schema: str,
 ) -> DataFrame:
-    """Call `compute` with each block and the counts of its distinct keys, in ascending key order."""
+    """Call `compute` with each block and the counts of its distinct keys, in their order."""
 
     def with_counts(block: pa.Table, found: pa.Table) -> pa.Table:
         return pa.table(compute(block, unpack_numbers(found.sort_by("partition")["counts"])[1]))

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.llm.alignment import Scoring, align
-from sessionflow.llm.corpus import MIB, Columns, map_texts, row_key, texts_of, without
+from sessionflow.llm.batches import Columns, map_texts
+from sessionflow.llm.corpus import MIB, row_key, texts_of, without
 from sessionflow.llm.ragged import from_lists, offsets_of, spans, to_lists
 from sessionflow.llm.words import ngram_hashes, plain_words
 from sessionflow.operators.joins import skew_join
@@ -132,7 +133,8 @@ def _rare_seeds(
     texts: DataFrame, items: DataFrame, sieve_bits: int, rule: ContaminationRule
 ) -> DataFrame:
     """The rare n-grams of each item: `seed`, `item_key`, `item_words` and `item_place`."""
-    grams = items.select("item_key", "item_words", F.posexplode("grams").alias("item_place", "seed"))
+    placed = F.posexplode("grams").alias("item_place", "seed")
+    grams = items.select("item_key", "item_words", placed)
     sieve = _sieve(grams, sieve_bits)
 
     def count(batch: pa.RecordBatch) -> Columns:
@@ -219,7 +221,8 @@ def _candidates(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> Data
 
 def _aligned(candidates: DataFrame, scoring: Scoring) -> DataFrame:
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        scores, starts, ends = align(from_lists(batch["item"]), from_lists(batch["window"]), scoring)
+        items, windows = from_lists(batch["item"]), from_lists(batch["window"])
+        scores, starts, ends = align(items, windows, scoring)
         before = batch["start"].to_numpy()
         kept = {name: batch[name] for name in ("row_key", "doc_id", "item_id", "item_words")}
         found = {"score": scores, "start_word": before + starts, "end_word": before + ends}

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.graph.components import connected_components
-from sessionflow.llm.corpus import Columns, row_key, unused_name
+from sessionflow.llm.batches import Columns
+from sessionflow.llm.corpus import row_key, unused_name
 from sessionflow.llm.shingles import JaccardRule, shingle_sets
 from sessionflow.llm.token_groups import Group, form_groups, linked_members, paired_groups
 from sessionflow.operators.joins import skew_join
@@ -119,7 +120,8 @@ def _components(members: DataFrame, rule: JaccardRule, scratch: Scratch) -> Data
     if unsettled.isEmpty():
         return known
     groups = form_groups(members.drop("label").join(unsettled, "node"), rule, scratch)
-    more = scratch.save(_open(groups, _pairs_across_labels(groups, scratch), spanning_links, schema))
+    remaining = _pairs_across_labels(groups, scratch)
+    more = scratch.save(_open(groups, remaining, spanning_links, schema))
     return known if more.isEmpty() else connected_components(known.union(more))
 
 
@@ -134,7 +136,9 @@ def _shared_probes(groups: DataFrame, *columns: str) -> DataFrame:
 
 def _unsettled_nodes(groups: DataFrame, matrix: DataFrame, known: DataFrame) -> DataFrame:
     nodes = _relabel(groups.select("group_id", F.explode("nodes").alias("node")), known)
-    ranges = nodes.groupBy("group_id").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    ranges = nodes.groupBy("group_id").agg(
+        F.min("label").alias("low"), F.max("label").alias("high")
+    )
     crowded = matrix.where(F.col("n_groups") > 2).select("token", "group_id")
     mixed = (
         crowded.join(ranges, "group_id")

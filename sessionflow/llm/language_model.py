@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.llm.corpus import MIB, Blocks, Columns
+from sessionflow.llm.batches import Blocks, Columns
+from sessionflow.llm.corpus import MIB
 from sessionflow.llm.count_tables import (
     KeySpace,
     count_table,

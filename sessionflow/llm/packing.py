@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.llm.corpus import MIB, Blocks
+from sessionflow.llm.batches import Blocks
+from sessionflow.llm.corpus import MIB
 from sessionflow.llm.ragged import offsets_of, owners, spans, to_binary
 from sessionflow.llm.tokenizing import load_tokenizer, ship_tokenizer
 

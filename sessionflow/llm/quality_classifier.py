@@ -7,11 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionflow.llm.batches import Columns, map_texts
 from sessionflow.llm.boosting import Boosting, Forest, fit_forest
-from sessionflow.llm.corpus import Columns, map_texts, texts_of
+from sessionflow.llm.corpus import texts_of
 from sessionflow.llm.labels import usable_labels
 from sessionflow.llm.text_features import text_features
-from sessionflow.runtime import materialize
+from sessionflow.runtime import materialize, ship_package
 
 FEATURES = list(text_features(pa.array([""])))
 MAX_TRAINING_ROWS = 200_000
@@ -63,6 +64,7 @@ def apply_forest(features: DataFrame, forest: Forest) -> DataFrame:
         scores = forest.probabilities(_matrix(batch))
         return pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
+    ship_package(features.sparkSession)
     return features.mapInArrow(lambda batches: map(score, batches), "doc_id long, score double")
 
 

@@ -24,7 +24,7 @@ class Measure:
     """The ratio of a count to the number of words, and how far it may lie from its group's median.
 
     That margin is `reach` times the distance from the median to the `tail` quantile, which must
-    lie below the junk. It is `min_margin` at least, for groups in which nearly all values are equal.
+    lie below the junk. It is `min_margin` at least, for groups whose values are nearly all equal.
     """
 
     count: str
@@ -40,7 +40,7 @@ class Measure:
 
 @dataclass(frozen=True)
 class QualityRules:
-    """`groups` are nested. One with under `min_group_rows` takes the limits of the one around it."""
+    """`groups` are nested. One under `min_group_rows` takes the limits of the one around it."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -103,7 +103,7 @@ def measure_sketches(counts: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def adaptive_limits(sketches: DataFrame, rules: QualityRules) -> DataFrame:
-    """`low` and `high` for each `group` and `measure`, from its narrowest scope with enough rows."""
+    """`low` and `high` for each `group` and `measure`, from its narrowest scope that is large."""
     depths = range(len(rules.groups) + 1)
     scope = F.explode(F.array(*(F.slice("group", 1, depth) for depth in depths)))
     keys = ["scope", "measure"]

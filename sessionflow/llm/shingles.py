@@ -10,7 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from sessionflow.llm.corpus import MIB, Blocks, Columns
+from sessionflow.llm.batches import Blocks, Columns
+from sessionflow.llm.corpus import MIB
 from sessionflow.llm.count_tables import (
     KeySpace,
     count_table,
@@ -18,7 +19,14 @@ from sessionflow.llm.count_tables import (
     join_counts,
     map_counted_blocks,
 )
-from sessionflow.llm.ragged import offsets_of, owners, reduce_lists, run_offsets, to_binary, to_lists
+from sessionflow.llm.ragged import (
+    offsets_of,
+    owners,
+    reduce_lists,
+    run_offsets,
+    to_binary,
+    to_lists,
+)
 from sessionflow.llm.words import mix, ngram_hashes, spaced_words
 
 

@@ -6,7 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.llm.corpus import Columns, map_texts, texts_of
+from sessionflow.llm.batches import Columns, map_texts
+from sessionflow.llm.corpus import texts_of
 from sessionflow.llm.tokenizing import CHUNK_CHARS, load_tokenizer, ship_tokenizer
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sessionflow.llm.corpus import BATCH_BYTES
+from sessionflow.llm.batches import BATCH_BYTES
 from sessionflow.llm.ragged import from_lists
 from sessionflow.llm.shingles import JaccardRule
 from sessionflow.runtime import Scratch

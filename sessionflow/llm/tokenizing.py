@@ -22,7 +22,7 @@ import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from sessionflow.llm.corpus import portions, text_portions
+from sessionflow.llm.batches import portions, text_portions
 from sessionflow.llm.ragged import from_binary, from_lists, offsets_of, to_binary, to_lists
 
 CHUNK_CHARS = 8192
@@ -71,7 +71,8 @@ class Tokenizer:
             cut = [list(self.chunks(text, chunk_chars)) for text in texts[rows].to_pylist()]
             owners = np.repeat(np.arange(rows.start, rows.stop), [len(chunks) for chunks in cut])
             chunks = list(chain.from_iterable(cut))
-            for batch in portions(np.array([len(chunk.encode()) for chunk in chunks]), ENCODE_BYTES):
+            sizes = np.array([len(chunk.encode()) for chunk in chunks])
+            for batch in portions(sizes, ENCODE_BYTES):
                 yield owners[batch], self.encode_batch(chunks[batch])
 
 

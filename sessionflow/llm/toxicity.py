@@ -9,9 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sessionflow.llm.corpus import MIB, clean_text, spread, text_portions, texts_of
+from sessionflow.llm.batches import text_portions
+from sessionflow.llm.corpus import MIB, clean_text, spread, texts_of
 from sessionflow.llm.labels import usable_labels
 from sessionflow.llm.toxicity_model import Network, ToxicityModel, fit_toxicity
+from sessionflow.runtime import ship_package
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
+    ship_package(spark)
     # The training sample bounds the size of the model.
     shipped = spark.sparkContext.broadcast(model)
 

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sessionflow.llm import warc_format
-from sessionflow.llm.corpus import BATCH_BYTES
+from sessionflow.llm.batches import BATCH_BYTES
 from sessionflow.operators.joins import skew_join
-from sessionflow.runtime import materialize
+from sessionflow.runtime import materialize, ship_package
 
 _TEXT_FIELDS = {
     "record_id": "warc-record-id",
@@ -82,6 +82,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
+    ship_package(spark)
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(parse, from_arrow_schema(_RECORD))
 
@@ -104,7 +105,8 @@ def reassemble(segments: DataFrame) -> DataFrame:
         .withColumn(
             "parts", F.filter("all_parts", lambda p, i: ~p.eqNullSafe(F.get("all_parts", i - 1)))
         )
-        .select("record_id", "head.*", problem.alias("problem"), F.col("parts.block").alias("blocks"))
+        .withColumn("blocks", F.col("parts.block"))
+        .select("record_id", "head.*", problem.alias("problem"), "blocks")
     )
 
 
@@ -128,7 +130,8 @@ def resolve_revisits(pages: DataFrame) -> DataFrame:
             "problem": F.coalesce("problem", F.when(F.isnull("original"), "missing_original")),
         }
     )
-    return listed.where(~is_revisit).unionByName(revisits.drop("original"), allowMissingColumns=True)
+    others = listed.where(~is_revisit)
+    return others.unionByName(revisits.drop("original"), allowMissingColumns=True)
 
 
 def _rows(file: str, content: bytes) -> Iterator[dict]:

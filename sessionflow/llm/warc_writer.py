@@ -18,6 +18,7 @@ from sessionflow.llm import warc_format
 from sessionflow.llm.corpus import MIB
 from sessionflow.operators.copies import count_copies, expand_copies
 from sessionflow.operators.joins import skew_join
+from sessionflow.runtime import ship_package
 from sessionflow.sources.files import FileSystem
 
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -50,6 +51,7 @@ def write_archives(pages: DataFrame, folder: str, layout: ArchiveLayout = Archiv
     that very row. A null id is the smallest, a null url is written as about:blank, and no rows
     give no records. Each record is a gzip member of its own, so that readers can seek to it.
     """
+    ship_package(pages.sparkSession)
     run, date = uuid.uuid4(), f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,6 +142,9 @@ def _new_id() -> str:
 
 
 def _open_member(record: bytes) -> bytes:
-    """A gzip member but for its final zero, the high byte of its length. A huge one gets another."""
+    """A gzip member without its last byte, the high byte of its length.
+
+    That is zero below 16 MiB. A longer record is followed by an empty member, for which it is.
+    """
     member = gzip.compress(record, compresslevel=4, mtime=0)
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]

@@ -6,7 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sessionflow.llm import ragged
-from sessionflow.llm.corpus import Blocks, portions, texts_of
+from sessionflow.llm.batches import Blocks, portions
+from sessionflow.llm.corpus import texts_of
 from sessionflow.llm.words import ngram_hashes, plain_words, spaced_words
 from tests.llm.support import WORD, plain
 

@@ -6,6 +6,7 @@ import corpus_pipeline
 from sessionflow.runtime import materialize
 from tests.llm.support import bag, corpus, edited, numbered, prose
 from tests.llm.test_packing import expected_pieces, sequences_of
+from tests.llm.test_quality_rules import GROUPS
 from tests.llm.test_toxicity import INSULTS, insulting
 from tests.support import frame
 
@@ -24,7 +25,7 @@ def write_folder(spark, folder, rows):
     labels = [(doc_id, 0) for doc_id, _ in CLEAN[:150]]
     labels += [(doc_id, 1) for doc_id, _ in PLANTED["toxicity"][:60]]
     tables = {
-        "documents": corpus(spark, [(*r, "en", None) for r in rows], ", lang string, source string"),
+        "documents": corpus(spark, [(*row, "en", None) for row in rows], GROUPS),
         "labels": frame(spark, labels, "doc_id bigint, toxic int"),
         "benchmark": frame(spark, numbered([ITEM, None]), "item_id bigint, text string"),
     }

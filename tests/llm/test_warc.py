@@ -1,4 +1,4 @@
-"""Archives written and read back. All pages, and all damage to them, are made up for these tests."""
+"""Archives written and read back. All pages and all damage are made up for these tests."""
 
 import gzip
 import zlib
@@ -39,7 +39,10 @@ def segments(name, total=len(RESPONSE)):
 
 @pytest.mark.parametrize(
     "layout",
-    [ArchiveLayout(10**9), ArchiveLayout(10**9, chunk_bytes=700, segment_bytes=90, file_bytes=90_000)],
+    [
+        ArchiveLayout(min_revisit_bytes=10**9),
+        ArchiveLayout(10**9, chunk_bytes=700, segment_bytes=90, file_bytes=90_000),
+    ],
     ids=["usual sizes", "segments over several files"],
 )
 def test_every_payload_comes_back_exactly(spark, tmp_path, layout):
@@ -61,7 +64,7 @@ def test_files_hold_one_gzip_member_per_record(spark, tmp_path):
         while rest:
             member = zlib.decompressobj(wbits=31)
             content, rest = member.decompress(rest), member.unused_data
-            assert member.eof and content.startswith(b"WARC/1.1\r\n") and content[-4:] == b"\r\n\r\n"
+            assert (member.eof, content[:10], content[-4:]) == (True, b"WARC/1.1\r\n", b"\r\n\r\n")
             kinds += [fields["warc-type"] for fields, _ in warc_format.parse_records(content)]
     assert sorted(kinds) == ["continuation", "continuation", "response", "revisit"]
     assert read_records(spark, str(tmp_path / "crawl")).count() == 4
@@ -73,7 +76,7 @@ def test_equal_payloads_revisit_the_page_with_the_largest_id(spark, tmp_path, mi
     rows = [(page_id, None, html) for html, of_html in ids.items() for page_id in of_html]
     write_archives(pages(spark, rows), str(tmp_path / "crawl"), ArchiveLayout(min_revisit_bytes))
     found = resolve_revisits(read_archives(spark, str(tmp_path / "crawl")))
-    revisits = found.where("record_type = 'revisit'").select("page_id", "refers_to", "payload_bytes")
+    revisits = found.where("record_type = 'revisit'")["page_id", "refers_to", "payload_bytes"]
     small = [] if min_revisit_bytes else [(3, 4, 2), (1, 6, 0)]
     assert bag(revisits) == bag([(5, 9, 3), (9, 9, 3), (None, 9, 3), (2, 9, 3), *small])
     assert found.where("problem IS NULL").select("record_id").distinct().count() == len(rows)

@@ -1,6 +1,6 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
-The n-grams of the items are counted over the whole corpus, and the rare ones become seeds. The
+The n-grams of the items are looked for in the whole corpus, and the rare ones become seeds. The
 passages around seeds are joined to the items that have them, and every such pair is aligned.
 Words are lower-cased runs of letters and digits.
 """
@@ -31,8 +31,9 @@ _SCAN_BYTES = 8 * MIB
 class ContaminationRule:
     """Which n-grams are seeds, and which alignments count.
 
-    An n-gram is rare unless it is `rarity` times as frequent in the corpus as the median n-gram of
-    its item. Every item thus keeps half of its n-grams or more, however often it was copied.
+    An n-gram is rare unless the corpus has it in `rarity` times as many different contexts as the
+    median n-gram of its item. A context is the `enough_words` around it. So a stock phrase is no
+    seed, every item keeps half of its n-grams, and no passage escapes by being copied very often.
     An alignment counts if it scores as much as a verbatim `min_share` of the item would, though
     at least `min_words` (or all) of its words are needed, and `enough_words` always suffice.
     """
@@ -137,14 +138,19 @@ def _rare_seeds(
     grams = items.select("item_key", "item_words", placed)
     sieve = _sieve(grams, sieve_bits)
 
-    def count(batch: pa.RecordBatch) -> Columns:
+    def contexts(batch: pa.RecordBatch) -> Columns:
         words = plain_words(batch["text"])
-        _, found = ngram_hashes(words.hashes(), words.offsets, rule.seed_words)
-        seeds, counts = np.unique(found[_sift(sieve.value, found)], return_counts=True)
-        return {"seed": seeds.view(np.int64), "count": counts}
-
-    partial = map_texts(texts, count, "seed long, count long", _SCAN_BYTES)
-    counts = partial.groupBy("seed").agg(F.sum("count").alias("count"))
+        offsets, found = ngram_hashes(words.hashes(), words.offsets, rule.seed_words)
+        hits = _sift(sieve.value, found)
+        row = offsets.searchsorted(hits, side="right") - 1
+        radius = (rule.enough_words - rule.seed_words) // 2
+        context = np.zeros(len(hits), np.uint64)
+        for step in range(-radius, radius + 1):
+            context += found[np.clip(hits + step, offsets[row], offsets[row + 1] - 1)]
+        return {"seed": found[hits].view(np.int64), "context": context.view(np.int64)}
+
+    seen = map_texts(texts, contexts, "seed long, context long", _SCAN_BYTES)
+    counts = seen.groupBy("seed").agg(F.approx_count_distinct("context", rsd=0.1).alias("count"))
     typical = F.median(F.coalesce("count", F.lit(0))).over(Window.partitionBy("item_key"))
     return (
         skew_join(grams, counts, "seed", "left")

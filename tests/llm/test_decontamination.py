@@ -75,7 +75,7 @@ def test_copies_are_found_as_by_aligning_every_document_with_every_item(
     assert bag(verbatim) == [(1.0, 30, 70)]
 
 
-def test_a_much_copied_item_keeps_its_seeds_and_a_stock_phrase_is_none(spark, monkeypatch):
+def test_much_copied_passages_keep_their_seeds_and_a_stock_phrase_is_none(spark, monkeypatch):
     aligned, align_all = [], decontamination._aligned
 
     def listing(candidates, scoring):
@@ -83,9 +83,11 @@ def test_a_much_copied_item_keeps_its_seeds_and_a_stock_phrase_is_none(spark, mo
         return align_all(candidates, scoring)
 
     monkeypatch.setattr(decontamination, "_aligned", listing)
-    rows = numbered([ITEM] * 50 + [[*STOCK_PHRASE, f"own{n}"] for n in range(400)])
-    found = find_overlaps(corpus(spark, rows), benchmark(spark, numbered([ITEM])))
-    assert sorted(aligned) == sorted(row.doc_id for row in found.collect()) == list(range(50))
+    reworded = ["other" if place % 4 == 0 else word for place, word in enumerate(ITEM)]
+    quotes = [[f"own{n}", *LONG_ITEM[40:53], f"own{n}"] for n in range(50)]
+    rows = numbered([reworded] * 50 + quotes + [[*STOCK_PHRASE, f"own{n}"] for n in range(400)])
+    found = find_overlaps(corpus(spark, rows), benchmark(spark, numbered([ITEM, LONG_ITEM])))
+    assert sorted(aligned) == sorted(row.doc_id for row in found.collect()) == list(range(100))
 
 
 def test_rows_with_null_and_repeated_ids_are_judged_by_their_own_text(spark):

@@ -10,6 +10,7 @@ alternates between finding each text's worst window and fitting the network to t
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -69,15 +70,15 @@ class Windows:
         starts = words.offsets[texts] + np.minimum(spans(0, counts) * network.stride, excess[texts])
         return cls(offsets_of(counts), texts, starts, words, network.window)
 
-    def read(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-        """The vocabulary ids by step and window, and which of them are not padding."""
-        places = self.starts[chosen] + np.arange(self.size)[:, None]
-        ends = self.words.offsets[self.texts[chosen] + 1]
-        return self.words.ids.take(places, mode="clip"), places < ends
+    def read(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each window's text, the vocabulary ids by step and window, and which are not padding."""
+        texts, places = self.texts[chosen], self.starts[chosen] + np.arange(self.size)[:, None]
+        present = places < self.words.offsets[texts + 1]
+        return texts, self.words.ids.take(places, mode="clip"), present
 
-    def batches(self) -> list[slice]:
-        firsts = range(0, len(self.starts), _WINDOWS_PER_BATCH)
-        return [slice(first, first + _WINDOWS_PER_BATCH) for first in firsts]
+    def batches(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for first in range(0, len(self.starts), _WINDOWS_PER_BATCH):
+            yield self.read(slice(first, first + _WINDOWS_PER_BATCH))
 
     def worst(self, scores: np.ndarray) -> np.ndarray:
         """The highest-scoring window of each text that has one."""
@@ -116,11 +117,15 @@ class ToxicityModel:
             means.append(_mean_rows(lexicon.embeddings, offsets, rows))
             evidence.append(reduce_lists(np.maximum, lexicon.evidence[rows], offsets))
         entries, windows = np.column_stack(means + evidence), Windows.over(words, self.network)
-        found = _window_logits(self.weights, windows, entries, np.zeros(len(texts), np.int64))
-        return reduce_lists(np.maximum, sigmoid(found.astype(float)), windows.offsets)
+        found = [
+            recurrent.logits(self.weights, entries.take(ids, axis=0) * present[..., None], present)
+            for _, ids, present in windows.batches()
+        ]
+        chances = sigmoid(np.concatenate(found, dtype=float))
+        return reduce_lists(np.maximum, chances, windows.offsets)
 
 
-def fit_toxicity(texts: pa.Array, labels: np.ndarray, network: Network = Network()) -> ToxicityModel:
+def fit_toxicity(texts: pa.Array, labels: np.ndarray, network: Network) -> ToxicityModel:
     words = plain_words(texts)
     worded = labels[words.lengths > 0]
     prior = float(worded.sum() / max(len(worded), 1))
@@ -142,61 +147,56 @@ class _Trainer:
 
     def __init__(self, words: Words, labels: np.ndarray, network: Network) -> None:
         self.network, self.labels = network, labels
-        self.windows, self.random = Windows.over(words, network), np.random.default_rng(network.seed)
+        self.windows = Windows.over(words, network)
+        self.random = np.random.default_rng(network.seed)
         self.folds = np.argsort(np.argsort(labels, kind="stable")) % _FOLDS
         self.lexicons, self.spellings, by_fold = [], [], []
-        per_word = _texts_per_word(words, self.folds * 2 + labels)
+        per_word = _texts_per_word(words, self.folds, labels)
         for offsets, keys in _spellings(words):
-            known, rows = np.unique(keys, return_inverse=True)
-            word = owners(np.diff(offsets))
-            counts = np.stack([np.bincount(rows, n[word], len(known) + 1).astype("f") for n in per_word])
-            counts = counts.reshape(_FOLDS, 2, -1)
-            total = counts.sum(axis=0)
-            odds = per_word[1::2].sum() / per_word[::2].sum()
-            others = (_evidence(total - own, odds)[rows] for own in counts)
-            by_fold.append([reduce_lists(np.maximum, evidence, offsets) for evidence in others])
-            # What the sample holds once is treated like what it does not hold.
-            common = np.flatnonzero(total.sum(axis=0) > 1)
-            embeddings = np.zeros((len(common) + 1, network.embedding), np.float32)
-            evidence = _evidence(total, odds)[np.append(common, -1)]
-            self.lexicons.append(Lexicon(pa.array(known[common]), embeddings, evidence))
-            self.spellings.append((offsets, self.lexicons[-1].rows(keys)))
+            lexicon, evidence = _learn_lexicon(offsets, keys, per_word, network.embedding)
+            self.lexicons.append(lexicon)
+            self.spellings.append((offsets, lexicon.rows(keys)))
+            by_fold.append(evidence)
         self.evidence = np.stack(by_fold, axis=-1)
         features = len(self.lexicons) * (network.embedding + 1)
         self.weights = recurrent.initial_weights(features, network.units, self.random)
         self.optimizer = recurrent.Adam(self.weights)
 
     def most_evident_windows(self) -> np.ndarray:
-        strength, windows = self.evidence.sum(axis=-1), self.windows
-        peaks = []
-        for batch in windows.batches():
-            ids, present = windows.read(batch)
-            peaks.append((strength[self.folds[windows.texts[batch]], ids] * present).max(axis=0))
-        return windows.worst(np.concatenate(peaks))
+        peaks = [
+            (self.evidence[self.folds[texts], ids].sum(axis=-1) * present).max(axis=0)
+            for texts, ids, present in self.windows.batches()
+        ]
+        return self.windows.worst(np.concatenate(peaks))
 
     def worst_windows(self) -> np.ndarray:
-        means = np.tile(self._embed(self.spellings), (_FOLDS, 1))
-        entries = np.column_stack([means, self.evidence.reshape(len(means), -1)])
-        shifts = self.folds * self.evidence.shape[1]
-        return self.windows.worst(_window_logits(self.weights, self.windows, entries, shifts))
+        means = self._embed(self.spellings)
+        found = [
+            recurrent.logits(self.weights, self._inputs(means[ids], texts, ids, present), present)
+            for texts, ids, present in self.windows.batches()
+        ]
+        return self.windows.worst(np.concatenate(found))
 
     def step(self, examples: np.ndarray, slowdown: float) -> None:
-        chosen = self.random.choice(examples, self.network.batch)
-        texts, (ids, present) = self.windows.texts[chosen], self.windows.read(chosen)
+        """Fit the network, and the embeddings that they use, to a random batch of the windows."""
+        network = self.network
+        texts, ids, present = self.windows.read(self.random.choice(examples, network.batch))
         spellings = [_some_lists(*lists, ids.ravel()) for lists in self.spellings]
         means = self._embed(spellings).reshape(*ids.shape, -1)
-        inputs = np.concatenate([means, self.evidence[self.folds[texts], ids]], axis=-1)
+        inputs = self._inputs(means, texts, ids, present)
+
         shown = np.repeat(present[..., None], inputs.shape[-1], axis=-1)
-        wordless = np.flatnonzero(self.random.random(len(chosen)) < self.network.word_dropout)
-        shown[:, wordless[:, None], [*range(self.network.embedding), means.shape[-1]]] = False
-        found, by_input = recurrent.gradients(
+        wordless = np.flatnonzero(self.random.random(network.batch) < network.word_dropout)
+        word_features = [*range(network.embedding), means.shape[-1]]
+        shown[:, wordless[:, None], word_features] = False
+        by_weight, by_input = recurrent.gradients(
             self.weights, inputs * shown, present, self.labels[texts]
         )
-        self.optimizer.step(found, self.network.learning_rate / slowdown)
+        self.optimizer.step(by_weight, network.learning_rate / slowdown)
 
-        by_means = (by_input * shown).reshape(ids.size, -1)[:, : means.shape[-1]]
-        parts = np.split(by_means * (self.network.embedding_rate / slowdown), len(spellings), axis=1)
-        for lexicon, (offsets, rows), change in zip(self.lexicons, spellings, parts, strict=True):
+        by_mean = (by_input * shown).reshape(ids.size, -1)[:, : means.shape[-1]]
+        changes = np.split(by_mean * (network.embedding_rate / slowdown), len(spellings), axis=1)
+        for lexicon, (offsets, rows), change in zip(self.lexicons, spellings, changes, strict=True):
             counts = np.diff(offsets)
             for column, of_word in zip(lexicon.embeddings.T, change.T, strict=True):
                 np.subtract.at(column, rows, np.repeat((of_word / counts).astype("f"), counts))
@@ -205,24 +205,17 @@ class _Trainer:
         pairs = zip(self.lexicons, spellings, strict=True)
         return np.column_stack([_mean_rows(lexicon.embeddings, *lists) for lexicon, lists in pairs])
 
-
-def _window_logits(
-    weights: recurrent.Weights, windows: Windows, entries: np.ndarray, shifts: np.ndarray
-) -> np.ndarray:
-    """Score all windows. A word's input is the row of `entries` at its id plus its text's shift."""
-    found = []
-    for batch in windows.batches():
-        ids, present = windows.read(batch)
-        inputs = entries.take(ids + shifts[windows.texts[batch]], axis=0)
-        inputs[~present] = 0
-        found.append(recurrent.logits(weights, inputs, present))
-    return np.concatenate(found)
+    def _inputs(
+        self, means: np.ndarray, texts: np.ndarray, ids: np.ndarray, present: np.ndarray
+    ) -> np.ndarray:
+        evidence = self.evidence[self.folds[texts], ids]
+        return np.concatenate([means, evidence], axis=-1) * present[..., None]
 
 
 def _spellings(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each vocabulary entry, as offsets and keys: itself, and its character n-grams.
 
-    An n-gram is the 5 or 8 bytes from any place of the word, with a space before it and zeros after.
+    An n-gram is the 5 or 8 bytes from any place of the word, padded with a space and zeros.
     """
     marked = pc.binary_join_element_wise(" ", words.vocabulary.cast(pa.string()), "\0" * 8, "")
     offsets, data = from_binary(marked)
@@ -235,12 +228,32 @@ def _spellings(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     ]
 
 
-def _texts_per_word(words: Words, classes: np.ndarray) -> np.ndarray:
-    """In how many texts of each fold and label each vocabulary entry occurs."""
-    size = len(words.vocabulary)
-    pairs = np.sort(owners(words.lengths).astype(np.int64) * size + words.ids)
-    texts, ids = np.divmod(pairs[run_offsets(pairs)[:-1]], size)
-    return np.bincount(classes[texts] * size + ids, minlength=2 * _FOLDS * size).reshape(-1, size)
+def _texts_per_word(words: Words, folds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """By fold, label and vocabulary entry, in how many texts the entry occurs."""
+    counts = np.zeros((_FOLDS, 2, len(words.vocabulary)), np.float32)
+    for text, ids in enumerate(np.split(words.ids, words.offsets[1:-1])):
+        counts[folds[text], labels[text], ids] += 1
+    return counts
+
+
+def _learn_lexicon(
+    offsets: np.ndarray, keys: np.ndarray, per_word: np.ndarray, dimensions: int
+) -> tuple[Lexicon, np.ndarray]:
+    """The lexicon of the keys seen twice, and for each fold each word's evidence without it."""
+    encoded, word = pc.dictionary_encode(keys), owners(np.diff(offsets))
+    rows, clean_and_toxic = encoded.indices.to_numpy(), per_word.sum(axis=0)
+    odds = clean_and_toxic[1].sum() / clean_and_toxic[0].sum()
+
+    def per_key(counts: np.ndarray) -> np.ndarray:
+        return np.stack([np.bincount(rows, of_label[word]) for of_label in counts])
+
+    without_fold = (_evidence(per_key(clean_and_toxic - own), odds)[rows] for own in per_word)
+    by_fold = np.stack([reduce_lists(np.maximum, evidence, offsets) for evidence in without_fold])
+    counts = per_key(clean_and_toxic)
+    common = counts.sum(axis=0) > 1
+    evidence = np.pad(_evidence(counts[:, common], odds), (0, 1))
+    embeddings = np.zeros((len(evidence), dimensions), np.float32)
+    return Lexicon(encoded.dictionary.filter(common), embeddings, evidence), by_fold
 
 
 def _evidence(counts: np.ndarray, odds: float) -> np.ndarray:

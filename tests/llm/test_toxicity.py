@@ -53,7 +53,7 @@ def test_windows_overlap_and_cover_every_word_of_their_own_text():
     texts = [[f"t{length}w{n}" for n in range(length)] for length in range(100)]
     words = plain_words(pa.array(map(" ".join, texts)))
     windows, vocabulary = Windows.over(words, Network()), np.array(words.vocabulary)
-    ids, present = windows.read(slice(None))
+    _, ids, present = windows.read(slice(None))
     for number, text in enumerate(texts):
         own = np.flatnonzero(windows.texts == number)
         seen = [set(vocabulary[ids[present[:, window], window]]) for window in own]

@@ -4,8 +4,8 @@ A word enters as its own embedding and the mean embedding of its character n-gra
 stands a count-based prior, the evidence: how surely the word, or its most telling n-gram, leans to
 the toxic texts of the sample. That lets the network learn from a few dozen examples.
 
-Labels belong to whole texts, and a text is as toxic as its worst window. Training therefore
-alternates between finding each text's worst window and fitting the network to those.
+Labels belong to whole texts, and a text is as toxic as its worst window. Training starts from the
+windows with the most evidence, and after each pass adds the one that the network finds worst.
 """
 
 from __future__ import annotations
@@ -20,10 +20,12 @@ import pyarrow.compute as pc
 from sessionflow.llm import recurrent
 from sessionflow.llm.boosting import sigmoid
 from sessionflow.llm.ragged import from_binary, offsets_of, owners, reduce_lists, run_offsets, spans
-from sessionflow.llm.words import Words, plain_words
+from sessionflow.llm.words import Words, extend, plain_words
 
 _GRAM_MASKS = np.array([(1 << 8 * size) - 1 for size in (5, 8)], np.uint64)
 _FOLDS = 8
+_FALSE_ALARM_WEIGHT = 10
+_USUAL_SHARE = 0.999
 _WINDOWS_PER_BATCH = 512
 
 
@@ -43,8 +45,8 @@ class Network:
     steps_per_pass: int = 100
     batch: int = 64
     learning_rate: float = 0.02
-    embedding_rate: float = 1.0
-    word_dropout: float = 0.3
+    embedding_rate: float = 0.1
+    word_dropout: float = 0.15
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -132,13 +134,13 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, network: Network) -> Toxic
     if prior in (0, 1):
         return ToxicityModel(network, prior)
     trainer = _Trainer(words, labels, network)
-    examples = trainer.most_evident_windows()
+    examples, chances = trainer.evident_windows(), np.zeros(len(trainer.windows.texts))
     for done in range(network.passes):
         if done:
-            harmless = examples[labels[trainer.windows.texts[examples]] == 0]
-            examples = np.union1d(harmless, trainer.worst_windows())
-        for _ in range(network.steps_per_pass):
-            trainer.step(examples, slowdown=2**done)
+            chances = trainer.window_chances()
+            examples = np.union1d(examples, trainer.windows.worst(chances))
+        for batch in trainer.draw_batches(examples, chances[examples]):
+            trainer.step(batch, slowdown=2**done)
     return ToxicityModel(network, prior, tuple(trainer.lexicons), trainer.weights)
 
 
@@ -151,7 +153,7 @@ class _Trainer:
         self.random = np.random.default_rng(network.seed)
         self.folds = np.argsort(np.argsort(labels, kind="stable")) % _FOLDS
         self.lexicons, self.spellings, by_fold = [], [], []
-        per_word = _texts_per_word(words, self.folds, labels)
+        per_word = _uses_per_word(words, self.folds, labels)
         for offsets, keys in _spellings(words):
             lexicon, evidence = _learn_lexicon(offsets, keys, per_word, network.embedding)
             self.lexicons.append(lexicon)
@@ -162,25 +164,40 @@ class _Trainer:
         self.weights = recurrent.initial_weights(features, network.units, self.random)
         self.optimizer = recurrent.Adam(self.weights)
 
-    def most_evident_windows(self) -> np.ndarray:
-        peaks = [
+    def evident_windows(self) -> np.ndarray:
+        """Each text's most evident window, and in toxic texts all that stand out from clean ones.
+
+        A worst window often has several insults. The others teach that a single one is enough.
+        """
+        per_batch = [
             (self.evidence[self.folds[texts], ids].sum(axis=-1) * present).max(axis=0)
             for texts, ids, present in self.windows.batches()
         ]
-        return self.windows.worst(np.concatenate(peaks))
+        peaks, toxic = np.concatenate(per_batch), self.labels[self.windows.texts] == 1
+        highest = self.windows.worst(peaks)
+        usual = np.quantile(peaks[highest[~toxic[highest]]], _USUAL_SHARE)
+        return np.union1d(highest, np.flatnonzero(toxic & (peaks > usual)))
 
-    def worst_windows(self) -> np.ndarray:
+    def window_chances(self) -> np.ndarray:
         means = self._embed(self.spellings)
         found = [
             recurrent.logits(self.weights, self._inputs(means[ids], texts, ids, present), present)
             for texts, ids, present in self.windows.batches()
         ]
-        return self.windows.worst(np.concatenate(found))
-
-    def step(self, examples: np.ndarray, slowdown: float) -> None:
-        """Fit the network, and the embeddings that they use, to a random batch of the windows."""
+        return sigmoid(np.concatenate(found, dtype=float))
+
+    def draw_batches(self, examples: np.ndarray, chances: np.ndarray) -> np.ndarray:
+        """Each text is drawn equally often, but for the few false alarms, which are stressed."""
+        texts = self.windows.texts[examples]
+        alarms = _FALSE_ALARM_WEIGHT * chances * (self.labels[texts] == 0)
+        weights = 1 / np.bincount(texts)[texts] + alarms
+        shape = (self.network.steps_per_pass, self.network.batch)
+        return self.random.choice(examples, shape, p=weights / weights.sum())
+
+    def step(self, batch: np.ndarray, slowdown: float) -> None:
+        """Fit the network, and the embeddings that they use, to a batch of windows."""
         network = self.network
-        texts, ids, present = self.windows.read(self.random.choice(examples, network.batch))
+        texts, ids, present = self.windows.read(batch)
         spellings = [_some_lists(*lists, ids.ravel()) for lists in self.spellings]
         means = self._embed(spellings).reshape(*ids.shape, -1)
         inputs = self._inputs(means, texts, ids, present)
@@ -215,7 +232,7 @@ class _Trainer:
 def _spellings(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each vocabulary entry, as offsets and keys: itself, and its character n-grams.
 
-    An n-gram is the 5 or 8 bytes from any place of the word, padded with a space and zeros.
+    An n-gram is the 5 or 8 bytes from a place in the word, padded with a space and zeros.
     """
     marked = pc.binary_join_element_wise(" ", words.vocabulary.cast(pa.string()), "\0" * 8, "")
     offsets, data = from_binary(marked)
@@ -228,12 +245,17 @@ def _spellings(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     ]
 
 
-def _texts_per_word(words: Words, folds: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """By fold, label and vocabulary entry, in how many texts the entry occurs."""
-    counts = np.zeros((_FOLDS, 2, len(words.vocabulary)), np.float32)
-    for text, ids in enumerate(np.split(words.ids, words.offsets[1:-1])):
-        counts[folds[text], labels[text], ids] += 1
-    return counts
+def _uses_per_word(words: Words, folds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """By fold, label and vocabulary entry, between how many different neighbours it stands.
+
+    Counting occurrences would let the near copies of one toxic text accuse all its words.
+    """
+    size, ids = len(words.vocabulary), words.ids.astype(np.uint64)
+    classes = np.repeat((2 * folds + labels).astype(np.uint8), words.lengths)
+    uses = extend(extend(extend(np.roll(ids, 1), ids), np.roll(ids, -1)), classes & 1)
+    first = np.unique(uses, return_index=True)[1]
+    cells = classes[first].astype(np.int64) * size + words.ids[first]
+    return np.bincount(cells, minlength=2 * _FOLDS * size).astype("f").reshape(_FOLDS, 2, size)
 
 
 def _learn_lexicon(

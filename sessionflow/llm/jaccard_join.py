@@ -90,7 +90,7 @@ def _distinct_sets(sets: DataFrame) -> DataFrame:
     listed = F.when(F.size("shared") > 0, F.col("shared"))
     return (
         sets.where(F.col("digest").isNotNull())
-        .groupBy("digest", "n_shingles", "n_probes")
+        .groupBy("digest", "n_shingles", "n_probes", "n_anchors")
         .agg(F.min("doc_id").alias("node"), F.first(listed, ignorenulls=True).alias("shared"))
         .where(F.col("node").isNotNull())
         .withColumn("label", F.col("node"))
@@ -113,7 +113,7 @@ def _components(members: DataFrame, rule: JaccardRule, scratch: Scratch) -> Data
     schema = "node long, component long"
     groups = form_groups(members, rule, scratch)
     matrix = scratch.save(_shared_probes(groups))
-    to_first = matrix.where(F.col("group_id") > F.col("first_id")).select("group_id", "first_id")
+    to_first = matrix.where(F.col("group_id") != F.col("first_id")).select("group_id", "first_id")
     known = connected_components(_open(groups, to_first, spanning_links, schema))
 
     unsettled = scratch.save(_unsettled_nodes(groups, matrix, known))
@@ -126,12 +126,12 @@ def _components(members: DataFrame, rule: JaccardRule, scratch: Scratch) -> Data
 
 
 def _shared_probes(groups: DataFrame, *columns: str) -> DataFrame:
-    """The rows of the token-group matrix whose token is a probe of several groups."""
-    matrix = groups.select(F.explode("probes").alias("token"), "group_id", *columns)
-    tokens = matrix.groupBy("token").agg(
-        F.min("group_id").alias("first_id"), F.count("*").alias("n_groups")
-    )
-    return skew_join(matrix, tokens.where(F.col("n_groups") > 1), "token")
+    """The rows of the token-group matrix whose token several groups probe, and one anchors."""
+    entry = F.inline(F.arrays_zip("probes", "anchored")).alias("token", "anchor")
+    matrix = groups.select(entry, "group_id", *columns)
+    first = F.min(F.when(F.col("anchor"), F.col("group_id")))
+    tokens = matrix.groupBy("token").agg(first.alias("first_id"), F.count("*").alias("n_groups"))
+    return skew_join(matrix, tokens.dropna().where(F.col("n_groups") > 1), "token")
 
 
 def _unsettled_nodes(groups: DataFrame, matrix: DataFrame, known: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def _unsettled_nodes(groups: DataFrame, matrix: DataFrame, known: DataFrame) ->
 
 
 def _pairs_across_labels(groups: DataFrame, scratch: Scratch) -> DataFrame:
-    """The groups that share a probe, unless all members of both have the same label.
+    """The groups that share a probe which one anchors, unless all their members have one label.
 
     The groups with a token's most frequent label are never on both sides of the join, so a large
     family that is already connected costs nothing more.
@@ -165,13 +165,15 @@ def _pairs_across_labels(groups: DataFrame, scratch: Scratch) -> DataFrame:
         .groupBy("token")
         .agg(F.max(F.struct("count", "label"))["label"].alias("usual"))
     )
+    partners = F.when(F.col("anchor"), F.lit([True, False])).otherwise(F.lit([True]))
     queries = (
         skew_join(matrix, usual, "token", "left")
         .where(F.coalesce(F.col("label") != F.col("usual"), F.lit(True)))
-        .select("token", F.col("group_id").alias("query_id"), F.col("label").alias("query_label"))
+        .select("token", F.explode(partners), "group_id", "label")
+        .toDF("token", "anchor", "query_id", "query_label")
     )
     return (
-        queries.join(matrix, "token")
+        queries.join(matrix, ["token", "anchor"])
         .where(F.col("query_id") != F.col("group_id"))
         .where(F.coalesce(F.col("query_label") != F.col("label"), F.lit(True)))
         .select(F.greatest("query_id", "group_id"), F.least("query_id", "group_id"))

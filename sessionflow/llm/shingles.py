@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -50,18 +51,25 @@ class JaccardRule:
 
     def least_overlap(self, union: np.ndarray) -> np.ndarray:
         """The smallest intersection that links two sets with a union of this size."""
-        ratio = Fraction(self.threshold).limit_denominator(1_000_000)
-        return -(-union.astype(np.int64) * ratio.numerator // ratio.denominator)
+        return _at_least(self._ratio, union)
+
+    def least_overlap_with_larger(self, size: np.ndarray) -> np.ndarray:
+        """The smallest intersection that links a set of this size with one that is no smaller."""
+        return _at_least(2 * self._ratio / (1 + self._ratio), size)
+
+    @cached_property
+    def _ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(1_000_000)
 
 
 def shingle_sets(documents: DataFrame, rule: JaccardRule) -> DataFrame:
-    """One row per input row: `doc_id`, `n_shingles`, `digest`, `n_probes` and `shared`.
+    """One row per input row: `doc_id`, `n_shingles`, `digest`, `shared`, and two counts.
 
     `shared` lists the 64-bit hashes of the shingles that other rows have too, rarest first; the
     rest cannot be in any intersection. Two linked sets have a shingle in common among the first
-    `n_probes` of each (Chaudhuri et al., 2006). A set that shares too little with the whole
-    corpus to link at all has a null `digest`. Equal sets have equal digests, and only one of them
-    in each block lists its shingles.
+    `n_probes` of the larger and the first `n_anchors` of the smaller (Xiao et al., 2008). A set
+    that shares too little with the whole corpus to link at all has a null `digest`. Equal sets
+    have equal digests, and only one of them in each block lists its shingles.
     """
     blocks = Blocks.of(documents, rule.block_bytes)
     # Short keys will do: a collision only makes a shingle look more frequent than it is.
@@ -88,15 +96,23 @@ def shingle_sets(documents: DataFrame, rule: JaccardRule) -> DataFrame:
             "n_shingles": sizes,
             "digest": pc.if_else(linkable, digest, None),
             "n_probes": n_probes,
+            "n_anchors": np.maximum(n_shared - rule.least_overlap_with_larger(sizes) + 1, 0),
             "shared": to_lists(offsets_of(n_shared * listed), shingles[chosen].view(np.int64)),
         }
 
     exploded = explode_ngrams(blocks, space, lambda block: _distinct_shingles(block, rule)[1])
     joined = join_counts(exploded, count_table(exploded, space, min_count=2))
-    schema = "doc_id long, n_shingles long, digest binary, n_probes long, shared array<long>"
+    schema = (
+        "doc_id long, n_shingles long, digest binary, "
+        "n_probes long, n_anchors long, shared array<long>"
+    )
     return map_counted_blocks(blocks, joined, describe, schema)
 
 
+def _at_least(share: Fraction, sizes: np.ndarray) -> np.ndarray:
+    return -(-sizes.astype(np.int64) * share.numerator // share.denominator)
+
+
 def _distinct_shingles(block: pa.Table, rule: JaccardRule) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and the sorted, distinct shingle hashes of each text."""
     words = spaced_words(pc.ascii_lower(block["text"]))

@@ -26,6 +26,7 @@ _GROUP = pa.schema(
         "tokens": _LONGS,
         "bits": pa.binary(),
         "probes": _LONGS,
+        "anchored": pa.list_(pa.bool_()),
     }
 )
 
@@ -36,6 +37,7 @@ class _Member(NamedTuple):
     label: int
     n_shingles: int
     n_probes: int
+    n_anchors: int
     shared: np.ndarray
 
 
@@ -65,7 +67,7 @@ def form_groups(members: DataFrame, rule: JaccardRule, scratch: Scratch) -> Data
 
     The sets are sorted across tasks and cut wherever the signature changes or a group's matrix
     would exceed `rule.group_cells`, so that a family of any size becomes many bounded groups.
-    `probes` is the union of the members' probe tokens.
+    `probes` is the union of the members' probe tokens, and `anchored` marks the anchors in it.
     """
     keys = ["signature", "label", "node"]
     signed = members.withColumn("signature", F.array_min("shared")).select(*_Member._fields)
@@ -105,8 +107,9 @@ def linked_members(
     """
     _, ours, theirs = np.intersect1d(query.tokens, target.tokens, True, return_indices=True)
     held = query.holds(ours)
-    least_union = np.maximum(query.sizes, target.sizes.min())
-    qualifying = np.flatnonzero(held.sum(axis=1, dtype=np.int64) >= rule.least_overlap(least_union))
+    most_overlap = held.sum(axis=1, dtype=np.int64)
+    least_union = query.sizes + np.maximum(target.sizes.min() - most_overlap, 0)
+    qualifying = np.flatnonzero(most_overlap >= rule.least_overlap(least_union))
     if not len(qualifying):
         return qualifying, qualifying, np.empty(0)
     exact = np.float32 if len(ours) < 1 << 24 else np.float64
@@ -144,11 +147,14 @@ def _group_row(group: list[_Member]) -> dict:
     tokens, columns = np.unique(np.concatenate(sets), return_inverse=True)
     matrix = np.zeros((len(group), len(tokens)), bool)
     matrix[np.repeat(np.arange(len(sets)), [len(shared) for shared in sets]), columns] = True
+    probes = np.unique(np.concatenate([member.shared[: member.n_probes] for member in group]))
+    anchors = np.concatenate([member.shared[: member.n_anchors] for member in group])
     return {
         "nodes": [member.node for member in group],
         "labels": [member.label for member in group],
         "sizes": [member.n_shingles for member in group],
         "tokens": tokens,
         "bits": np.packbits(matrix, axis=1).tobytes(),
-        "probes": np.unique(np.concatenate([member.shared[: member.n_probes] for member in group])),
+        "probes": probes,
+        "anchored": np.isin(probes, anchors),
     }

@@ -83,22 +83,41 @@ def test_a_group_is_not_opened_if_its_union_rules_the_query_out():
     assert len(linked_members(query, sealed, JaccardRule())[0]) == 0
 
 
-def test_a_large_family_is_connected_without_opening_all_its_pairs_of_groups(spark, monkeypatch):
-    opened, paired_groups = [], jaccard_join.paired_groups
+@pytest.fixture
+def paired(monkeypatch):
+    """The numbers of groups and of pairs of different groups, each time that some are compared."""
+    counts, paired_groups = [], jaccard_join.paired_groups
 
     def counting(groups, pairs):
-        opened.append((groups.count(), pairs.count()))
+        counts.append((groups.count(), pairs.count()))
         return paired_groups(groups, pairs)
 
     monkeypatch.setattr(jaccard_join, "paired_groups", counting)
-    text = F.concat(F.lit(" ".join(prose("family", 60)) + " own"), F.col("id") % 4_000)
-    family = spark.range(6_000).select(F.col("id").alias("doc_id"), text.alias("text"))
-    found = similarity_components(family, JaccardRule(group_cells=64 * 20 * 20))
+    return counts
+
+
+def templated(spark, own_words):
+    """6,000 texts that share 60 words and end in some of their own. A third repeat another."""
+    ending = F.repeat(F.concat(F.lit(" own"), F.col("id") % 4_000, F.lit(" and then")), own_words)
+    text = F.concat(F.lit(" ".join(prose("template", 60))), ending)
+    return spark.range(6_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+
+
+def test_a_large_family_is_connected_without_pairing_all_its_groups(spark, paired):
+    found = similarity_components(templated(spark, 1), JaccardRule(group_cells=64 * 20 * 20))
     assert bag(found.groupBy("component_id").count()) == [(0, 6_000)]
-    ((groups, pairs),) = opened
+    ((groups, pairs),) = paired
     assert pairs < groups >= 200
 
 
+def test_texts_that_a_shared_passage_nearly_links_are_not_paired(spark, paired):
+    rule = JaccardRule(threshold=0.85, group_cells=64 * 20 * 20)
+    found = similarity_components(templated(spark, 2), rule)
+    assert found.where("component_id = doc_id % 4000").count() == 6_000
+    ((groups, pairs),) = paired
+    assert groups >= 200 and pairs == 0
+
+
 def test_one_row_of_each_component_is_kept_with_its_own_columns(spark):
     base = prose("base", 200)
     rows = numbered([base, edited(base, 1, 0), base, "other text", None, ""], first=1)

@@ -36,10 +36,10 @@ class Capacity:
     """
 
     tokens: int = 1024
-    documents: int = 1024
+    documents: int = 128
     attention: int | None = None
     choice: Literal["norm", "dot"] = "norm"
-    weights: tuple[float, float, float] = (1.0, 1e-6, 1e-6)
+    weights: tuple[float, float, float] = (1.0, 0.1, 0.1)
 
     def __post_init__(self) -> None:
         if self.limits.min() < 1 or self.choice not in ("norm", "dot"):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.llm import warc_format
 from sessionflow.llm.corpus import MIB
+from sessionflow.operators.barrier import sealed
 from sessionflow.operators.copies import count_copies, expand_copies
 from sessionflow.operators.joins import skew_join
 from sessionflow.runtime import ship_package
@@ -78,7 +79,7 @@ def _captures(pages: DataFrame, layout: ArchiveLayout) -> DataFrame:
 
     Equal payloads are reduced to one before the shuffle, and revisits are found without them.
     """
-    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
+    payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url"), payload)
     rows = rows.toDF("page_id", "url", "payload")
     large = F.length("payload") >= layout.min_revisit_bytes
@@ -88,7 +89,7 @@ def _captures(pages: DataFrame, layout: ArchiveLayout) -> DataFrame:
     responses = shared.groupBy("sha1").agg(
         F.max(page).alias("page"), F.first("payload").alias("payload")
     )
-    counted = count_copies(shared.drop("payload"))
+    counted = sealed(count_copies(shared.drop("payload")))
     originals = counted.groupBy("sha1").agg(F.max(page).alias("original"))
     revisits = (
         skew_join(counted, originals, "sha1")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.functions.aggregates import sums
@@ -13,13 +13,7 @@ from sessionflow.operators.neighbours import with_neighbours
 from sessionflow.operators.pairs import frequent_pairs
 from sessionflow.operators.ranking import top_per_group
 from sessionflow.operators.runs import value_runs
-from sessionflow.operators.slots import (
-    SESSION_KEY,
-    SLOT_KEY,
-    session_details,
-    session_slots,
-    with_slot,
-)
+from sessionflow.operators.slots import SESSION_KEY, session_details, with_slot
 from sessionflow.operators.timing import identified
 from sessionflow.reports.weekly import WEEK
 from sessionflow.rule import DEFAULT_RULE, SessionRule
@@ -28,9 +22,13 @@ from sessionflow.runtime import materialize
 VIEW_ORDER = ("event_second", "time_form", "product_id")
 
 
+def _is_product_view() -> Column:
+    return has_type("view") & F.col("product_id").isNotNull()
+
+
 def product_views(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """The distinct product views of known users, each with its slot and its `copies`."""
-    views = identified(events).where(has_type("view") & F.col("product_id").isNotNull())
+    views = identified(events).where(_is_product_view())
     timeline = views.withColumn("time_form", time_form()).select("user_id", *VIEW_ORDER)
     return with_slot(count_copies(timeline), rule)
 
@@ -43,9 +41,11 @@ def with_next_product(session_views: DataFrame) -> DataFrame:
 
 def view_steps(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """One row each time a session's next view is of another product."""
-    sessions = session_slots(identified(events), rule).select(*SLOT_KEY, "session_seq")
+    known = identified(events).withColumn("time_form", time_form())
+    keys = {name: F.col(name) for name in VIEW_ORDER}
+    views = session_details(known, rule, keys, relevant=_is_product_view())
     return (
-        with_next_product(product_views(events, rule).join(sessions, list(SLOT_KEY)))
+        with_next_product(views.select(*SESSION_KEY, "slot", *VIEW_ORDER))
         .where(F.col("product_id") != F.col("next_product_id"))
         .select(*SESSION_KEY, "product_id", "next_product_id")
     )

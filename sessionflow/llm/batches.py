@@ -22,6 +22,15 @@ BATCH_BYTES = 4 * MIB
 Columns = dict[str, pa.Array | np.ndarray]
 
 
+def release_memory() -> None:
+    """Hand back the freed memory that Arrow's and NumPy's allocators each keep for themselves.
+
+    Spark reuses its Python workers, so what one job left would add to the peak of the next.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices of about equal total size, each within `budget` but for its last item."""
     starts = offsets_of(sizes)
@@ -44,6 +53,7 @@ def map_texts(
     """Apply `compute` to batches of about `batch_bytes` of `text`, however many rows that is."""
 
     def each_portion(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
             for rows in text_portions(batch["text"], batch_bytes):
                 yield pa.record_batch(compute(batch[rows]))

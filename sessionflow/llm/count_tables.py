@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sessionflow.llm.batches import Blocks, Columns, deal
+from sessionflow.llm.batches import Blocks, Columns, deal, release_memory
 from sessionflow.llm.ragged import pack_numbers, reduce_lists, run_offsets, unpack_numbers
 
 
@@ -51,6 +51,7 @@ def explode_ngrams(
     """Count, within each block, the hashes that `hashes_of` lists for its rows."""
 
     def explode(block: pa.Table) -> pa.Table:
+        release_memory()
         found = np.sort(space.keys(hashes_of(block)))
         runs = run_offsets(found)
         keys = found[runs[:-1]]
@@ -74,6 +75,7 @@ def count_table(exploded: DataFrame, space: KeySpace, min_count: int = 1) -> Dat
     """One row per partition, with the total count of each key that reaches `min_count`."""
 
     def add_up(rows: pa.Table) -> pa.Table:
+        release_memory()
         keys, counts = _unpack_keys(rows["keys"])[1], unpack_numbers(rows["counts"])[1]
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
@@ -118,6 +120,7 @@ def map_counted_blocks(
     """Call `compute` with each block and the counts of its distinct keys, in their order."""
 
     def with_counts(block: pa.Table, found: pa.Table) -> pa.Table:
+        release_memory()
         return pa.table(compute(block, unpack_numbers(found.sort_by("partition")["counts"])[1]))
 
     returned = deal(joined, "block", blocks.count).groupBy("block")

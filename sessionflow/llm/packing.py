@@ -12,10 +12,11 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.llm.batches import Blocks
+from sessionflow.llm.batches import Blocks, release_memory
 from sessionflow.llm.corpus import MIB
 from sessionflow.llm.ragged import offsets_of, owners, spans, to_binary
 from sessionflow.llm.tokenizing import load_tokenizer, ship_tokenizer
@@ -76,11 +77,13 @@ def pack_documents(
     shipped = ship_tokenizer(documents.sparkSession, tokenizer_file)
 
     def pack(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        offsets, ids = load_tokenizer(shipped.value).encode(pool["text"])
-        ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
-        document, piece, start, length = cut_pieces(np.diff(offsets) + 1, capacity.longest_piece)
-        sequence, offset = best_fit(length, capacity)
+        release_memory()
+        lengths, ids = _ended(*load_tokenizer(shipped.value).encode(pool["text"]), end_id)
+        document, piece, start, length = cut_pieces(lengths, capacity.longest_piece)
+        ranks = np.argsort(pc.sort_indices(pool, [("doc_id", "ascending"), ("text", "ascending")]))
+        order = np.argsort(ranks[document], kind="stable")
+        sequence, offset = np.empty((2, len(order)), np.int64)
+        sequence[order], offset[order] = best_fit(length[order], capacity)
         return pa.table(
             {
                 "doc_id": pool["doc_id"].take(document),
@@ -141,3 +144,13 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
         sequences[piece], offsets[piece] = chosen, capacity.tokens - left[0, chosen]
         left[:, chosen] -= need[:, 0]
     return sequences, offsets
+
+
+def _ended(offsets: np.ndarray, ids: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths and the 32-bit ids of the documents, with `end_id` after each."""
+    release_memory()
+    lengths = np.diff(offsets) + 1
+    ended, in_text = np.full(lengths.sum(), end_id, "<u4"), np.ones(lengths.sum(), bool)
+    in_text[np.cumsum(lengths) - 1] = False
+    ended[in_text] = ids
+    return lengths, ended

@@ -23,6 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from sessionflow.llm.batches import portions, text_portions
+from sessionflow.llm.corpus import MIB
 from sessionflow.llm.ragged import from_binary, from_lists, offsets_of, to_binary, to_lists
 
 CHUNK_CHARS = 8192
@@ -147,16 +148,27 @@ class ByteLevelTokenizer(JsonTokenizer):
         )
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        word_offsets, words = self._words(texts)
-        offsets, ids = from_lists(self._encode_words(words.dictionary).take(words.indices))
-        return offsets[word_offsets], ids
-
-    def _words(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, pa.DictionaryArray]:
+        split = [self._words(texts[rows]) for rows in text_portions(texts, MIB)]
+        words = pc.dictionary_encode(pa.chunked_array([part for _, part in split], pa.binary()))
+        if not len(words):
+            return super().encode(texts)
+        spelled = self._encode_words(words.chunk(0).dictionary)
+        numbers = pa.chunked_array([chunk.indices for chunk in words.chunks])
+        lengths, parts, done = [], [], 0
+        for word_offsets, part in split:
+            offsets, ids = from_lists(spelled.take(numbers[done : done + len(part)]))
+            lengths.append(np.diff(offsets[word_offsets]))
+            parts.append(ids)
+            done += len(part)
+        return offsets_of(np.concatenate(lengths)), np.concatenate(parts)
+
+    def _words(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
+        """The offsets of the texts among their words, each of which has its leading space."""
         offsets, data = from_binary(texts)
         cut = self._safe_cuts(data)
         cut[offsets] = True
         starts = np.flatnonzero(cut)
-        return starts.searchsorted(offsets), pc.dictionary_encode(to_binary(starts, data))
+        return starts.searchsorted(offsets), to_binary(starts, data)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode runs of words in one call each, and tell the words apart by their bytes."""
@@ -164,7 +176,8 @@ class ByteLevelTokenizer(JsonTokenizer):
         continues = self._safe_cuts(data)[offsets] & (np.diff(offsets, append=0) > 1)
         continues[:: self._WORDS_PER_RUN] = False
         _, ids = super().encode(to_binary(offsets[~continues], data).cast(pa.string()))
-        return to_lists(offsets_of(self._token_bytes[ids]).searchsorted(offsets), ids)
+        narrow = ids.astype(np.min_scalar_type(len(self._token_bytes)))
+        return to_lists(offsets_of(self._token_bytes[ids]).searchsorted(offsets), narrow)
 
     def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
         """For each byte and the end, whether a space and then a word begin there."""

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sessionflow.llm.batches import text_portions
+from sessionflow.llm.batches import release_memory, text_portions
 from sessionflow.llm.corpus import MIB, clean_text, spread, texts_of
 from sessionflow.llm.labels import usable_labels
 from sessionflow.llm.toxicity_model import Network, ToxicityModel, fit_toxicity
@@ -81,6 +81,7 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     shipped = spark.sparkContext.broadcast(model)
 
     def toxicity(texts: pa.Array) -> pa.Array:
+        release_memory()
         scores = [shipped.value.scores(texts[rows]) for rows in text_portions(texts)]
         return pa.array(np.concatenate([np.empty(0), *scores]))
 

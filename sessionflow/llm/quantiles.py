@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.005
@@ -31,11 +31,17 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], **ranks: float | Column) -> DataFrame:
     """For each sketch its `weight`, and the least value that covers each of the named shares."""
-    whole = Window.partitionBy(*keys)
-    covered = F.sum("weight").over(whole.orderBy("bucket")) / F.sum("weight").over(whole)
-    value = F.coalesce(2 * F.pow(_GROWTH, "bucket") / (_GROWTH + 1), F.lit(0.0))
-    found = [
-        F.min(F.when(F.col("covered") >= rank, value)).alias(name) for name, rank in ranks.items()
-    ]
-    grouped = sketches.withColumn("covered", covered).groupBy(*keys)
-    return grouped.agg(F.sum("weight").alias("weight"), *found)
+
+    def value_at(rank: float | Column) -> Column:
+        def step(state: Column, entry: Column) -> Column:
+            covered = (state["covered"] + entry["weight"]).alias("covered")
+            further = F.struct(covered, entry["bucket"].alias("bucket"))
+            return F.when(state["covered"] / F.col("weight") < rank, further).otherwise(state)
+
+        start = F.expr("named_struct('covered', 0L, 'bucket', buckets[0].bucket)")
+        bucket = F.aggregate("buckets", start, step)["bucket"]
+        return F.coalesce(2 * F.pow(_GROWTH, bucket) / (_GROWTH + 1), F.lit(0.0))
+
+    buckets = F.sort_array(F.collect_list(F.struct("bucket", "weight")))
+    whole = sketches.groupBy(*keys).agg(F.sum("weight").alias("weight"), buckets.alias("buckets"))
+    return whole.withColumns({name: value_at(rank) for name, rank in ranks.items()}).drop("buckets")

@@ -5,8 +5,8 @@ top of the table instead, where every later run finds it.
 
 The backup starts as a copy, made before any day changes, because moving a folder may stop halfway
 on an object store. The old folders are moved in beside it as the new ones take their places, and
-when the run has succeeded, it drops its copy. A day that only gains rows is not copied at all: the
-ids of the added messages are enough to undo that.
+a run that succeeds in one attempt then drops its copy; `replaced_rows` reads whichever is complete.
+A day that only gains rows is not copied: the ids of the added messages are enough to undo that.
 """
 
 from __future__ import annotations

@@ -28,7 +28,8 @@ def null_safe_join(
 def skew_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows to an aggregate over `key`, so that adaptive execution can split a hot key.
 
-    It splits only joins whose sides both come straight from a shuffle, which an aggregate on the
-    join key does not. Shuffling the small, aggregated side once more makes the join eligible.
+    By default it splits only joins whose sides both come straight from a shuffle, and whose
+    partitioning no later step relies on. Hiding the key before and after the join sees to both.
     """
-    return rows.join(with_column_once(per_key, key, F.col(key)), key, how)
+    joined = rows.join(with_column_once(per_key, key, F.col(key)), key, how)
+    return with_column_once(joined, key, F.col(key))

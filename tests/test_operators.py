@@ -126,6 +126,7 @@ def test_skipped_dates_are_filled_with_zeros(spark):
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
     rows = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
     small_cluster = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
@@ -133,4 +134,4 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
     }
     with runtime.settings(spark, small_cluster):
         joined = skew_join(rows, rows.groupBy("key").count(), "key")
-        assert "skew=true" in final_plan(joined.agg(F.sum("id"), F.sum("count")))
+        assert "skew=true" in final_plan(joined.groupBy("key").agg(F.sum("id"), F.sum("count")))

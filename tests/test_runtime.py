@@ -1,3 +1,4 @@
+import zipfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -24,6 +25,14 @@ def test_scratch_removes_its_own_folder_and_nothing_else(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["kept.txt"]
 
 
+def test_the_package_is_shipped_once_through_the_shared_folder(spark):
+    for _ in range(2):
+        runtime.ship_package(spark)
+    (archive,) = Path(runtime.shared_root(spark)).glob("sessionflow-*.zip")
+    assert "sessionflow/runtime.py" in zipfile.ZipFile(archive).namelist()
+    assert [path for path in spark.sparkContext.listFiles if path.endswith(archive.name)]
+
+
 def test_settings_are_put_back(spark):
     with runtime.settings(spark, {"spark.sql.shuffle.partitions": 3, "sessionflow.flag": "on"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"

@@ -118,31 +118,19 @@ def sessions_of_slots(slots: DataFrame, *totals: Column) -> DataFrame:
     )
 
 
-def attach_sessions(
-    rows: DataFrame, events: DataFrame, rule: SessionRule = DEFAULT_RULE
-) -> DataFrame:
-    """Give rows keyed by user and slot the number and start of their session among `events`.
-
-    Reports filter and pre-aggregate `rows` first, while sessions still come from all events.
-    """
-    sessions = session_slots(events, rule).select(
-        *SLOT_KEY, "session_seq", "session_start_time_kst"
-    )
-    return null_safe_join(rows, sessions, SLOT_KEY)
-
-
 def session_details(
     events: DataFrame,
     rule: SessionRule,
     keys: Mapping[str, Column],
     aggregates: Sequence[Column] = (),
     relevant: Column | None = None,
+    narrow: Callable[[DataFrame], DataFrame] = lambda groups: groups,
 ) -> DataFrame:
     """Group the `relevant` events by user, slot and `keys`, and give each group its session.
 
-    This is `attach_sessions` with one scan and one shuffle less: each event is aggregated both
-    into its group and into its slot, side by side. The groups have the columns of activity slots
-    and the `aggregates`.
+    Sessions come from all `events`, in the same scan: each event is aggregated both into its group
+    and into its slot, side by side. The groups have the columns of activity slots and the
+    `aggregates`. `narrow` may leave some of them out before they are joined to their sessions.
     """
     wanted = F.col("is_slot") | (F.lit(True) if relevant is None else relevant)
     details = [F.when(~F.col("is_slot"), key).alias(name) for name, key in keys.items()]
@@ -156,7 +144,7 @@ def session_details(
     sessions = number_sessions(both.where("is_slot"), rule).select(
         *SLOT_KEY, "session_seq", "session_start_time_kst"
     )
-    return null_safe_join(both.where(~F.col("is_slot")), sessions, SLOT_KEY).drop("is_slot")
+    return null_safe_join(narrow(both.where(~F.col("is_slot"))), sessions, SLOT_KEY).drop("is_slot")
 
 
 def _extent() -> list[Column]:

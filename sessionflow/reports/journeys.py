@@ -11,13 +11,7 @@ from sessionflow.functions.sessions import opens_session
 from sessionflow.functions.times import WEEK_SECONDS, floor_div, local_time, week_start
 from sessionflow.operators.neighbours import with_neighbours
 from sessionflow.operators.sessionize import LEADING_TIE_BREAKERS
-from sessionflow.operators.slots import (
-    SESSION_KEY,
-    attach_sessions,
-    session_details,
-    session_totals,
-    with_slot,
-)
+from sessionflow.operators.slots import SESSION_KEY, session_details, session_totals, with_slot
 from sessionflow.operators.timing import identified
 from sessionflow.reports.weekly import WEEK
 from sessionflow.rule import DEFAULT_RULE, SessionRule
@@ -160,8 +154,6 @@ def purchase_lead_up(
     start of the next. Running totals from both ends of each block answer every purchase with two
     look-ups; views and purchases are never paired.
     """
-    known = identified(events)
-    with_product = known.dropna(subset=["product_id"])
     pair, second = ("user_id", "product_id"), F.col("event_second")
 
     def in_blocks(forward_to: Column, backward_to: Column) -> Column:
@@ -175,24 +167,32 @@ def purchase_lead_up(
         ]
         return F.inline(F.array(places))
 
-    purchase_seconds = with_product.where(has_type("purchase")).select(*pair, second).distinct()
-    view_seconds = (
-        with_product.where(has_type("view"))
-        .groupBy(*pair, second)
-        .count()
-        .join(purchase_seconds.select(*pair), list(pair), "left_semi")
-    )
-    views = attach_sessions(with_slot(view_seconds, rule), known, rule).select(
-        *pair, second, "count", "session_seq", in_blocks(second, second)
+    def of_bought_products(seconds: DataFrame) -> DataFrame:
+        bought = seconds.where(~F.col("viewed")).select(*pair).distinct()
+        return seconds.join(bought, list(pair), "left_semi")
+
+    seconds = session_details(
+        identified(events),
+        rule,
+        keys={"product_id": F.col("product_id"), "second": second, "viewed": has_type("view")},
+        relevant=has_type("view", "purchase") & F.isnotnull("product_id"),
+        narrow=of_bought_products,
     )
-    lookups = purchase_seconds.select(
-        *pair, second.alias("purchased"), in_blocks(second, second - lookback_seconds)
+    viewed, time = F.col("viewed"), F.col("second")
+    views_and_lookups = seconds.select(
+        *pair,
+        F.when(viewed, time).alias("event_second"),
+        F.when(viewed, F.col("event_count")).alias("count"),
+        F.when(viewed, F.col("session_seq")).alias("session_seq"),
+        F.when(~viewed, time).alias("purchased"),
+        in_blocks(time, F.when(viewed, time).otherwise(time - lookback_seconds)),
     )
 
     # Views sort before a look-up at the same position, so both ends of the lead-up are included.
     sweep = Window.partitionBy(*pair, "block", "direction").orderBy("position", "purchased")
     sequence = F.col("session_seq")
     earlier_sequence = F.last(sequence, ignorenulls=True).over(before(sweep))
+    new_session = sequence.isNotNull() & ~sequence.eqNullSafe(earlier_sequence)
     running = {
         "views": F.sum("count"),
         "sessions": F.count_if("new_session"),
@@ -201,8 +201,7 @@ def purchase_lead_up(
         "session_at_edge": F.first(sequence, ignorenulls=True),
     }
     halves = (
-        views.unionByName(lookups, allowMissingColumns=True)
-        .withColumn("new_session", sequence.isNotNull() & ~sequence.eqNullSafe(earlier_sequence))
+        views_and_lookups.withColumn("new_session", new_session)
         .withColumns({name: total.over(so_far(sweep)) for name, total in running.items()})
         .where(F.col("purchased").isNotNull())
     )

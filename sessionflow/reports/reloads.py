@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from sessionflow.functions.aggregates import sum_if, sums
 from sessionflow.functions.sessions import session_id
 from sessionflow.functions.times import day_key, wall_clock, whole_second
-from sessionflow.operators.slots import (
-    SESSION_KEY,
-    SLOT_KEY,
-    attach_sessions,
-    number_sessions,
-    session_slots,
-    with_slot,
-)
+from sessionflow.operators.slots import SESSION_KEY, number_sessions, session_details, session_slots
 from sessionflow.rule import DEFAULT_RULE, SessionRule
 from sessionflow.schema import DAY, EVENT_COLUMNS
 
@@ -117,22 +110,17 @@ def split_load_losses(events: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Da
 
 def stale_sessions(stored: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Per day, the rows whose stored session start or number differs from a fresh computation."""
-    events = stored.select(
-        "user_id",
-        DAY,
-        whole_second("event_time_utc").alias("event_second"),
-        F.col("session_start_time_kst").alias("stored_start"),
-        F.col("session_seq").alias("stored_seq"),
-    )
-    claims = (
-        with_slot(events, rule)
-        .groupBy(*SLOT_KEY, DAY, "stored_start", "stored_seq")
-        .agg(F.count("*").alias("row_count"))
-    )
+    events = stored.withColumn("event_second", whole_second("event_time_utc"))
+    claims = {
+        DAY: F.col(DAY),
+        "stored_start": F.col("session_start_time_kst"),
+        "stored_seq": F.col("session_seq"),
+    }
     wrong_start = ~F.col("stored_start").eqNullSafe(F.col("session_start_time_kst"))
     wrong_seq = ~F.col("stored_seq").eqNullSafe(F.col("session_seq"))
     return (
-        attach_sessions(claims, events, rule)
+        session_details(events, rule, keys=claims)
+        .withColumnRenamed("event_count", "row_count")
         .groupBy(DAY)
         .agg(
             *sums("row_count"),

@@ -25,7 +25,6 @@ from sessionflow.operators.histograms import percentile, with_running_count
 from sessionflow.operators.slots import (
     SESSION_KEY,
     SLOT_KEY,
-    attach_sessions,
     session_details,
     session_slots,
     session_totals,
@@ -228,13 +227,8 @@ def source_token_agreement(events: DataFrame, rule: SessionRule = DEFAULT_RULE)
     Tokens and sessions are only ever aggregated, never listed, so one token may be on any number
     of sessions.
     """
-    token_slots = (
-        with_slot(events, rule)
-        .groupBy(*SLOT_KEY, source_token().alias("token"))
-        .agg(F.count("*").alias("event_count"))
-    )
     uses = (
-        attach_sessions(token_slots, events, rule)
+        session_details(events, rule, keys={"token": source_token()})
         .groupBy(*SESSION_KEY, week_start("session_start_time_kst").alias(WEEK), "token")
         .agg(*sums("event_count"))
     )

@@ -27,6 +27,7 @@ SCANS_OF_THE_EXPORT = {
     "session_summary": 1,
     "session_funnel": 1,
     "abandoned_carts": 1,
+    "purchase_lead_up": 1,
     "viewed_next_products": 1,
     "sessionize_events": 2,
 }

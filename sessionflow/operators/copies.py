@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.runtime import shuffle_tasks
@@ -13,7 +13,7 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
 
 
-def expand_copies(counted: DataFrame, chunk: int) -> DataFrame:
+def expand_copies(counted: DataFrame, chunk: int | Column) -> DataFrame:
     """Repeat each row `copies` times, numbered from 0 in `copy_no`, at most `chunk` per task."""
     copies, offset = F.col("copies"), F.col("copy_offset")
     offsets = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(chunk)))

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system that holds `root`. Only names and small markers pass through it."""
+    """The Hadoop file system that holds `root`. Only names and small files pass through it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         context = spark.sparkContext
@@ -61,9 +61,12 @@ class FileSystem:
         self.move(draft, path)
 
     def read_text(self, path: str) -> str:
+        return self.read(path).decode()
+
+    def read(self, path: str) -> bytes:
         stream = self._hadoop.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

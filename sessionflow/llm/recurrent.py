@@ -1,12 +1,12 @@
 """A bidirectional GRU (Cho et al., 2014) whose states are pooled by attention into one logit.
 
-Inputs have the shape (steps, sequences, features), and `present` marks the steps that are not
-padding. States are kept as (units, sequences), which makes each gate one contiguous block.
+Inputs have the shape (steps, sequences, features), and `present` marks the steps that attention
+may choose. States are kept as (units, sequences), which makes each gate one contiguous block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -45,14 +45,17 @@ def logits(weights: Weights, inputs: np.ndarray, present: np.ndarray) -> np.ndar
 
 
 def gradients(
-    weights: Weights, inputs: np.ndarray, present: np.ndarray, labels: np.ndarray
+    weights: Weights,
+    inputs: np.ndarray,
+    present: np.ndarray,
+    slopes: Callable[[np.ndarray], np.ndarray],
 ) -> tuple[Weights, np.ndarray]:
-    """The gradients of the mean logistic loss, by the weights and by the inputs."""
+    """The gradients of a loss by the weights and by the inputs, from its `slopes` at the logits."""
     traces = [list(_scan(weights, side, inputs)) for side in range(2)]
     states = _side_by_side([[step.state for step in trace] for trace in traces])
     pooled, attention, votes = _pool(weights, states, present)
 
-    by_logit = (sigmoid(pooled) - labels.astype(pooled.dtype)) / len(labels)
+    by_logit = slopes(pooled).astype(pooled.dtype)
     by_vote = attention * by_logit
     by_energy = by_vote * (votes - (attention * votes).sum(axis=0))
     found = {name: np.zeros_like(values) for name, values in weights.items()}

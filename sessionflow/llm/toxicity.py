@@ -61,7 +61,7 @@ def train_toxicity(
 
 
 def toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """One row per input row: `doc_id`, and the `score` from 0 to 1 of its text's worst window.
+    """One row per input row: `doc_id`, and the `score` from 0 to 1 of its text's worst windows.
 
     Every word of a text is in a window, and only the text decides the score. Null texts and texts
     without words score 0. Null and repeated ids pass through, and no rows give no rows.

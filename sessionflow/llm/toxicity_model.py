@@ -4,14 +4,18 @@ A word enters as its own embedding and the mean embedding of its character n-gra
 stands a count-based prior, the evidence: how surely the word, or its most telling n-gram, leans to
 the toxic texts of the sample. That lets the network learn from a few dozen examples.
 
-Labels belong to whole texts, and a text is as toxic as its worst window. Training starts from the
-windows with the most evidence, and after each pass adds the one that the network finds worst.
+Labels belong to whole texts, so the network is trained through the sum of a text's worst windows.
+One plain insult is enough, while words that also occur innocently must confirm each other. The
+length of a text plays no part, so clean padding hides nothing. Training starts from the windows
+with the most evidence, and after each pass adds those that the network finds worst.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +23,13 @@ import pyarrow.compute as pc
 
 from sessionflow.llm import recurrent
 from sessionflow.llm.boosting import sigmoid
-from sessionflow.llm.ragged import from_binary, offsets_of, owners, reduce_lists, run_offsets, spans
+from sessionflow.llm.ragged import from_binary, offsets_of, owners, reduce_lists, spans
 from sessionflow.llm.words import Words, extend, plain_words
 
 _GRAM_MASKS = np.array([(1 << 8 * size) - 1 for size in (5, 8)], np.uint64)
 _FOLDS = 8
-_FALSE_ALARM_WEIGHT = 10
-_USUAL_SHARE = 0.999
+_FALSE_ALARM_WEIGHT = 5
+_BENEFIT_OF_DOUBT = 5.0
 _WINDOWS_PER_BATCH = 512
 
 
@@ -33,20 +37,23 @@ _WINDOWS_PER_BATCH = 512
 class Network:
     """Windows of `window` words start every `stride` words. The rest shapes and trains the GRU.
 
-    A share `word_dropout` of the training windows is seen by its characters alone, so that the
-    network also learns to judge words that the sample lacks.
+    A text is judged by its `worst_windows`. In training, a share `thinning` of the toxic texts
+    shows just one, and a share `word_dropout` of the windows is seen by its characters alone. So
+    the network also learns to judge lone insults, and words that the sample lacks.
     """
 
     window: int = 32
     stride: int = 24
+    worst_windows: int = 4
     embedding: int = 4
     units: int = 12
-    passes: int = 3
+    passes: int = 4
     steps_per_pass: int = 100
-    batch: int = 64
+    batch: int = 48
     learning_rate: float = 0.02
-    embedding_rate: float = 0.1
+    embedding_rate: float = 0.05
     word_dropout: float = 0.15
+    thinning: float = 0.2
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -54,37 +61,80 @@ class Network:
             raise ValueError("windows must leave out no word")
 
 
+class WindowBatch(NamedTuple):
+    """Each window's text, and by step and window the word and whether it is real and judged."""
+
+    texts: np.ndarray
+    ids: np.ndarray
+    present: np.ndarray
+    judged: np.ndarray
+
+
 @dataclass(frozen=True)
 class Windows:
-    """Overlapping windows that cover every word. A text's last window ends with the text."""
+    """Overlapping windows that cover every word. A text's last window ends with the text.
+
+    Neighbours split their overlap at `borders`. Each judges its half and reads the other as
+    context, so that no word counts twice.
+    """
 
-    offsets: np.ndarray
     texts: np.ndarray
     starts: np.ndarray
+    borders: np.ndarray
     words: Words
-    size: int
+    network: Network
 
     @classmethod
     def over(cls, words: Words, network: Network) -> Windows:
         excess = np.maximum(words.lengths - network.window, 0)
         counts = -(-excess // network.stride) + (words.lengths > 0)
-        texts = owners(counts)
-        starts = words.offsets[texts] + np.minimum(spans(0, counts) * network.stride, excess[texts])
-        return cls(offsets_of(counts), texts, starts, words, network.window)
-
-    def read(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each window's text, the vocabulary ids by step and window, and which are not padding."""
-        texts, places = self.texts[chosen], self.starts[chosen] + np.arange(self.size)[:, None]
+        texts, numbers = owners(counts), spans(0, counts)
+        starts = words.offsets[texts] + np.minimum(numbers * network.stride, excess[texts])
+        halfway = (np.roll(starts, 1) + network.window + starts) // 2
+        borders = np.append(np.where(numbers > 0, halfway, starts), len(words.ids))
+        return cls(texts, starts, borders, words, network)
+
+    def read(self, chosen: np.ndarray | slice) -> WindowBatch:
+        return self._read_from(chosen, self.starts[chosen])
+
+    def read_shifted(self, chosen: np.ndarray, random: np.random.Generator) -> WindowBatch:
+        """Slide each window around the words that it judges, so that their places teach nothing."""
+        texts, offsets, size = self.texts[chosen], self.words.offsets, self.network.window
+        earliest = np.maximum(self.borders[chosen + 1] - size, offsets[texts])
+        latest = np.clip(offsets[texts + 1] - size, earliest, self.borders[chosen])
+        return self._read_from(chosen, random.integers(earliest, latest, endpoint=True))
+
+    def _read_from(self, chosen: np.ndarray | slice, starts: np.ndarray) -> WindowBatch:
+        texts, places = self.texts[chosen], starts + np.arange(self.network.window)[:, None]
         present = places < self.words.offsets[texts + 1]
-        return texts, self.words.ids.take(places, mode="clip"), present
+        judged = (places >= self.borders[:-1][chosen]) & (places < self.borders[1:][chosen])
+        return WindowBatch(texts, self.words.ids.take(places, mode="clip"), present, judged)
 
-    def batches(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def batches(self) -> Iterator[WindowBatch]:
         for first in range(0, len(self.starts), _WINDOWS_PER_BATCH):
             yield self.read(slice(first, first + _WINDOWS_PER_BATCH))
 
     def worst(self, scores: np.ndarray) -> np.ndarray:
-        """The highest-scoring window of each text that has one."""
-        return np.lexsort((-scores, self.texts))[run_offsets(self.texts)[:-1]]
+        """A row for each text: its highest-scoring windows, in order, and -1 where they run out."""
+        order = np.lexsort((-scores, self.texts))
+        ranks = spans(0, np.bincount(self.texts))
+        bags = np.full((len(self.words.lengths), self.network.worst_windows), -1)
+        kept = ranks < self.network.worst_windows
+        bags[self.texts[kept], ranks[kept]] = order[kept]
+        return bags
+
+
+def text_chances(logits: np.ndarray, filled: np.ndarray) -> np.ndarray:
+    """The probability of each text, from the `logits` of the `filled` places in its row."""
+    blame = np.zeros(filled.shape)
+    blame[filled] = np.logaddexp(0, logits)
+    return sigmoid(blame.sum(axis=1) - _BENEFIT_OF_DOUBT)
+
+
+def loss_slopes(logits: np.ndarray, filled: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The gradient, by the windows' logits, of the mean logistic loss of `text_chances`."""
+    errors = (text_chances(logits, filled) - labels) / len(labels)
+    return np.repeat(errors, filled.sum(axis=1)) * sigmoid(logits)
 
 
 @dataclass(frozen=True)
@@ -109,7 +159,7 @@ class ToxicityModel:
     weights: recurrent.Weights | None = None
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability of each text's worst window. A text without words scores 0."""
+        """The probability that each text is toxic. A text without words scores 0."""
         words = plain_words(texts)
         if self.weights is None or not len(words.ids):
             return np.where(words.lengths > 0, self.prior, 0.0)
@@ -120,11 +170,12 @@ class ToxicityModel:
             evidence.append(reduce_lists(np.maximum, lexicon.evidence[rows], offsets))
         entries, windows = np.column_stack(means + evidence), Windows.over(words, self.network)
         found = [
-            recurrent.logits(self.weights, entries.take(ids, axis=0) * present[..., None], present)
-            for _, ids, present in windows.batches()
+            recurrent.logits(self.weights, entries.take(ids, axis=0) * present[..., None], judged)
+            for _, ids, present, judged in windows.batches()
         ]
-        chances = sigmoid(np.concatenate(found, dtype=float))
-        return reduce_lists(np.maximum, chances, windows.offsets)
+        logits = np.concatenate(found)
+        bags = windows.worst(logits)
+        return text_chances(logits[bags[bags >= 0]], bags >= 0) * (words.lengths > 0)
 
 
 def fit_toxicity(texts: pa.Array, labels: np.ndarray, network: Network) -> ToxicityModel:
@@ -134,13 +185,15 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, network: Network) -> Toxic
     if prior in (0, 1):
         return ToxicityModel(network, prior)
     trainer = _Trainer(words, labels, network)
-    examples, chances = trainer.evident_windows(), np.zeros(len(trainer.windows.texts))
+    evident = worst = trainer.windows.worst(trainer.window_evidence())
+    chances = np.zeros(len(labels))
     for done in range(network.passes):
         if done:
-            chances = trainer.window_chances()
-            examples = np.union1d(examples, trainer.windows.worst(chances))
-        for batch in trainer.draw_batches(examples, chances[examples]):
-            trainer.step(batch, slowdown=2**done)
+            logits = trainer.window_logits()
+            worst = trainer.windows.worst(logits)
+            chances = np.maximum(chances, text_chances(logits[worst[worst >= 0]], worst >= 0))
+        for bags in trainer.draw_batches(np.stack([evident, worst]), chances):
+            trainer.step(bags, slowdown=2**done)
     return ToxicityModel(network, prior, tuple(trainer.lexicons), trainer.weights)
 
 
@@ -164,51 +217,47 @@ class _Trainer:
         self.weights = recurrent.initial_weights(features, network.units, self.random)
         self.optimizer = recurrent.Adam(self.weights)
 
-    def evident_windows(self) -> np.ndarray:
-        """Each text's most evident window, and in toxic texts all that stand out from clean ones.
-
-        A worst window often has several insults. The others teach that a single one is enough.
-        """
-        per_batch = [
-            (self.evidence[self.folds[texts], ids].sum(axis=-1) * present).max(axis=0)
-            for texts, ids, present in self.windows.batches()
+    def window_evidence(self) -> np.ndarray:
+        """The evidence of each window's most telling word."""
+        found = [
+            (self.evidence[self.folds[texts], ids].sum(axis=-1) * judged).max(axis=0)
+            for texts, ids, _, judged in self.windows.batches()
         ]
-        peaks, toxic = np.concatenate(per_batch), self.labels[self.windows.texts] == 1
-        highest = self.windows.worst(peaks)
-        usual = np.quantile(peaks[highest[~toxic[highest]]], _USUAL_SHARE)
-        return np.union1d(highest, np.flatnonzero(toxic & (peaks > usual)))
+        return np.concatenate(found)
 
-    def window_chances(self) -> np.ndarray:
+    def window_logits(self) -> np.ndarray:
         means = self._embed(self.spellings)
         found = [
-            recurrent.logits(self.weights, self._inputs(means[ids], texts, ids, present), present)
-            for texts, ids, present in self.windows.batches()
+            recurrent.logits(self.weights, self._inputs(means[ids], texts, ids, present), judged)
+            for texts, ids, present, judged in self.windows.batches()
         ]
-        return sigmoid(np.concatenate(found, dtype=float))
+        return np.concatenate(found)
 
-    def draw_batches(self, examples: np.ndarray, chances: np.ndarray) -> np.ndarray:
-        """Each text is drawn equally often, but for the few false alarms, which are stressed."""
-        texts = self.windows.texts[examples]
-        alarms = _FALSE_ALARM_WEIGHT * chances * (self.labels[texts] == 0)
-        weights = 1 / np.bincount(texts)[texts] + alarms
+    def draw_batches(self, choices: np.ndarray, chances: np.ndarray) -> np.ndarray:
+        """Rows of windows from either of two `choices`. Texts that raised alarms are stressed."""
+        alarms = _FALSE_ALARM_WEIGHT * chances * (self.labels == 0)
+        weights = (1 + alarms) * (self.windows.words.lengths > 0)
         shape = (self.network.steps_per_pass, self.network.batch)
-        return self.random.choice(examples, shape, p=weights / weights.sum())
-
-    def step(self, batch: np.ndarray, slowdown: float) -> None:
-        """Fit the network, and the embeddings that they use, to a batch of windows."""
-        network = self.network
-        texts, ids, present = self.windows.read(batch)
+        texts = self.random.choice(len(weights), shape, p=weights / weights.sum())
+        bags = choices[self.random.integers(len(choices), size=shape), texts]
+        bags[self.random.random(shape) < self.network.thinning * self.labels[texts], 1:] = -1
+        return bags
+
+    def step(self, bags: np.ndarray, slowdown: float) -> None:
+        """Fit the network, and the embeddings that they use, to a row of windows for each text."""
+        network, filled = self.network, bags >= 0
+        texts, ids, present, judged = self.windows.read_shifted(bags[filled], self.random)
         spellings = [_some_lists(*lists, ids.ravel()) for lists in self.spellings]
         means = self._embed(spellings).reshape(*ids.shape, -1)
         inputs = self._inputs(means, texts, ids, present)
 
         shown = np.repeat(present[..., None], inputs.shape[-1], axis=-1)
-        wordless = np.flatnonzero(self.random.random(network.batch) < network.word_dropout)
+        wordless = np.flatnonzero(self.random.random(len(texts)) < network.word_dropout)
         word_features = [*range(network.embedding), means.shape[-1]]
         shown[:, wordless[:, None], word_features] = False
-        by_weight, by_input = recurrent.gradients(
-            self.weights, inputs * shown, present, self.labels[texts]
-        )
+        labels = self.labels[self.windows.texts[bags[:, 0]]]
+        slopes = partial(loss_slopes, filled=filled, labels=labels)
+        by_weight, by_input = recurrent.gradients(self.weights, inputs * shown, judged, slopes)
         self.optimizer.step(by_weight, network.learning_rate / slowdown)
 
         by_mean = (by_input * shown).reshape(ids.size, -1)[:, : means.shape[-1]]

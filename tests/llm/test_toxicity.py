@@ -1,4 +1,5 @@
 import zlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +7,7 @@ import pytest
 
 from sessionflow.llm import plans, recurrent, toxicity
 from sessionflow.llm.toxicity import TrainingSample, drop_toxic, toxicity_scores, train_toxicity
-from sessionflow.llm.toxicity_model import Network, Windows
+from sessionflow.llm.toxicity_model import Network, Windows, fit_toxicity, loss_slopes, text_chances
 from sessionflow.llm.words import plain_words
 from tests.llm.support import ODD_TEXTS, bag, corpus, numbered, prose, stored
 from tests.support import frame
@@ -33,14 +34,16 @@ def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
     shapes = recurrent.initial_weights(3, 2, random)
     weights = {name: random.normal(size=values.shape) for name, values in shapes.items()}
-    inputs, labels = random.normal(size=(5, 4, 3)), np.array([0, 1, 1, 0])
+    inputs, labels = random.normal(size=(5, 4, 3)), np.array([0, 1, 1])
+    filled = np.array([[True, False], [True, True], [True, False]])
     present = np.arange(5)[:, None] < np.array([5, 1, 3, 4])
 
     def loss():
-        logits = recurrent.logits(weights, inputs, present)
-        return np.mean(np.logaddexp(0, logits) - labels * logits)
+        chances = text_chances(recurrent.logits(weights, inputs, present), filled)
+        return -np.mean(np.log(np.where(labels, chances, 1 - chances)))
 
-    by_weight, by_input = recurrent.gradients(weights, inputs, present, labels)
+    slopes = partial(loss_slopes, filled=filled, labels=labels)
+    by_weight, by_input = recurrent.gradients(weights, inputs, present, slopes)
     for values, found in [(inputs, by_input), *((weights[n], by_weight[n]) for n in weights)]:
         for place in np.ndindex(values.shape):
             before = loss()
@@ -53,7 +56,8 @@ def test_windows_overlap_and_cover_every_word_of_their_own_text():
     texts = [[f"t{length}w{n}" for n in range(length)] for length in range(100)]
     words = plain_words(pa.array(map(" ".join, texts)))
     windows, vocabulary = Windows.over(words, Network()), np.array(words.vocabulary)
-    _, ids, present = windows.read(slice(None))
+    _, ids, present, judged = windows.read(slice(None))
+    assert ids.T[judged.T].tolist() == words.ids.tolist() and present[judged].all()
     for number, text in enumerate(texts):
         own = np.flatnonzero(windows.texts == number)
         seen = [set(vocabulary[ids[present[:, window], window]]) for window in own]
@@ -69,6 +73,22 @@ def test_one_insult_is_found_anywhere_in_a_text_and_in_an_unseen_spelling(model)
     assert scores[0] < 0.5 <= scores[1:].min()
 
 
+def test_a_word_with_innocent_uses_needs_confirming_and_padding_hides_nothing():
+    def with_uses(seed, uses):
+        words = prose(seed, 200)
+        for place in range(seed % 60, 60 * uses, 60):
+            words = insulting(words, place)
+        return " ".join(words)
+
+    uses = [0, 0, 1, 3] * 100
+    texts = pa.array(with_uses(*case) for case in enumerate(uses))
+    model = fit_toxicity(texts, (np.array(uses) > 1).astype(int), Network())
+    once, thrice = ([with_uses(seed, n) for seed in range(500, 560)] for n in (1, 3))
+    assert model.scores(pa.array(once)).max() < 0.5 <= model.scores(pa.array(thrice)).min()
+    padding = " ".join(prose("padding", 20_000))
+    assert model.scores(pa.array([f"{padding} {thrice[0]} {padding}"]))[0] >= 0.5
+
+
 def test_odd_rows_are_scored_and_filtered_by_their_text_alone(spark, model):
     long = prose("long", 150_000)
     rows = [*numbered(ODD_TEXTS), (50, " ".join(long)), (None, "fine words"), (3, "one")]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.graph.components import connected_components
 from sessionflow.llm.batches import Columns
-from sessionflow.llm.corpus import row_key, unused_name
+from sessionflow.llm.corpus import row_key, unused_name, without
 from sessionflow.llm.shingles import JaccardRule, shingle_sets
 from sessionflow.llm.token_groups import Group, form_groups, linked_members, paired_groups
 from sessionflow.operators.joins import skew_join
@@ -71,18 +71,29 @@ def similar_pairs(
 
 
 def drop_near_duplicates(documents: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
-    """Keep the document with the smallest id of each component, once if its row is repeated.
+    """Keep one row of each component: that with the smallest id, a null id being the largest.
 
-    Rows without an id cannot be ranked, so one is kept for each of their texts.
+    Different texts under one id are judged apart, and a hash of the text breaks their ties. Rows
+    that repeat both id and text count as one. Texts without words stay; no rows give no rows.
     """
-    key, dropped = unused_name(documents, "row_key"), unused_name(documents, "dropped_id")
-    copies = similarity_components(documents, rule).where(F.col("doc_id") > F.col("component_id"))
-    copies = copies.select(F.col("doc_id").alias(dropped))
-    kept = documents.join(copies, F.col("doc_id") == F.col(dropped), "left_anti")
-    ids = documents.groupBy("doc_id").count()
-    if ids.where(F.col("count") > 1).isEmpty():
-        return kept
-    return kept.withColumn(key, row_key()).dropDuplicates([key]).drop(key)
+    ids = documents.groupBy(F.col("doc_id").cast("long").alias("doc_id")).count()
+    if ids.where((F.col("count") > 1) | F.col("doc_id").isNull()).isEmpty():
+        return _first_of_components(documents, "doc_id", rule)
+    key, rank = unused_name(documents, "row_key"), unused_name(documents, "rank")
+    ranked = (
+        documents.withColumn(key, row_key())
+        .dropDuplicates([key])
+        .orderBy(F.asc_nulls_last("doc_id"), key)
+        .withColumn(rank, F.monotonically_increasing_id())
+    )
+    # Once written, the ranks are the same in every job and after any lost task.
+    return _first_of_components(materialize(ranked, "ranked"), rank, rule).drop(key, rank)
+
+
+def _first_of_components(documents: DataFrame, unique_id: str, rule: JaccardRule) -> DataFrame:
+    texts = documents.select(F.col(unique_id).alias("doc_id"), "text")
+    copies = similarity_components(texts, rule).where(F.col("doc_id") > F.col("component_id"))
+    return without(documents, copies.select(F.col("doc_id").alias("row_key")), F.col(unique_id))
 
 
 def _distinct_sets(sets: DataFrame) -> DataFrame:

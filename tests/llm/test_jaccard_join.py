@@ -127,6 +127,17 @@ def test_one_row_of_each_component_is_kept_with_its_own_columns(spark):
     assert bag(kept.select("doc_id")) == [(1,), (4,), (5,), (6,), (None,)]
 
 
+def test_texts_under_a_shared_or_missing_id_are_judged_apart(spark):
+    one, two, three = (prose(seed, 200) for seed in range(3))
+    texts = [one, two, three, *(edited(words, 1, 0) for words in (one, two, three))]
+    one, two, three, like_one, like_two, like_three = map(" ".join, texts)
+    staying = [(1, one), (1, two), (2, "a text of its own"), (None, "")]
+    copies = [(2, one), (None, like_one), (3, like_two)]
+    tied = [(None, three), (None, like_three)]
+    kept = drop_near_duplicates(corpus(spark, staying + copies + tied)).select("doc_id", "text")
+    assert bag(kept) in [bag([*staying, winner]) for winner in tied]
+
+
 @pytest.mark.parametrize(
     ("rows", "expected"),
     [

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.llm.corpus import MIB, spread, texts_of
 from sessionflow.llm.ragged import offsets_of, run_offsets
+from sessionflow.operators.copies import count_copies, expand_copies
 from sessionflow.runtime import ship_package, shuffle_tasks
 
 BATCH_BYTES = 4 * MIB
@@ -67,7 +68,9 @@ class Blocks:
     """A corpus dealt into `count` blocks of similar size: `block`, `doc_id` and `text`.
 
     A row's block follows from its id and text alone. A task that is run again after a lost executor
-    therefore sees the same block, and neither a hot source nor a flood of copies crowds one.
+    therefore sees the same block, and neither a hot source nor a flood of copies crowds one. Where
+    an id, or the lack of one, is repeated enough to fill a block, equal rows are counted map-side
+    and dealt out by their number as well.
     """
 
     rows: DataFrame
@@ -79,11 +82,15 @@ class Blocks:
         """Blocks of `block_bytes`, or down to `min_bytes` where that keeps more cores busy."""
         ship_package(documents.sparkSession)
         texts = texts_of(documents)
-        total = texts.agg(F.sum(F.octet_length("text").cast("long") + 16)).first()[0] or 1
-        cores = documents.sparkSession.sparkContext.defaultParallelism
+        size = F.octet_length("text").cast("long") + 16
+        per_id = texts.groupBy("doc_id").agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+        total, repeated = per_id.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+        total, cores = total or 1, documents.sparkSession.sparkContext.defaultParallelism
         count = max(math.ceil(total / block_bytes), min(cores, total // min_bytes))
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-        return cls(deal(texts.withColumn("block", block), "block", count), count, total)
+        if repeated and repeated > block_bytes:
+            texts = expand_copies(count_copies(texts), F.ceil(block_bytes / size))
+        block = F.pmod(F.xxhash64(*texts.columns), F.lit(count)).cast("int").alias("block")
+        return cls(deal(texts.select("doc_id", "text", block), "block", count), count, total)
 
 
 def deal(rows: DataFrame, number: str, count: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -9,7 +10,7 @@ from sessionflow.llm import ragged
 from sessionflow.llm.batches import Blocks, portions
 from sessionflow.llm.corpus import texts_of
 from sessionflow.llm.words import ngram_hashes, plain_words, spaced_words
-from tests.llm.support import WORD, plain
+from tests.llm.support import WORD, bag, plain
 
 TEXTS = st.lists(st.text("ab É,\n\t\x0b\u00a0\u0301日1", max_size=12), max_size=6)
 
@@ -56,12 +57,14 @@ def test_portions_cover_everything_within_their_budget(sizes, budget):
     assert all(sum(part[:-1]) <= budget for part in parts)
 
 
-def test_a_flood_of_copies_is_dealt_evenly_into_blocks(spark):
-    copies = spark.range(20_000).selectExpr("id AS doc_id", "'the very same text' AS text")
+@pytest.mark.parametrize("doc_id", ["id", "7", "NULL", "IF(id % 3 = 0, NULL, id)"])
+def test_a_flood_of_copies_is_dealt_evenly_into_blocks(spark, doc_id):
+    copies = spark.range(20_000).selectExpr(f"{doc_id} AS doc_id", "'the very same text' AS text")
     blocks = Blocks.of(copies, block_bytes=70_000)
     sizes = [row["count"] for row in blocks.rows.groupBy("block").count().collect()]
     assert len(sizes) == blocks.count == 10
     assert max(sizes) < 1.1 * 2_000
+    assert bag(blocks.rows.drop("block")) == bag(copies)
 
 
 def test_invalid_utf8_is_replaced(spark):

@@ -52,14 +52,18 @@ def train_forest(
     boosting: Boosting = Boosting(),
     max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> Forest:
+    """Fit the trees to a bounded sample. Labels of absent documents take no place in it."""
     draw = F.xxhash64("doc_id")
-    chosen = usable_labels(labels, "quality").orderBy(draw).limit(max_training_rows)
+    usable = usable_labels(labels, "quality").join(features.select("doc_id"), "doc_id", "left_semi")
+    chosen = usable.orderBy(draw).limit(max_training_rows)
     labelled = features.join(F.broadcast(chosen), "doc_id").distinct()
     sample = labelled.orderBy(draw, *FEATURES).limit(max_training_rows).toArrow()
     return fit_forest(_matrix(sample), sample["label"].to_numpy(), boosting)
 
 
 def apply_forest(features: DataFrame, forest: Forest) -> DataFrame:
+    """`doc_id` and `score` for each row of `document_features`, of any corpus."""
+
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         scores = forest.probabilities(_matrix(batch))
         return pa.record_batch({"doc_id": batch["doc_id"], "score": scores})

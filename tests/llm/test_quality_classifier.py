@@ -66,6 +66,13 @@ def test_odd_rows_are_scored_by_their_text_alone(spark):
     assert score[100] == score[101] == score[None]
 
 
+def test_labels_of_absent_documents_do_not_use_up_the_sample(spark):
+    texts = [prose(n, 80) if n % 2 else ["BUY", "NOW!!", f"${n}"] * 25 for n in range(40)]
+    labels = spark.range(100_000).selectExpr("id AS doc_id", "id % 2 AS quality")
+    score = dict(bag(quality_scores(corpus(spark, numbered(texts)), labels, max_training_rows=40)))
+    assert [score[n] > 0.7 for n in range(40)] == [False, True] * 20
+
+
 @pytest.mark.parametrize(("rows", "expected"), [([], []), ([(1, "a text")], [(1, 0.5)])])
 def test_no_rows_and_no_labels(spark, rows, expected):
     assert bag(quality_scores(corpus(spark, rows), frame(spark, [], LABELS))) == expected

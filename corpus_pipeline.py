@@ -2,10 +2,14 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder,
 which holds `documents`, `labels` and `benchmark`. This file belongs to `sessionflow.llm`.
+
+    spark-submit corpus_pipeline.py --data /data/corpus --output /data/prepared
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.llm.decontamination import drop_contaminated
@@ -13,8 +17,9 @@ from sessionflow.llm.jaccard_join import drop_near_duplicates
 from sessionflow.llm.plans import packed_pieces
 from sessionflow.llm.quality_rules import drop_low_quality
 from sessionflow.llm.shingles import JaccardRule
+from sessionflow.llm.stages import StagedRun
 from sessionflow.llm.toxicity import drop_toxic, train_toxicity
-from sessionflow.runtime import Scratch, materialize
+from sessionflow.runtime import Scratch, materialize, session_builder
 from sessionflow.sources.datasets import read_dataset
 
 
@@ -60,3 +65,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = scratch.save(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir), name)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Keep every stage's result in an output folder. Run again, it resumes where it stopped."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    options = parser.parse_args(argv)
+    spark = session_builder("corpus-pipeline").getOrCreate()
+    staged = StagedRun(spark, STAGES, options.data, options.output)
+    staged.finish()
+    staged.report().show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

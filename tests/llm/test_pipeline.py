@@ -50,6 +50,14 @@ def test_each_stage_removes_its_own_cases_and_the_clean_documents_are_packed(spa
     assert max(map(sum, sequences_of(pieces))) <= 1024
 
 
+def test_the_command_stores_each_stage_and_reports_its_rows(spark, tmp_path, capsys):
+    folder, _ = write_folder(spark, tmp_path, [*CLEAN[:3], (500, "too short"), (501, CLEAN[0][1])])
+    corpus_pipeline.main(["--data", folder, "--output", f"{tmp_path}/prepared"])
+    pieces = spark.read.parquet(f"{tmp_path}/prepared/5_packing").collect()
+    assert bag(piece[:5] for piece in pieces) == bag(expected_pieces(CLEAN[:3], 1024))
+    assert "|quality_rules|5|4|\n|near_duplicates|4|3|" in capsys.readouterr().out.replace(" ", "")
+
+
 @pytest.mark.parametrize("rows", [[], CLEAN[:3]], ids=["no documents", "only clean documents"])
 def test_a_whole_run_with_nothing_to_remove(spark, tmp_path, rows):
     folder, _ = write_folder(spark, tmp_path, rows)

@@ -53,13 +53,17 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     A sound response has its `payload`, `payload_bytes` and `payload_digest`. A file is read by
     one task and has to fit its memory. Segments may lie in any order and in different files, and
-    one that occurs twice counts once. Empty files give no rows.
+    one that occurs twice counts once. A segment that names no record is damage of its own. Empty
+    files give no rows.
     """
     records = read_records(spark, path)
-    complete = records.where(F.col("segment").isNull()).select(
-        "record_id", *_HEAD, "problem", F.array("block").alias("blocks")
+    segmented = F.col("segment").isNotNull()
+    traceable = segmented & F.coalesce("origin_id", "record_id").isNotNull()
+    problem = F.coalesce("problem", F.when(segmented, "missing_segments")).alias("problem")
+    single = records.where(~traceable).select(
+        "record_id", *_HEAD, problem, F.array("block").alias("blocks")
     )
-    whole = complete.unionByName(reassemble(records.where(F.col("segment").isNotNull())))
+    whole = single.unionByName(reassemble(records.where(traceable)))
     kind = F.col("record_type")
     pages = whole.where(kind.isin("response", "revisit") | F.col("problem").isNotNull())
     schema = f"{pages.drop('blocks').schema.toDDL()}, payload binary, payload_digest string"
@@ -88,9 +92,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def reassemble(segments: DataFrame) -> DataFrame:
-    """Group segments by their origin into its `blocks`, in order. A group is one record."""
+    """Group segments by their origin into its `blocks`, in order.
+
+    Repeated segments merge before the shuffle, so a group holds just one record.
+    """
     numbers = F.col("parts.segment")
-    length = F.aggregate("parts.block", F.lit(0).cast("long"), lambda n, b: n + F.length(b))
+    length = F.aggregate("blocks", F.lit(0).cast("long"), lambda n, b: n + F.length(b))
     counted = numbers == F.sequence(F.lit(1), F.size(numbers).cast("long"))
     problem = F.when(~counted | F.col("total_length").isNull(), "missing_segments").when(
         length != F.col("total_length"), "wrong_length"
@@ -99,12 +106,9 @@ def reassemble(segments: DataFrame) -> DataFrame:
         segments.groupBy(F.coalesce("origin_id", "record_id").alias("record_id"))
         .agg(
             F.min_by(F.struct(*_HEAD), "segment").alias("head"),
-            F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("all_parts"),
+            F.sort_array(F.collect_set(F.struct("segment", "block"))).alias("parts"),
             F.max("total_length").alias("total_length"),
         )
-        .withColumn(
-            "parts", F.filter("all_parts", lambda p, i: ~p.eqNullSafe(F.get("all_parts", i - 1)))
-        )
         .withColumn("blocks", F.col("parts.block"))
         .select("record_id", "head.*", problem.alias("problem"), "blocks")
     )

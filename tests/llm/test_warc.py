@@ -115,6 +115,19 @@ def test_segments_are_reassembled_from_any_files_and_damage_is_named(spark, tmp_
     }
 
 
+def test_repeated_segments_of_any_bytes_merge_and_nameless_ones_stay_apart(spark, tmp_path):
+    payload = bytes(range(256))
+    response = warc_format.format_response(payload, chunk_bytes=100)
+    last = {"segment_origin_id": "a", "segment_number": 2, "segment_total_length": len(response)}
+    halves = record("a", response[:280], segment_number=1)
+    halves += record("b", response[280:], "continuation", **last)
+    nameless = record(None, RESPONSE, segment_number=1)
+    for number in range(3):
+        (tmp_path / f"{number}.warc").write_bytes(halves * 2_000 + nameless)
+    found = read_archives(spark, str(tmp_path)).select("record_id", "payload", "problem")
+    assert bag(found) == [("a", payload, None)] + [(None, None, "missing_segments")] * 3
+
+
 @pytest.mark.parametrize("body", [b"", b"5\r\nHello\r\n", b"5\r\nHel", b"-1\r\n\r\n", b"zz\r\n"])
 def test_broken_chunk_framing_is_refused(body):
     with pytest.raises(warc_format.FormatError):

@@ -1,4 +1,30 @@
-"""What two of the `plans` return, in DuckDB SQL that uses no archive and no index."""
+"""What three of the `plans` return, in DuckDB SQL that uses no archive and no index."""
+
+JACCARD_COMPONENTS = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM split),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS shingle
+    FROM placed QUALIFY place <= greatest(n_words - 4, 0)),
+sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),
+common AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+links AS MATERIALIZED (
+    SELECT one, other FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 85 * (a.size + b.size - shared)),
+reached(doc_id, other) AS (
+    FROM links UNION SELECT doc_id, links.other FROM reached JOIN links ON reached.other = one)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, coalesce(lowest, doc_id) AS component_id
+FROM documents LEFT JOIN sizes USING (doc_id)
+LEFT JOIN (SELECT doc_id, min(other) AS lowest FROM reached GROUP BY doc_id) USING (doc_id)"""
 
 WARC_ROUND_TRIP = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),

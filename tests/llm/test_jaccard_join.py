@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sessionflow.llm import jaccard_join, plans
+from sessionflow.llm import jaccard_join, plans, plans_sql
 from sessionflow.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
 from sessionflow.llm.shingles import JaccardRule
 from sessionflow.llm.token_groups import Group, linked_members
 from tests.llm.support import ODD_TEXTS, WORD, bag, corpus, edited, numbered, prose, stored
+from tests.support import assert_same_rows, run_sql
 from tests.test_graph import smallest_reachable
 
 
@@ -152,3 +153,8 @@ def test_no_rows_and_rows_without_ids(spark, rows, expected):
 def test_the_plan_equals_comparing_every_pair(spark, small_data):
     expected = brute_force(stored(small_data, "documents", "doc_id", "text"), JaccardRule(4, 0.85))
     assert bag(plans.jaccard_components(spark, small_data)) == expected
+
+
+def test_the_plan_matches_its_sql(spark, medium_data):
+    found = plans.jaccard_components(spark, medium_data)
+    assert_same_rows(found, run_sql(medium_data, plans_sql.JACCARD_COMPONENTS))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import inspect
 import math
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import wraps
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +23,38 @@ from sessionflow.operators.copies import count_copies, expand_copies
 from sessionflow.runtime import ship_package, shuffle_tasks
 
 BATCH_BYTES = 4 * MIB
+_SETTLING_SECONDS = 1.0
 
 Columns = dict[str, pa.Array | np.ndarray]
+Result = TypeVar("Result")
 
 
 def release_memory() -> None:
-    """Hand back the freed memory that Arrow's and NumPy's allocators each keep for themselves.
+    """Hand freed memory back to the system, now and again once the task's last buffers are gone.
 
-    Spark reuses its Python workers, so what one job left would add to the peak of the next.
+    Spark keeps more Python workers than run at once, and an idle one would stay at its peak. Arrow
+    is moved to NumPy's allocator, so that each reuses what the other frees.
     """
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+    later = threading.Timer(_SETTLING_SECONDS, pa.system_memory_pool().release_unused)
+    later.daemon = True
+    later.start()
+
+
+def releasing(function: Callable[..., Result]) -> Callable[..., Result]:
+    """Release memory around each call of a function that builds large arrays."""
+
+    @wraps(function)
+    def call(*arguments: object) -> Result:
+        release_memory()
+        result = function(*arguments)
+        release_memory()
+        return result
+
+    # Spark counts the parameters of a grouped function, and does not look through wrappers.
+    call.__signature__ = inspect.signature(function)
+    return call
 
 
 def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
@@ -58,6 +83,7 @@ def map_texts(
         for batch in batches:
             for rows in text_portions(batch["text"], batch_bytes):
                 yield pa.record_batch(compute(batch[rows]))
+            release_memory()
 
     ship_package(texts.sparkSession)
     return spread(texts).mapInArrow(each_portion, schema)

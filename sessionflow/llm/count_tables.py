@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sessionflow.llm.batches import Blocks, Columns, deal, release_memory
+from sessionflow.llm.batches import Blocks, Columns, deal, releasing
 from sessionflow.llm.ragged import pack_numbers, reduce_lists, run_offsets, unpack_numbers
 
 
@@ -50,8 +50,8 @@ def explode_ngrams(
 ) -> DataFrame:
     """Count, within each block, the hashes that `hashes_of` lists for its rows."""
 
+    @releasing
     def explode(block: pa.Table) -> pa.Table:
-        release_memory()
         found = np.sort(space.keys(hashes_of(block)))
         runs = run_offsets(found)
         keys = found[runs[:-1]]
@@ -74,8 +74,8 @@ def explode_ngrams(
 def count_table(exploded: DataFrame, space: KeySpace, min_count: int = 1) -> DataFrame:
     """One row per partition, with the total count of each key that reaches `min_count`."""
 
+    @releasing
     def add_up(rows: pa.Table) -> pa.Table:
-        release_memory()
         keys, counts = _unpack_keys(rows["keys"])[1], unpack_numbers(rows["counts"])[1]
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
@@ -99,6 +99,7 @@ def count_table(exploded: DataFrame, space: KeySpace, min_count: int = 1) -> Dat
 def join_counts(exploded: DataFrame, counts: DataFrame) -> DataFrame:
     """For each exploded key, in order, its count in the table, or 0."""
 
+    @releasing
     def merge(asked: pa.Table, table: pa.Table) -> pa.Table:
         offsets, keys = _unpack_keys(asked["keys"])
         known = np.append(_unpack_keys(table["keys"])[1], np.iinfo(np.int64).max)
@@ -119,8 +120,8 @@ def map_counted_blocks(
 ) -> DataFrame:
     """Call `compute` with each block and the counts of its distinct keys, in their order."""
 
+    @releasing
     def with_counts(block: pa.Table, found: pa.Table) -> pa.Table:
-        release_memory()
         return pa.table(compute(block, unpack_numbers(found.sort_by("partition")["counts"])[1]))
 
     returned = deal(joined, "block", blocks.count).groupBy("block")

@@ -16,15 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.llm.alignment import Scoring, align
-from sessionflow.llm.batches import Columns, map_texts
-from sessionflow.llm.corpus import MIB, row_key, texts_of, without
+from sessionflow.llm.batches import Columns, map_texts, releasing
+from sessionflow.llm.corpus import row_key, texts_of, without
 from sessionflow.llm.ragged import from_lists, offsets_of, spans, to_lists
 from sessionflow.llm.words import ngram_hashes, plain_words
 from sessionflow.operators.joins import skew_join
 from sessionflow.runtime import Scratch, materialize
 
 _MAX_SIEVE_BITS = 27
-_SCAN_BYTES = 8 * MIB
 
 
 @dataclass(frozen=True)
@@ -149,7 +148,7 @@ def _rare_seeds(
             context += found[np.clip(hits + step, offsets[row], offsets[row + 1] - 1)]
         return {"seed": found[hits].view(np.int64), "context": context.view(np.int64)}
 
-    seen = map_texts(texts, contexts, "seed long, context long", _SCAN_BYTES)
+    seen = map_texts(texts, contexts, "seed long, context long")
     counts = seen.groupBy("seed").agg(F.approx_count_distinct("context", rsd=0.1).alias("count"))
     typical = F.median(F.coalesce("count", F.lit(0))).over(Window.partitionBy("item_key"))
     return (
@@ -191,7 +190,7 @@ def _passages(
         "row_key string, doc_id long, start long, "
         "passage array<int>, seeds array<long>, places array<long>"
     )
-    return map_texts(texts.withColumn("row_key", row_key()), extract, schema, _SCAN_BYTES)
+    return map_texts(texts.withColumn("row_key", row_key()), extract, schema)
 
 
 def _candidates(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
@@ -226,6 +225,7 @@ def _candidates(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> Data
 
 
 def _aligned(candidates: DataFrame, scoring: Scoring) -> DataFrame:
+    @releasing
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         items, windows = from_lists(batch["item"]), from_lists(batch["window"])
         scores, starts, ends = align(items, windows, scoring)

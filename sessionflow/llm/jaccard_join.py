@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.graph.components import connected_components
-from sessionflow.llm.batches import Columns
+from sessionflow.llm.batches import Columns, release_memory
 from sessionflow.llm.corpus import row_key, unused_name, without
 from sessionflow.llm.shingles import JaccardRule, shingle_sets
 from sessionflow.llm.token_groups import Group, form_groups, linked_members, paired_groups
@@ -207,6 +207,7 @@ def _open(
                     found, size = [], 0
         if found:
             yield pa.concat_batches(found)
+        release_memory()
 
     distinct = pairs.toDF("query_id", "target_id").distinct()
     return paired_groups(groups, distinct).mapInArrow(each_pair, schema)

@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.llm.batches import Blocks, release_memory
+from sessionflow.llm.batches import Blocks, release_memory, releasing
 from sessionflow.llm.corpus import MIB
 from sessionflow.llm.ragged import offsets_of, owners, spans, to_binary
-from sessionflow.llm.tokenizing import load_tokenizer, ship_tokenizer
+from sessionflow.llm.tokenizing import parse_tokenizer, ship_tokenizer
 
 _PIECES = (
     "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
@@ -76,9 +76,9 @@ def pack_documents(
     """
     shipped = ship_tokenizer(documents.sparkSession, tokenizer_file)
 
+    @releasing
     def pack(pool: pa.Table) -> pa.Table:
-        release_memory()
-        lengths, ids = _ended(*load_tokenizer(shipped.value).encode(pool["text"]), end_id)
+        lengths, ids = _ended(*parse_tokenizer(shipped.value).encode(pool["text"]), end_id)
         document, piece, start, length = cut_pieces(lengths, capacity.longest_piece)
         ranks = np.argsort(pc.sort_indices(pool, [("doc_id", "ascending"), ("text", "ascending")]))
         order = np.argsort(ranks[document], kind="stable")

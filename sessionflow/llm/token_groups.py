@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sessionflow.llm.batches import BATCH_BYTES
+from sessionflow.llm.batches import BATCH_BYTES, release_memory
 from sessionflow.llm.ragged import from_lists
 from sessionflow.llm.shingles import JaccardRule
 from sessionflow.runtime import Scratch
@@ -82,6 +82,7 @@ def form_groups(members: DataFrame, rule: JaccardRule, scratch: Scratch) -> Data
                 yield pa.RecordBatch.from_pylist(rows, _GROUP)
                 rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, _GROUP)
+        release_memory()
 
     groups = in_order.mapInArrow(build, from_arrow_schema(_GROUP))
     return scratch.save(groups.withColumn("group_id", F.monotonically_increasing_id()))

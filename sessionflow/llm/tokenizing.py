@@ -198,7 +198,12 @@ def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast[bytes]:
 
 @lru_cache(maxsize=2)
 def load_tokenizer(content: bytes) -> Tokenizer:
-    """The tokenizer in a `.json` or `.model` file's content, parsed once per worker."""
+    """Like `parse_tokenizer`, but the worker keeps the result, which suits many small batches."""
+    return parse_tokenizer(content)
+
+
+def parse_tokenizer(content: bytes) -> Tokenizer:
+    """The tokenizer in a `.json` or `.model` file's content."""
     if not content.lstrip(b" \r\n").startswith(b"{"):
         return PieceTokenizer(content)
     definition = json.loads(content)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sessionflow.llm.batches import release_memory, text_portions
+from sessionflow.llm.batches import releasing, text_portions
 from sessionflow.llm.corpus import MIB, clean_text, spread, texts_of
 from sessionflow.llm.labels import usable_labels
 from sessionflow.llm.toxicity_model import Network, ToxicityModel, fit_toxicity
@@ -57,7 +57,7 @@ def train_toxicity(
         .where(F.col("so_far") <= sample.text_bytes)
         .toArrow()
     )
-    return fit_toxicity(drawn["text"], drawn["label"].to_numpy(), network)
+    return releasing(fit_toxicity)(drawn["text"], drawn["label"].to_numpy(), network)
 
 
 def toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -80,9 +80,9 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     # The training sample bounds the size of the model.
     shipped = spark.sparkContext.broadcast(model)
 
+    @releasing
     def toxicity(texts: pa.Array) -> pa.Array:
-        release_memory()
-        scores = [shipped.value.scores(texts[rows]) for rows in text_portions(texts)]
+        scores = [shipped.value.scores(texts[rows]) for rows in text_portions(texts, 2 * MIB)]
         return pa.array(np.concatenate([np.empty(0), *scores]))
 
     # The mark keeps the optimizer from moving the call below `spread`, or making it twice.

@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from sessionflow.llm import recurrent
+from sessionflow.llm.batches import release_memory
 from sessionflow.llm.boosting import sigmoid
 from sessionflow.llm.ragged import from_binary, offsets_of, owners, reduce_lists, spans
 from sessionflow.llm.words import Words, extend, plain_words
@@ -180,6 +181,7 @@ class ToxicityModel:
 
 def fit_toxicity(texts: pa.Array, labels: np.ndarray, network: Network) -> ToxicityModel:
     words = plain_words(texts)
+    release_memory()
     worded = labels[words.lengths > 0]
     prior = float(worded.sum() / max(len(worded), 1))
     if prior in (0, 1):

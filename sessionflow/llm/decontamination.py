@@ -1,8 +1,8 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
-The n-grams of the items are looked for in the whole corpus, and the rare ones become seeds. The
-passages around seeds are joined to the items that have them, and every such pair is aligned.
-Words are lower-cased runs of letters and digits.
+Every n-gram of an item is a seed, and is looked for in the whole corpus. The passages around seeds
+are joined to the items that have them, and every such pair is aligned unless it shares too few
+words to count. Words are lower-cased runs of letters and digits.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.llm.alignment import Scoring, align
@@ -28,17 +28,15 @@ _MAX_SIEVE_BITS = 27
 
 @dataclass(frozen=True)
 class ContaminationRule:
-    """Which n-grams are seeds, and which alignments count.
+    """How long a seed is, and which alignments count.
 
-    An n-gram is rare unless the corpus has it in `rarity` times as many different contexts as the
-    median n-gram of its item. A context is the `enough_words` around it. So a stock phrase is no
-    seed, every item keeps half of its n-grams, and no passage escapes by being copied very often.
+    A frequent n-gram is a seed like any other, because a widespread leak is as frequent as a stock
+    phrase. So a document's verdict never depends on the other documents.
     An alignment counts if it scores as much as a verbatim `min_share` of the item would, though
     at least `min_words` (or all) of its words are needed, and `enough_words` always suffice.
     """
 
     seed_words: int = 3
-    rarity: float = 4.0
     min_share: float = 0.5
     min_words: int = 8
     enough_words: int = 13
@@ -66,13 +64,15 @@ def find_overlaps(
         items = scratch.save(_items(benchmark, rule))
         longest, n_grams = items.agg(F.max("item_words"), F.sum(F.size("grams"))).first()
         sieve_bits = min((n_grams or 0).bit_length() + 14, _MAX_SIEVE_BITS)
-        seeds = scratch.save(_rare_seeds(texts, items, sieve_bits, rule))
+        seeds = scratch.save(_seeds(items))
         passages = _passages(texts, _sieve(seeds, sieve_bits), 2 * (longest or 0), rule)
-        aligned = _aligned(_candidates(scratch.save(passages), seeds, items), rule.scoring)
+        candidates = _candidates(scratch.save(passages), seeds, items)
+        needed = rule.needed_score(F.col("item_words"))
+        aligned = _aligned(candidates.where(_score_bound(rule.scoring) >= needed), rule.scoring)
         similarity = F.col("score") / (F.col("item_words") * rule.scoring.match)
         details = ["start_word", "end_word", similarity.alias("similarity"), "score"]
         best = (
-            aligned.where(F.col("score") >= rule.needed_score(F.col("item_words")))
+            aligned.where(F.col("score") >= needed)
             .groupBy("row_key", "doc_id", "item_id")
             .agg(F.min(F.struct((-F.col("score")).alias("rank"), *details)).alias("best"))
             .select("row_key", "doc_id", "item_id", "best.*")
@@ -129,34 +129,9 @@ def _items(benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
     return map_texts(texts.withColumn("item_key", row_key()), split, schema)
 
 
-def _rare_seeds(
-    texts: DataFrame, items: DataFrame, sieve_bits: int, rule: ContaminationRule
-) -> DataFrame:
-    """The rare n-grams of each item: `seed`, `item_key`, `item_words` and `item_place`."""
-    placed = F.posexplode("grams").alias("item_place", "seed")
-    grams = items.select("item_key", "item_words", placed)
-    sieve = _sieve(grams, sieve_bits)
-
-    def contexts(batch: pa.RecordBatch) -> Columns:
-        words = plain_words(batch["text"])
-        offsets, found = ngram_hashes(words.hashes(), words.offsets, rule.seed_words)
-        hits = _sift(sieve.value, found)
-        row = offsets.searchsorted(hits, side="right") - 1
-        radius = (rule.enough_words - rule.seed_words) // 2
-        context = np.zeros(len(hits), np.uint64)
-        for step in range(-radius, radius + 1):
-            context += found[np.clip(hits + step, offsets[row], offsets[row + 1] - 1)]
-        return {"seed": found[hits].view(np.int64), "context": context.view(np.int64)}
-
-    seen = map_texts(texts, contexts, "seed long, context long")
-    counts = seen.groupBy("seed").agg(F.approx_count_distinct("context", rsd=0.1).alias("count"))
-    typical = F.median(F.coalesce("count", F.lit(0))).over(Window.partitionBy("item_key"))
-    return (
-        skew_join(grams, counts, "seed", "left")
-        .withColumn("typical", typical)
-        .where(F.col("count") <= rule.rarity * (F.col("typical") + 1))
-        .drop("count", "typical")
-    )
+def _seeds(items: DataFrame) -> DataFrame:
+    """The n-grams of each item: `seed`, `item_key`, `item_words` and `item_place`."""
+    return items.select("item_key", "item_words", F.posexplode("grams").alias("item_place", "seed"))
 
 
 def _passages(
@@ -224,6 +199,16 @@ def _candidates(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> Data
     )
 
 
+def _score_bound(scoring: Scoring) -> Column:
+    """A score that no alignment of `item` and `window` exceeds, found in linear time.
+
+    Only equal words add to a score, and a word that the other side lacks has no equal.
+    """
+    sides = [("item", "window"), ("window", "item")]
+    matchable = (F.size(one) - F.size(F.array_except(one, other)) for one, other in sides)
+    return F.least(*matchable) * scoring.match
+
+
 def _aligned(candidates: DataFrame, scoring: Scoring) -> DataFrame:
     @releasing
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:

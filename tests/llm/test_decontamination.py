@@ -90,6 +90,26 @@ def test_much_copied_passages_keep_their_seeds_and_a_stock_phrase_is_none(spark,
     assert sorted(aligned) == sorted(row.doc_id for row in found.collect()) == list(range(100))
 
 
+def test_a_leak_is_found_however_many_different_documents_carry_it(spark):
+    # Leaks made up for this test. The last has just one trigram in common with its item.
+    items = [prose("edited", 40), prose("quoted", 20), prose("sparse", 50)]
+    leaks = [
+        ["other" if place % 4 == 3 else word for place, word in enumerate(items[0])],
+        items[1][5:15],
+        ["other" if place % 2 and place > 2 else word for place, word in enumerate(items[2])],
+    ]
+    rows, expected = [], []
+    for item_id, (item, leak) in enumerate(zip(items, leaks, strict=True)):
+        for doc_id in range(100 * item_id, 100 * item_id + 100):
+            copy = [f"own{doc_id}" if word == "other" else word for word in leak]
+            words = prose(f"before {doc_id}", 30) + copy + prose(f"after {doc_id}", 30)
+            rows.append((doc_id, " ".join(words)))
+            expected.append((doc_id, item_id, smith_waterman(item, words)))
+    found = find_overlaps(corpus(spark, rows), benchmark(spark, numbered(items)))
+    assert bag(found.groupBy("item_id").count()) == [(0, 100), (1, 100), (2, 100)]
+    assert bag(found.select("doc_id", "item_id", "score")) == bag(expected)
+
+
 def test_rows_with_null_and_repeated_ids_are_judged_by_their_own_text(spark):
     leak, long = " ".join(ITEM), " ".join(prose("very long", 100_000) + ITEM)
     documents = corpus(spark, [(1, leak), (1, leak), (1, "clean"), (None, long), (None, None)])

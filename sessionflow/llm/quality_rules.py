@@ -15,27 +15,28 @@ from pyspark.sql import functions as F
 
 from sessionflow.llm.corpus import row_key, spread, without
 from sessionflow.llm.quantiles import merge, quantiles, sketch
-from sessionflow.llm.text_counts import COUNTS, text_counts
+from sessionflow.llm.text_counts import COUNTS, line_count, text_counts
 from sessionflow.runtime import materialize
 
 
 @dataclass(frozen=True)
 class Measure:
-    """The ratio of a count to the number of words, and how far it may lie from its group's median.
+    """The ratio of `count` to `per`, and how far it may lie from its group's median.
 
     That margin is `reach` times the distance from the median to the `tail` quantile, which must
-    lie below the junk. It is `min_margin` at least, for groups whose values are nearly all equal.
+    lie below the junk. Only a group in which the two are equal gets the fixed `fallback_margin`.
     """
 
     count: str
     tail: float
     reach: float
-    min_margin: float
+    fallback_margin: float
     two_sided: bool = False
+    per: str = "n_words"
 
     @property
     def ratio(self) -> Column:
-        return F.try_divide(self.count, "n_words")
+        return F.try_divide(self.count, self.per)
 
 
 @dataclass(frozen=True)
@@ -47,10 +48,10 @@ class QualityRules:
     groups: tuple[str, ...] = ("lang", "source")
     min_group_rows: int = 100
     measures: tuple[Measure, ...] = (
-        Measure("word_chars", tail=0.75, reach=12, min_margin=1.5, two_sided=True),
-        Measure("n_symbols", tail=0.6, reach=20, min_margin=0.1),
-        Measure("n_dup_lines", tail=0.95, reach=4, min_margin=0.05),
-        Measure("n_repeat_words", tail=0.95, reach=6, min_margin=0.35),
+        Measure("word_chars", tail=0.75, reach=12, fallback_margin=1.5, two_sided=True),
+        Measure("n_symbols", tail=0.6, reach=20, fallback_margin=0.1),
+        Measure("n_dup_lines", tail=0.95, reach=4, fallback_margin=0.3, per="n_lines"),
+        Measure("n_repeat_words", tail=0.95, reach=6, fallback_margin=0.35),
     )
 
 
@@ -68,6 +69,7 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
         "doc_id",
         row_key(*rules.groups).alias("row_key"),
         group.alias("group"),
+        line_count().alias("n_lines"),
     )
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | repetitive
@@ -114,7 +116,8 @@ def adaptive_limits(sketches: DataFrame, rules: QualityRules) -> DataFrame:
 
     merged = merge(sketches.withColumn("scope", scope), keys)
     median, tail = F.col("median"), F.col("tail")
-    margin = F.greatest(setting("reach") * (tail - median), setting("min_margin"))
+    measured = setting("reach") * (tail - median)
+    margin = F.when(tail > median, measured).otherwise(setting("fallback_margin"))
     low = F.when(setting("two_sided"), median - margin).otherwise(0.0)
     candidates = (
         quantiles(merged, keys, median=0.5, tail=setting("tail"))

@@ -29,7 +29,7 @@ def text_counts(documents: DataFrame, *kept: Column | str) -> DataFrame:
             "n_symbols"
         ),
         F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words"),
-        F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
+        _lines(F.col("text")).alias("lines"),
     )
     counted = split.select(
         "kept",
@@ -43,6 +43,15 @@ def text_counts(documents: DataFrame, *kept: Column | str) -> DataFrame:
     return complete.select("kept.*", *(F.col(name).cast("long") for name in COUNTS))
 
 
+def line_count() -> Column:
+    """The number of lines of `text` that have a word, of which `n_dup_lines` are repeats."""
+    return F.size(_lines(clean_text()))
+
+
+def _lines(text: Column) -> Column:
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
+
+
 def _sorted_windows(words: Column) -> Column:
     """Every window with its place, sorted so that equal windows are neighbours."""
     count = F.greatest(F.size(words) - (len(_WINDOW) - 1), F.lit(0))

@@ -74,6 +74,32 @@ def test_the_same_text_is_usual_in_one_group_and_an_outlier_in_another(spark):
     ]
 
 
+def test_a_narrow_spread_sets_the_limit_and_only_a_group_without_any_falls_back(spark):
+    def lengthened(seed, letters):
+        return "x" * letters + " ".join(prose(seed, 100))
+
+    narrow = numbered((lengthened(n, n % 20) for n in range(120)), 1000)
+    flat = numbered((prose(n, 100) for n in range(120)), 2000)
+    in_narrow, in_flat = numbered([lengthened("long", 140)] * 2)
+    rows = [(*row, "en", "narrow") for row in [*narrow, in_narrow]]
+    rows += [(*row, "en", "flat") for row in [*flat, in_flat]]
+    judged = judge_quality(corpus(spark, rows, GROUPS))
+    assert bag(judged.where("NOT kept").select("doc_id", "outliers")) == [(0, ["word_chars"])]
+
+
+def test_duplicate_lines_are_a_share_of_the_lines(spark):
+    def ten_lines(seed, duplicates):
+        own = [" ".join(prose((seed, line), 40)) for line in range(9 - duplicates)]
+        return "\n\n".join(own + ["again"] * (duplicates + 1))
+
+    news = numbered([ten_lines("over", 4), ten_lines("on", 3)])
+    news += numbered((ten_lines(n, 0) for n in range(120)), 1000)
+    songs = numbered((ten_lines(n, 2 + n % 4) for n in range(120)), 2000)
+    rows = [(*row, "en", "news") for row in news] + [(*row, "en", "songs") for row in songs]
+    judged = judge_quality(corpus(spark, rows, GROUPS))
+    assert bag(judged.where("NOT kept").select("doc_id", "outliers")) == [(0, ["n_dup_lines"])]
+
+
 def test_base_rules_at_their_edges_with_null_and_repeated_ids(spark):
     own = [f"w{n:04d}" for n in range(100)]
     half, over_half = own[:75] + own[:25], own[:73] + own[:26]

@@ -20,7 +20,7 @@ from sessionflow.llm.shingles import JaccardRule
 from sessionflow.llm.token_counts import count_tokens
 from sessionflow.llm.tokenizing import tokenizer_path
 from sessionflow.llm.toxicity import toxicity_scores, train_toxicity
-from sessionflow.llm.url_filters import judge_urls, pattern_rules, site_rules
+from sessionflow.llm.url_filters import host_word_rules, judge_urls, pattern_rules, site_rules
 from sessionflow.llm.warc_reader import read_archives, resolve_revisits
 from sessionflow.llm.warc_writer import write_archives
 from sessionflow.runtime import Scratch
@@ -36,7 +36,7 @@ SITES = [
     {"verdict": "allow", "host": "org", "path": "/fr/"},
 ]
 
-# Pages without prose of their own: back offices, forms, downloads, and referral or session copies.
+# Pages without prose of their own: back offices, forms, downloads, and session copies.
 BLOCKED_PATTERNS = [
     "/wp-admin/",
     "/login^",
@@ -44,11 +44,20 @@ BLOCKED_PATTERNS = [
     "/search?*=",
     ".exe|",
     ".zip|",
-    "^ref=",
     "^sessionid=",
     "||ads.",
 ]
 
+# Kinds of site that are unwanted as a whole, known by a word of their host name.
+BLOCKED_HOST_WORDS = {
+    "gambling": "bet bets betting casino casinos gambling jackpot poker roulette sportsbook",
+    "adult": "adult-cams adult-dating adult-video adult-x escorts hentai porn porno xxx",
+    "pharmacy": "cialis levitra no-prescription online-pharmacy pills viagra",
+    "advertising": "ads adserver adservice adverts doubleclick popunder",
+    "tracking": "adtrack clicktrack tracker tracking",
+    "spam": "link-farm linkfarm spam",
+}
+
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's learned quality score. A quarter of the labels is held out."""
@@ -113,7 +122,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = literal_rows(spark, SITES, "verdict string, host string, path string")
     blocked = ({"verdict": "block", "pattern": pattern} for pattern in BLOCKED_PATTERNS)
     patterns = literal_rows(spark, blocked, "verdict string, pattern string")
-    rules = site_rules(sites).union(pattern_rules(patterns))
+    listed = " ".join(BLOCKED_HOST_WORDS.values()).split()
+    unwanted = ({"verdict": "block", "word": word} for word in listed)
+    words = literal_rows(spark, unwanted, "verdict string, word string")
+    rules = site_rules(sites).union(pattern_rules(patterns)).union(host_word_rules(words))
     site, pattern = (F.when(F.col("rule_kind") == k, F.col("rule")) for k in ("site", "pattern"))
     return judge_urls(read_dataset(spark, data_dir, "pages"), rules).select(
         "page_id", "host", "path", site.alias("rule"), "verdict", pattern.alias("pattern")

@@ -53,10 +53,18 @@ parts AS (
 sites(site, prefix, decision) AS (VALUES
     ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
     ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')),
-patterns(written, expression) AS (VALUES
+host_words(word) AS (SELECT unnest([
+    'bet', 'bets', 'betting', 'casino', 'casinos', 'gambling', 'jackpot', 'poker', 'roulette',
+    'sportsbook', 'adult-cams', 'adult-dating', 'adult-video', 'adult-x', 'escorts', 'hentai',
+    'porn', 'porno', 'xxx', 'cialis', 'levitra', 'no-prescription', 'online-pharmacy', 'pills',
+    'viagra', 'ads', 'adserver', 'adservice', 'adverts', 'doubleclick', 'popunder', 'adtrack',
+    'clicktrack', 'tracker', 'tracking', 'link-farm', 'linkfarm', 'spam'])),
+patterns(written, expression) AS (
+    SELECT word, '^([^/?]*[^a-z0-9/?])?' || word || '([^a-z0-9]|$)' FROM host_words
+    UNION ALL VALUES
     ('/wp-admin/', '/wp-admin/'), ('/login^', '/login([^\w.%-]|$)'),
     ('/checkout^', '/checkout([^\w.%-]|$)'), ('/search?*=', '/search\?.*='),
-    ('.exe|', '\.exe$'), ('.zip|', '\.zip$'), ('^ref=', '[^\w.%-]ref='),
+    ('.exe|', '\.exe$'), ('.zip|', '\.zip$'),
     ('^sessionid=', '[^\w.%-]sessionid='), ('||ads.', '^([^/?]*\.)?ads\.')),
 matched AS (
     SELECT *,

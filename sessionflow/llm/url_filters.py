@@ -51,6 +51,16 @@ def pattern_rules(rules: DataFrame) -> DataFrame:
     return _compiled(rules, pattern, "pattern", regex, pattern)
 
 
+def host_word_rules(rules: DataFrame) -> DataFrame:
+    """Compile rows of `word` and `verdict` to pattern rules that fit whole tokens of the host.
+
+    So `bets` fits `free-bets.example`, but neither `alphabets.example` nor a path. Case is ignored.
+    """
+    word = _ascii_lower(F.col("word"))
+    regex = F.concat(F.lit("^[^/?]*(?<![a-z0-9])"), _quoted(word), F.lit("(?![a-z0-9])"))
+    return _compiled(rules, word, "pattern", regex, F.concat(F.lit("."), word, F.lit(".")))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """One row per row of `pages`: `page_id`, `host`, `path`, `rule`, `rule_kind` and `verdict`.
 

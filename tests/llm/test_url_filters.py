@@ -92,6 +92,25 @@ def test_no_pages_or_no_rules(spark, urls):
     assert [row.verdict for row in judged.collect()] == ["allow"] * len(urls)
 
 
+def test_the_plan_blocks_unwanted_kinds_of_site_and_spares_their_lookalikes(spark, tmp_path):
+    # Addresses made up for this test.
+    blocked = "m.casino-win free-bets POKER adult-x xxx cheap-pills buy-viagra".split()
+    blocked += "ads ads-track eu.adserver tracker www.spam-farm".split()
+    allowed = "alphabets downloads roads-north essex adult-education spillsbury track-club".split()
+    verdicts = {f"https://{name}.example.com/en/1": "block" for name in blocked}
+    verdicts |= {f"https://{name}.example.com/en/1": "allow" for name in allowed}
+    verdicts |= {
+        "https://example.casino:8080": "block",
+        "https://example.com/wp-admin/": "block",
+        "https://example.com/en/the-casino-heist.html?from=free-bets.example.com": "allow",
+        "https://example.com/en/1?page=2&ref=x": "allow",
+        "https://casino.example.org/fr/1": "allow",
+    }
+    pages(spark, verdicts).select("page_id", "url").write.parquet(f"{tmp_path}/pages.parquet")
+    found = plans.url_verdicts(spark, str(tmp_path)).orderBy("page_id").collect()
+    assert dict(zip(verdicts, (row.verdict for row in found), strict=True)) == verdicts
+
+
 def test_the_plan_matches_its_sql(spark, medium_data):
     found = plans.url_verdicts(spark, medium_data)
     assert_same_rows(found, run_sql(medium_data, plans_sql.URL_VERDICTS))

@@ -37,7 +37,7 @@ LEADING_TIE_BREAKERS = ("event_time", "event_type", "product_id", "user_session"
 CROWDED_SLOT_EVENTS = 20_000
 MAX_CROWDED_SLOTS = 50_000
 
-_SESSION = ("session_seq", "session_start_time_kst", "generated_session_id")
+_SESSION = ("session_seq", "session_start_time_kst")
 
 
 def sessionize(
@@ -109,6 +109,7 @@ def sessionize_from_slots(
             gap.alias("gap_seconds"),
             opens_session(gap, rule.gap_seconds).cast("int").alias("is_new_session"),
             *_SESSION,
+            F.when(second.isNotNull(), session_id()).alias("generated_session_id"),
             day.alias(DAY),
         )
     )
@@ -136,7 +137,6 @@ def _headers(
         F.col("prev_second").alias("event_second"),
         "session_seq",
         "session_start_time_kst",
-        session_id().alias("generated_session_id"),
         F.lit(True).alias("header"),
         lanes.alias("lane"),
     )

@@ -67,14 +67,14 @@ class PartitionedTable:
         """Gather rows into few files per partition; adaptive execution splits the large ones."""
         return rows.hint("rebalance", self.key)
 
-    def append(self, rows: DataFrame) -> None:
-        self._write(rows, "append")
+    def append(self, rows: DataFrame, compression: str = "snappy") -> None:
+        self._write(rows, "append", compression)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Wholly replace the partitions for which `rows` has a row, and leave the others."""
         self._write(rows, "overwrite")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, compression: str = "snappy") -> None:
         encoding = {}
         if self.hive_timestamps:
             times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
@@ -83,4 +83,4 @@ class PartitionedTable:
             encoding = {"spark.sql.parquet.outputTimestampType": "INT96"}
         with settings(rows.sparkSession, encoding):
             writer = rows.write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.path, mode, self.key, compression="snappy")
+            writer.parquet(self.path, mode, self.key, compression=compression)

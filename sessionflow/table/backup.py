@@ -120,7 +120,8 @@ def take_backup(
         additions.append(added.select("message_id", DAY))
     if replaced := set(days).intersection(table.partitions()).difference(additions.partitions()):
         copy = Scratch(table.spark, COPY, path)
-        _days_in(table, copy.path).append(table.read_stored(replaced))
+        # A restore writes these rows anew, so they need not have the table's compression.
+        _days_in(table, copy.path).append(table.read_stored(replaced), compression="zstd")
     retire_summaries(table, min(days), path)
     earlier = table.runs.find(run_id)
     manifest = {

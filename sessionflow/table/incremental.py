@@ -14,16 +14,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.functions.times import DAY_SECONDS, day_key, wall_clock, whole_second
+from sessionflow.functions.times import DAY_SECONDS, day_key, local_time, wall_clock, whole_second
 from sessionflow.operators.joins import null_safe_join
 from sessionflow.operators.sessionize import default_tie_breakers, sessionize
+from sessionflow.operators.slots import SLOT_KEY, activity_slots, number_sessions, slot_day
 from sessionflow.operators.timing import with_event_second
+from sessionflow.rule import SessionRule
 from sessionflow.runtime import Scratch
 from sessionflow.schema import DAY, EVENT_COLUMNS, STORED_SCHEMA
 from sessionflow.table.backup import roll_back
 from sessionflow.table.errors import OutOfOrder
 from sessionflow.table.history import history_before, last_events
-from sessionflow.table.load import export_events, stage_events
+from sessionflow.table.load import export_events, stage_events, stage_from_slots
 from sessionflow.table.publish import Publication
 from sessionflow.table.quarantine import quarantine_nothing, quarantine_rows
 from sessionflow.table.runs import RunRecord, resolve_run_id
@@ -104,7 +106,8 @@ def repair_sessions(
 ) -> RunRecord | None:
     """Rejoin and renumber the sessions that separate loads cut, from a day on or throughout.
 
-    Returns None if the stored sessions already agree with the stored events.
+    A narrow scan finds the days on which the stored sessions disagree with the stored events. Only
+    their whole rows are read, and they are shuffled and written once. Returns None without any.
     """
     run_id = resolve_run_id(run_id)
     roll_back(table, run_id)
@@ -112,9 +115,22 @@ def repair_sessions(
     if not days:
         return None
     with Scratch(table.spark, "repair") as scratch, Publication(table, run_id) as publication:
-        since = scratch.save(_earliest_times(table.events(days)))
-        _stage_changes(publication, scratch, since, days[:1])
-        return publication.commit() if publication.days else None
+        carry = scratch.save(session_carry(history_before(table, days[0])))
+        slots, seen = scratch.save_measured(
+            _checked_slots(table.read(days), table.rule, carry),
+            stale=F.collect_set(F.when(F.col("stale"), slot_day(table.rule).cast("string"))),
+        )
+        if not seen.get("stale"):
+            return None
+        stage_from_slots(
+            publication,
+            _stored_events(table.read_stored(seen["stale"])),
+            slots.drop("stale"),
+            carry=carry,
+            tie_breakers=[*default_tie_breakers(EVENT_COLUMNS), "message_id"],
+            skipped_days=set(days).difference(seen["stale"]),
+        )
+        return publication.commit()
 
 
 def session_carry(stored: DataFrame) -> DataFrame:
@@ -122,6 +138,38 @@ def session_carry(stored: DataFrame) -> DataFrame:
     return last_events(stored).withColumn("last_second", whole_second("event_time_utc"))
 
 
+def _checked_slots(stored: DataFrame, rule: SessionRule, carry: DataFrame) -> DataFrame:
+    """The activity slots of stored rows, `stale` where the rows are not linked as they should be.
+
+    The rows of a sound slot all name its session and form one chain: a single row links to the
+    user's last event before the slot, and the gaps of the others add up to the slot's extent.
+    """
+    second, gap = F.col("event_second"), F.col("gap_seconds")
+    enters = gap.isNull() | (gap > F.pmod(second, F.lit(rule.slot_seconds)))
+    # Counted from the slot, a start is a small number, which is cheaper to shuffle.
+    start = whole_second("session_start_time_kst") - F.col("slot") * rule.slot_seconds
+    number = F.col("session_seq")
+    fits_gap = F.col("prev_event_time_kst").eqNullSafe(local_time(second - gap, rule.zone))
+    first, last = F.col("first_second"), F.col("last_second")
+    # For each claim that the rows make: its aggregate, its value, and what it should come to.
+    claims = {
+        "complete": (F.min, fits_gap & start.isNotNull() & number.isNotNull(), F.lit(True)),
+        "entries": (F.sum, enters.cast("long"), F.lit(1)),
+        "pause": (F.min, F.when(enters, gap), first - F.col("prev_second")),
+        "extent": (F.sum, F.when(enters, 0).otherwise(gap), last - first),
+        "lowest_number": (F.min, number, number),
+        "highest_number": (F.max, number, number),
+        "earliest_start": (F.min, start, start),
+        "latest_start": (F.max, start, start),
+    }
+    events = stored.withColumn("event_second", whole_second("event_time_utc"))
+    slots = activity_slots(events, rule, **{name: claim[:2] for name, claim in claims.items()})
+    stale = F.greatest(*(~F.col(name).eqNullSafe(due) for name, (*_, due) in claims.items()))
+    return number_sessions(slots, rule, carry).select(
+        *SLOT_KEY, "first_second", "last_second", "event_count", stale.alias("stale")
+    )
+
+
 def _stored_events(stored: DataFrame, *extra: str) -> DataFrame:
     second = whole_second("event_time_utc").alias("event_second")
     return stored.select("message_id", *EVENT_COLUMNS, second, *extra)
@@ -146,7 +194,7 @@ def _stage_changes(
     scratch: Scratch,
     since: DataFrame,
     boundary_days: Sequence[str],
-    fresh: DataFrame | None = None,
+    fresh: DataFrame,
 ) -> None:
     """Sessionize each listed user again from their time `since`, and stage what changes.
 
@@ -165,8 +213,7 @@ def _stage_changes(
     tail = table.read_stored(day for day in stored_days if day >= first_day)
     tail = null_safe_join(tail, since, ["user_id"], "left_semi", is_redone)
     events = _stored_events(tail.withColumn("stored_links", F.struct(*_LINKS)), "stored_links")
-    if fresh is not None:
-        events = events.unionByName(fresh, allowMissingColumns=True)
+    events = events.unionByName(fresh, allowMissingColumns=True)
 
     # Copies keep their stored order, or swapping two of them would count as a change.
     order = [*default_tie_breakers(EVENT_COLUMNS), "stored_links", "message_id"]

@@ -7,7 +7,7 @@ them. CSV cannot be read by column, so it is parsed once, into Parquet that both
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -123,30 +123,48 @@ def stage_events(
     carry: DataFrame | None = None,
 ) -> None:
     """Sessionize and stage events. An unfit batch is refused after the first, narrow scan."""
-    table, rule = publication.table, publication.table.rule
+    table = publication.table
     with Scratch(table.spark, "slots") as scratch:
-        slots = scratch.save(activity_slots(events, rule))
-        days = (
-            slots.groupBy(slot_day(rule).cast("string").alias("day"))
-            .agg(F.sum("event_count").alias("rows"), F.max("event_count").alias("fullest_slot"))
-            .collect()
-        )
-        day_rows = {row.day: row.rows for row in days}
-        if strict and None in day_rows:
-            raise InvalidTimes(f"{day_rows[None]} rows of the batch have no valid time")
-        if not any(day_rows):
-            raise EmptyBatch("the batch has no rows to publish")
-
-        # A small batch gets smaller files, so that it still keeps the cluster busy.
-        per_core = sum(day_rows.values()) // table.spark.sparkContext.defaultParallelism
-        file_rows = min(table.rows_per_file, max(per_core, MIN_FILE_ROWS))
-        is_crowded = max(row.fullest_slot for row in days) > file_rows
-        files = sessionize_from_slots(
-            events,
-            slots,
-            rule,
-            carry=carry,
-            crowded_slot_events=file_rows if is_crowded else None,
-            layout=plan_files(day_rows, file_rows),
-        )
-        publication.stage_files(files, day_rows)
+        slots = scratch.save(activity_slots(events, table.rule))
+        stage_from_slots(publication, events, slots, strict=strict, carry=carry)
+
+
+def stage_from_slots(
+    publication: Publication,
+    events: DataFrame,
+    slots: DataFrame,
+    *,
+    strict: bool = False,
+    carry: DataFrame | None = None,
+    tie_breakers: Sequence[str] | None = None,
+    skipped_days: Collection[str] = (),
+) -> None:
+    """`stage_events` for a caller that has written the activity slots.
+
+    The slots of `skipped_days` count towards sessions, but `events` need no rows of those days.
+    """
+    table, rule = publication.table, publication.table.rule
+    sizes = slots.groupBy(slot_day(rule).cast("string").alias("day")).agg(
+        F.sum("event_count").alias("rows"), F.max("event_count").alias("fullest_slot")
+    )
+    days = [row for row in sizes.collect() if row.day not in skipped_days]
+    day_rows = {row.day: row.rows for row in days}
+    if strict and None in day_rows:
+        raise InvalidTimes(f"{day_rows[None]} rows of the batch have no valid time")
+    if not any(day_rows):
+        raise EmptyBatch("the batch has no rows to publish")
+
+    # A small batch gets smaller files, so that it still keeps the cluster busy.
+    per_core = sum(day_rows.values()) // table.spark.sparkContext.defaultParallelism
+    file_rows = min(table.rows_per_file, max(per_core, MIN_FILE_ROWS))
+    is_crowded = max(row.fullest_slot for row in days) > file_rows
+    files = sessionize_from_slots(
+        events,
+        slots,
+        rule,
+        tie_breakers=tie_breakers,
+        carry=carry,
+        crowded_slot_events=file_rows if is_crowded else None,
+        layout=plan_files(day_rows, file_rows),
+    )
+    publication.stage_files(files, day_rows)

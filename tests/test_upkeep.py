@@ -165,6 +165,25 @@ def test_a_repair_continues_the_numbers_that_a_separate_load_restarted(spark, st
     assert repair_sessions(stored) is None
 
 
+def test_a_repair_writes_whole_rows_only_into_the_days_that_change(spark, stored, monkeypatch):
+    users, midnight = (1, None), "2024-01-05 15:00:00"
+    evening = [event(user, at(midnight, -120)) for user in users]
+    night = [event(user, at(midnight, second)) for user in users for second in (0, 0, 20, 900)]
+    night.append(event(3, "2024-01-07 01:00:00 UTC"))
+    for batch in (evening, night):
+        load_events(stored, raw_frame(spark, batch))
+    save, scratch_columns = runtime.Scratch.save, set()
+
+    def save_and_note_columns(scratch, rows):
+        scratch_columns.update(rows.columns)
+        return save(scratch, rows)
+
+    monkeypatch.setattr(runtime.Scratch, "save", save_and_note_columns)
+    assert repair_sessions(stored).days == ["2024-01-05", "2024-01-06"]
+    assert "user_session" not in scratch_columns
+    assert_equals_one_load(stored, STORED + evening + night)
+
+
 def test_compaction_keeps_every_row_and_leaves_compact_days_alone(stored):
     rows, files = rows_of(stored.read()), data_files(stored)
     assert compact(stored).days == ["2024-01-02", "2024-01-03", "2024-01-04"]

@@ -10,13 +10,15 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.runtime import Scratch, materialize
+from sessionflow.runtime import Scratch, materialize, settings
 
 PASSES_PER_CYCLE = 10
 MAX_CYCLES = 200
+# How many nodes a task of a pass looks up in memory.
+NODES_PER_TASK = 500_000
 
 
 class NotConverged(RuntimeError):
@@ -35,16 +37,28 @@ def solve_fixed_point(base: DataFrame, links: DataFrame, tolerance: float) -> Da
         links = scratch.save(_with_carriers(links, state))
         best_norm = math.inf
         for _ in range(MAX_CYCLES):
-            largest, norm = state.selectExpr("max(abs(r0))", "sqrt(sum(r0 * r0))").first()
+            measures = state.selectExpr("max(abs(r0))", "sqrt(sum(r0 * r0))", "count(*)")
+            largest, norm, node_count = measures.first()
             if largest is None or largest <= tolerance:
                 return materialize(state.select("node", "value"), "fixed-point")
             if norm > best_norm / 10:
                 state, links = _shortcut_chains(state, links, scratch)
             best_norm = min(best_norm, norm)
-            state = _cycle(state, links, scratch, best_norm)
+            with settings(scratch.spark, _pass_width(scratch.spark, node_count)):
+                state = _cycle(state, links, scratch, best_norm)
     raise NotConverged(f"no fixed point within {MAX_CYCLES * PASSES_PER_CYCLE} passes")
 
 
+def _pass_width(spark: SparkSession, node_count: int) -> dict[str, object]:
+    """As few tasks as keep the cluster busy and hold the nodes, however many links there are.
+
+    Every task sends a sum for each node that its links reach. If the tasks multiplied with the
+    links, a pass's shuffle would grow with nodes times links.
+    """
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(node_count / NODES_PER_TASK))
+    return {"spark.sql.shuffle.partitions": tasks}
+
+
 def _with_carriers(links: DataFrame, state: DataFrame) -> DataFrame:
     """Add a weightless link from each node to itself, on which its own columns cross a pass.
 
@@ -57,11 +71,16 @@ def _with_carriers(links: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def _cycle(state: DataFrame, links: DataFrame, scratch: Scratch, best_norm: float) -> DataFrame:
-    """Improve `value` from its residual r0 and from r1 = A r0, r2 = A r1 and so on."""
+    """Improve `value` from its residual r0 and from r1 = A r0, r2 = A r1 and so on.
+
+    The links are shuffled once, and stream past the nodes in every pass without being sorted.
+    """
+    # Spark infers this filter for all passes but the last, which would get a shuffle of its own.
+    links = links.where("source IS NOT NULL AND target IS NOT NULL")
     for step in range(PASSES_PER_CYCLE):
         kept = [F.expr(f"sum(if(own, {name}, NULL)) AS {name}") for name in state.columns[1:]]
         state = (
-            links.join(state.withColumnRenamed("node", "source"), "source")
+            links.join(state.withColumnRenamed("node", "source").hint("shuffle_hash"), "source")
             .groupBy(F.col("target").alias("node"))
             .agg(*kept, F.expr(f"sum(weight * r{step}) AS r{step + 1}"))
         )

@@ -1,13 +1,15 @@
 import random
+import re
 from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
+from sessionflow import runtime
 from sessionflow.graph import communities, linear
 from sessionflow.graph.communities import modularity_communities
 from sessionflow.graph.components import connected_components
-from tests.support import frame, rows_of
+from tests.support import final_plan, frame, rows_of
 
 LINKS = "source bigint, target bigint, weight double"
 
@@ -55,6 +57,23 @@ def test_a_chain_needs_far_fewer_passes_than_it_has_nodes(spark, monkeypatch):
     assert found == pytest.approx(np.ones(500))
 
 
+def test_passes_take_one_task_per_core_and_never_sort_the_links(spark, monkeypatch):
+    save, plans, cores = runtime.Scratch.save, [], spark.sparkContext.defaultParallelism
+
+    def save_and_note_passes(scratch, rows):
+        if "r1" in rows.columns:
+            plans.append(final_plan(rows))
+        return save(scratch, rows)
+
+    monkeypatch.setattr(runtime.Scratch, "save", save_and_note_passes)
+    wide = {"spark.sql.shuffle.partitions": 9 * cores, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with runtime.settings(spark, wide):
+        assert solve(spark, [1.0, 1.0], [(0, 1, 0.5), (1, 0, 0.5)]) == pytest.approx([2, 2])
+        assert runtime.shuffle_tasks(spark) == 9 * cores
+    assert set(re.findall(r"hashpartitioning\(\S+, (\d+)\)", plans[0])) == {str(cores)}
+    assert "SortMergeJoin" not in plans[0]
+
+
 def test_an_unconverged_solution_is_not_returned(spark, monkeypatch):
     monkeypatch.setattr(linear, "MAX_CYCLES", 1)
     with pytest.raises(linear.NotConverged):

@@ -22,7 +22,7 @@ from sessionflow.streaming.upserts import LiveWeeklyReport, ReloadTracker, start
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick up the CSV exports one by one, and return the day-partitioned event table."""
+    """Pick up the CSV exports in batches, and return the day-partitioned event table."""
     replay = Replay.of_csv_archive(read_dataset(spark, data_dir, "event_csv_lines"))
     table = work_folder(spark, "ingest")
 

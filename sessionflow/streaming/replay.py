@@ -40,10 +40,20 @@ class Replay:
         return replay
 
     @classmethod
-    def of_csv_archive(cls, archive: DataFrame) -> Replay:
-        """One delivery for each archived file, without its header line."""
+    def of_csv_archive(cls, archive: DataFrame, deliveries: int = DELIVERIES) -> Replay:
+        """About equally many archived files in each delivery, in order of their names.
+
+        A batch has a fixed cost and a single file keeps few cores busy, so more files make larger
+        deliveries and not more of them.
+        """
         replay = cls(archive.sparkSession)
-        unpack_archive(archive, replay._waiting)
+        unpacked = f"{replay._waiting}/_unpacked"
+        unpack_archive(archive, unpacked)
+        files = FileSystem(replay.spark, unpacked)
+        names = [name for name in files.names(unpacked) if name.startswith("file_name=")]
+        for place, name in enumerate(names):
+            delivery = f"{replay._waiting}/delivery={place * deliveries // len(names):06d}"
+            files.move(f"{unpacked}/{name}", f"{delivery}/{name}")
         return replay
 
     def run(

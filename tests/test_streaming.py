@@ -1,6 +1,7 @@
 """What the streams emit and when, batch by batch."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,10 +12,11 @@ from sessionflow.sources.event_csv import stream_event_csv
 from sessionflow.streaming import upserts, windows
 from sessionflow.streaming.feed import close_feed, read_feed
 from sessionflow.streaming.ingest import ingested_events, quarantined_rows, start_ingest
+from sessionflow.streaming.replay import DELIVERIES, Replay
 from sessionflow.streaming.sinks import start_append
 from sessionflow.streaming.triage import Triage
 from sessionflow.streaming.upserts import LiveWeeklyReport, ReloadTracker
-from tests.support import arrow_table, at, event, feed_frame, message, rows_of
+from tests.support import arrow_table, at, event, feed_frame, frame, message, rows_of
 
 NOON = "2024-01-03 03:00:00"
 
@@ -122,6 +124,21 @@ def test_ingest_reads_a_batch_once_and_writes_one_file_per_day(spark, tmp_path):
     assert len(list(tmp_path.glob("table/*/*/*.parquet"))) == 3
 
 
+def test_more_archived_files_make_larger_batches_and_not_more_of_them(spark, tmp_path):
+    lines = [(f"{user}.csv", 2, f"{at(NOON, user)},view,,,,,,{user},") for user in range(10)]
+    lines.append(("0.csv", 3, "soon"))
+    archive = frame(spark, lines, "file_name string, line_no bigint, line_text string")
+    replay, table = Replay.of_csv_archive(archive), str(tmp_path / "table")
+
+    def start():
+        return [start_ingest(stream_event_csv(spark, replay.inbox), table, replay.checkpoint)]
+
+    replay.run(start)
+    assert len(list(Path(replay.checkpoint).glob("commits/[0-9]*"))) == DELIVERIES
+    assert rows_of(ingested_events(spark, table).select("user_id")) == [(n,) for n in range(10)]
+    assert quarantined_rows(spark, table).count() == 1
+
+
 def test_a_cart_alert_waits_for_the_last_purchase_that_could_clear_it(spark, tmp_path):
     def act(message_id, event_type, product, second, delay=1):
         row = event(1, at(NOON, second), event_type, product_id=product)

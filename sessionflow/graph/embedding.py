@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionflow.graph.grid import Grid
 from sessionflow.runtime import Scratch, materialize
 
 
@@ -25,10 +26,14 @@ def embed_nodes(edges: DataFrame, dimensions: int = 32, hops: int = 2, seed: int
         lambda axis: F.when(F.xxhash64(F.lit(seed), "target", axis) < 0, -1.0).otherwise(1.0),
     )
     with Scratch(edges.sparkSession, "embedding") as scratch:
-        vectors = _sum_neighbours(edges.withColumn("vector", signs), dimensions)
+        edges = scratch.save(edges)
+        targets = scratch.save(edges.select("target").distinct())
+        grid = Grid(edges.sparkSession, targets.count())
+        neighbours = targets.withColumn("vector", signs)
+        vectors = _sum_neighbours(grid.join(edges, target=neighbours), dimensions)
         for _ in range(hops - 1):
             neighbours = scratch.save(vectors).withColumnRenamed("node", "target")
-            vectors = _sum_neighbours(edges.join(neighbours, "target"), dimensions)
+            vectors = _sum_neighbours(grid.join(edges, target=neighbours), dimensions)
         return materialize(vectors, "embedding")
 
 

@@ -9,6 +9,7 @@ from sessionflow.functions.aggregates import sum_if, sums
 from sessionflow.functions.events import has_type
 from sessionflow.graph.communities import modularity_communities
 from sessionflow.graph.embedding import dot, embed_nodes
+from sessionflow.graph.grid import Grid
 from sessionflow.graph.linear import solve_fixed_point
 from sessionflow.operators.joins import skew_join
 from sessionflow.operators.slots import SESSION_KEY, SLOT_KEY, session_slots
@@ -116,24 +117,27 @@ def product_embeddings(
     loops = viewed.distinct().join(traffic, "target", "left_anti")
     loops = loops.selectExpr("target AS source", "target", "1D AS weight")
     vectors = embed_nodes(damped.select(loops.columns).union(loops), dimensions)
+    categories = (
+        events.dropna(subset=["product_id", "category_id"])
+        .groupBy(F.col("product_id").alias("target"))
+        .agg(F.min("category_id").alias("category_id"))
+    )
+    pairs = Grid(events.sparkSession, vectors.count()).join(
+        steps,
+        source=vectors.toDF("source", "own"),
+        target=vectors.toDF("target", "other").join(categories, "target", "left"),
+    )
+    similarity = dot("own", "other").alias("similarity")
     neighbours = materialize(
-        steps.join(vectors.toDF("source", "own"), "source")
-        .join(vectors.toDF("target", "other"), "target")
-        .select("source", "target", "weight", dot("own", "other").alias("similarity")),
-        "similarities",
+        pairs.select("source", "target", "weight", "category_id", similarity), "similarities"
     )
     substitutes = neighbours.groupBy("source").agg(
         F.min_by("target", F.struct(-F.col("similarity"), "target")).alias("substitute_product_id"),
         F.max("similarity").alias("substitute_similarity"),
     )
-    categories = (
-        events.dropna(subset=["product_id", "category_id"])
-        .groupBy(F.col("product_id").alias("target"))
-        .agg(F.min("category_id").alias("category_id"))
-    )
     favourite = F.min_by("category_id", F.struct(-F.col("votes"), "category_id"))
     suggestions = (
-        skew_join(neighbours, categories, "target")
+        neighbours.where(F.col("category_id").isNotNull())
         .groupBy("source", "category_id")
         .agg(F.sum(F.col("weight") * F.col("similarity") ** 3).alias("votes"))
         .groupBy("source")

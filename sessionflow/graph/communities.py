@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.functions.aggregates import sum_if, sums
+from sessionflow.functions.aggregates import sums
 from sessionflow.graph.components import connected_components
+from sessionflow.graph.grid import Grid, band_of
 from sessionflow.graph.linear import NotConverged
 from sessionflow.operators.joins import skew_join
-from sessionflow.runtime import Scratch, materialize
+from sessionflow.runtime import Scratch, materialize, ship_package
 
 MAX_PASSES_PER_LEVEL = 200
 # If all nodes moved at once, neighbours would keep swapping places.
 MOVING_SHARE = 0.8
+# A task weighs the options of one band of nodes, with about this many edges at least and at most.
+MIN_BAND_EDGES = 20_000
+MAX_BAND_EDGES = 2_500_000
 
 
 def modularity_communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
@@ -24,6 +33,7 @@ def modularity_communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFra
     the modularity by less than `tolerance` together. Communities then become the nodes of a smaller
     graph, and so on until no such moves remain.
     """
+    ship_package(edges.sparkSession)
     with Scratch(edges.sparkSession, "communities") as scratch:
         graph = edges = scratch.save(edges)
         nodes, total_weight = _singletons(graph, scratch)
@@ -55,8 +65,10 @@ def _settle(
     graph: DataFrame, nodes: DataFrame, total_weight: float, tolerance: float, scratch: Scratch
 ) -> DataFrame:
     """Move nodes until too little is left to gain. If that is so at once, return `nodes` itself."""
+    bands = _band_count(graph)
+    bundles = scratch.save(_bundles(graph, nodes, bands))
     for seed in range(MAX_PASSES_PER_LEVEL):
-        wishes = _wishes(graph, nodes, total_weight)
+        wishes = _wishes(bundles, bands, nodes, total_weight)
         wishes, seen = scratch.save_measured(wishes, gain=F.sum("gain"))
         if 2 * seen["gain"] / total_weight < tolerance:
             return nodes
@@ -64,32 +76,70 @@ def _settle(
     raise NotConverged(f"nodes still move after {MAX_PASSES_PER_LEVEL} passes")
 
 
-def _wishes(graph: DataFrame, nodes: DataFrame, total_weight: float) -> DataFrame:
-    """The `option` that suits each node best, and its `gain` over staying if it moved alone."""
-    pulls = (
+def _band_count(graph: DataFrame) -> int:
+    """Equally many bands for every core, or fewer if the graph is too small for that."""
+    edges, cores = graph.count(), graph.sparkSession.sparkContext.defaultParallelism
+    per_core = math.ceil(edges / (cores * MAX_BAND_EDGES))
+    return min(cores * per_core, math.ceil(edges / MIN_BAND_EDGES))
+
+
+def _bundles(graph: DataFrame, nodes: DataFrame, bands: int) -> DataFrame:
+    """The edges from one `band` of `sources` to one `node`, as a row that passes move whole.
+
+    A weightless loop on every node makes staying an option, and brings the node to its own band.
+    """
+    return (
         graph.where(F.col("source") != F.col("target"))
-        .join(nodes.selectExpr("node AS target", "community AS option"), "target")
-        .select(F.col("source").alias("node"), "option", "weight")
-        .union(nodes.select("node", "community", F.lit(0)))
-        .groupBy("node", "option")
-        .agg(*sums("weight"))
+        .selectExpr("source", "target AS node", "nvl(double(weight), 0D) AS weight")
+        .union(nodes.select("node", "node", F.lit(0.0)))
+        .withColumn("band", band_of("source", bands))
+        .repartition("node", "band")
+        .groupBy("node", "band")
+        .agg(F.collect_list(F.struct("source", "weight")).alias("edges"))
+        .selectExpr("node", "band", "edges.source AS sources", "edges.weight AS weights")
     )
-    volumes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
-    stays, degree = F.col("option") == F.col("community"), F.col("degree")
-    others = F.col("volume") - F.when(stays, degree).otherwise(0)
-    best = F.max(F.struct("worth", stays, "option"))
+
+
+def _wishes(bundles: DataFrame, bands: int, nodes: DataFrame, total_weight: float) -> DataFrame:
+    """The `option` that suits each node best, and its `gain` over staying if it moved alone."""
+    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
+    result = nodes.selectExpr("*", "community AS option", "degree AS gain")
     return (
-        skew_join(pulls, volumes, "option")
-        .join(nodes, "node")
-        .withColumn("worth", F.col("weight") - degree * others / total_weight)
-        .groupBy("node", "degree", "community")
-        .agg(
-            best["option"].alias("option"),
-            (best["worth"] - sum_if(stays, "worth")).alias("gain"),
-        )
+        bundles.join(skew_join(nodes, volumes, "community"), "node")
+        .withColumn("own", band_of("node", bands) == F.col("band"))
+        .repartitionById(bands, "band")
+        .groupBy("band")
+        .applyInArrow(lambda band: _best_options(band, total_weight), result.schema)
     )
 
 
+def _best_options(band: pa.Table, total_weight: float) -> pa.Table:
+    """The wishes of one band. Of equally good options, staying wins, and then the highest."""
+    own = band.select(["node", "degree", "community"]).filter(band["own"])
+    options = pc.unique(band["community"]).sort()
+
+    def places(values: pa.ChunkedArray, among: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        return pc.index_in(values, among).to_numpy().astype(np.int64)
+
+    sizes = pc.list_value_length(band["sources"]).to_numpy()
+    pairs = places(pc.list_flatten(band["sources"]), own["node"]) * len(options)
+    pairs += np.repeat(places(band["community"], options), sizes)
+    pairs, pair_of_edge = np.unique(pairs, return_inverse=True)
+    pull = np.bincount(pair_of_edge, pc.list_flatten(band["weights"]).to_numpy())
+    node, option = np.divmod(pairs, len(options))
+
+    stays = option == places(own["community"], options)[node]
+    degree = own["degree"].fill_null(0).to_numpy()[node]
+    volume = band["volume"].fill_null(0).to_numpy()[places(options, band["community"])]
+    worth = pull - degree * (volume[option] - degree * stays) / total_weight
+    starts = np.searchsorted(node, np.arange(len(own)))
+    best = np.maximum.reduceat(worth, starts)
+    highest = np.maximum.reduceat(np.where(worth == best[node], option, 0), starts)
+    gain = best - worth[stays]
+    chosen = options.take(np.where(gain > 0, highest, option[stays]))
+    return own.append_column("option", chosen).append_column("gain", pa.array(gain))
+
+
 def _grant(wishes: DataFrame, total_weight: float, seed: int) -> DataFrame:
     """Let a random share of the nodes have their wish.
 
@@ -117,9 +167,11 @@ def _contract(graph: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _labelled(graph: DataFrame, nodes: DataFrame) -> DataFrame:
-    for end in ("source", "target"):
-        graph = graph.join(nodes.selectExpr(f"node AS {end}", f"community AS {end}_community"), end)
-    return graph
+    labels = {
+        end: nodes.selectExpr(f"node AS {end}", f"community AS {end}_community")
+        for end in ("source", "target")
+    }
+    return Grid(graph.sparkSession, nodes.count()).join(graph, **labels)
 
 
 def _connected_parts(edges: DataFrame, membership: DataFrame) -> DataFrame:
